@@ -1,7 +1,9 @@
 """What each job returns, stated as plain DuckDB SQL over the input tables.
 
 The files in `sql/` aim at being obviously right, not fast, and the tests compare every job with its file.
-A file may select from another by name. Columns that hold the time of the run are left out.
+A file may select from another by name, or repeat its text as `{name}` to apply it to other rows. Columns
+that hold the time of the run are left out. NaN is recognised by its text, because DuckDB concludes from
+Parquet statistics, which omit it, that `isnan` is always false.
 """
 
 import re
@@ -16,16 +18,26 @@ def defined_names() -> set[str]:
     return {file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql")}
 
 
-def sql_for(name: str) -> str:
-    """One self-contained query for a definition, with those it builds on as common table expressions."""
+def _text(name: str) -> str:
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{(\w+)\}", lambda repeated: _text(repeated[1]), text)
+
+
+def with_definitions(query: str) -> str:
+    """Make a query self-contained by putting the definitions it selects from in front of it."""
     known, included = defined_names(), {}
 
-    def include(part: str) -> None:
-        text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
-        for word in re.findall(r"\w+", _COMMENT_OR_TEXT.sub("", text)):
-            if word in known and word not in included:
-                include(word)
-        included[part] = text
+    def include_sources(text: str) -> None:
+        for name in re.findall(r"\w+", _COMMENT_OR_TEXT.sub("", text)):
+            if name in known and name not in included:
+                include_sources(_text(name))
+                included[name] = f"{name} AS (\n{_text(name)})"
 
-    include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in included.items()) + f"\nSELECT * FROM {name}"
+    include_sources(query)
+    tables = ",\n".join(included.values())
+    return f"WITH {tables}\nSELECT * FROM (\n{query})" if included else query
+
+
+def sql_for(name: str) -> str:
+    """One self-contained query for a definition."""
+    return with_definitions(f"SELECT * FROM {name}")

@@ -1,3 +1,3 @@
 SELECT * REPLACE (regexp_replace(region, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS region,
-                  if(isnan(monthly_target_ngn), NULL, monthly_target_ngn) AS monthly_target_ngn)
+                  nullif(monthly_target_ngn::VARCHAR, 'nan')::DOUBLE AS monthly_target_ngn)
 FROM sheet_salespersons

@@ -1,3 +1,3 @@
-SELECT * REPLACE (if(isnan(unit_price_ngn), NULL, unit_price_ngn) AS unit_price_ngn,
-                  if(isnan(unit_cost_ngn), NULL, unit_cost_ngn) AS unit_cost_ngn)
+SELECT * REPLACE (nullif(unit_price_ngn::VARCHAR, 'nan')::DOUBLE AS unit_price_ngn,
+                  nullif(unit_cost_ngn::VARCHAR, 'nan')::DOUBLE AS unit_cost_ngn)
 FROM sheet_products

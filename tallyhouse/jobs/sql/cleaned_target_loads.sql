@@ -1,7 +1,7 @@
 -- The opening sheet and every delivery of targets, cleaned.
 WITH typed AS (
-    SELECT * REPLACE (if(isnan(target_revenue_ngn), NULL, target_revenue_ngn) AS target_revenue_ngn,
-                      if(isnan(actual_revenue_ngn), NULL, actual_revenue_ngn) AS actual_revenue_ngn)
+    SELECT * REPLACE (nullif(target_revenue_ngn::VARCHAR, 'nan')::DOUBLE AS target_revenue_ngn,
+                      nullif(actual_revenue_ngn::VARCHAR, 'nan')::DOUBLE AS actual_revenue_ngn)
     FROM (FROM sheet_monthly_targets UNION ALL BY NAME FROM daily_monthly_targets)
 )
 SELECT * REPLACE (

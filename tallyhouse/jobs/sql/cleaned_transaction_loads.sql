@@ -1,9 +1,9 @@
 -- The opening sheet and every delivery of transactions, cleaned. load_order puts the sheet first.
 WITH typed AS (
     SELECT * REPLACE (
-        if(isnan(unit_price_ngn), NULL, unit_price_ngn) AS unit_price_ngn,
-        if(isnan(discount_pct), NULL, discount_pct) AS discount_pct,
-        if(isnan(cogs_ngn), NULL, cogs_ngn) AS cogs_ngn,
+        nullif(unit_price_ngn::VARCHAR, 'nan')::DOUBLE AS unit_price_ngn,
+        nullif(discount_pct::VARCHAR, 'nan')::DOUBLE AS discount_pct,
+        nullif(cogs_ngn::VARCHAR, 'nan')::DOUBLE AS cogs_ngn,
         regexp_replace(transaction_status, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS transaction_status,
         coalesce(notes, '') AS notes)
     FROM (FROM sheet_transactions UNION ALL BY NAME FROM daily_transactions)

@@ -3,7 +3,7 @@ WITH derived AS (
            round_even(quantity * unit_price_ngn * discount_pct / 100 * 100, 0) / 100 AS given,
            round_even((quantity * unit_price_ngn - given) * 100, 0) / 100 AS earned,
            round_even((earned - cogs_ngn) * 100, 0) / 100 AS kept
-    FROM (SELECT transaction_id, quantity, if(isnan(COLUMNS('_ngn$|_pct$')), NULL, COLUMNS('_ngn$|_pct$'))
+    FROM (SELECT transaction_id, quantity, nullif(COLUMNS('_ngn$|_pct$')::VARCHAR, 'nan')::DOUBLE
           FROM sheet_transactions)
 )
 SELECT *, round_even((sheet_value - derived_value) * 100, 0) / 100 AS difference

@@ -60,10 +60,15 @@ def define_gold_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.define_view(query.format(**tables), GOLD, name) for name, query in GOLD_VIEWS.items()}
 
 
+def staging_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored staging tables."""
+    return {sheet.model: warehouse.read_table(STAGING, sheet.model) for sheet in SHEETS}
+
+
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The models of an earlier build. This also makes them known to a catalog that has not seen them."""
-    staged = {sheet.model: warehouse.read_table(STAGING, sheet.model) for sheet in SHEETS}
-    return staged | {name: warehouse.read_table(MARTS, name) for name in MART_TABLES} | define_gold_views(warehouse)
+    """All models of an earlier build. This also makes them known to a catalog that has not seen them."""
+    tables = staging_models(warehouse) | {name: warehouse.read_table(MARTS, name) for name in MART_TABLES}
+    return tables | define_gold_views(warehouse)
 
 
 def derive_reports(staged: Models, run_at: datetime | None = None) -> dict[str, DataFrame]:

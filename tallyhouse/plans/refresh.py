@@ -3,7 +3,7 @@
 Every step can be repeated, so a run that stopped is restarted by running it again with the same input.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import run_instant
 from tallyhouse.plans.models import Models, build_models
 from tallyhouse.plans.star_schema import load_sheets, load_workbooks
 from tallyhouse.quality.checks import require_passed, run_checks
-from tallyhouse.quality.rules import ALL_RULES
+from tallyhouse.quality.rules import ALL_RULES, Rule
 from tallyhouse.schemas import SHEETS, Sheet
 from tallyhouse.storage.warehouse import AUDIT, Warehouse
 
@@ -21,12 +21,14 @@ class MissingSheets(ValueError):
     """A run was started without some of the sheets it needs."""
 
 
-def check_models(models: Models, warehouse: Warehouse, *, report_only: bool = False) -> DataFrame:
-    """Evaluate all rules and store the verdict as `audit.rule_results`.
+def check_models(
+    models: Models, warehouse: Warehouse, rules: Sequence[Rule] = ALL_RULES, *, report_only: bool = False
+) -> DataFrame:
+    """Evaluate the rules and store the verdict as `audit.rule_results`.
 
     Unless `report_only`, a failed rule then raises `RulesFailed`. The models stay published either way.
     """
-    verdict = warehouse.publish(run_checks(models, ALL_RULES), AUDIT, "rule_results")
+    verdict = warehouse.publish(run_checks(models, rules), AUDIT, "rule_results")
     if not report_only:
         require_passed(verdict)
     return verdict

@@ -63,9 +63,11 @@ class Extracts:
         """Everything that was delivered for a sheet after the opening load."""
         return self.spark.read.schema(delivery_ddl(sheet)).parquet(self.path(f"daily_{sheet.name}"))
 
-    def daily_sheets(self, sheets: Sequence[Sheet] = DELIVERED_SHEETS) -> Iterator[tuple[date, dict[Sheet, DataFrame]]]:
-        """For every day with a delivery, in order, the sheets as they came that day; some may be empty."""
-        delivered = {sheet: self.deliveries(sheet) for sheet in sheets}
-        for day in delivery_days(*delivered.values()):
-            on_day = F.col("delivered_on") == day
-            yield day, {sheet: rows.where(on_day).drop("delivered_on") for sheet, rows in delivered.items()}
+    def delivery(self, day: date, sheets: Sequence[Sheet] = DELIVERED_SHEETS) -> dict[Sheet, DataFrame]:
+        """The sheets as they came on one day. Some may be empty."""
+        on_day = F.col("delivered_on") == day
+        return {sheet: self.deliveries(sheet).where(on_day).drop("delivered_on") for sheet in sheets}
+
+    def days(self, sheets: Sequence[Sheet] = DELIVERED_SHEETS) -> list[date]:
+        """The days on which any of the sheets was delivered, in order."""
+        return delivery_days(*map(self.deliveries, sheets))

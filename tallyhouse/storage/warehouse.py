@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Literal, TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ class Warehouse:
         name, folder = f"{self.prefix}{layer}", self.folder(layer)
         if layer not in self._layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :folder", {"folder": folder})
-            found = self.spark.catalog.getDatabase(name).locationUri
+            found = unquote(self.spark.catalog.getDatabase(name).locationUri)
             if found != folder:
                 raise ValueError(f"The namespace {name} belongs to {found}; give this warehouse another prefix")
             self._layers.add(layer)

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.jobs.definitions import sql_for
+from tallyhouse.jobs.definitions import sql_for, with_definitions
 
 RUN_INSTANTS = ("loaded_at", "_modelled_at")
 
@@ -26,6 +26,11 @@ def defined(name: str, data_dir: str | Path) -> pa.Table:
     return connect(data_dir).sql(sql_for(name)).to_arrow_table()
 
 
+def select(data_dir: str | Path, query: str) -> list[tuple]:
+    """The rows of a DuckDB query over the tables of a folder and the SQL definitions."""
+    return connect(data_dir).sql(with_definitions(query)).fetchall()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a DataFrame, or of some of its columns, as tuples in the order they come."""
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
