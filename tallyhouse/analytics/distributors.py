@@ -88,6 +88,41 @@ def trailing_returns(transactions: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
+def lapsed(
+    transactions: DataFrame,
+    distributors: DataFrame,
+    as_of: date,
+    missed_orders: int = 4,
+    min_trading_days: int = 5,
+    min_silent_days: int = 30,
+) -> DataFrame:
+    """Distributors whose silence on `as_of` is longer than `missed_orders` of their mean gaps between sales.
+
+    Only those with `min_trading_days` have a rhythm to judge by, and `min_silent_days` keeps a daily
+    buyer's holiday off the list. `listed_active` shows whether the distributor list has noticed.
+    """
+    last_day = F.max("transaction_date")
+    flagged_active = distributors.groupBy("distributor_id").agg(F.bool_or("is_active").alias("listed_active"))
+    silent = F.col("silent_days")
+    return (
+        sales(transactions, "distributor_id")
+        .where(F.col("transaction_date") <= as_of)
+        .groupBy("distributor_id", "transaction_date")
+        .agg(F.sum("revenue_ngn").alias("revenue"))
+        .groupBy("distributor_id")
+        .agg(
+            last_day.alias("last_sale_on"),
+            F.count("*").alias("trading_days"),
+            F.try_divide(F.datediff(last_day, F.min("transaction_date")), F.count("*") - 1).alias("usual_gap_days"),
+            F.datediff(F.lit(as_of), last_day).alias("silent_days"),
+            money_total("revenue").alias("revenue_ngn"),
+        )
+        .where(F.col("trading_days") >= min_trading_days)
+        .where((silent >= min_silent_days) & (silent > missed_orders * F.col("usual_gap_days")))
+        .join(flagged_active, "distributor_id", "left")
+    )
+
+
 def smoothed_revenue(
     transactions: DataFrame, as_of_month: date, level_weight: float = 0.5, trend_weight: float = 0.2
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """Revenue seen by region, category, discount, status and day. All inputs are staged models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_start, quarter_start
-from tallyhouse.functions.money import MONEY_TOTAL, money_total, percent
+from tallyhouse.functions.money import MONEY_TOTAL, money_total, percent, quotient_sql
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.frames import sales
 from tallyhouse.operators.joins import with_category, with_region
@@ -170,3 +172,39 @@ def revenue_by_status(transactions: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def revenue_bridge(transactions: DataFrame, products: DataFrame, year: int) -> DataFrame:
+    """Split each category's change in sales revenue on the year before into four effects that add up to it.
+
+    Volume is the change in each product's units, valued at its mean price of the year before. Price is the
+    rest of the change in its value before discounts, and discount is the change in what was given away. A
+    product without a positive number of units in both years has no such comparison, and counts as range.
+    """
+    day = F.col("transaction_date")
+    measures = {"units": "quantity", "revenue": "revenue_ngn", "discount": "discount_amount_ngn"}
+    per_year = (
+        sales(transactions, "revenue_ngn")
+        .where((day >= date(year - 1, 1, 1)) & (day < date(year + 1, 1, 1)))
+        .withColumn("period", F.when(F.year(day) == year, "now").otherwise("before"))
+        .groupBy("product_id")
+        .pivot("period", ["before", "now"])
+        .agg(*(F.sum(column).alias(name) for name, column in measures.items()))
+        .fillna(0)
+    )
+    comparable = F.expr("before_units > 0 AND now_units > 0")
+    change = F.col("now_revenue") - F.col("before_revenue")
+    volume = F.expr(quotient_sql("(before_revenue + before_discount) * (now_units - before_units)", "before_units"))
+    discount = F.col("before_discount") - F.col("now_discount")
+    return (
+        with_category(per_year, products)
+        .groupBy("category")
+        .agg(
+            money_total("before_revenue").alias("prior_revenue_ngn"),
+            money_total(F.when(comparable, volume)).alias("volume_effect_ngn"),
+            money_total(F.when(comparable, change - volume - discount)).alias("price_effect_ngn"),
+            money_total(F.when(comparable, discount)).alias("discount_effect_ngn"),
+            money_total(F.when(~comparable, change)).alias("range_effect_ngn"),
+            money_total("now_revenue").alias("revenue_ngn"),
+        )
+    )

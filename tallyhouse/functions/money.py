@@ -40,9 +40,9 @@ def money_total(amount: Column | str) -> Column:
 
 
 def control_total(columns: Iterable[str]) -> Column:
-    """The sum of all money in the columns, as a checksum of a table. Being a decimal, it ignores row order."""
-    amounts = [f"coalesce(`{column}`, 0)" for column in columns if column.endswith(MONEY_SUFFIX)]
-    return F.zeroifnull(F.sum(F.expr(" + ".join(amounts) or "0").cast("decimal(38,4)")))
+    """The sum of every value in those of the columns that hold money: a checksum for a copy of a table."""
+    sums = [f"coalesce(sum(`{column}`), 0)" for column in columns if column.endswith(MONEY_SUFFIX)]
+    return F.expr(" + ".join(sums) or "0")
 
 
 def quotient_sql(dividend: str, divisor: str) -> str:

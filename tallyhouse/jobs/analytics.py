@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import baskets, distributors, reconciliation, revenue, salesforce, sketches
 from tallyhouse.jobs.inputs import staged
+from tallyhouse.reports.gold import REPORT_YEAR
 from tallyhouse.schemas import CALENDAR, DISTRIBUTORS, MONTHLY_TARGETS, PRODUCTS, SALESPERSONS, TRANSACTIONS
 from tallyhouse.storage.warehouse import MARTS, Warehouse, WarehousePlace
 
@@ -51,6 +52,11 @@ def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_by_status(*staged(spark, data_dir, TRANSACTIONS))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Why each category earned more or less than the year before: volume, prices, discounts or its range."""
+    return revenue.revenue_bridge(*staged(spark, data_dir, TRANSACTIONS, PRODUCTS), year)
+
+
 def salesperson_ytd_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly league table for each team, by the share of the year's targets achieved so far."""
     return salesforce.ytd_ranking(*staged(spark, data_dir, MONTHLY_TARGETS, SALESPERSONS))
@@ -81,11 +87,18 @@ def distributor_trailing_returns(spark: SparkSession, data_dir: str, days: int =
     return distributors.trailing_returns(*staged(spark, data_dir, TRANSACTIONS), days)
 
 
-def smoothed_distributor_revenue(spark: SparkSession, data_dir: str, as_of_month: date = date(2024, 12, 1)) -> DataFrame:
+def smoothed_distributor_revenue(
+    spark: SparkSession, data_dir: str, as_of_month: date = date(2024, 12, 1)
+) -> DataFrame:
     """The underlying monthly revenue of each distributor and the direction it is moving in."""
     return distributors.smoothed_revenue(*staged(spark, data_dir, TRANSACTIONS), as_of_month)
 
 
+def lapsed_distributors(spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31)) -> DataFrame:
+    """Regular buyers who have been silent for far longer than is usual for them, and the revenue at stake."""
+    return distributors.lapsed(*staged(spark, data_dir, TRANSACTIONS, DISTRIBUTORS), as_of)
+
+
 def product_affinity(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """What else distributors order when they order each product."""
     return baskets.product_affinity(*staged(spark, data_dir, TRANSACTIONS), limit)

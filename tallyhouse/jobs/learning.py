@@ -56,7 +56,11 @@ def distributor_segments(
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, cutoff: date = date(2024, 7, 1), limit: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: WarehousePlace = None,
+    cutoff: date = date(2024, 7, 1),
+    limit: int = 5,
 ) -> DataFrame:
     """Suggest new products to each distributor, and record whether that beats offering the most popular ones."""
     warehouse = Warehouse.at(spark, warehouse)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs.inputs import cleaned, staged, staged_models
 from tallyhouse.operators.cleaning import clean_transactions, standard_status
 from tallyhouse.plans.models import derive_reports
-from tallyhouse.quality import audits, checks, profiling, warnings
+from tallyhouse.quality import audits, checks, keys, profiling, warnings
 from tallyhouse.quality.quarantine import quarantine
 from tallyhouse.quality.rules import REPORT_RULES, STAGING_RULES, Rule
-from tallyhouse.schemas import ACCEPTED_STATUSES, CALENDAR, PRODUCTS, SALESPERSONS, TRANSACTIONS
+from tallyhouse.schemas import ACCEPTED_STATUSES, CALENDAR, DISTRIBUTORS, PRODUCTS, SALESPERSONS, SHEETS, TRANSACTIONS
 from tallyhouse.sources.extracts import Extracts, as_opening_load
 from tallyhouse.storage.warehouse import Warehouse, WarehousePlace
 
@@ -56,9 +56,9 @@ def cleaning_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_transactions(spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None) -> DataFrame:
     """Store sound transactions apart from those that break a rule, and return the latter with their reasons."""
     models = staged(spark, data_dir, TRANSACTIONS, PRODUCTS, SALESPERSONS)
-    return quarantine(*models, Warehouse.at(spark, warehouse)).select(
-        "transaction_id", "transaction_date", "product_id", "salesperson_id", "transaction_status", "revenue_ngn", "reasons"
-    )
+    judged_on = ("product_id", "salesperson_id", "transaction_status", "revenue_ngn")
+    held = quarantine(*models, Warehouse.at(spark, warehouse))
+    return held.select("transaction_id", "transaction_date", *judged_on, "reasons")
 
 
 def _sheet_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -95,6 +95,17 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 2.0) -> D
     return audits.price_outliers(cleaned(spark, data_dir, TRANSACTIONS), factor)
 
 
+def suggest_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown ids in transactions that are a listed id in another case or with padding, and what hangs on them."""
+    return keys.key_repairs(*staged(spark, data_dir, TRANSACTIONS, PRODUCTS, DISTRIBUTORS, SALESPERSONS))
+
+
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attributes on which a dimension contradicts itself about one key, which splits that key in the reports."""
+    dimensions = [sheet for sheet in SHEETS if not sheet.is_fact]
+    return keys.attribute_conflicts(dict(zip(dimensions, staged(spark, data_dir, *dimensions))))
+
+
 def suggest_missing_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest distributor for each transaction that names none, going by its salesperson's visits."""
     return audits.distributor_suggestions(Extracts(spark, data_dir).sheet(TRANSACTIONS))

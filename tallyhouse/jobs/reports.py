@@ -82,7 +82,8 @@ def distributor_product_breakdown(spark: SparkSession, data_dir: str) -> DataFra
 
 def transactions_wide(spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None) -> DataFrame:
     """Store all transactions with their dimension attributes, split by month, so analysts need no joins."""
-    wide = marts.transactions_wide(*staged(spark, data_dir, TRANSACTIONS, PRODUCTS, DISTRIBUTORS, SALESPERSONS, CALENDAR))
+    models = staged(spark, data_dir, TRANSACTIONS, PRODUCTS, DISTRIBUTORS, SALESPERSONS, CALENDAR)
+    wide = marts.transactions_wide(*models)
     table = Warehouse.at(spark, warehouse).table(MARTS, "transactions_wide")
     table.replace(wide.select("*", month_start()), partition_by="month_start")
     return table.read().select(*wide.columns)

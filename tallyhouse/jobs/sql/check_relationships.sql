@@ -1,4 +1,5 @@
-SELECT 'stage_transactions' AS model, 'product_id' AS column_name, transaction_id AS row_key, product_id AS missing_value
+SELECT 'stage_transactions' AS model, 'product_id' AS column_name,
+       transaction_id AS row_key, product_id AS missing_value
 FROM stage_transactions ANTI JOIN stage_products USING (product_id)
 WHERE product_id IS NOT NULL
 UNION ALL

@@ -20,7 +20,8 @@ WITH declared (model, column_name, rules) AS (
                WHEN 'not_null' THEN
                    (SELECT count(*) FROM check_not_null v WHERE v.model = r.model AND v.column_name = r.column_name)
                WHEN 'relationships' THEN
-                   (SELECT count(*) FROM check_relationships v WHERE v.model = r.model AND v.column_name = r.column_name)
+                   (SELECT count(*) FROM check_relationships v
+                    WHERE v.model = r.model AND v.column_name = r.column_name)
                WHEN 'unique' THEN (SELECT count(*) FROM check_unique v WHERE v.model = r.model)
                ELSE (SELECT count(*) FROM check_accepted_values)
            END AS failures

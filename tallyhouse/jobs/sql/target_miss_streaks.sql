@@ -6,6 +6,7 @@ WITH missed AS (
 )
 SELECT salesperson_id, min(month_start_date) AS first_month, max(month_start_date) AS last_month,
        count(*)::INTEGER AS months, sum(target_revenue_ngn - actual_revenue_ngn)::DECIMAL(28, 2) AS shortfall_ngn
-FROM (SELECT *, sum(starts_run::INTEGER) OVER (PARTITION BY salesperson_id ORDER BY month_start_date) AS run FROM missed)
+FROM (SELECT *, sum(starts_run::INTEGER) OVER (PARTITION BY salesperson_id ORDER BY month_start_date) AS run
+      FROM missed)
 GROUP BY salesperson_id, run
 HAVING count(*) >= 3

@@ -16,7 +16,9 @@ cloudpickle.register_pickle_by_value(seasonality)
 _SERIES = ["dimension", "member"]
 
 
-def daily_series(transactions: DataFrame, distributors: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_series(
+    transactions: DataFrame, distributors: DataFrame, products: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """The daily sales revenue of every region and of every category, from its first sale to its last.
 
     Calendar days without sales are 0, so that an outage can stand out too.

@@ -10,9 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_table
@@ -89,18 +90,14 @@ class ReturnRiskModel:
 def risk_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of scored rows, and their mean probability beside the share really returned.
 
-    Probabilities are compared to four places, which reduces any number of rows to 10,001 at most.
+    The curve is drawn from counts per probability to four places, so the rows themselves are never sorted.
     """
-    steps = scored.groupBy(F.rint(F.col("return_probability") * 10_000).alias("step")).agg(
-        F.count_if("is_returned").cast("double").alias("returned"),
-        F.count_if(~F.col("is_returned")).cast("double").alias("kept"),
-        F.sum("return_probability").alias("expected"),
-    )
-    kept_below = F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2
-    rows = F.sum("returned") + F.sum("kept")
-    return steps.withColumn("pairs_in_order", F.col("returned") * kept_below).agg(
-        F.zeroifnull(rows).cast("bigint").alias("scored_rows"),
-        F.try_divide(F.sum("pairs_in_order"), F.sum("returned") * F.sum("kept")).alias("area_under_roc"),
-        (F.sum("expected") / rows).alias("mean_probability"),
-        (F.sum("returned") / rows).alias("share_returned"),
+    label = F.col("is_returned").cast("double")
+    steps = scored.groupBy(F.rint(F.col("return_probability") * 10_000).alias("step"), label.alias("label")).count()
+    area = BinaryClassificationEvaluator(rawPredictionCol="step", weightCol="count", numBins=0).evaluate(steps)
+    return scored.agg(
+        F.count("*").alias("scored_rows"),
+        F.lit(area).alias("area_under_roc"),
+        F.avg("return_probability").alias("mean_probability"),
+        F.avg(label).alias("share_returned"),
     )

@@ -50,7 +50,9 @@ def _add_large_baskets(shared: DataFrame, large: DataFrame, limit: int) -> DataF
     """
     numbered = materialize(large.groupBy("items").count().withColumn("basket", F.monotonically_increasing_id()))
     holdings = numbered.select("basket", "count", F.explode("items").alias("item"))
-    patterns = holdings.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("pattern"))
+    # A 128-bit fingerprint stands for an item's baskets, as there is no limit to how many it is in.
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
+    patterns = holdings.groupBy("item").agg(fingerprint.alias("pattern"))
     names = patterns.groupBy("pattern").agg(F.min("item").alias("item_class"))
     members = materialize(lookup(patterns, names, ["pattern"]).select("item", "item_class"))
     companions = members.toDF("companion", "companion_class")

@@ -29,7 +29,7 @@ class Replaceable(Readable, Protocol):
     """A table that can hold a dimension."""
 
     def replace(self, rows: DataFrame) -> int:
-        """Store `rows` in place of the present ones and return their number."""
+        """Store `rows` in place of the present ones, which stay on failure, and return their number."""
 
 
 class Appendable(Readable, Protocol):

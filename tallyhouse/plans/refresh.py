@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import run_instant
 from tallyhouse.plans.models import Models, build_models
-from tallyhouse.plans.star_schema import load_sheets, load_workbooks
+from tallyhouse.plans.star_schema import load_sheets, load_workbooks, record_loads
 from tallyhouse.quality.checks import require_passed, run_checks
 from tallyhouse.quality.rules import ALL_RULES, Rule
 from tallyhouse.schemas import SHEETS, Sheet
@@ -21,6 +21,12 @@ class MissingSheets(ValueError):
     """A run was started without some of the sheets it needs."""
 
 
+def load_run(sheets: Mapping[Sheet, DataFrame], warehouse: Warehouse, run_at: datetime | None = None) -> None:
+    """The loading half of a run: clean and load the sheets, and keep a record of what that added."""
+    run_at = run_instant(run_at)
+    record_loads(load_sheets(sheets, warehouse, run_at), warehouse, run_at)
+
+
 def check_models(
     models: Models, warehouse: Warehouse, rules: Sequence[Rule] = ALL_RULES, *, report_only: bool = False
 ) -> DataFrame:
@@ -56,7 +62,7 @@ def refresh_from_delivery(
 ) -> DataFrame:
     """Run on the sheets of one delivery and return the verdict. The other raw tables stay as they are."""
     run_at = run_instant(run_at)
-    load_sheets(sheets, warehouse, run_at)
+    load_run(sheets, warehouse, run_at)
     return check_models(build_models(warehouse, run_at), warehouse, report_only=report_only)
 
 

@@ -7,8 +7,9 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import round_cents
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.cleaning import DERIVED_AMOUNTS, conform, derive_financials
-from tallyhouse.operators.joins import join_null_safe, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import first_per_group
+from tallyhouse.quality.checks import repeated_values
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.storage.scratch import materialize
 
@@ -68,9 +69,13 @@ def calendar_problems(calendar: DataFrame, transactions: DataFrame) -> DataFrame
 
 
 def double_entries(transactions: DataFrame) -> DataFrame:
-    """Sales that agree in every detail but were entered under different ids, which a key check cannot see."""
+    """Sales that agree in every detail but were entered under different ids, which a key check cannot see.
+
+    Nearly all sales are unlike any other. A hash of the details rules those out, and the rest are compared.
+    """
+    hashed = transactions.where(present("transaction_id", *_SAME_SALE)).withColumn("details", F.xxhash64(*_SAME_SALE))
     return (
-        transactions.where(present("transaction_id", *_SAME_SALE))
+        hashed.join(repeated_values(hashed, "details"), "details", "left_semi")
         .groupBy(*_SAME_SALE, "transaction_id")
         .count()
         .groupBy(*_SAME_SALE)

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tallyhouse.functions.nulls import present
 from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.quality.rules import Rule
+from tallyhouse.session import run_together
+from tallyhouse.storage.scratch import materialize
 
 # How many failures a value that occurs in `row_count` rows means to each kind of rule.
 _FAILURES = """
@@ -31,17 +34,20 @@ def run_checks(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
     Every kind of rule can be judged from how often each value occurs. So all rules share one scan per
     model and one shuffle of value counts, in which a hot value is a single row.
     """
-    identity = ["model", "column_name", "rule"]
     if len({(rule.model, rule.column, rule.kind) for rule in rules}) < len(rules):
         raise ValueError("A column can have one rule of each kind")
+    checked = dict.fromkeys((rule.model, rule.column) for rule in rules)
+    slots = {column: slot for slot, column in enumerate(checked)}
+    counts = _value_counts(models, rules, slots)
     declared = literal_table(
-        models[rules[0].model].sparkSession,
-        ((rule.model, rule.column, rule.kind, rule.accepted) for rule in rules),
-        "model string, column_name string, rule string, accepted array<string>",
+        counts.sparkSession,
+        ((slots[rule.model, rule.column], rule.model, rule.column, rule.kind, rule.accepted) for rule in rules),
+        "slot int, model string, column_name string, rule string, accepted array<string>",
     )
-    found = _value_counts(models, rules).join(declared, ["model", "column_name"])
+    identity = ["model", "column_name", "rule"]
     return (
-        found.select(*identity, F.expr(_FAILURES).alias("failures"))
+        counts.join(declared, "slot")
+        .select(*identity, F.expr(_FAILURES).alias("failures"))
         .where("failures > 0")
         .unionByName(declared.select(*identity, F.lit(0).alias("failures")))
         .groupBy(*identity)
@@ -50,28 +56,28 @@ def run_checks(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
     )
 
 
-def _value_counts(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """For each checked column and value: its `row_count`, and whether it is `in_parent`."""
-    needs_values = defaultdict(lambda: defaultdict(bool))
+def _value_counts(
+    models: Mapping[str, DataFrame], rules: Sequence[Rule], slots: Mapping[tuple[str, str], int]
+) -> DataFrame:
+    """For each value in the `slot` of a checked column: its `row_count`, and whether it is `in_parent`."""
+    by_value = {slots[rule.model, rule.column] for rule in rules if rule.kind != "not_null"}
+    cells = defaultdict(list)
+    for (model, column), slot in slots.items():
+        if slot in by_value:
+            cells[model].append(f"{slot}, string(`{column}`), true, false")
+        else:
+            cells[model].append(f"{slot}, string(NULL), `{column}` IS NULL, false")
     for rule in rules:
-        needs_values[rule.model][rule.column] |= rule.kind != "not_null"
-
-    def cells(source: str, model: str, columns: Iterable[str], in_parent: bool) -> DataFrame:
-        as_text = models[source].selectExpr(*(f"CAST(`{column}` AS string) AS `{column}`" for column in columns))
-        labels = {"model": F.lit(model), "in_parent": F.lit(in_parent)}
-        return as_text.unpivot([], None, "column_name", "value").withColumns(labels)
-
-    checked = [
-        cells(model, model, columns, in_parent=False).where(
-            F.isnull("value") | F.col("column_name").isin([column for column, needed in columns.items() if needed])
-        )
-        for model, columns in needs_values.items()
-    ]
-    parents = [cells(rule.parent, rule.model, [rule.column], in_parent=True) for rule in rules if rule.parent]
+        if rule.parent:
+            cells[rule.parent].append(f"{slots[rule.model, rule.column]}, string(`{rule.column}`), false, true")
+    stacked = union_all(
+        models[model].selectExpr(f"stack({len(listed)}, {', '.join(listed)}) AS (slot, value, counted, in_parent)")
+        for model, listed in cells.items()
+    )
     return (
-        union_all(checked + parents)
-        .groupBy("model", "column_name", "value")
-        .agg(F.count_if(~F.col("in_parent")).alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
+        stacked.where("counted OR in_parent")
+        .groupBy("slot", "value")
+        .agg(F.count_if("counted").alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
         .where("row_count > 0")
     )
 
@@ -91,8 +97,11 @@ def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values of a column that occur in several rows."""
-    return rows.where(present(column)).groupBy(column).count().where("count > 1").select(column)
+    """The non-null values of a column that occur in several rows.
+
+    They are stored, so that a join sees how few they are and need not shuffle its other side.
+    """
+    return materialize(rows.where(present(column)).groupBy(column).count().where("count > 1").select(column))
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -160,9 +169,10 @@ def relationship_violations(models: Mapping[str, DataFrame], rules: Iterable[Rul
 
 def key_violations(models: Mapping[str, DataFrame]) -> DataFrame:
     """`check_unique` on the first column of every model."""
-    return union_all(
-        check_unique(rows, rows.columns[0]).select(
-            F.lit(name).alias("model"), _row_key(rows).alias("key_value"), "row_count", "distinct_rows"
-        )
-        for name, rows in models.items()
-    )
+
+    def violations(name: str, rows: DataFrame) -> DataFrame:
+        repeated = check_unique(rows, rows.columns[0])
+        return repeated.select(F.lit(name).alias("model"), _row_key(rows).alias("key_value"), *repeated.columns[1:])
+
+    spark = next(iter(models.values())).sparkSession
+    return union_all(run_together(spark, (partial(violations, *model) for model in models.items())))

@@ -4,13 +4,18 @@
 load is the large side, so only its rows with a delivered key take part in a shuffle.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import join_null_safe, lookup
 from tallyhouse.operators.loading import existing_keys, first_arrivals
+from tallyhouse.schemas import Sheet
 from tallyhouse.sources.extracts import as_opening_load
+from tallyhouse.storage.scratch import materialize
 
 _CORRECTABLE = ("transaction_status", "quantity", "revenue_ngn")
 
@@ -21,8 +26,8 @@ def appended_rows(opening: DataFrame, deliveries: DataFrame, key: str) -> DataFr
     return first_arrivals(unseen, key, ["delivered_on"])
 
 
-def audit_loads(opening: DataFrame, deliveries: DataFrame, key: str, table_name: str) -> DataFrame:
-    """For every load with rows: how many come in, are stored already, are new, and are stored afterwards."""
+def _load_sizes(opening: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
+    """Numbers of `rows` by `delivered_on` and by whether their key `is_new` in that load."""
     opening_keys = as_opening_load(existing_keys(deliveries, opening, key)).withColumn("rows", F.lit(0))
     per_key = (
         deliveries.select(key, "delivered_on", F.lit(1).alias("rows"))
@@ -32,11 +37,21 @@ def audit_loads(opening: DataFrame, deliveries: DataFrame, key: str, table_name:
     )
     is_first = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_first("delivered_on"))) == 1
     all_opening_rows = as_opening_load(opening.agg(F.count("*").alias("rows"), F.lit(True).alias("is_new")))
+    return per_key.select("delivered_on", "rows", is_first.alias("is_new")).unionByName(all_opening_rows)
+
+
+def audit_loads(feeds: Mapping[Sheet, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """For every load with rows: how many come in, are stored already, are new, and are stored afterwards.
+
+    `feeds` gives the opening load and the deliveries of each fact sheet.
+    """
+    sizes = union_all(
+        _load_sizes(*loads, sheet.key).withColumn("table_name", F.lit(sheet.raw_table))
+        for sheet, loads in feeds.items()
+    )
     so_far = Window.partitionBy("table_name").orderBy(F.asc_nulls_first("delivered_on"))
     return (
-        per_key.select("delivered_on", "rows", is_first.alias("is_new"))
-        .unionByName(all_opening_rows)
-        .groupBy(F.lit(table_name).alias("table_name"), "delivered_on")
+        sizes.groupBy("table_name", "delivered_on")
         .agg(
             F.sum("rows").alias("incoming_rows"),
             F.expr("sum(if(is_new, 0, rows))").alias("already_stored_rows"),
@@ -53,7 +68,8 @@ def ignored_corrections(opening: DataFrame, deliveries: DataFrame) -> DataFrame:
     columns = [key, "delivered_on", *_CORRECTABLE]
     delivered = deliveries.where(present(key)).select(*columns)
     earlier = join_null_safe(as_opening_load(opening), delivered.select(key).distinct(), [key], "left_semi")
-    stored = first_arrivals(earlier.select(*columns).unionByName(delivered).distinct(), key, ["delivered_on"])
+    versions = materialize(earlier.select(*columns).unionByName(delivered).distinct())
+    stored = first_arrivals(versions, key, ["delivered_on"])
     summary = stored.groupBy(key).agg(
         F.max("transaction_status").alias("stored_status"), F.max("revenue_ngn").alias("stored_revenue_ngn")
     )

@@ -10,7 +10,6 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.quality.checks import repeated_values
 from tallyhouse.schemas import ACCEPTED_STATUSES
 from tallyhouse.session import run_together
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import AUDIT, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,7 +32,7 @@ def with_reasons(transactions: DataFrame, products: DataFrame, salespersons: Dat
         "null_revenue": F.isnull("revenue_ngn"),
     }
     codes = F.concat_ws(",", *(F.when(broken, code) for code, broken in reasons.items()))
-    repeated_ids = materialize(repeated_values(transactions, "transaction_id"))
+    repeated_ids = repeated_values(transactions, "transaction_id")
     return (
         transactions.transform(_flag_members, repeated_ids, "id_repeated")
         .transform(_flag_members, products.select("product_id").distinct(), "product_listed")
@@ -42,7 +41,9 @@ def with_reasons(transactions: DataFrame, products: DataFrame, salespersons: Dat
     )
 
 
-def quarantine(transactions: DataFrame, products: DataFrame, salespersons: DataFrame, warehouse: Warehouse) -> DataFrame:
+def quarantine(
+    transactions: DataFrame, products: DataFrame, salespersons: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Store every staged transaction as either valid or quarantined, and return the quarantined ones."""
     judged = with_reasons(transactions, products, salespersons)
     passes = F.col("reasons") == ""

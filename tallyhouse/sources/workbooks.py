@@ -56,7 +56,9 @@ def as_workbook_files(scan: DataFrame) -> DataFrame:
     return scan.select(file_name.alias("file_name"), F.col("modificationTime").alias("received_at"), "content")
 
 
-def unpack_workbooks(files: DataFrame, sheets: Iterable[Sheet] | None = None, *, headers_only: bool = False) -> DataFrame:
+def unpack_workbooks(
+    files: DataFrame, sheets: Iterable[Sheet] | None = None, *, headers_only: bool = False
+) -> DataFrame:
     """The blocks of all sheets, or of the given ones. A file that cannot be read has only an `error`."""
     files = files.select("file_name", "received_at", "content")
     # Unpacking costs far more per byte than Spark expects when it sizes the tasks of a scan.
@@ -182,6 +184,7 @@ def header_drift(blocks: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFra
         "missing": F.array_except("declared", "names"),
         "extra": F.array_except(F.array_compact("names"), "declared"),
     }
+    earliest = F.min(F.struct("received_at", "file_name"))
     return (
         _headers(blocks)
         .join(declared, "sheet_name")
@@ -189,5 +192,5 @@ def header_drift(blocks: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFra
         .unpivot(["file_name", "received_at", "sheet_name"], list(differences), "problem", "columns")
         .withColumn("column_name", F.explode("columns"))
         .groupBy("sheet_name", "column_name", "problem")
-        .agg(F.count("*").alias("file_count"), F.min(F.struct("received_at", "file_name")).file_name.alias("first_file"))
+        .agg(F.count("*").alias("file_count"), earliest.file_name.alias("first_file"))
     )

@@ -9,6 +9,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Collection, Iterator
+from functools import cached_property
 from itertools import islice
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -17,6 +18,8 @@ import pyarrow as pa
 
 BLOCK_ROWS = 1_000
 _BATCH_ROWS = 20_000
+# Parsing a part whole is fastest, but its tree takes many times its size in memory.
+WHOLE_PART_BYTES = 4 << 20
 
 # What the `t` attribute of a cell says about its value.
 _CELL_KINDS = {
@@ -47,15 +50,14 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 
-def _column_index(reference: str) -> int:
-    """The position from 0 of the column in a reference like 'AB12'."""
-    letters = reference.rstrip("0123456789")
-    if not (len(letters) <= 3 and letters.isascii() and letters.isalpha() and letters.isupper()):
-        raise ValueError(f"{reference!r} is not a cell reference")
-    number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
+class _ColumnIndexes(dict):
+    """The position from 0 of the column with given letters, worked out once for each."""
+
+    def __missing__(self, letters: str) -> int:
+        if not re.fullmatch("[A-Z]{1,3}", letters):
+            raise ValueError(f"{letters!r} is not a column")
+        self[letters] = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(letters[::-1])) - 1
+        return self[letters]
 
 
 class _Workbook:
@@ -76,12 +78,13 @@ class _Workbook:
         for sheet in root.iter(f"{self.namespace}sheet"):
             (link,) = (value for attribute, value in sheet.items() if attribute.endswith("}id"))
             self.sheet_parts[sheet.attrib["name"]] = links[link][1]
-        self.shared_text = [
-            self._text(item)
-            for kind, part in links.values()
-            if kind == "sharedStrings"
-            for item in self._elements(part, "si")
-        ]
+        self.shared_parts = [part for kind, part in links.values() if kind == "sharedStrings"]
+        self.column_indexes = _ColumnIndexes()
+
+    @cached_property
+    def shared_text(self) -> list[str]:
+        """The texts that cells refer to by position."""
+        return [self._text(item) for part in self.shared_parts for item in self._elements(part, "si")]
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and the path of every part that `part` refers to, by the id of the link."""
@@ -95,40 +98,51 @@ class _Workbook:
             for link in links
         }
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+    def _elements(self, part: str, name: str, lazily: bool = False) -> Iterator[ElementTree.Element]:
         tag = self.namespace + name
+        if not lazily and self.archive.getinfo(part).file_size <= WHOLE_PART_BYTES:
+            yield from ElementTree.fromstring(self.archive.read(part)).iter(tag)
+            return
+        parser, piece = ElementTree.XMLPullParser(), True
         with self.archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while piece:
+                if piece := stream.read(1024):
+                    parser.feed(piece)
+                else:
+                    parser.close()
+                for _, element in parser.read_events():
+                    if element.tag == tag:
+                        yield element
+                        element.clear()
 
     def _text(self, item: ElementTree.Element) -> str:
         """Plain text, or the formatted runs joined; pronunciation hints are left out."""
-        pieces = (item, *item.findall(f"{self.namespace}r"))
-        text = "".join(piece.findtext(f"{self.namespace}t", "") for piece in pieces)
-        return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+        text_tag = self.namespace + "t"
+        text = item.findtext(text_tag, "")
+        for run in item.findall(self.namespace + "r"):
+            text += run.findtext(text_tag, "")
+        return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
-    def rows(self, part: str) -> Iterator[tuple[int, list]]:
+    def rows(self, part: str, lazily: bool = False) -> Iterator[tuple[int, list]]:
         """The number and the cells of every row that holds something. Empty cells are None."""
         cell_tag, value_tag, inline_tag = (self.namespace + name for name in ("c", "v", "is"))
         number = 0
-        for row in self._elements(part, "row"):
+        for row in self._elements(part, "row", lazily):
             number = int(row.get("r", number + 1))
             if not 0 < number < 2**31:
                 raise ValueError(f"{number} is not a row number")
             found, column = {}, -1
             for cell in row.findall(cell_tag):
                 reference, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
-                column = _column_index(reference) if reference else column + 1
-                if kind == "inlineStr":
-                    text = "".join(map(self._text, cell.findall(inline_tag)))
-                elif kind == "s" and text:
+                column = self.column_indexes[reference.rstrip("0123456789")] if reference else column + 1
+                if kind == "s" and text:
                     text = self.shared_text[int(text)]
+                elif kind == "inlineStr":
+                    text = "".join(map(self._text, cell.findall(inline_tag)))
                 if text:
                     found[column] = (_CELL_KINDS[kind], text)
             if found:
-                yield number, [found.get(column) for column in range(max(found) + 1)]
+                yield number, list(map(found.get, range(max(found) + 1)))
 
     def require_intact(self, part: str) -> None:
         """Raise unless a part is complete, well-formed XML. This is far cheaper than reading its cells."""
@@ -147,7 +161,7 @@ def unpack(content: bytes, wanted: Collection[str] | None = None, headers_only:
             workbook.require_intact(part)
         if not is_wanted:
             continue
-        rows = dict(islice(workbook.rows(part), 1 if headers_only else None))
+        rows = dict(islice(workbook.rows(part, lazily=True), 1) if headers_only else workbook.rows(part))
         about_sheet = {**about_file, "sheet_name": name, "header": rows.pop(1, [])}
         body = list(rows.items())
         for block, start in enumerate(range(0, max(len(body), 1), BLOCK_ROWS)):

@@ -84,10 +84,12 @@ class _MarkedTable:
         markers = (path.split(f"/{_MARKER}") for path in self.location.find(f"*/{_MARKER}*"))
         return {int(number): subfolder for subfolder, number in markers}
 
-    def _commit(self, rows: DataFrame, subfolder: str, number: int) -> None:
-        rows.write.parquet(f"{self.location.uri}/{subfolder}", "overwrite")
+    def _commit(self, rows: DataFrame, subfolder: str, number: int) -> int:
+        counted, observation = _counted(rows)
+        counted.write.parquet(f"{self.location.uri}/{subfolder}", "overwrite")
         self.location.touch(f"{subfolder}/{_MARKER}{number}")
         self._schema = rows.schema.toNullable()
+        return observation.get["rows"]
 
     def _scan(self, subfolders: Sequence[str]) -> DataFrame:
         if not subfolders:
@@ -118,10 +120,9 @@ class AppendTable(_MarkedTable):
             return 0
         if commits:
             self._require_stored_columns(rows)
-        counted, observation = _counted(rows)
-        self._commit(counted, f"load={load}", load)
+        added = self._commit(rows, f"load={load}", load)
         self._register([*commits, load])
-        return observation.get["rows"]
+        return added
 
     def _require_stored_columns(self, rows: DataFrame) -> None:
         stored = {(field.name, field.dataType.simpleString()) for field in self._schema or self.read().schema}
@@ -139,7 +140,7 @@ class AppendTable(_MarkedTable):
 
 
 class SnapshotTable(_MarkedTable):
-    """A table whose next state is computed from its present one.
+    """A table that is replaced whole and must not be lost halfway.
 
     Two subfolders take turns, so the present state stays readable until the next is complete.
     """
@@ -158,20 +159,21 @@ class SnapshotTable(_MarkedTable):
         current = self._current()
         return self.location.size(current) if current else 0
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows`, which may be derived from `read()`, the present state.
+    def replace(self, rows: DataFrame, version: int | None = None) -> int:
+        """Make `rows`, which may be derived from `read()`, the present state and return their number.
 
-        A caller that numbers its updates passes `version`: one that is not newer changes nothing.
+        A caller that numbers its updates passes `version`: one that is not newer stores nothing.
         """
-        present = self.version()
+        commits = self._commits()
+        present = max(commits, default=-1)
         if version is not None and version <= present:
-            return
-        spare = "green" if self._current() == "blue" else "blue"
-        self._commit(rows, spare, present + 1 if version is None else version)
-        folder = {"folder": f"{self.location.uri}/{spare}"}
-        columns = self._schema.toDDL()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION :folder", folder)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", folder)
+            return 0
+        spare = "green" if commits.get(present) == "blue" else "blue"
+        stored = self._commit(rows, spare, present + 1 if version is None else version)
+        # The entry is external, so dropping it touches no file.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.catalog.createTable(self.name, f"{self.location.uri}/{spare}", "parquet", self._schema)
+        return stored
 
     def _current(self) -> str | None:
         commits = self._commits()
@@ -186,6 +188,7 @@ class KeyedTable:
     """
 
     def __init__(self, settled: SnapshotTable, recent: SnapshotTable, keys: Sequence[str], fold_at: float = 0.25):
+        self.spark = settled.spark
         self.settled = settled
         self.recent = recent
         self.keys = list(keys)

@@ -69,7 +69,7 @@ class Warehouse:
         return self._open(AppendTable, layer, name)
 
     def snapshot_table(self, layer: str, name: str) -> SnapshotTable:
-        """A table whose next state is computed from its present one."""
+        """A table that is replaced whole and must not be lost halfway."""
         return self._open(SnapshotTable, layer, name)
 
     def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
@@ -77,9 +77,9 @@ class Warehouse:
         settled, recent = (self.snapshot_table(layer, f"{name}_{part}") for part in ("settled", "recent"))
         return KeyedTable(settled, recent, keys)
 
-    def raw_table(self, sheet: Sheet) -> Table | AppendTable:
+    def raw_table(self, sheet: Sheet) -> AppendTable | SnapshotTable:
         """The table of the star schema that a sheet is loaded into."""
-        return self._open(AppendTable if sheet.is_fact else Table, RAW, sheet.raw_table)
+        return self._open(AppendTable if sheet.is_fact else SnapshotTable, RAW, sheet.raw_table)
 
     def read_table(self, layer: str, name: str) -> DataFrame:
         """The rows of a table that was stored with `publish`."""

@@ -15,6 +15,8 @@ from tallyhouse.sources.extracts import as_opening_load
 from tallyhouse.storage.warehouse import MARTS, STAGING, Warehouse
 from tallyhouse.streaming.runner import Flow, start_stream
 
+STATUS_CHANGES_DDL = "transaction_id string, delivered_on date, previous_status string, new_status string"
+
 _KEY = "transaction_id"
 
 
@@ -32,7 +34,8 @@ def start_transaction_load(
     def load_batch(batch: DataFrame, _: int) -> None:
         load_incremental(first_arrivals(batch, _KEY, ["delivered_on"]), facts, _KEY)
 
-    return Flow(start_stream(deliveries, load_batch, warehouse, "transaction_load", every), facts)
+    query = start_stream(deliveries, load_batch, warehouse, "transaction_load", every)
+    return Flow(query, facts, deliveries.schema.toDDL())
 
 
 def _statuses(transactions: DataFrame) -> DataFrame:
@@ -67,4 +70,4 @@ def start_status_changes(
         events.append(changes, number)
         last_seen.upsert(first_per_group(delivered, [_KEY], [F.desc("delivered_on")]))
 
-    return Flow(start_stream(deliveries, compare_batch, warehouse, "status_changes", every), events)
+    return Flow(start_stream(deliveries, compare_batch, warehouse, "status_changes", every), events, STATUS_CHANGES_DDL)

@@ -13,6 +13,10 @@ from tallyhouse.storage.files import Location
 from tallyhouse.storage.warehouse import AUDIT, STAGING, Warehouse
 from tallyhouse.streaming.runner import Flow, parquet_stream, start_stream
 
+INTAKE_LOG_DDL = (
+    "file_name string, outcome string, landed_rows bigint, missing_distributor_rows bigint, "
+    "sales_revenue_ngn decimal(28,2)"
+)
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -58,4 +62,4 @@ def start_workbook_intake(files: DataFrame, warehouse: Warehouse, every: str | N
         finally:
             blocks.unpersist()
 
-    return Flow(start_stream(files, take_in, warehouse, "workbook_intake", every), intake_log)
+    return Flow(start_stream(files, take_in, warehouse, "workbook_intake", every), intake_log, INTAKE_LOG_DDL)

@@ -15,6 +15,17 @@ from tallyhouse.operators.joins import with_category, with_region
 from tallyhouse.storage.warehouse import MARTS, STAGING, Warehouse
 from tallyhouse.streaming.runner import Flow, start_stream
 
+CATEGORY_REVENUE_DDL = (
+    "category string, month_start date, sales_rows bigint, units_sold bigint, revenue_ngn decimal(28,2)"
+)
+WEEKLY_RETURNS_DDL = (
+    "region string, window_start date, transactions bigint, returned_transactions bigint, return_rate_pct decimal(5,2)"
+)
+TARGET_ATTAINMENT_DDL = (
+    "salesperson_id string, month_start_date date, target_revenue_ngn decimal(18,2), "
+    "revenue_to_date_ngn decimal(28,2), reached_on date"
+)
+
 
 def start_category_revenue(
     transactions: DataFrame, products: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -33,13 +44,12 @@ def start_category_revenue(
         )
     )
     table = warehouse.snapshot_table(MARTS, "category_revenue")
-    if not table.exists():
-        table.replace(warehouse.spark.createDataFrame([], totals.schema))
 
     def publish(latest: DataFrame, _: int) -> None:
         table.replace(latest)
 
-    return Flow(start_stream(totals, publish, warehouse, "category_revenue", every, "complete"), table)
+    query = start_stream(totals, publish, warehouse, "category_revenue", every, "complete")
+    return Flow(query, table, CATEGORY_REVENUE_DDL)
 
 
 def start_weekly_returns(
@@ -53,7 +63,8 @@ def start_weekly_returns(
     table = warehouse.snapshot_table(MARTS, "weekly_returns")
 
     def added_up(rows: DataFrame, *group: str) -> DataFrame:
-        return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in ("transactions", "returned_transactions")))
+        counts = ("transactions", "returned_transactions")
+        return rows.groupBy(*group).agg(*(F.sum(count).alias(count) for count in counts))
 
     def add_batch(batch: DataFrame, number: int) -> None:
         daily = (
@@ -69,7 +80,7 @@ def start_weekly_returns(
         totals = added_up(windows, "region", "window_start")
         table.replace(totals.withColumn("return_rate_pct", rate("returned_transactions", "transactions")), number)
 
-    return Flow(start_stream(transactions, add_batch, warehouse, "weekly_returns", every), table)
+    return Flow(start_stream(transactions, add_batch, warehouse, "weekly_returns", every), table, WEEKLY_RETURNS_DDL)
 
 
 def start_target_attainment(
@@ -111,4 +122,5 @@ def start_target_attainment(
             .agg(money_total("revenue").alias("revenue_to_date_ngn"), F.min(reached).alias("reached_on"))
         )
 
-    return Flow(start_stream(transactions, add_batch, warehouse, "target_attainment", every), standings)
+    query = start_stream(transactions, add_batch, warehouse, "target_attainment", every)
+    return Flow(query, standings, TARGET_ATTAINMENT_DDL)

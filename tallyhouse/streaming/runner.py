@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.frames import literal_table
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable
 from tallyhouse.storage.warehouse import Warehouse
@@ -25,15 +26,16 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 @dataclass(frozen=True)
 class Flow:
-    """A running stream and the table it keeps current."""
+    """A running stream, the table it keeps current, and that table's schema."""
 
     query: StreamingQuery
     table: AppendTable | KeyedTable | SnapshotTable
+    schema: str
 
     def finish(self) -> DataFrame:
-        """Wait until the stream has ended, and read the table."""
+        """Wait until the stream has ended, and read the table. It is empty if nothing has ever arrived."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.table.read() if self.table.exists() else literal_table(self.table.spark, [], self.schema)
 
 
 def start_stream(

@@ -135,13 +135,13 @@ def messy_tables(seed: int) -> tuple[Rows, Rows]:
         "discount_pct": [0.0, 0.0, 0.0, 2.5, 5.0, 12.345, 100.0, -5.0, NAN],
         "transaction_status": ["Completed"] * 6
         + ["Pending", "Returned", " RETURNED\n", "　pending", " ", "on-HOLD", "o'clock 2nd", "annulé"],
-        "notes": ["", 'said "no",\nthen left', "🚚 " * 20_000],
+        "notes": ["", 'said "no",\nthen left'] * 200 + ["🚚 " * 20_000],
         "region": ["North", " North\t", "NORTH", " South", "South", " "],
         "year": [2023, 2024, 2024],
         "month": list(range(1, 13)),
     }
-    by_type = {"string": ["x", "y", "Z", ""], "int": [1, 2, 3], "double": amounts, "date": days, "boolean": [True, False]}
-    choices["notes"] = choices["notes"][:2] * 200 + choices["notes"][2:]
+    labels = ["x", "y", "Z", ""]
+    by_type = {"string": labels, "int": [1, 2, 3], "double": amounts, "date": days, "boolean": [True, False]}
 
     def draw(sheet: Sheet, count: int, **fixed) -> list[dict]:
         rows = [

@@ -11,7 +11,7 @@ from xml.sax.saxutils import escape, quoteattr
 from tallyhouse.schemas import SHEETS, Sheet
 from tests.support.tables import Rows
 
-_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _DAY_ZERO = date(1899, 12, 30)
@@ -37,7 +37,7 @@ def _worksheet(rows: Sequence[Sequence]) -> str:
         filled = ((chr(ord("A") + index), value) for index, value in enumerate(row) if value is not None)
         cells = "".join(f'<c r="{letter}{number}" {_cell(value)}</c>' for letter, value in filled)
         lines.append(f'<row r="{number}">{cells}</row>' if row else "")
-    return f'<worksheet xmlns="{_MAIN}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
+    return f'<worksheet xmlns="{SPREADSHEET}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
 
 
 def _links(targets: Sequence[tuple[str, str]]) -> str:
@@ -54,11 +54,12 @@ def xlsx(
     """A workbook with the given rows in each tab. `replaced` overrides parts of the archive; None omits one."""
     sheets = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(tabs))
     targets = [("worksheet", f"worksheets/sheet{n}.xml") for n in range(len(tabs))]
+    namespaces = f'xmlns="{SPREADSHEET}" xmlns:r="{_LINKS}"'
     parts = {
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{settings}<sheets>{sheets}</sheets></workbook>',
+        "xl/workbook.xml": f"<workbook {namespaces}>{settings}<sheets>{sheets}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": _links([*targets, ("sharedStrings", "/xl/sharedStrings.xml")]),
-        "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{"".join(f"<si>{item}</si>" for item in shared)}</sst>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{SPREADSHEET}">{"".join(f"<si>{item}</si>" for item in shared)}</sst>',
         **{f"xl/worksheets/sheet{n}.xml": _worksheet(rows) for n, rows in enumerate(tabs.values())},
         **(replaced or {}),
     }
@@ -96,10 +97,10 @@ def plain_cells(content: bytes) -> dict[str, dict[int, dict[int, tuple[str, str]
     shared = ["".join(item.itertext()) for item in parts.get("sharedStrings.xml", [])]
     targets = {link.get("Id"): link.get("Target") for link in parts["_rels/workbook.xml.rels"]}
     tabs = {}
-    for sheet in parts["workbook.xml"].iter(f"{{{_MAIN}}}sheet"):
+    for sheet in parts["workbook.xml"].iter(f"{{{SPREADSHEET}}}sheet"):
         rows = tabs[sheet.get("name")] = {}
-        for cell in parts[targets[sheet.get(f"{{{_LINKS}}}id")]].iter(f"{{{_MAIN}}}c"):
-            kind, text = cell.get("t", "n"), cell.findtext(f"{{{_MAIN}}}v")
+        for cell in parts[targets[sheet.get(f"{{{_LINKS}}}id")]].iter(f"{{{SPREADSHEET}}}c"):
+            kind, text = cell.get("t", "n"), cell.findtext(f"{{{SPREADSHEET}}}v")
             if kind in ("s", "inlineStr"):
                 kind, text = "s", shared[int(text)] if kind == "s" else "".join(cell.itertext())
             if text:

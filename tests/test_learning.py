@@ -42,7 +42,8 @@ def test_return_risk_ranks_and_calibrates_later_transactions(spark, large_dir, w
 
 def test_return_risk_scores_every_later_row_without_seeing_its_status(spark, messy_dir, warehouse, tmp_path):
     scored = learning.return_risk(spark, messy_dir)
-    later = "SELECT transaction_id, transaction_date, is_returned FROM stage_transactions WHERE transaction_date >= '2024-07-01'"
+    later = """SELECT transaction_id, transaction_date, is_returned
+               FROM stage_transactions WHERE transaction_date >= '2024-07-01'"""
     assert_same_rows(rows_of(scored.drop("return_probability")), select(messy_dir, later))
     assert all(0 < risk < 1 for (risk,) in rows_of(scored, "return_probability"))
 

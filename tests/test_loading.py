@@ -52,6 +52,14 @@ def test_an_empty_load_keeps_the_dimension(target, rows):
     assert stored(dimension) == [("b", "new")]
 
 
+def test_a_failed_replacement_keeps_the_dimension(target, rows):
+    dimension = target.raw_table(PRODUCTS)
+    load_replace(rows(("a", None)), dimension)
+    with pytest.raises(Exception, match=STOPPED):
+        load_replace(failing(rows(("b", None), ("c", "fails")), "note"), dimension)
+    assert stored(dimension) == [("a", None)]
+
+
 def test_a_failed_append_stores_nothing(target, rows):
     facts = target.raw_table(TRANSACTIONS)
     load_incremental(rows(("a", None)), facts, "key")

@@ -28,7 +28,8 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_be_repeated(spark, wa
         rows = current_transactions(warehouse).read()
         return in_order(rows_of(rows, "transaction_id", "transaction_status", "delivered_on", "times_delivered"))
 
-    merge_transactions(model(spark, TRANSACTIONS, [sale("a", transaction_status="Pending"), sale("b")]), None, warehouse)
+    opening = model(spark, TRANSACTIONS, [sale("a", transaction_status="Pending"), sale("b")])
+    merge_transactions(opening, None, warehouse)
     returned = sale("a", transaction_status="returned", payment_method="Cash")
     delivery = model(spark, TRANSACTIONS, [returned, sale("c"), sale(None)]).repartition(2)
     with pytest.raises(Exception, match=STOPPED):
@@ -70,7 +71,8 @@ def test_only_months_with_late_sales_are_rewritten(spark, warehouse):
     late_return = sale(transaction_date=june, transaction_status="Returned")
     late = model(spark, TRANSACTIONS, [sale(quantity=2), sale(transaction_date=august), late_return])
     assert restate_months(summary, late) == [july, august]
-    assert in_order(rows_of(summary.read(), "month_start", "product_id", "revenue_before_ngn", "revenue_after_ngn")) == [
+    restated = rows_of(summary.read(), "month_start", "product_id", "revenue_before_ngn", "revenue_after_ngn")
+    assert in_order(restated) == [
         (june, "p1", 100, 100),
         (july, "p1", 100, 300),
         (july, "p2", 100, 100),

@@ -32,7 +32,8 @@ def test_running_totals_continue_across_slices(spark, many_slices):
 @pytest.mark.parametrize("split", [False, True])
 def test_previous_values_are_handed_across_slices(spark, many_slices, split):
     chance = random.Random(0)
-    rows = [(chance.choice([None, "hot", "hot", "hot", "a", "z"]), step, chance.choice([None, step])) for step in range(300)]
+    owners = [None, "hot", "hot", "hot", "a", "z"]
+    rows = [(chance.choice(owners), step, chance.choice([None, step])) for step in range(300)]
     latest, expected = {}, []
     for group, step, value in rows:
         expected.append((group, step, value, latest.get(group)))

@@ -46,6 +46,8 @@ def test_a_failed_rule_fails_the_run_after_publishing_and_a_rerun_adds_no_facts(
     verdict = refresh(sheets, warehouse.reopened(), report_only=True)
     assert (verdict.count(), failed_rules(verdict)) == (41, FAILING_RULES)
     assert all(files_of(warehouse.raw_table(sheet)) == written[sheet] for sheet in SHEETS if sheet.is_fact)
+    logged = warehouse.append_table(AUDIT, "load_log").read().where("table_name = 'fct_transactions'")
+    assert rows_of(logged.orderBy("run_at").drop("run_at", "table_name")) == [(10, 0, 10), (10, 10, 0)]
 
 
 def test_an_absent_sheet_stops_the_run_before_any_write(spark, hand_worked_dir, warehouse):

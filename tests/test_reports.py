@@ -135,7 +135,8 @@ def test_the_wide_table_is_split_by_month_and_replaced_on_a_rerun(spark, messy_d
     assert len(months(replaced)) == 7
 
 
-@pytest.mark.parametrize("build", [lambda: gold.region_mom_growth_sql(quarter=5), lambda: gold.rolling_category_revenue_sql(0)])
-def test_impossible_parameters_are_refused(build):
-    with pytest.raises(ValueError):
-        build()
+def test_impossible_parameters_are_refused():
+    with pytest.raises(ValueError, match="quarter"):
+        gold.region_mom_growth_sql(quarter=5)
+    with pytest.raises(ValueError, match="period"):
+        gold.rolling_category_revenue_sql(periods=0)

@@ -55,8 +55,9 @@ def test_running_totals_survive_a_stop(spark, messy_dir, warehouse, tmp_path, mo
     inbox = inbox_for("sheet_transactions", messy_dir, tmp_path / "inputs")
     rows = messy_tables(seed=1)[0][TRANSACTIONS]
     random.Random(0).shuffle(rows)
+    before_any_file = job(spark, str(inbox.parent), warehouse)
     pq.write_table(arrow_table(TRANSACTIONS, rows[0::3]), inbox / "first.parquet")
-    job(spark, str(inbox.parent), warehouse)
+    assert job(spark, str(inbox.parent), warehouse).dtypes == before_any_file.dtypes
 
     pq.write_table(arrow_table(TRANSACTIONS, rows[1::3]), inbox / "second.parquet")
     pq.write_table(arrow_table(TRANSACTIONS, rows[2::3]), inbox / "third.parquet")

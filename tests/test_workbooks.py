@@ -11,12 +11,21 @@ from tallyhouse.jobs import loads, refreshes
 from tallyhouse.jobs import workbooks as jobs
 from tallyhouse.schemas import DISTRIBUTORS, PRODUCTS, SHEETS, TRANSACTIONS
 from tallyhouse.sources.workbooks import check_sources, read_sheet, unpack_workbooks
-from tallyhouse.sources.xlsx import BLOCK_ROWS
+from tallyhouse.sources.xlsx import BLOCK_ROWS, unpack
 from tallyhouse.storage.warehouse import AUDIT
 from tests.support.compare import assert_same_rows, defined, in_order, rows_of
 from tests.support.storage import files_of
-from tests.support.tables import files_table, messy_tables, sale, write_folder
-from tests.support.workbooks import Xml, branch_workbook, plain_cells, plain_name, plain_rows, received, xlsx
+from tests.support.tables import NAN, files_table, messy_tables, sale, write_folder
+from tests.support.workbooks import (
+    SPREADSHEET,
+    Xml,
+    branch_workbook,
+    plain_cells,
+    plain_name,
+    plain_rows,
+    received,
+    xlsx,
+)
 
 ERROR = Xml('t="e"><v>#N/A</v>')
 TABS = {sheet.tab: sheet for sheet in SHEETS}
@@ -62,9 +71,13 @@ def test_dates_may_count_from_1904(spark):
 
 
 def test_the_leftmost_header_counts_and_empty_rows_are_skipped(spark):
-    rows = [["City", None, " city ", "Distributor_ID"], ["Left", "x", "Right", "d1"], [], [Xml('s="1">')], [None, ERROR]]
+    header = ["City", None, " city ", "Distributor_ID"]
+    rows = [header, ["Left", "x", "Right", "d1"], [], [Xml('s="1">')], [None, ERROR]]
     found = read_sheet(blocks_of(spark, received("a.xlsx", xlsx({"Distributors": rows}))), DISTRIBUTORS)
-    assert rows_of(found, "sheet_row", "distributor_id", "city", "region") == [(2, "d1", "Left", None), (5, None, None, None)]
+    assert rows_of(found, "sheet_row", "distributor_id", "city", "region") == [
+        (2, "d1", "Left", None),
+        (5, None, None, None),
+    ]
 
 
 def test_all_sheets_survive_a_round_trip_across_block_boundaries(spark):
@@ -73,10 +86,24 @@ def test_all_sheets_survive_a_round_trip_across_block_boundaries(spark):
     assert len(sheets[TRANSACTIONS]) > 2 * BLOCK_ROWS
     blocks = blocks_of(spark, received("a.xlsx", branch_workbook(sheets)))
     for sheet, rows in sheets.items():
-        written = [tuple(None if row[name] == "" or row[name] != row[name] else row[name] for name in sheet.columns) for row in rows]
+        written = [tuple(None if value in ("", NAN) else value for value in row.values()) for row in rows]
         assert rows_of(read_sheet(blocks, sheet).orderBy("sheet_row"), *sheet.columns) == written
 
 
+def test_large_parts_are_read_piecewise_with_the_same_result(monkeypatch):
+    content = branch_workbook(messy_tables(seed=2)[0])
+    whole = unpack(content)
+    monkeypatch.setattr("tallyhouse.sources.xlsx.WHOLE_PART_BYTES", 0)
+    assert unpack(content) == whole
+
+
+def test_cells_are_placed_by_their_reference_or_else_by_their_order():
+    row = '<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row>'
+    sheet = f'<worksheet xmlns="{SPREADSHEET}"><sheetData>{row}</sheetData></worksheet>'
+    _, block = unpack(xlsx({"Only": []}, replaced={"xl/worksheets/sheet0.xml": sheet}))
+    assert {index: cell[1] for index, cell in enumerate(block["header"]) if cell} == {0: "1", 27: "2", 28: "3"}
+
+
 @pytest.mark.parametrize("wanted", [None, []])
 def test_damaged_files_are_reported_whether_or_not_their_cells_are_read(spark, wanted):
     tabs = {sheet.tab: [["Header"]] for sheet in SHEETS}
@@ -131,8 +158,9 @@ def test_a_folder_of_files_is_loaded_in_order_of_arrival_and_only_once(spark, wa
 @pytest.fixture(scope="module")
 def sample_files(large_dir):
     """The plainly read cells of each sample workbook, in order of arrival."""
-    files = pq.read_table(f"{large_dir}/workbooks.parquet").sort_by([("received_at", "ascending"), ("file_name", "ascending")])
-    return {file["file_name"]: plain_cells(file["content"]) for file in files.to_pylist()}
+    files = pq.read_table(f"{large_dir}/workbooks.parquet").to_pylist()
+    files.sort(key=lambda file: (file["received_at"], file["file_name"]))
+    return {file["file_name"]: plain_cells(file["content"]) for file in files}
 
 
 def each_tab(sample_files):
@@ -154,7 +182,8 @@ def test_sample_rows_equal_a_plain_reading(spark, large_dir, sample_files, job,
 
 def test_sample_problems_and_profiles_equal_a_plain_reading(spark, large_dir, sample_files):
     problems = [(name, None, "unreadable") for name, tabs in sample_files.items() if tabs is None]
-    problems += [(name, tab, "missing_sheet") for name, tabs in sample_files.items() if tabs for tab in TABS.keys() - tabs]
+    for name, tabs in sample_files.items():
+        problems += [(name, tab, "missing_sheet") for tab in TABS if tabs and tab not in tabs]
     assert_same_rows(rows_of(jobs.check_workbook_sheets(spark, large_dir)), problems)
     profiles = [
         (name, tab, list(sample_files[name]).index(tab) + 1, len(cells.keys() - {1}), len(cells.get(1, {})))
