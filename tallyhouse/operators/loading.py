@@ -65,10 +65,16 @@ def load_replace(rows: DataFrame, table: Replaceable) -> LoadCounts:
 def existing_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The distinct keys of `rows` that `stored` holds too, null being one key.
 
-    The stored history dwarfs a delivery. Probing it with the delivered keys reads its key column only,
-    and does not shuffle it at all while those keys are few enough to broadcast.
+    The stored history dwarfs a delivery, and only its key column is read. While the delivered keys can be
+    broadcast, Spark probes it before the `distinct` and shuffles only the matches. Beyond that the
+    `distinct` goes first, which reduces a hot key to one row per task.
     """
-    return join_null_safe(stored.select(key), rows.select(key).distinct(), [key], "left_semi").distinct()
+
+    def distinct_keys(table: DataFrame) -> DataFrame:
+        # Inside a struct null equals null, and the join can keep the partitioning of the `distinct`.
+        return table.select(F.struct(key).alias("wrapped")).distinct()
+
+    return distinct_keys(stored).join(distinct_keys(rows), "wrapped", "left_semi").select("wrapped.*")
 
 
 def load_audit(rows: DataFrame, known_keys: DataFrame, key: str) -> LoadCounts:

@@ -32,9 +32,7 @@ def key_repairs(
         transactions.unpivot([sales_revenue], list(dimensions), "column_name", "typed_id")
         .groupBy("column_name", "typed_id")
         .agg(F.count("*").alias("transactions"), money_total("revenue").alias("sales_revenue_ngn"))
-        # An anti join here would be moved below the grouping, where it meets every transaction.
-        .join(listed.distinct().withColumn("is_listed", F.lit(True)), ["column_name", "typed_id"], "left")
-        .where(F.isnull("is_listed"))
+        .join(listed.distinct(), ["column_name", "typed_id"], "left_anti")
         .select("*", folded)
         .join(unambiguous, ["column_name", "folded"])
         .select("column_name", "typed_id", "suggested_id", "transactions", "sales_revenue_ngn")

@@ -205,7 +205,9 @@ class KeyedTable:
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `wanted`. The table is not shuffled while those keys are few."""
-        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        found = self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        # Spark 4.1 can plan on the union of the two parts being partitioned by key and then not deliver that.
+        return found.hint("rebalance")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite `rows`, one per key: all of them or, on failure, none."""

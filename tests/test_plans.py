@@ -56,7 +56,7 @@ def test_a_report_reads_only_its_dates_and_columns(spark, sample_dir, plan_of):
 def test_a_small_delivery_does_not_shuffle_the_stored_keys(spark, sample_dir, plan_of):
     (stored,) = staged(spark, sample_dir, TRANSACTIONS)
     plan = plan_of(existing_keys(Extracts(spark, sample_dir).deliveries(TRANSACTIONS), stored, "transaction_id"))
-    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*sheet_transactions.*struct<transaction_id:string>", plan)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*\n.*sheet_transactions.*struct<transaction_id:string>", plan)
 
 
 def test_the_first_row_of_a_group_is_picked_before_the_shuffle(spark, plan_of):
