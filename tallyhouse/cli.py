@@ -14,6 +14,7 @@ from tallyhouse.jobs.listing import all_jobs
 from tallyhouse.plans import models, refresh
 from tallyhouse.quality.checks import RulesFailed
 from tallyhouse.quality.rules import STAGING_RULES
+from tallyhouse.schemas import SHEETS
 from tallyhouse.session import start_session
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.workbooks import workbook_files
@@ -50,7 +51,10 @@ def _check(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    models.published_models(_warehouse(spark, given))
+    warehouse = _warehouse(spark, given)
+    models.published_models(warehouse)
+    for sheet in SHEETS:
+        warehouse.raw_table(sheet).register()
     return spark.sql(given.sql)
 
 
@@ -97,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     for options in (whole_run, check):
         options.add_argument("--report-only", action="store_true", help="succeed even if rules fail")
 
-    command("query", _query, "run SQL on the published models").add_argument("sql")
+    command("query", _query, "run SQL on the raw tables and published models").add_argument("sql")
 
     run = command("run", _run, "run one job", needs_warehouse=False)
     run.add_argument("job", choices=all_jobs(), metavar="job")

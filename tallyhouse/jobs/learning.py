@@ -65,8 +65,9 @@ def recommend_products(
     """Suggest new products to each distributor, and record whether that beats offering the most popular ones."""
     warehouse = Warehouse.at(spark, warehouse)
     history = materialize(recommendations.purchases(*staged(spark, data_dir, TRANSACTIONS, PRODUCTS), cutoff))
-    from_peers = recommendations.with_outcome(recommendations.recommend(history, limit), history)
-    most_popular = recommendations.with_outcome(recommendations.recommend(history, limit, favourites=0), history)
+    ranges = materialize(recommendations.product_ranges(history))
+    from_peers = recommendations.with_outcome(recommendations.recommend(ranges, limit), history)
+    most_popular = recommendations.with_outcome(recommendations.recommend(ranges, limit, favourites=0), history)
     stored = warehouse.publish(from_peers, MARTS, "recommended_products")
     report_quality(recommendations.hit_rates(stored, most_popular), warehouse, "recommended_products")
     return stored

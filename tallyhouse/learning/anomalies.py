@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total
 from tallyhouse.functions.nulls import present
+from tallyhouse.functions.text import title_case
 from tallyhouse.learning import seasonality
 from tallyhouse.operators.frames import sales
 from tallyhouse.operators.joins import with_category, with_region
+from tallyhouse.storage.scratch import materialize
 
 # The fitting code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(seasonality)
@@ -21,9 +23,11 @@ def daily_series(
 ) -> DataFrame:
     """The daily sales revenue of every region and of every category, from its first sale to its last.
 
-    Calendar days without sales are 0, so that an outage can stand out too.
+    Calendar days without sales are 0, so that an outage can stand out too. A region typed in another case
+    is the same region.
     """
-    sold = (
+    distributors = distributors.withColumn("region", title_case("region"))
+    sold = materialize(
         with_category(with_region(sales(transactions, "transaction_date"), distributors), products)
         .groupBy("region", "category", F.col("transaction_date").alias("date"))
         .agg(F.sum("revenue_ngn").alias("revenue"))
@@ -49,4 +53,4 @@ def flag_anomalies(series: DataFrame, threshold: float = 4.0) -> DataFrame:
     """
     schema = f"{series.schema.toDDL()}, expected_ngn double, score double"
     scored = series.groupBy(*_SERIES).applyInPandas(seasonality.score_series, schema)
-    return scored.withColumn("is_anomaly", F.abs("score") > threshold)
+    return scored.withColumn("is_anomaly", (F.abs("score") > threshold).eqNullSafe(True))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_number, shift_month
 from tallyhouse.operators.frames import sales
 from tallyhouse.operators.joins import with_category
+from tallyhouse.storage.scratch import materialize
 
 # Growth is measured over this many recent months, against the same months a year earlier.
 _GROWTH_MONTHS = 6
@@ -46,7 +47,7 @@ def forecast_demand(transactions: DataFrame, products: DataFrame, first_month: d
     if first_month.day != 1 or not 1 <= months <= 12:
         raise ValueError("A forecast starts on the first day of a month and covers 1 to 12 months")
     age = F.col("age")
-    monthly = (
+    monthly = materialize(
         sales(transactions)
         .where(F.col("transaction_date") < shift_month(first_month, months))
         .groupBy("product_id", (month_number(F.lit(first_month)) - month_number("transaction_date")).alias("age"))

@@ -33,20 +33,20 @@ def purchases(transactions: DataFrame, products: DataFrame, cutoff: date) -> Dat
     )
 
 
-def recommend(history: DataFrame, limit: int = 5, favourites: int = 2) -> DataFrame:
-    """The best `limit` products that each distributor has not bought, learned from the `lines` of `purchases`.
+def product_ranges(history: DataFrame) -> DataFrame:
+    """Each distributor's `range`: the listed products it bought before the cutoff, the most ordered first."""
+    by_lines = F.sort_array(F.collect_list(F.struct(-F.col("lines"), "product_id")))
+    return history.where("lines > 0").groupBy("distributor_id").agg(by_lines.product_id.alias("range"))
 
-    With no `favourites`, everyone is a peer and this recommends the most widely bought products.
+
+def recommend(ranges: DataFrame, limit: int = 5, favourites: int = 2) -> DataFrame:
+    """The best `limit` products outside each distributor's range, its first products being its `favourites`.
+
+    With no favourites, everyone is a peer and this recommends the most widely bought products.
     """
-    bought = history.where("lines > 0").select(*_PAIR, "lines")
-    liking = F.row_number().over(Window.partitionBy("distributor_id").orderBy(F.desc("lines"), "product_id"))
-    fans_of = F.when(F.col("liking") <= favourites, F.concat(F.lit("fans of "), "product_id"))
-    members = (
-        bought.withColumn("liking", liking)
-        .groupBy("distributor_id")
-        .agg(F.collect_list("product_id").alias("range"), F.collect_list(fans_of).alias("groups"))
-        .select("distributor_id", "range", F.explode(F.array_append("groups", _EVERYONE)).alias("peer_group"))
-    )
+    fans_of = F.transform(F.slice("range", 1, favourites), lambda product: F.concat(F.lit("fans of "), product))
+    members = ranges.withColumn("peer_group", F.explode(F.array_append(fans_of, _EVERYONE)))
+    bought = ranges.select("distributor_id", F.explode("range").alias("product_id"))
     peers = Window.partitionBy("peer_group")
     # Every member has one product at index 0, so counting those gives the size of the group.
     share = F.col("buyers") / (F.sum("first_for").over(peers) + _SILENT_MEMBERS)

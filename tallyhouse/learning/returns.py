@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.operators.joins import lookup, with_attributes, with_category
+from tallyhouse.operators.joins import join_null_safe, lookup, with_attributes, with_category
 from tallyhouse.storage.scratch import materialize
 
 _CIRCUMSTANCES = ("delivery_status", "payment_method", "category", "outlet_type", "discount_band")
@@ -55,16 +55,18 @@ class ReturnRiskModel:
     def fit(cls, history: DataFrame, folder: str) -> ReturnRiskModel:
         """Learn from rows prepared by `with_circumstances`, save the model in a folder and return the saved one."""
         spark = history.sparkSession
-        counts = history.groupBy(*_CIRCUMSTANCES, F.col("is_returned").cast("double").alias("label")).count()
+        label = F.col("is_returned").cast("double").alias("label")
+        counts = materialize(history.groupBy(*_CIRCUMSTANCES, label).count())
         # One sale of each outcome about which nothing is known keeps the fit defined without any returns.
         prior = literal_table(spark, [(0.0, 1), (1.0, 1)], "label double, count bigint")
-        examples = _with_features(materialize(counts.unionByName(prior, allowMissingColumns=True)))
+        examples = _with_features(counts.unionByName(prior, allowMissingColumns=True))
         fitted = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-5).fit(examples)
         fitted.write().overwrite().save(f"{folder}/regression")
         regression = LogisticRegressionModel.load(f"{folder}/regression")
 
+        usual_odds = _with_odds(counts.select(*_CIRCUMSTANCES).distinct(), regression)
         corrections = (
-            _with_odds(history, regression)
+            join_null_safe(history, usual_odds, _CIRCUMSTANCES, "inner")
             .unpivot(["is_returned", "odds"], list(_PARTIES), "party", "party_id")
             .groupBy("party", "party_id")
             .agg(F.count_if("is_returned").alias("actual"), F.expr("sum(odds / (1 + odds))").alias("expected"))

@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 
+# A series has a daily pattern to learn only if it has revenue on this many days, and on this share of them.
+_MIN_TRADING_DAYS, _MIN_TRADING_SHARE = 28, 0.5
 _FITTING_STEPS = 12
 # Beyond this many standard deviations a day loses weight, so that anomalies do not shape the pattern.
 _FULL_WEIGHT_SCORE = 2.0
@@ -36,16 +38,16 @@ def _scores(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
 
 
 def score_series(series: pd.DataFrame) -> pd.DataFrame:
-    """Add `expected_ngn` and a `score` in standard deviations to the days of one series.
+    """Add `expected_ngn` and a `score` in standard deviations to the days of one series; null if it is too sparse.
 
     A day's revenue is a sum of sales, so its variance grows with its level while that of its square root
     does not. The root is fitted as a product of trend and seasonal factors, by robust Gauss-Newton steps.
     """
     roots = np.sqrt(series["revenue_ngn"].to_numpy(float).clip(min=0))
-    unit = roots.mean()
-    if unit == 0:
-        return series.assign(expected_ngn=0.0, score=0.0)
+    if np.count_nonzero(roots) < max(_MIN_TRADING_DAYS, _MIN_TRADING_SHARE * len(roots)):
+        return series.assign(expected_ngn=np.nan, score=np.nan)
 
+    unit = roots.mean()
     observed, terms = roots / unit, _terms(series)
     penalty = np.diag([0.0] + [_RIDGE] * (terms.shape[1] - 1))
     coefficients, expected = np.zeros(terms.shape[1]), np.ones(len(series))

@@ -78,6 +78,21 @@ def _add_large_baskets(shared: DataFrame, large: DataFrame, limit: int) -> DataF
     )
 
 
+def _frequent_extensions(tried: DataFrame, parents: DataFrame | None, min_baskets: int) -> tuple[DataFrame, int]:
+    """Count rows of `parent_id` and `item`; store the frequent ones as sets with a `set_id`, and say how many."""
+    frequent = (
+        tried.groupBy("parent_id", "item")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+        .withColumn("itemset", F.array("item"))
+    )
+    if parents is not None:
+        named = parents.select(F.col("set_id").alias("parent_id"), F.col("itemset").alias("parent"))
+        frequent = frequent.join(named, "parent_id").withColumn("itemset", F.concat("parent", "itemset")).drop("parent")
+    stored, found = materialize_measured(frequent.withColumn("set_id", F.monotonically_increasing_id()), n=F.count("*"))
+    return stored, found["n"]
+
+
 def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted `itemset` that at least `min_baskets` baskets contain, with their number in `baskets`.
 
@@ -85,27 +100,26 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     the basket's later items, and tries an item only if it also extends the set's parent frequently. All
     of this is joins and counts, so no task needs more than one basket at a time, as it would for an FP-tree.
     """
-    occurrences = baskets.select(F.lit(0).cast("bigint").alias("set_id"), "items")
-    levels: list[DataFrame] = []
-    while True:
-        tried = _pick_next(occurrences)
-        if levels:
-            tried = tried.join(levels[-1].select("parent_id", "item"), ["parent_id", "item"], "left_semi")
-        tried = tried.select(F.col("set_id").alias("parent_id"), "item", "items")
-        counted = tried.groupBy("parent_id", "item").agg(F.count("*").alias("baskets"))
-        frequent = counted.where(F.col("baskets") >= min_baskets).withColumn("itemset", F.array("item"))
-        if levels:
-            parents = levels[-1].select(F.col("set_id").alias("parent_id"), F.col("itemset").alias("parent"))
-            frequent = frequent.join(parents, "parent_id").withColumn("itemset", F.concat("parent", "itemset"))
-        level, found = materialize_measured(
-            frequent.select(F.monotonically_increasing_id().alias("set_id"), "parent_id", "item", "itemset", "baskets"),
-            sets=F.count("*"),
+    baskets = baskets.select(F.lit(0).cast("bigint").alias("parent_id"), "items")
+    level, sets = _frequent_extensions(baskets.withColumn("item", F.explode("items")), None, min_baskets)
+    levels = [level]
+
+    # Large baskets shed their rare items first. With a threshold of one basket in n, there are at most n
+    # frequent items for each item of the average basket, however many baskets there are.
+    only_frequent = F.array_intersect("items", level.agg(F.collect_list("item")).scalar())
+    trimmed = F.when(F.size("items") > MAX_PAIRED_ITEMS, only_frequent).otherwise(F.col("items"))
+    tried = _pick_next(baskets.withColumn("items", trimmed))
+
+    # A set of the next size needs that many frequent subsets of the present one.
+    while sets > len(levels):
+        occurrences = tried.join(level, ["parent_id", "item"]).select("set_id", "parent_id", "items")
+        if len(levels) > 1:
+            occurrences = materialize(occurrences.where("size(items) > 0"))
+        tried = (
+            _pick_next(occurrences)
+            .join(level.select("parent_id", "item"), ["parent_id", "item"], "left_semi")
+            .select(F.col("set_id").alias("parent_id"), "item", "items")
         )
+        level, sets = _frequent_extensions(tried, level, min_baskets)
         levels.append(level)
-        # A set of the next size needs that many frequent subsets of this one.
-        if found["sets"] <= len(levels):
-            return union_all(level.select("itemset", "baskets") for level in levels)
-        occurrences = tried.join(level, ["parent_id", "item"]).where("size(items) > 0")
-        occurrences = occurrences.select("set_id", "parent_id", "items")
-        if len(levels) > 1:
-            occurrences = materialize(occurrences)
+    return union_all(level.select("itemset", "baskets") for level in levels)

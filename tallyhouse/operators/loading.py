@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import cached
 from tallyhouse.operators.joins import join_null_safe
 
 log = logging.getLogger(__name__)
@@ -101,14 +102,11 @@ def load_incremental(rows: DataFrame, table: Appendable, key: str) -> LoadCounts
 
 
 def _append_unseen(rows: DataFrame, table: Appendable, key: str) -> LoadCounts:
-    known_keys = existing_keys(rows, table.read(), key).persist()
-    try:
+    with cached(existing_keys(rows, table.read(), key)) as known_keys:
         counts = load_audit(rows, known_keys, key)
         if counts.new_rows:
             table.append(join_null_safe(rows, known_keys, [key], "left_anti"))
-        return counts
-    finally:
-        known_keys.unpersist()
+    return counts
 
 
 def first_arrivals(rows: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:

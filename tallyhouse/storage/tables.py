@@ -99,6 +99,13 @@ class _MarkedTable:
         self._schema = rows.schema
         return rows
 
+    def _latest(self) -> list[str]:
+        """The subfolder that was written last, if there is one."""
+        return [subfolder for _, subfolder in sorted(self._commits().items())[-1:]]
+
+    def _stored_schema(self) -> StructType:
+        return self._schema or self._scan(self._latest()).schema
+
 
 class AppendTable(_MarkedTable):
     """A table that only grows. Every load is a partition, which appears whole or not at all."""
@@ -121,23 +128,24 @@ class AppendTable(_MarkedTable):
         if commits:
             self._require_stored_columns(rows)
         added = self._commit(rows, f"load={load}", load)
-        self._register([*commits, load])
+        self.register()
         return added
 
-    def _require_stored_columns(self, rows: DataFrame) -> None:
-        stored = {(field.name, field.dataType.simpleString()) for field in self._schema or self.read().schema}
-        if differing := stored.symmetric_difference(rows.dtypes):
-            raise ValueError(f"The rows for {self.name} differ from it in the columns {sorted(differing)}")
-
-    def _register(self, loads: Sequence[int]) -> None:
+    def register(self) -> None:
+        """Enter the table and its completed loads in the catalog."""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}, load int) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema().toDDL()}, load int) "
             "USING parquet PARTITIONED BY (load) LOCATION :folder",
             {"folder": self.location.uri},
         )
-        partitions = " ".join(f"PARTITION (load = {load})" for load in loads)
+        partitions = " ".join(f"PARTITION (load = {load})" for load in self._commits())
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
+    def _require_stored_columns(self, rows: DataFrame) -> None:
+        stored = {(field.name, field.dataType.simpleString()) for field in self._stored_schema()}
+        if differing := stored.symmetric_difference(rows.dtypes):
+            raise ValueError(f"The rows for {self.name} differ from it in the columns {sorted(differing)}")
+
 
 class SnapshotTable(_MarkedTable):
     """A table that is replaced whole and must not be lost halfway.
@@ -151,13 +159,11 @@ class SnapshotTable(_MarkedTable):
 
     def read(self) -> DataFrame:
         """The present state. The result stays valid through the next replacement, but not the one after."""
-        current = self._current()
-        return self._scan([current] if current else [])
+        return self._scan(self._latest())
 
     def size(self) -> int:
         """The number of bytes in the present state."""
-        current = self._current()
-        return self.location.size(current) if current else 0
+        return sum(map(self.location.size, self._latest()))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Make `rows`, which may be derived from `read()`, the present state and return their number.
@@ -170,29 +176,35 @@ class SnapshotTable(_MarkedTable):
             return 0
         spare = "green" if commits.get(present) == "blue" else "blue"
         stored = self._commit(rows, spare, present + 1 if version is None else version)
-        # The entry is external, so dropping it touches no file.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.catalog.createTable(self.name, f"{self.location.uri}/{spare}", "parquet", self._schema)
+        self.register()
         return stored
 
-    def _current(self) -> str | None:
-        commits = self._commits()
-        return commits[max(commits)] if commits else None
+    def register(self) -> None:
+        """Point the catalog at the present state. Its entry is external, so dropping that touches no file."""
+        schema, catalog = self._stored_schema(), self.spark.catalog
+        folder = "/".join([self.location.uri, *self._latest()])
+        if catalog.tableExists(self.name) and self.spark.table(self.name).schema == schema:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", {"folder": folder})
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            catalog.createTable(self.name, folder, "parquet", schema)
 
 
 class KeyedTable:
     """A large table with one row per non-null key, a small share of which changes at a time.
 
     Rewriting it for every change would cost as much as its history. Changed rows are therefore kept in a
-    small second table that overrides the first, and folded in once it has reached `fold_at` of its size.
+    small second table that overrides the first, and folded in once it has reached a quarter of its size.
     """
 
-    def __init__(self, settled: SnapshotTable, recent: SnapshotTable, keys: Sequence[str], fold_at: float = 0.25):
-        self.spark = settled.spark
-        self.settled = settled
-        self.recent = recent
+    FOLD_AT = 0.25
+
+    def __init__(self, spark: SparkSession, name: str, path: str, keys: Sequence[str]):
+        self.spark = spark
+        self.name = name
         self.keys = list(keys)
-        self.fold_at = fold_at
+        self.settled = SnapshotTable(spark, f"{name}_settled", f"{path}/settled")
+        self.recent = SnapshotTable(spark, f"{name}_recent", f"{path}/recent")
 
     def exists(self) -> bool:
         """Whether a write has completed."""
@@ -211,14 +223,24 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite `rows`, one per key: all of them or, on failure, none."""
-        if not self.exists():
-            self.settled.replace(rows)
-        elif not self.recent.exists():
-            self.recent.replace(rows)
-        else:
+        if self.recent.exists():
             self.recent.replace(self._override(self.recent.read(), rows))
-            if self.recent.size() > self.fold_at * self.settled.size():
+            if self.recent.size() > self.FOLD_AT * self.settled.size():
                 self.fold()
+        else:
+            (self.recent if self.exists() else self.settled).replace(rows)
+            self.register()
+
+    def register(self) -> None:
+        """Enter both parts in the catalog, and a view under the table's own name that combines them."""
+        self.settled.register()
+        columns = ", ".join(f"`{column}`" for column in self.spark.table(self.settled.name).columns)
+        query = f"SELECT {columns} FROM {self.settled.name}"
+        if self.recent.exists():
+            self.recent.register()
+            recent = self.recent.name
+            query += f" ANTI JOIN {recent} USING ({', '.join(self.keys)}) UNION ALL SELECT {columns} FROM {recent}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
 
     def fold(self) -> None:
         """Move the recent rows into the settled ones. A stop halfway leaves them in both, which is harmless."""

@@ -16,7 +16,7 @@ from tallyhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable, Ta
 
 RAW, STAGING, MARTS, GOLD, AUDIT = "raw", "staging", "marts", "gold", "audit"
 
-AnyTable = TypeVar("AnyTable", Table, AppendTable, SnapshotTable)
+AnyTable = TypeVar("AnyTable", Table, AppendTable, SnapshotTable, KeyedTable)
 
 
 class Warehouse:
@@ -30,7 +30,7 @@ class Warehouse:
         self.location = Location(spark, location).uri
         self.prefix = prefix
         self._layers: set[str] = set()
-        self._tables: dict[tuple[type, str, str], Table | AppendTable | SnapshotTable] = {}
+        self._tables: dict[tuple[type, str, str], Table | AppendTable | SnapshotTable | KeyedTable] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, place: WarehousePlace = None) -> Warehouse:
@@ -74,8 +74,7 @@ class Warehouse:
 
     def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
         """A table whose rows are inserted or overwritten by key."""
-        settled, recent = (self.snapshot_table(layer, f"{name}_{part}") for part in ("settled", "recent"))
-        return KeyedTable(settled, recent, keys)
+        return self._open(KeyedTable, layer, name, keys)
 
     def raw_table(self, sheet: Sheet) -> AppendTable | SnapshotTable:
         """The table of the star schema that a sheet is loaded into."""
@@ -104,10 +103,12 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
-    def _open(self, kind: type[AnyTable], layer: str, name: str) -> AnyTable:
+    def _open(self, kind: type[AnyTable], layer: str, name: str, *arguments) -> AnyTable:
+        """Hand out one object per table, since it remembers the schema and so saves reading it again."""
         key = (kind, layer, name)
         if key not in self._tables:
-            self._tables[key] = kind(self.spark, f"{self.namespace(layer)}.{name}", self.folder(layer, name))
+            qualified_name = f"{self.namespace(layer)}.{name}"
+            self._tables[key] = kind(self.spark, qualified_name, self.folder(layer, name), *arguments)
         return self._tables[key]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
+from tallyhouse.operators.frames import cached
 from tallyhouse.operators.loading import first_arrivals, load_incremental
 from tallyhouse.operators.ordering import first_per_group
 from tallyhouse.sources.extracts import as_opening_load
@@ -32,7 +33,8 @@ def start_transaction_load(
         facts.append(as_opening_load(opening))
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        load_incremental(first_arrivals(batch, _KEY, ["delivered_on"]), facts, _KEY)
+        with cached(first_arrivals(batch, _KEY, ["delivered_on"])) as candidates:
+            load_incremental(candidates, facts, _KEY)
 
     query = start_stream(deliveries, load_batch, warehouse, "transaction_load", every)
     return Flow(query, facts, deliveries.schema.toDDL())
@@ -70,4 +72,5 @@ def start_status_changes(
         events.append(changes, number)
         last_seen.upsert(first_per_group(delivered, [_KEY], [F.desc("delivered_on")]))
 
-    return Flow(start_stream(deliveries, compare_batch, warehouse, "status_changes", every), events, STATUS_CHANGES_DDL)
+    statuses = deliveries.select(_KEY, "delivered_on", "transaction_status")
+    return Flow(start_stream(statuses, compare_batch, warehouse, "status_changes", every), events, STATUS_CHANGES_DDL)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total
 from tallyhouse.operators.cleaning import clean_transactions
+from tallyhouse.operators.frames import cached
 from tallyhouse.operators.staging import stage_transactions
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources import workbooks
@@ -53,13 +54,10 @@ def start_workbook_intake(files: DataFrame, warehouse: Warehouse, every: str | N
     def take_in(batch: DataFrame, number: int) -> None:
         if intake_log.exists():
             batch = batch.join(intake_log.read().select("file_name"), "file_name", "left_anti")
-        blocks = workbooks.unpack_workbooks(batch, [TRANSACTIONS]).persist()
-        try:
+        with cached(workbooks.unpack_workbooks(batch, [TRANSACTIONS])) as blocks:
             rows = workbooks.read_sheet(blocks.where(workbooks.file_outcome() == "accepted"), TRANSACTIONS)
             staged = stage_transactions(clean_transactions(rows), keep=["file_name", "sheet_row"], strict=False)
             landing.append(staged, number)
             intake_log.append(_log_entries(blocks, landing.read(number)), number)
-        finally:
-            blocks.unpersist()
 
     return Flow(start_stream(files, take_in, warehouse, "workbook_intake", every), intake_log, INTAKE_LOG_DDL)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import MONEY_TOTAL, money_total, rate
 from tallyhouse.functions.nulls import present
-from tallyhouse.operators.frames import sales
+from tallyhouse.operators.frames import cached, sales
 from tallyhouse.operators.joins import with_category, with_region
-from tallyhouse.storage.warehouse import MARTS, STAGING, Warehouse
+from tallyhouse.storage.warehouse import MARTS, Warehouse
 from tallyhouse.streaming.runner import Flow, start_stream
 
 CATEGORY_REVENUE_DDL = (
@@ -26,6 +26,8 @@ TARGET_ATTAINMENT_DDL = (
     "revenue_to_date_ngn decimal(28,2), reached_on date"
 )
 
+_TARGET_MONTH = ["salesperson_id", "month_start_date"]
+
 
 def start_category_revenue(
     transactions: DataFrame, products: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -61,16 +63,16 @@ def start_weekly_returns(
     before it is spread over windows. A streaming aggregate would join and spread every single row.
     """
     table = warehouse.snapshot_table(MARTS, "weekly_returns")
+    trading_day = ("distributor_id", "transaction_date")
+    counted = transactions.where(present(*trading_day)).select(*trading_day, "is_returned")
 
     def added_up(rows: DataFrame, *group: str) -> DataFrame:
         counts = ("transactions", "returned_transactions")
         return rows.groupBy(*group).agg(*(F.sum(count).alias(count) for count in counts))
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        daily = (
-            batch.where(present("distributor_id", "transaction_date"))
-            .groupBy("distributor_id", "transaction_date")
-            .agg(F.count("*").alias("transactions"), F.count_if("is_returned").alias("returned_transactions"))
+        daily = batch.groupBy(*trading_day).agg(
+            F.count("*").alias("transactions"), F.count_if("is_returned").alias("returned_transactions")
         )
         starts = F.array(*(F.date_sub("transaction_date", earlier) for earlier in range(days)))
         regional = added_up(with_region(daily, distributors), "region", "transaction_date")
@@ -80,7 +82,7 @@ def start_weekly_returns(
         totals = added_up(windows, "region", "window_start")
         table.replace(totals.withColumn("return_rate_pct", rate("returned_transactions", "transactions")), number)
 
-    return Flow(start_stream(transactions, add_batch, warehouse, "weekly_returns", every), table, WEEKLY_RETURNS_DDL)
+    return Flow(start_stream(counted, add_batch, warehouse, "weekly_returns", every), table, WEEKLY_RETURNS_DDL)
 
 
 def start_target_attainment(
@@ -88,39 +90,55 @@ def start_target_attainment(
 ) -> Flow:
     """Keep each salesperson's month against target, and the day it was reached, in `marts.target_attainment`.
 
-    A late or negative sale can move that day either way. Each batch therefore adds its daily totals to a
-    ledger, and the standings it touches are worked out again from there.
+    A late or negative sale can move that day either way, so each standing also keeps its revenue per day,
+    31 values at most. A batch rewrites only the standings it touches.
     """
-    keys = ["salesperson_id", "month_start_date"]
-    goals = (
-        targets.where(present(*keys) & (F.col("target_revenue_ngn") > 0))
-        .groupBy(*keys)
-        .agg(F.max("target_revenue_ngn").alias("target_revenue_ngn"))
-    )
-    ledger = warehouse.append_table(STAGING, "daily_salesperson_revenue")
-    standings = warehouse.keyed_table(MARTS, "target_attainment", keys)
+    standings = warehouse.keyed_table(MARTS, "target_attainment", _TARGET_MONTH)
     if not standings.exists():
-        unsold = {"revenue_to_date_ngn": F.lit(0).cast(MONEY_TOTAL), "reached_on": F.lit(None).cast("date")}
-        standings.upsert(goals.withColumns(unsold))
+        standings.upsert(_opening_standings(targets))
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        daily = (
-            sales(batch, "salesperson_id", "transaction_date")
-            .groupBy("salesperson_id", "transaction_date")
-            .agg(money_total("revenue_ngn").alias("revenue"))
-            .withColumn("month_start_date", month_start())
-        )
-        ledger.append(daily, number)
-        touched = goals.join(ledger.read(number).select(*keys).distinct(), keys, "left_semi")
-        so_far = Window.partitionBy(*keys).orderBy("transaction_date")
-        reached = F.when(F.col("running") >= F.col("target_revenue_ngn"), F.col("transaction_date"))
-        standings.upsert(
-            ledger.read()
-            .join(touched, keys)
-            .withColumn("running", F.sum("revenue").over(so_far))
-            .groupBy(*keys, "target_revenue_ngn")
-            .agg(money_total("revenue").alias("revenue_to_date_ngn"), F.min(reached).alias("reached_on"))
-        )
+        with cached(batch.groupBy(*_TARGET_MONTH, "day").agg(money_total("revenue_ngn").alias("revenue"))) as daily:
+            # A standing that already shows this batch is from an attempt that is being replayed.
+            touched = standings.read_keys(daily).where(F.col("last_batch") < number)
+            standings.upsert(_advance_standings(touched, daily).withColumn("last_batch", F.lit(number).cast("bigint")))
 
-    query = start_stream(transactions, add_batch, warehouse, "target_attainment", every)
-    return Flow(query, standings, TARGET_ATTAINMENT_DDL)
+    sold = sales(transactions, "salesperson_id", "transaction_date").select(
+        "salesperson_id", month_start().alias("month_start_date"), F.col("transaction_date").alias("day"), "revenue_ngn"
+    )
+    return Flow(start_stream(sold, add_batch, warehouse, "target_attainment", every), standings, TARGET_ATTAINMENT_DDL)
+
+
+def _opening_standings(targets: DataFrame) -> DataFrame:
+    unsold = {
+        "revenue_to_date_ngn": F.lit(0).cast(MONEY_TOTAL),
+        "reached_on": F.lit(None).cast("date"),
+        "days": F.array().cast(f"array<struct<day: date, revenue: {MONEY_TOTAL}>>"),
+        "last_batch": F.lit(-1).cast("bigint"),
+    }
+    return (
+        targets.where(present(*_TARGET_MONTH) & (F.col("target_revenue_ngn") > 0))
+        .groupBy(*_TARGET_MONTH)
+        .agg(F.max("target_revenue_ngn").alias("target_revenue_ngn"))
+        .withColumns(unsold)
+    )
+
+
+def _advance_standings(standings: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add new revenue per day to standings, and find again the first day whose running total meets the target."""
+    goal = [*_TARGET_MONTH, "target_revenue_ngn"]
+    as_list = F.collect_list(F.struct("day", "revenue"))
+    so_far = Window.partitionBy(*_TARGET_MONTH).orderBy("day")
+    return (
+        standings.join(daily.groupBy(*_TARGET_MONTH).agg(as_list.alias("new_days")), _TARGET_MONTH)
+        .select(*goal, F.inline(F.concat("days", "new_days")))
+        .groupBy(*goal, "day")
+        .agg(money_total("revenue").alias("revenue"))
+        .withColumn("is_reached", F.sum("revenue").over(so_far) >= F.col("target_revenue_ngn"))
+        .groupBy(*goal)
+        .agg(
+            money_total("revenue").alias("revenue_to_date_ngn"),
+            F.min(F.when(F.col("is_reached"), F.col("day"))).alias("reached_on"),
+            as_list.alias("days"),
+        )
+    )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.storage.files import Location
@@ -26,7 +27,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 @dataclass(frozen=True)
 class Flow:
-    """A running stream, the table it keeps current, and that table's schema."""
+    """A running stream, the table it keeps current, and the columns of that table that are its result."""
 
     query: StreamingQuery
     table: AppendTable | KeyedTable | SnapshotTable
@@ -35,7 +36,9 @@ class Flow:
     def finish(self) -> DataFrame:
         """Wait until the stream has ended, and read the table. It is empty if nothing has ever arrived."""
         self.query.awaitTermination()
-        return self.table.read() if self.table.exists() else literal_table(self.table.spark, [], self.schema)
+        if not self.table.exists():
+            return literal_table(self.table.spark, [], self.schema)
+        return self.table.read().select(*StructType.fromDDL(self.schema).names)
 
 
 def start_stream(
@@ -51,6 +54,8 @@ def start_stream(
     With an interval such as '5 minutes' in `every`, the stream runs until it is stopped. Without one, it
     takes in what has arrived and ends. Either way a later start resumes where this one left off, and may
     repeat its last batch under the same number, which `store_batch` has to tolerate.
+
+    Spark computes every column of a batch whatever is done with it, so `stream` should have only those needed.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

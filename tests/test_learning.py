@@ -160,6 +160,7 @@ def test_planted_anomalies_are_found_and_regular_peaks_are_not(spark):
         usual = (1 + elapsed / 1000) * (0.25 if day.weekday() == 6 else 1) * (1.8 if day.month == 12 else 1)
         revenue = planted.get(day, 1) * (usual + chance.gauss(0, 0.06) * math.sqrt(usual))
         rows += [("region", "North", day, Decimal(round(10_000 * revenue))), ("region", "Flat", day, Decimal(7))]
+        rows.append(("region", "Occasional", day, Decimal(500 if chance.random() < 0.05 else 0)))
     series = literal_table(spark, rows, "dimension string, member string, date date, revenue_ngn decimal(28,2)")
     flagged = flag_anomalies(series).where("is_anomaly").selectExpr("member", "date", "score > 0")
     assert_same_rows(rows_of(flagged), [("North", day, factor > 1) for day, factor in planted.items()])
@@ -175,6 +176,8 @@ def test_anomaly_series_hold_all_attributable_revenue(spark, request, folder):
            FROM sales WHERE transaction_date IS NOT NULL""",
     )
     assert [tuple(days.groupby("dimension")["revenue_ngn"].sum())] == expected
-    assert np.isfinite(days[["expected_ngn", "score"]].to_numpy()).all()
-    if folder == "large_dir":
+    if folder == "messy_dir":
+        assert days["score"].isna().all() and not days["is_anomaly"].any()
+    else:
+        assert np.isfinite(days[["expected_ngn", "score"]].to_numpy()).all()
         assert 0 < days["is_anomaly"].mean() < 0.02

@@ -49,6 +49,7 @@ def stop_after_write(monkeypatch, writes: int) -> None:
         (streams.stream_weekly_returns, 1),
         (streams.stream_target_attainment, 1),
         (streams.stream_target_attainment, 2),
+        (streams.stream_target_attainment, 3),
     ],
 )
 def test_running_totals_survive_a_stop(spark, messy_dir, warehouse, tmp_path, monkeypatch, job, writes):
