@@ -12,10 +12,10 @@ from tallyhouse.schemas import DISTRIBUTORS, MONTHLY_TARGETS, PRODUCTS, TRANSACT
 from tallyhouse.sources.extracts import Extracts, delivery_ddl
 from tallyhouse.storage.warehouse import Warehouse, WarehousePlace
 from tallyhouse.streaming import deliveries, intake, monitors
-from tallyhouse.streaming.runner import parquet_stream
+from tallyhouse.streaming.runner import FILES_PER_BATCH, parquet_stream
 
 
-def _transaction_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+def _transaction_stream(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     path = Extracts(spark, data_dir).path("sheet_transactions")
     return stage_transactions(clean_transactions(parquet_stream(spark, path, TRANSACTIONS.ddl, files_per_batch)))
 
@@ -51,14 +51,16 @@ def stream_status_changes(spark: SparkSession, data_dir: str, warehouse: Warehou
     return deliveries.start_status_changes(stream, opening, Warehouse.at(spark, warehouse)).finish()
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None) -> DataFrame:
+def stream_workbook_intake(
+    spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Land the transactions of arriving workbooks, and return the log of what became of every file."""
-    stream = intake.workbook_stream(spark, data_dir)
+    stream = intake.workbook_stream(spark, data_dir, files_per_batch)
     return intake.start_workbook_intake(stream, Warehouse.at(spark, warehouse)).finish()
 
 
 def stream_category_revenue(
-    spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a table of each category's monthly sales current as transactions arrive, however late."""
     (products,) = staged(spark, data_dir, PRODUCTS)
@@ -67,7 +69,7 @@ def stream_category_revenue(
 
 
 def stream_weekly_returns(
-    spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a table of each region's return rate in every stretch of seven days current as transactions arrive."""
     (distributors,) = staged(spark, data_dir, DISTRIBUTORS)
@@ -76,7 +78,7 @@ def stream_weekly_returns(
 
 
 def stream_target_attainment(
-    spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a table of progress towards every monthly target current as transactions arrive."""
     (targets,) = staged(spark, data_dir, MONTHLY_TARGETS)

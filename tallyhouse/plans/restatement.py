@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import month_start, shift_month
 from tallyhouse.functions.money import MONEY_TOTAL, money_total
 from tallyhouse.operators.frames import sales
 from tallyhouse.storage.scratch import materialize_measured
@@ -25,40 +25,55 @@ def _monthly_sales(transactions: DataFrame) -> DataFrame:
     )
 
 
-def start_summary(summary: Table, transactions: DataFrame) -> None:
-    """Store the sales revenue of staged transactions per month and product, one partition for each month."""
-    rows = _monthly_sales(transactions).select(
+def _months(rows: DataFrame) -> set[date]:
+    return {month for (month,) in rows.select("month_start").distinct().collect()}
+
+
+def _summarize(earlier: DataFrame, late: DataFrame) -> DataFrame:
+    before, added = money_total("revenue_before_ngn"), money_total("revenue")
+    return (
+        earlier.select(*_GROUP, "revenue_before_ngn")
+        .unionByName(late, allowMissingColumns=True)
+        .groupBy(*_GROUP)
+        .agg(
+            before.alias("revenue_before_ngn"),
+            F.zeroifnull(F.sum("lines")).alias("appended_sales"),
+            (before + added).cast(MONEY_TOTAL).alias("revenue_after_ngn"),
+        )
+    )
+
+
+def _opening_summary(opening: DataFrame) -> DataFrame:
+    return _monthly_sales(opening).select(
         *_GROUP,
         F.col("revenue").alias("revenue_before_ngn"),
         F.lit(0).cast("bigint").alias("appended_sales"),
         F.col("revenue").alias("revenue_after_ngn"),
     )
-    summary.replace(rows, partition_by="month_start")
 
 
-def restate_months(summary: Table, appended: DataFrame) -> list[date]:
-    """Restate the summary for all staged transactions appended since it started; return the months rewritten.
+def start_summary(summary: Table, opening: DataFrame) -> None:
+    """Store the sales revenue of staged transactions per month and product, one partition for each month."""
+    summary.replace(_opening_summary(opening), partition_by="month_start")
+
+
+def restate_months(summary: Table, opening: DataFrame, appended: DataFrame) -> list[date]:
+    """Restate the summary of `opening` for all staged transactions appended since; return the months rewritten.
 
-    The earlier revenue is taken from the summary itself, so the history is not read again. A month that
-    already shows its appended sales is left alone, which makes a repeated update write nothing.
+    A month that already shows its appended sales is left alone, so a repeated update writes nothing. The
+    earlier revenue comes from the summary itself. `opening` is read only for months that the summary
+    lacks, which also restores one that was lost because an update stopped while replacing it.
     """
-    late, found = materialize_measured(_monthly_sales(appended), months=F.collect_set("month_start"))
-    stored = summary.read().where(F.col("month_start").isin(found["months"]))
+    month = F.col("month_start")
+    late, found = materialize_measured(_monthly_sales(appended), months=F.collect_set(month))
+    stored = summary.read().where(month.isin(found["months"]))
     shown = stored.select(*_GROUP, "appended_sales", F.col("revenue_after_ngn") - F.col("revenue_before_ngn"))
-    stale_months = sorted(month for (month,) in late.subtract(shown).select("month_start").distinct().collect())
-    if stale_months:
-        earlier, added = money_total("revenue_before_ngn"), money_total("revenue")
-        restated = (
-            stored.select(*_GROUP, "revenue_before_ngn")
-            .unionByName(late, allowMissingColumns=True)
-            .where(F.col("month_start").isin(stale_months))
-            .groupBy(*_GROUP)
-            .agg(
-                earlier.alias("revenue_before_ngn"),
-                F.zeroifnull(F.sum("lines")).alias("appended_sales"),
-                (earlier + added).cast(MONEY_TOTAL).alias("revenue_after_ngn"),
-            )
-        )
-        summary.replace_partitions(restated, "month_start")
-    log.info("%s: %d months restated", summary.name, len(stale_months))
-    return stale_months
+    stale = sorted(_months(late.subtract(shown)))
+    if absent := sorted(set(stale) - _months(stored)):
+        day = F.col("transaction_date")
+        in_span = opening.where((day >= absent[0]) & (day < shift_month(absent[-1], 1)))
+        stored = stored.unionByName(_opening_summary(in_span).where(month.isin(absent)))
+    if stale:
+        summary.replace_partitions(_summarize(stored, late).where(month.isin(stale)), "month_start")
+    log.info("%s: %d months restated", summary.name, len(stale))
+    return stale

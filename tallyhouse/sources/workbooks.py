@@ -1,9 +1,9 @@
 """Reading many workbook files, from a table of their bytes or from a folder.
 
 A workbook cannot be split, so the work is spread by file. `unpack_workbooks` turns files into *blocks*:
-one record about each file, and one per sheet and thousand rows that also carries the sheet's header and
-the file's sheet names. Whatever else this module does is then a projection or a small aggregate of blocks,
-and no cell is ever shuffled.
+one record about each file, and one for every few dozen rows of a sheet that also carries the sheet's
+header and the file's sheet names. Whatever else this module does is then a projection or a small
+aggregate of blocks, and no cell is ever shuffled.
 """
 
 import logging

@@ -10,14 +10,14 @@ import re
 import zipfile
 from collections.abc import Collection, Iterator
 from functools import cached_property
-from itertools import islice
+from itertools import count, islice
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
 
-BLOCK_ROWS = 1_000
-_BATCH_ROWS = 20_000
+# Spark reads stored blocks some thousands at a time, so each has to stay small.
+BLOCK_ROWS = 64
 # Parsing a part whole is fastest, but its tree takes many times its size in memory.
 WHOLE_PART_BYTES = 4 << 20
 
@@ -79,6 +79,8 @@ class _Workbook:
             (link,) = (value for attribute, value in sheet.items() if attribute.endswith("}id"))
             self.sheet_parts[sheet.attrib["name"]] = links[link][1]
         self.shared_parts = [part for kind, part in links.values() if kind == "sharedStrings"]
+        for part in self.shared_parts:
+            self.require_intact(part)
         self.column_indexes = _ColumnIndexes()
 
     @cached_property
@@ -150,45 +152,53 @@ class _Workbook:
             expat.ParserCreate().ParseFile(stream)
 
 
-def unpack(content: bytes, wanted: Collection[str] | None = None, headers_only: bool = False) -> list[dict]:
+def unpack(content: bytes, wanted: Collection[str] | None = None, headers_only: bool = False) -> Iterator[dict]:
     """A record for the file itself, then the blocks of the `wanted` sheets (None means all)."""
     workbook = _Workbook(content)
     about_file = {"sheet_names": list(workbook.sheet_parts), "counts_from_1904": workbook.counts_from_1904}
-    records = [about_file]
+    yield about_file
     for name, part in workbook.sheet_parts.items():
         is_wanted = wanted is None or name in wanted
         if headers_only or not is_wanted:
             workbook.require_intact(part)
-        if not is_wanted:
-            continue
-        rows = dict(islice(workbook.rows(part, lazily=True), 1) if headers_only else workbook.rows(part))
-        about_sheet = {**about_file, "sheet_name": name, "header": rows.pop(1, [])}
-        body = list(rows.items())
-        for block, start in enumerate(range(0, max(len(body), 1), BLOCK_ROWS)):
-            records.append({**about_sheet, "block": block, "rows": body[start : start + BLOCK_ROWS]})
-    return records
+        if is_wanted:
+            rows = islice(workbook.rows(part, lazily=True), 1) if headers_only else workbook.rows(part)
+            yield from ({**about_file, "sheet_name": name, **block} for block in _blocks(rows))
+
+
+def _blocks(rows: Iterator[tuple[int, list]]) -> Iterator[dict]:
+    """Cut a sheet into blocks that each repeat its header. A sheet without rows still has one."""
+    body = list(islice(rows, BLOCK_ROWS))
+    header = body.pop(0)[1] if body and body[0][0] == 1 else []
+    for block in count():
+        yield {"block": block, "header": header, "rows": body}
+        if not (body := list(islice(rows, BLOCK_ROWS))):
+            return
+
+
+def _compacted(records: Iterator[dict], origin: dict) -> list[pa.RecordBatch]:
+    """All records of a file, converted a few at a time because Arrow holds them in far less memory."""
+    batches = []
+    while some := [record | origin for record in islice(records, 128)]:
+        batches.append(pa.RecordBatch.from_pylist(some, BLOCK_SCHEMA))
+    return batches
 
 
 def unpack_batches(
     batches: Iterator[pa.RecordBatch], wanted: Collection[str] | None, headers_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (file_name, received_at, content) into batches of `BLOCK_SCHEMA`, one file at a time."""
-    pending, pending_rows = [], 0
+    """Turn batches of (file_name, received_at, content) into batches of `BLOCK_SCHEMA`.
+
+    A file's blocks are handed over only when all of it has been read, so a damaged one gives no rows.
+    """
     for batch in batches:
         for file_name, received_at, content in zip(*batch.columns):
+            origin = {"file_name": file_name.as_py(), "received_at": received_at.value}
             try:
-                records = unpack(content.as_py(), wanted, headers_only)
+                unpacked = _compacted(unpack(content.as_py(), wanted, headers_only), origin)
             except MemoryError:
                 raise
             except Exception as error:
                 # Foreign or damaged bytes can fail in any layer, from the decompressor to a dangling index.
-                records = [{"error": f"{type(error).__name__}: {error}"}]
-            origin = {"file_name": file_name.as_py(), "received_at": received_at.value}
-            for record in records:
-                pending.append(record | origin)
-                pending_rows += 1 + len(record.get("rows", ()))
-                if pending_rows >= _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
-                    pending, pending_rows = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
+                unpacked = _compacted(iter([{"error": f"{type(error).__name__}: {error}"}]), origin)
+            yield from unpacked

@@ -66,11 +66,13 @@ class Database:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Executors cannot reach an in-process database; set {URL_SETTING}")
         scheme, _, folder = scratch_folder(spark).partition(":")
-        if scheme != "file":
-            return cls(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=1)
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        # Derby's inserts into one table wait for each other, so more connections would only slow it down.
-        return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections=1)
+        if scheme == "file":
+            spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        name = f"{folder}/database" if scheme == "file" else f"memory:{uuid4().hex}"
+        database = cls(spark, f"jdbc:derby:{name};create=true", connections=4)
+        # A large insert locks the whole table, and the other tasks have to wait for it however long it takes.
+        database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
+        return database
 
     def raw_table(self, sheet: Sheet) -> DatabaseTable:
         """The table of the star schema that a sheet is loaded into."""

@@ -125,6 +125,9 @@ class AppendTable(_MarkedTable):
             load = max(commits, default=-1) + 1
         elif load in commits:
             return 0
+        # Only the load that is due can be unfinished. Anything else unmarked may be facts that lost their marker.
+        if unmarked := set(self.location.find("[^_.]*")) - {*commits.values(), f"load={load}"}:
+            raise RuntimeError(f"{self.location.uri} holds data that is not marked as complete: {sorted(unmarked)}")
         if commits:
             self._require_stored_columns(rows)
         added = self._commit(rows, f"load={load}", load)

@@ -12,7 +12,7 @@ from tallyhouse.sources import workbooks
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.warehouse import AUDIT, STAGING, Warehouse
-from tallyhouse.streaming.runner import Flow, parquet_stream, start_stream
+from tallyhouse.streaming.runner import FILES_PER_BATCH, Flow, parquet_stream, start_stream
 
 INTAKE_LOG_DDL = (
     "file_name string, outcome string, landed_rows bigint, missing_distributor_rows bigint, "
@@ -21,16 +21,16 @@ INTAKE_LOG_DDL = (
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def workbook_stream(spark: SparkSession, folder: str) -> DataFrame:
+def workbook_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The workbooks arriving in a folder: in its `workbooks` table if it has one, else as xlsx files.
 
     Spark's file source passes over files of zero bytes, so those are seen only when they come in the table.
     """
     table = Extracts(spark, folder).path(workbooks.FILES_TABLE)
     if Location(spark, table).exists():
-        return parquet_stream(spark, table, workbooks.FILES_DDL)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
-    return workbooks.as_workbook_files(reader.option("pathGlobFilter", workbooks.FILE_PATTERN).load(folder))
+        return parquet_stream(spark, table, workbooks.FILES_DDL, files_per_batch)
+    reader = spark.readStream.options(pathGlobFilter=workbooks.FILE_PATTERN, maxFilesPerTrigger=files_per_batch)
+    return workbooks.as_workbook_files(reader.load(folder, "binaryFile", _BINARY_FILE_DDL))
 
 
 def _log_entries(blocks: DataFrame, landed: DataFrame) -> DataFrame:

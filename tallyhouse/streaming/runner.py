@@ -12,6 +12,9 @@ from tallyhouse.storage.files import Location
 from tallyhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable
 from tallyhouse.storage.warehouse import Warehouse
 
+# A backlog is worked off in batches of this many files, so that a stop loses the work of one batch at most.
+FILES_PER_BATCH = 5_000
+
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files in a folder, present and future, or one single file, as a stream of a declared schema."""

@@ -65,12 +65,13 @@ def test_versions_follow_changes_absences_and_comebacks(spark, warehouse):
 def test_only_months_with_late_sales_are_rewritten(spark, warehouse):
     june, july, august = (date(2024, month, 1) for month in (6, 7, 8))
     summary = warehouse.table(MARTS, "summary")
-    start_summary(summary, model(spark, TRANSACTIONS, [sale(transaction_date=june), sale(), sale(product_id="p2")]))
+    opening = model(spark, TRANSACTIONS, [sale(transaction_date=june), sale(), sale(product_id="p2")])
+    start_summary(summary, opening)
     june_files = {name: written for name, written in files_of(summary).items() if str(june) in name}
 
     late_return = sale(transaction_date=june, transaction_status="Returned")
     late = model(spark, TRANSACTIONS, [sale(quantity=2), sale(transaction_date=august), late_return])
-    assert restate_months(summary, late) == [july, august]
+    assert restate_months(summary, opening, late) == [july, august]
     restated = rows_of(summary.read(), "month_start", "product_id", "revenue_before_ngn", "revenue_after_ngn")
     assert in_order(restated) == [
         (june, "p1", 100, 100),
@@ -80,5 +81,13 @@ def test_only_months_with_late_sales_are_rewritten(spark, warehouse):
     ]
     restated_files = files_of(summary)
     assert june_files and june_files.items() <= restated_files.items()
-    assert restate_months(summary, late) == []
+    assert restate_months(summary, opening, late) == []
     assert files_of(summary) == restated_files
+
+
+def test_a_month_that_the_summary_has_lost_is_restored_in_full(spark, warehouse):
+    summary = warehouse.table(MARTS, "summary")
+    opening = model(spark, TRANSACTIONS, [sale(transaction_date=date(2024, 6, 1)), sale()])
+    start_summary(summary, opening.where("transaction_date < '2024-07-01'"))
+    restate_months(summary, opening, model(spark, TRANSACTIONS, [sale(quantity=2)]))
+    assert in_order(rows_of(summary.read(), "revenue_before_ngn", "revenue_after_ngn")) == [(100, 100), (100, 300)]

@@ -92,9 +92,9 @@ def test_all_sheets_survive_a_round_trip_across_block_boundaries(spark):
 
 def test_large_parts_are_read_piecewise_with_the_same_result(monkeypatch):
     content = branch_workbook(messy_tables(seed=2)[0])
-    whole = unpack(content)
+    whole = list(unpack(content))
     monkeypatch.setattr("tallyhouse.sources.xlsx.WHOLE_PART_BYTES", 0)
-    assert unpack(content) == whole
+    assert list(unpack(content)) == whole
 
 
 def test_cells_are_placed_by_their_reference_or_else_by_their_order():
@@ -113,6 +113,7 @@ def test_damaged_files_are_reported_whether_or_not_their_cells_are_read(spark, w
         "cut off": xlsx(tabs)[:-200],
         "lost sheet": xlsx(tabs, replaced={"xl/worksheets/sheet3.xml": None}),
         "broken sheet": xlsx(tabs, replaced={"xl/worksheets/sheet5.xml": "<worksheet><sheetData>"}),
+        "broken texts": xlsx(tabs, replaced={"xl/sharedStrings.xml": "<sst><si>"}),
         "a letter": xlsx(tabs, replaced={"xl/workbook.xml": "<document/>"}),
     }
     misnamed = {name.replace("Products", "products "): rows for name, rows in tabs.items()}
@@ -155,6 +156,31 @@ def test_a_folder_of_files_is_loaded_in_order_of_arrival_and_only_once(spark, wa
     assert "zero bytes.xlsx cannot be read" in caplog.text
 
 
+def test_odd_headers_and_sheets_are_described(spark, tmp_path):
+    declared = list(PRODUCTS.columns)
+    odd_header = ["Product ID", None, " product_id", 2024, ERROR, "№", "Catégorie"]
+    files = [
+        received("b.xlsx", xlsx({"Blank": [], "Products": [odd_header, [], [ERROR], ["p1"], ["p1"]]})),
+        received("a.xlsx", xlsx({"Products": [[], declared], "products": [["Ignored"]]}), hour=1),
+    ]
+    folder = write_folder(tmp_path, {}, files=files)
+    assert in_order(rows_of(jobs.profile_workbook_sheets(spark, folder))) == [
+        ("a.xlsx", "Products", 1, 1, 0),
+        ("a.xlsx", "products", 2, 0, 1),
+        ("b.xlsx", "Blank", 1, 0, 0),
+        ("b.xlsx", "Products", 2, 3, 5),
+    ]
+    assert in_order(rows_of(jobs.normalize_headers(spark, folder).drop("file_name", "sheet_name"))) == [
+        (1, "Product ID", "product_id", True),
+        (3, " product_id", "product_id", False),
+        (6, "№", "", False),
+        (7, "Catégorie", "catgorie", True),
+    ]
+    drift = [(column, "missing", 2, "b.xlsx") for column in declared[1:]] + [("product_id", "missing", 1, "a.xlsx")]
+    drift += [(column, "extra", 1, "b.xlsx") for column in ("", "catgorie")]
+    assert_same_rows(rows_of(jobs.workbook_header_drift(spark, folder).drop("sheet_name")), drift)
+
+
 @pytest.fixture(scope="module")
 def sample_files(large_dir):
     """The plainly read cells of each sample workbook, in order of arrival."""
