@@ -112,8 +112,8 @@ def calendar_daily_revenue(transactions: DataFrame, products: DataFrame, calenda
     days = calendar.where(present("date")).groupBy("date").agg(F.bool_or("is_weekend").alias("is_weekend"))
     # The list has one entry per distinct day, so the span of the calendar bounds it.
     all_days = days.agg(F.collect_list(F.struct("date", "is_weekend"))).scalar()
-    categories = products.where(present("product_id", "category")).groupBy("product_id").agg(F.min("category"))
-    grid = categories.toDF("product_id", "category").select("category").distinct().withColumn("days", all_days)
+    listed = products.where(present("product_id", "category"))
+    categories = listed.groupBy("product_id").agg(F.min("category").alias("category")).select("category").distinct()
     sold = (
         with_category(sales(transactions, "transaction_date"), products)
         .groupBy("category", F.col("transaction_date").alias("date"))
@@ -121,7 +121,8 @@ def calendar_daily_revenue(transactions: DataFrame, products: DataFrame, calenda
     )
     month_so_far = Window.partitionBy("category", F.trunc("date", "month")).orderBy("date")
     return (
-        grid.select("category", F.inline("days"))
+        categories.withColumn("days", all_days)
+        .select("category", F.inline("days"))
         .join(sold, ["category", "date"], "left")
         .select(
             "date",

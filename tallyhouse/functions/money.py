@@ -46,14 +46,17 @@ def control_total(columns: Iterable[str]) -> Column:
 
 
 def quotient_sql(dividend: str, divisor: str) -> str:
-    """SQL for a decimal divided by a number, correctly rounded to two places; null if the divisor is 0.
+    """SQL that divides numbers of up to two places, correctly rounded to two; null if the divisor is 0.
 
-    Spark's own division rounds to as few as six places, and rounding that again can cross a tie. Taking
-    the remainder off first cuts the quotient after the third place instead, which never does.
+    Spark's own division rounds to as few as six places, and rounding that again can cross a tie. Cutting
+    the quotient off after the third place never does. Whole numbers do that faster than decimals, so
+    they are used as far as they reach.
     """
-    thousandths, safe_divisor = f"({dividend}) * 1000", f"nullif({divisor}, 0)"
-    cut = f"({thousandths} - {thousandths} % {safe_divisor}) / {safe_divisor} * 0.001"
-    return f"CAST({cut} AS {MONEY_TOTAL})"
+    dividend, divisor = f"({dividend})", f"nullif({divisor}, 0)"
+    fits = f"abs({dividend}) < {10**13} AND abs({divisor}) < {10**13}"
+    in_whole_numbers = f"bigint({dividend} * 100000) div bigint({divisor} * 100)"
+    in_decimals = f"({dividend} * 1000 - {dividend} * 1000 % {divisor}) / {divisor}"
+    return f"CAST(if({fits}, {in_whole_numbers}, {in_decimals}) * 0.001 AS {MONEY_TOTAL})"
 
 
 def percent_sql(part: str, whole: str) -> str:

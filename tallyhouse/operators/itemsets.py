@@ -59,8 +59,10 @@ def _add_large_baskets(shared: DataFrame, large: DataFrame, limit: int) -> DataF
 
     classes_held = holdings.join(members.where("item = item_class"), "item").select("basket", "count", "item_class")
     classes = ["item_class", "companion_class"]
+    # Spark would size the tasks of this join by its small input, not by what it produces.
     between_classes = (
-        classes_held.join(classes_held.select("basket", F.col("item_class").alias("companion_class")), "basket")
+        classes_held.repartition(large.sparkSession.sparkContext.defaultParallelism, "item_class")
+        .join(classes_held.select("basket", F.col("item_class").alias("companion_class")), "basket")
         .groupBy(*classes)
         .agg(F.sum("count").alias("shared_large"))
     )

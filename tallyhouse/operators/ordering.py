@@ -15,8 +15,8 @@ from tallyhouse.operators.frames import literal_table
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.storage.scratch import materialize
 
-# The number of rows that one task sorts in about a second.
-MAX_GROUP_ROWS = 250_000
+# A group of up to this many rows is no burden on the task that gets it.
+MAX_GROUP_ROWS = 10_000
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -135,8 +135,8 @@ class _Workbook:
                 raise ValueError(f"{number} is not a row number")
             found, column = {}, -1
             for cell in row.findall(cell_tag):
-                reference, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
-                column = self.column_indexes[reference.rstrip("0123456789")] if reference else column + 1
+                address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+                column = self.column_indexes[address.rstrip("0123456789")] if address else column + 1
                 if kind == "s" and text:
                     text = self.shared_text[int(text)]
                 elif kind == "inlineStr":

@@ -19,7 +19,7 @@ from tallyhouse.operators.frames import literal_table
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 texts = st.lists(st.text("aBzÉé'-_%(2$\\ \t\n 　", max_size=12), min_size=40, max_size=40)
-cents = st.integers(-(10**24), 10**24)
+cents = st.integers(-(10**24), 10**24) | st.integers(-(10**15), 10**15) | st.integers(-2_000, 2_000)
 
 
 def evaluate(spark, column, rows, schema):

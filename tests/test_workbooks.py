@@ -97,7 +97,7 @@ def test_large_parts_are_read_piecewise_with_the_same_result(monkeypatch):
     assert list(unpack(content)) == whole
 
 
-def test_cells_are_placed_by_their_reference_or_else_by_their_order():
+def test_cells_are_placed_by_their_address_or_else_by_their_order():
     row = '<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row>'
     sheet = f'<worksheet xmlns="{SPREADSHEET}"><sheetData>{row}</sheetData></worksheet>'
     _, block = unpack(xlsx({"Only": []}, replaced={"xl/worksheets/sheet0.xml": sheet}))
