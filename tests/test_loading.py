@@ -101,3 +101,12 @@ def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_database_table
     load_incremental(rows(("a", None)), facts, "key")
     assert len(attempts) == 2
     assert stored(facts) == [("a", None)]
+
+
+def test_a_database_is_found_again_by_its_address_or_the_session_setting(spark, rows):
+    first = Database.in_process(spark)
+    load_incremental(rows(("a", None)), first.raw_table(TRANSACTIONS), "key")
+    configured = spark.newSession()
+    configured.conf.set(database.URL_SETTING, first.url)
+    for again in (Database.at(spark, first.url), Database.at(configured)):
+        assert stored(again.raw_table(TRANSACTIONS)) == [("a", None)]

@@ -11,12 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs import streams
-from tallyhouse.schemas import PRODUCTS, TRANSACTIONS
+from tallyhouse.operators.cleaning import clean_transactions
+from tallyhouse.operators.staging import stage_transactions
+from tallyhouse.schemas import MONTHLY_TARGETS, PRODUCTS, TRANSACTIONS
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.warehouse import STAGING
+from tallyhouse.streaming.monitors import start_target_attainment
+from tallyhouse.streaming.runner import parquet_stream
 from tests.support.compare import assert_matches, defined, in_order, rows_of
 from tests.support.storage import STOPPED
-from tests.support.tables import arrow_table, files_table, messy_tables, sale
+from tests.support.tables import arrow_table, files_table, messy_tables, model, sale
 from tests.support.workbooks import branch_workbook, received
 
 
@@ -69,6 +73,31 @@ def test_running_totals_survive_a_stop(spark, messy_dir, warehouse, tmp_path, mo
     assert_matches(resumed, defined(job.__name__, messy_dir))
 
 
+def test_a_running_stream_moves_the_day_a_target_was_reached(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    target = {"salesperson_id": "s1", "year": 2024, "month": 7, "target_revenue_ngn": 300.0}
+    stream = stage_transactions(clean_transactions(parquet_stream(spark, str(inbox), TRANSACTIONS.ddl)))
+    flow = start_target_attainment(stream, model(spark, MONTHLY_TARGETS, [target]), warehouse, every="1 second")
+
+    def standing_after(day: int, quantity: int) -> tuple:
+        finished_file = tmp_path / f"{day}.parquet"
+        late_sale = sale(transaction_date=date(2024, 7, day), quantity=quantity)
+        pq.write_table(arrow_table(TRANSACTIONS, [late_sale]), finished_file)
+        os.link(finished_file, inbox / finished_file.name)
+        # The first wait can be ended by a look at the inbox that began before the file was there.
+        for _ in range(2):
+            flow.query.processAllAvailable()
+        return rows_of(flow.table.read(), "revenue_to_date_ngn", "reached_on")[0]
+
+    try:
+        assert standing_after(day=20, quantity=3) == (300, date(2024, 7, 20))
+        assert standing_after(day=15, quantity=-1) == (200, None)
+        assert standing_after(day=5, quantity=3) == (500, date(2024, 7, 5))
+    finally:
+        flow.query.stop()
+
+
 @pytest.mark.parametrize(
     "job, writes",
     [(streams.stream_load_transactions, 1), (streams.stream_status_changes, 1), (streams.stream_status_changes, 2)],
