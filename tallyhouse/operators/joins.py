@@ -1,7 +1,7 @@
 """Joins between facts and hand-kept dimensions, whose keys may be null, unknown, repeated or hot.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it measures to be under
-`spark.sql.autoBroadcastJoinThreshold`, and shuffles otherwise.
+Spark broadcasts a side that it estimates to be under `spark.sql.autoBroadcastJoinThreshold`, and shuffles
+otherwise. The only broadcast that is ever asked for is that of `probe`, which measures its keys first.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 
+MAX_BROADCAST_BYTES = 64 << 20
+# What a key column takes in a broadcast hash table on top of its text.
+_BYTES_PER_KEY = 48
+
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal `keys`, null being a key like any other. The keys come from `rows`.
@@ -24,6 +28,20 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def probe(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The rows of `stored` that have a key of `delivery`, found without a shuffle; None if those keys are too many.
+
+    The keys are measured, because Spark takes one day's rows to be as large as the table they are filtered
+    from, and would shuffle the whole history to meet them. Null is a key like any other.
+    """
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return None
+    key_bytes = " + ".join(f"nvl(octet_length(string(`{key}`)), 0) + {_BYTES_PER_KEY}" for key in keys)
+    if delivery.selectExpr(f"nvl(sum({key_bytes}), 0)").first()[0] > MAX_BROADCAST_BYTES:
+        return None
+    return join_null_safe(stored, F.broadcast(delivery.select(*keys)), keys, "left_semi")
+
+
 def lookup(rows: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of `answers`, which has at most one row per key. Null and unknown keys get nulls."""
     return join_null_safe(rows, answers.where(present(*keys)), keys, "left")

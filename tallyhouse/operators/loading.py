@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import cached
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, probe
 
 log = logging.getLogger(__name__)
 
@@ -64,18 +64,12 @@ def load_replace(rows: DataFrame, table: Replaceable) -> LoadCounts:
 
 
 def existing_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of `rows` that `stored` holds too, null being one key.
-
-    The stored history dwarfs a delivery, and only its key column is read. While the delivered keys can be
-    broadcast, Spark probes it before the `distinct` and shuffles only the matches. Beyond that the
-    `distinct` goes first, which reduces a hot key to one row per task.
-    """
-
-    def distinct_keys(table: DataFrame) -> DataFrame:
-        # Inside a struct null equals null, and the join can keep the partitioning of the `distinct`.
-        return table.select(F.struct(key).alias("wrapped")).distinct()
-
-    return distinct_keys(stored).join(distinct_keys(rows), "wrapped", "left_semi").select("wrapped.*")
+    """The distinct keys of `rows` that `stored` holds too, null being one key. Only the key column is read."""
+    if (found := probe(stored.select(key), rows, [key])) is not None:
+        return found.distinct()
+    # One shuffle for both sides, before which each task reduces a hot key to a single row.
+    sides = stored.select(key, F.lit(1).alias("side")).union(rows.select(key, F.lit(2)))
+    return sides.groupBy(key).agg(F.bit_or("side").alias("sides")).where("sides = 3").select(key)
 
 
 def load_audit(rows: DataFrame, known_keys: DataFrame, key: str) -> LoadCounts:

@@ -1,7 +1,7 @@
 """What the append-only load does with a series of deliveries, worked out without loading anything.
 
 `opening` is the first load and `deliveries` holds all later ones, told apart by `delivered_on`. The opening
-load is the large side, so only its rows with a delivered key take part in a shuffle.
+load is the large side, and is narrowed to the delivered keys before anything else.
 """
 
 from collections.abc import Mapping
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import join_null_safe, lookup
+from tallyhouse.operators.joins import join_null_safe, lookup, probe
 from tallyhouse.operators.loading import existing_keys, first_arrivals
 from tallyhouse.schemas import Sheet
 from tallyhouse.sources.extracts import as_opening_load
@@ -67,8 +67,10 @@ def ignored_corrections(opening: DataFrame, deliveries: DataFrame) -> DataFrame:
     key = "transaction_id"
     columns = [key, "delivered_on", *_CORRECTABLE]
     delivered = deliveries.where(present(key)).select(*columns)
-    earlier = join_null_safe(as_opening_load(opening), delivered.select(key).distinct(), [key], "left_semi")
-    versions = materialize(earlier.select(*columns).unionByName(delivered).distinct())
+    history = as_opening_load(opening).select(*columns)
+    if (earlier := probe(history, delivered, [key])) is None:
+        earlier = join_null_safe(history.distinct(), delivered.select(key).distinct(), [key], "inner")
+    versions = materialize(earlier.unionByName(delivered).distinct())
     stored = first_arrivals(versions, key, ["delivered_on"])
     summary = stored.groupBy(key).agg(
         F.max("transaction_status").alias("stored_status"), F.max("revenue_ngn").alias("stored_revenue_ngn")

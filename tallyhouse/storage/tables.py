@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import probe
 from tallyhouse.storage.files import Location
 
 _MARKER = "_committed_"
@@ -220,6 +221,8 @@ class KeyedTable:
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `wanted`. The table is not shuffled while those keys are few."""
+        if (found := probe(self.read(), wanted, self.keys)) is not None:
+            return found
         found = self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
         # Spark 4.1 can plan on the union of the two parts being partitioned by key and then not deliver that.
         return found.hint("rebalance")

@@ -13,13 +13,14 @@ from tallyhouse.operators.ordering import first_per_group
 from tallyhouse.quality.checks import check_relationship
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources.extracts import Extracts
+from tests.support.compare import assert_same_rows, rows_of
 
 # Jobs that do all their work in the plan they return.
 LAZY_JOBS = """
     top_products region_mom_growth salesperson_achievement distributor_return_rate rolling_category_revenue
     distributor_product_breakdown staging_checks check_not_null check_relationships check_accepted_values
     cleaning_warnings profile_columns formula_error_audit calendar_audit suggest_missing_distributor
-    suggest_key_repairs dimension_conflicts load_audit reconcile_reported_revenue reconcile_dimension_joins
+    suggest_key_repairs dimension_conflicts reconcile_reported_revenue reconcile_dimension_joins
     top_products_by_region_quarter region_growth_series revenue_cube calendar_daily_revenue discount_margin
     revenue_by_status revenue_bridge salesperson_ytd_ranking target_miss_streaks distributor_cohorts
     distributor_trailing_returns lapsed_distributors smoothed_distributor_revenue approx_revenue_quantiles
@@ -53,10 +54,21 @@ def test_a_report_reads_only_its_dates_and_columns(spark, sample_dir, plan_of):
     assert not re.search("notes|cogs_ngn|product_id", scan)
 
 
-def test_a_small_delivery_does_not_shuffle_the_stored_keys(spark, sample_dir, plan_of):
+def test_a_small_delivery_does_not_shuffle_the_stored_keys(spark, sample_dir, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
     (stored,) = staged(spark, sample_dir, TRANSACTIONS)
     plan = plan_of(existing_keys(Extracts(spark, sample_dir).deliveries(TRANSACTIONS), stored, "transaction_id"))
-    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*\n.*sheet_transactions.*struct<transaction_id:string>", plan)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*sheet_transactions.*struct<transaction_id:string>", plan)
+
+
+def test_a_large_delivery_is_not_broadcast_and_finds_the_same_keys(spark, messy_dir, plan_of, monkeypatch):
+    extracts = Extracts(spark, messy_dir)
+    loads = extracts.deliveries(TRANSACTIONS), extracts.sheet(TRANSACTIONS)
+    probed = existing_keys(*loads, "transaction_id")
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", 1_000)
+    shuffled = existing_keys(*loads, "transaction_id")
+    assert "Broadcast" not in plan_of(shuffled)
+    assert_same_rows(rows_of(shuffled), rows_of(probed))
 
 
 def test_the_first_row_of_a_group_is_picked_before_the_shuffle(spark, plan_of):
