@@ -83,4 +83,5 @@ def stream_target_attainment(
     """Keep a table of progress towards every monthly target current as transactions arrive."""
     (targets,) = staged(spark, data_dir, MONTHLY_TARGETS)
     stream = _transaction_stream(spark, data_dir, files_per_batch)
-    return monitors.start_target_attainment(stream, targets, Warehouse.at(spark, warehouse)).finish()
+    standings = monitors.start_target_attainment(stream, targets, Warehouse.at(spark, warehouse)).finish()
+    return standings.where("target_revenue_ngn IS NOT NULL")

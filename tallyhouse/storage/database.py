@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from threading import RLock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -32,7 +33,7 @@ def write_jdbc(rows: DataFrame, url: str, table: str, mode: str, options: Mappin
 
 
 class Database:
-    """A schema in the database at `url`, created if absent, used over at most `connections` per table.
+    """A schema in the database at `url`, created if absent. At most `connections` tasks use a table at once.
 
     `options` are JDBC options such as `user` and `password`. The database's JDBC jar has to be on Spark's
     class path.
@@ -51,6 +52,8 @@ class Database:
         self.schema = schema
         self.options = {"numPartitions": str(connections), "fetchsize": "10000", **(options or {})}
         self.dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        # Tables are loaded one at a time, since concurrent changes to a database's catalog can deadlock.
+        self.turn = RLock()
         if not self._has_schema():
             self.execute(f"CREATE SCHEMA {schema}")
 
@@ -121,7 +124,7 @@ class Database:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         properties.putAll(self.options)
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with self.turn, closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection
@@ -151,11 +154,13 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Store `rows` in place of the present ones and return their number. Views on the table survive."""
-        return self._load(rows, f"DELETE FROM {self.name}")
+        with self.database.turn:
+            return self._load(rows, f"DELETE FROM {self.name}")
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number."""
-        return self._load(rows)
+        with self.database.turn:
+            return self._load(rows)
 
     def _load(self, rows: DataFrame, *preparation: str) -> int:
         database = self.database

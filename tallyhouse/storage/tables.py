@@ -235,7 +235,7 @@ class KeyedTable:
                 self.fold()
         else:
             (self.recent if self.exists() else self.settled).replace(rows)
-            self.register()
+        self.register()
 
     def register(self) -> None:
         """Enter both parts in the catalog, and a view under the table's own name that combines them."""

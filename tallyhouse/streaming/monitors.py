@@ -4,7 +4,7 @@ Sales are entered months late, so there is no watermark: every row counts on its
 is that of a batch run however the stream is cut.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
@@ -12,6 +12,7 @@ from tallyhouse.functions.money import MONEY_TOTAL, money_total, rate
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.frames import cached, sales
 from tallyhouse.operators.joins import with_category, with_region
+from tallyhouse.storage.tables import KeyedTable
 from tallyhouse.storage.warehouse import MARTS, Warehouse
 from tallyhouse.streaming.runner import Flow, start_stream
 
@@ -91,17 +92,23 @@ def start_target_attainment(
     """Keep each salesperson's month against target, and the day it was reached, in `marts.target_attainment`.
 
     A late or negative sale can move that day either way, so each standing also keeps its revenue per day,
-    31 values at most. A batch rewrites only the standings it touches.
+    31 values at most. A batch rewrites only the standings it touches. Months without a target are kept too,
+    so that a stream which is restarted with new or revised targets takes them up without missing a sale.
     """
     standings = warehouse.keyed_table(MARTS, "target_attainment", _TARGET_MONTH)
-    if not standings.exists():
-        standings.upsert(_opening_standings(targets))
+    _set_targets(standings, targets)
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch.groupBy(*_TARGET_MONTH, "day").agg(money_total("revenue_ngn").alias("revenue"))) as daily:
-            # A standing that already shows this batch is from an attempt that is being replayed.
-            touched = standings.read_keys(daily).where(F.col("last_batch") < number)
-            standings.upsert(_advance_standings(touched, daily).withColumn("last_batch", F.lit(number).cast("bigint")))
+        daily = batch.groupBy(*_TARGET_MONTH, "day").agg(money_total("revenue_ngn").alias("revenue"))
+        with cached(daily.groupBy(*_TARGET_MONTH).agg(_days().alias("new_days"))) as arrived:
+            advanced = (
+                arrived.join(standings.read_keys(arrived), _TARGET_MONTH, "left")
+                # A standing that already shows this batch is from an attempt that is being replayed.
+                .where(F.isnull("last_batch") | (F.col("last_batch") < number))
+                .withColumn("days", F.coalesce(F.concat("days", "new_days"), "new_days"))
+                .withColumn("last_batch", F.lit(number).cast("bigint"))
+            )
+            standings.upsert(_work_out(advanced))
 
     sold = sales(transactions, "salesperson_id", "transaction_date").select(
         "salesperson_id", month_start().alias("month_start_date"), F.col("transaction_date").alias("day"), "revenue_ngn"
@@ -109,36 +116,45 @@ def start_target_attainment(
     return Flow(start_stream(sold, add_batch, warehouse, "target_attainment", every), standings, TARGET_ATTAINMENT_DDL)
 
 
-def _opening_standings(targets: DataFrame) -> DataFrame:
-    unsold = {
-        "revenue_to_date_ngn": F.lit(0).cast(MONEY_TOTAL),
-        "reached_on": F.lit(None).cast("date"),
-        "days": F.array().cast(f"array<struct<day: date, revenue: {MONEY_TOTAL}>>"),
-        "last_batch": F.lit(-1).cast("bigint"),
-    }
-    return (
+def _set_targets(standings: KeyedTable, targets: DataFrame) -> None:
+    """Give every standing the greatest positive target of its month, rewriting only those that had another."""
+    goals = (
         targets.where(present(*_TARGET_MONTH) & (F.col("target_revenue_ngn") > 0))
         .groupBy(*_TARGET_MONTH)
         .agg(F.max("target_revenue_ngn").alias("target_revenue_ngn"))
-        .withColumns(unsold)
     )
-
-
-def _advance_standings(standings: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add new revenue per day to standings, and find again the first day whose running total meets the target."""
-    goal = [*_TARGET_MONTH, "target_revenue_ngn"]
-    as_list = F.collect_list(F.struct("day", "revenue"))
+    if not standings.exists():
+        unsold = {
+            "last_batch": F.lit(None).cast("bigint"),
+            "revenue_to_date_ngn": F.lit(0).cast(MONEY_TOTAL),
+            "reached_on": F.lit(None).cast("date"),
+            "days": F.lit(None).cast(f"array<struct<day: date, revenue: {MONEY_TOTAL}>>"),
+        }
+        standings.upsert(goals.withColumns(unsold))
+        return
+    stored = standings.read().withColumnRenamed("target_revenue_ngn", "stored_target")
+    revised = stored.join(goals, _TARGET_MONTH, "full").where("stored_target IS DISTINCT FROM target_revenue_ngn")
+    if not revised.isEmpty():
+        standings.upsert(_work_out(revised))
+
+
+def _days() -> Column:
+    return F.collect_list(F.when(present("day"), F.struct("day", "revenue")))
+
+
+def _work_out(standings: DataFrame) -> DataFrame:
+    """Total the `days` of each standing, and find the first by whose end the running total meets the target."""
+    standing = [*_TARGET_MONTH, "target_revenue_ngn", "last_batch"]
     so_far = Window.partitionBy(*_TARGET_MONTH).orderBy("day")
     return (
-        standings.join(daily.groupBy(*_TARGET_MONTH).agg(as_list.alias("new_days")), _TARGET_MONTH)
-        .select(*goal, F.inline(F.concat("days", "new_days")))
-        .groupBy(*goal, "day")
+        standings.select(*standing, F.inline_outer("days"))
+        .groupBy(*standing, "day")
         .agg(money_total("revenue").alias("revenue"))
         .withColumn("is_reached", F.sum("revenue").over(so_far) >= F.col("target_revenue_ngn"))
-        .groupBy(*goal)
+        .groupBy(*standing)
         .agg(
             money_total("revenue").alias("revenue_to_date_ngn"),
             F.min(F.when(F.col("is_reached"), F.col("day"))).alias("reached_on"),
-            as_list.alias("days"),
+            _days().alias("days"),
         )
     )

@@ -98,6 +98,22 @@ def test_a_running_stream_moves_the_day_a_target_was_reached(spark, warehouse, t
         flow.query.stop()
 
 
+def test_a_restart_takes_up_new_revised_and_withdrawn_targets(spark, warehouse, tmp_path):
+    sales = [sale(transaction_date=date(2024, month, day)) for month in (6, 7, 8) for day in (1, 2)]
+    pq.write_table(arrow_table(TRANSACTIONS, sales), tmp_path / "sales.parquet")
+    arriving = parquet_stream(spark, str(tmp_path / "sales.parquet"), TRANSACTIONS.ddl)
+
+    def days_reached(targets: dict[int, float]) -> list[tuple]:
+        owner = {"salesperson_id": "s1", "year": 2024}
+        rows = [owner | {"month": month, "target_revenue_ngn": target} for month, target in targets.items()]
+        stream = stage_transactions(clean_transactions(arriving))
+        standings = start_target_attainment(stream, model(spark, MONTHLY_TARGETS, rows), warehouse).finish()
+        return in_order(rows_of(standings.selectExpr("month(month_start_date)", "day(reached_on)")))
+
+    assert days_reached({6: 100, 7: 100}) == [(6, 1), (7, 1), (8, None)]
+    assert days_reached({7: 200, 8: 100, 9: 100}) == [(6, None), (7, 2), (8, 1), (9, None)]
+
+
 @pytest.mark.parametrize(
     "job, writes",
     [(streams.stream_load_transactions, 1), (streams.stream_status_changes, 1), (streams.stream_status_changes, 2)],
