@@ -36,11 +36,22 @@ GOLD_VIEWS = {
 }
 
 
-def build_models(warehouse: Warehouse, run_at: datetime | None = None) -> dict[str, DataFrame]:
-    """Replace every model with one built from the stored raw tables, and return them all as published."""
+def build_models(
+    warehouse: Warehouse, run_at: datetime | None = None, *, incremental: bool = False
+) -> dict[str, DataFrame]:
+    """Replace every model with one built from the stored raw tables, and return them all as published.
+
+    Stored facts never change, so an `incremental` build gets the same staging tables by adding only the
+    loads since the last build, instead of writing the whole history again.
+    """
 
     def build_staging(sheet: Sheet) -> DataFrame:
-        return warehouse.publish(stage(warehouse.raw_table(sheet).read(), sheet), STAGING, sheet.model)
+        raw, table = warehouse.raw_table(sheet), warehouse.table(STAGING, sheet.model)
+        if sheet.is_fact:
+            table.follow(raw, partial(stage, sheet=sheet), rebuild=not incremental)
+        else:
+            table.replace(stage(raw.read(), sheet))
+        return table.read()
 
     def build_mart(name: str) -> DataFrame:
         return warehouse.publish(MART_TABLES[name](staged, run_at), MARTS, name)

@@ -50,7 +50,9 @@ def refresh(
     """Run on a full set of sheets and return the verdict. Nothing is written if a sheet is absent."""
     if absent := [sheet.tab for sheet in SHEETS if sheet not in sheets]:
         raise MissingSheets(f"These sheets are absent: {', '.join(absent)}")
-    return refresh_from_delivery(sheets, warehouse, run_at, report_only=report_only)
+    run_at = run_instant(run_at)
+    load_run(sheets, warehouse, run_at)
+    return check_models(build_models(warehouse, run_at), warehouse, report_only=report_only)
 
 
 def refresh_from_delivery(
@@ -60,10 +62,13 @@ def refresh_from_delivery(
     *,
     report_only: bool = False,
 ) -> DataFrame:
-    """Run on the sheets of one delivery and return the verdict. The other raw tables stay as they are."""
+    """Run on the sheets of one delivery and return the verdict.
+
+    The other raw tables stay as they are, and only the new facts are staged.
+    """
     run_at = run_instant(run_at)
     load_run(sheets, warehouse, run_at)
-    return check_models(build_models(warehouse, run_at), warehouse, report_only=report_only)
+    return check_models(build_models(warehouse, run_at, incremental=True), warehouse, report_only=report_only)
 
 
 def refresh_from_workbooks(

@@ -6,7 +6,9 @@ be rebuilt from others therefore write to a subfolder that readers ignore until
 it. Each table expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import probe
 from tallyhouse.storage.files import Location
 
-_MARKER = "_committed_"
+_STARTED, _MARKER = "_started_", "_committed_"
 
 
 class MissingTable(LookupError):
@@ -67,6 +69,28 @@ class Table:
         writer.parquet(self.location.uri, "overwrite", partition_by)
         self.spark.catalog.recoverPartitions(self.name)
 
+    def follow(self, source: AppendTable, derive: Callable[[DataFrame], DataFrame], *, rebuild: bool) -> None:
+        """Make this the row-by-row `derive` of a growing table, adding only the loads it lacks unless `rebuild`.
+
+        A marker is left before and after each write. If the last one has no successor, a write stopped
+        somewhere in between, and the table is rebuilt in full.
+        """
+        started, finished = (
+            max((int(name.removeprefix(marker)) for name in self.location.find(f"{marker}*")), default=-1)
+            for marker in (_STARTED, _MARKER)
+        )
+        loads = source.loads()
+        in_full = rebuild or finished not in loads or started > finished
+        if not in_full and finished == loads[-1]:
+            return
+        rows = derive(source.read([load for load in loads if in_full or load > finished]))
+        self.location.touch(f"{_STARTED}{finished + 1}")
+        if in_full:
+            self.replace(rows)
+        else:
+            rows.select(*self.read().columns).write.insertInto(self.name)
+        self.location.touch(f"{_MARKER}{loads[-1]}")
+
 
 class _MarkedTable:
     """A table made of subfolders, each of which counts once it holds a numbered marker file."""
@@ -111,10 +135,14 @@ class _MarkedTable:
 class AppendTable(_MarkedTable):
     """A table that only grows. Every load is a partition, which appears whole or not at all."""
 
-    def read(self, load: int | None = None) -> DataFrame:
-        """The rows of all completed loads, or of one."""
+    def loads(self) -> list[int]:
+        """The numbers of the completed loads, in order."""
+        return sorted(self._commits())
+
+    def read(self, loads: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all completed loads, or of some."""
         commits = self._commits()
-        return self._scan(list(commits.values()) if load is None else [commits[load]])
+        return self._scan([commits[load] for load in (commits if loads is None else loads)])
 
     def append(self, rows: DataFrame, load: int | None = None) -> int:
         """Add `rows` as the next load and return their number.

@@ -58,6 +58,6 @@ def start_workbook_intake(files: DataFrame, warehouse: Warehouse, every: str | N
             rows = workbooks.read_sheet(blocks.where(workbooks.file_outcome() == "accepted"), TRANSACTIONS)
             staged = stage_transactions(clean_transactions(rows), keep=["file_name", "sheet_row"], strict=False)
             landing.append(staged, number)
-            intake_log.append(_log_entries(blocks, landing.read(number)), number)
+            intake_log.append(_log_entries(blocks, landing.read([number])), number)
 
     return Flow(start_stream(files, take_in, warehouse, "workbook_intake", every), intake_log, INTAKE_LOG_DDL)

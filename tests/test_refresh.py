@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.jobs.listing import all_jobs
 from tallyhouse.operators.loading import LoadCounts
 from tallyhouse.plans import star_schema
 from tallyhouse.plans.models import GOLD_VIEWS
@@ -98,6 +99,11 @@ def test_the_command_line_runs_a_warehouse_from_day_to_day(spark, warehouse, tmp
     assert "p3|99900.00" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in listing] == []
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, hand_worked_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "top_products: Publish a view" in capsys.readouterr().out
