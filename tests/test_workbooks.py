@@ -3,11 +3,12 @@
 import os
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.jobs import loads, refreshes
+from tallyhouse.jobs import loads, refreshes, streams
 from tallyhouse.jobs import workbooks as jobs
 from tallyhouse.schemas import DISTRIBUTORS, PRODUCTS, SHEETS, TRANSACTIONS
 from tallyhouse.sources.workbooks import check_sources, read_sheet, unpack_workbooks
@@ -233,6 +234,24 @@ def test_sample_headers_equal_a_plain_reading(spark, large_dir, sample_files):
     assert_same_rows(rows_of(jobs.workbook_header_drift(spark, large_dir)), drift)
 
 
+def sales_revenue(row: dict) -> Decimal:
+    inputs = quantity, price, percent = row["quantity"], row["unit_price_ngn"], row["discount_pct"]
+    if None in inputs or (row["transaction_status"] or "").strip().lower() == "returned":
+        return Decimal(0)
+    discount = round(quantity * price * percent / 100 * 100) / 100
+    return Decimal(round((quantity * price - discount) * 100)) / 100
+
+
+def test_the_intake_log_of_the_samples_equals_a_plain_reading(spark, large_dir, sample_files):
+    expected = []
+    for name, tabs in sample_files.items():
+        outcome = "unreadable" if tabs is None else "accepted" if TABS.keys() <= tabs.keys() else "missing_sheet"
+        rows = plain_rows(tabs[TRANSACTIONS.tab], TRANSACTIONS).values() if outcome == "accepted" else []
+        unassigned = sum(row["distributor_id"] is None for row in rows)
+        expected.append((name, outcome, len(rows), unassigned, sum(map(sales_revenue, rows))))
+    assert_same_rows(rows_of(streams.stream_workbook_intake(spark, large_dir)), expected)
+
+
 def test_loading_the_samples_equals_loading_their_plainly_read_rows(spark, large_dir, sample_files, tmp_path):
     stored, read = defaultdict(list), Counter()
     seen = defaultdict(set)
