@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import sales
+from tallyhouse.operators.frames import sales, spread
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.ordering import top_per_group
+from tallyhouse.storage.scratch import materialize
 
 _PAIR = ["distributor_id", "product_id"]
 # The group that every distributor belongs to. It speaks for those whose peers buy nothing new to them.
@@ -44,13 +45,14 @@ def recommend(ranges: DataFrame, limit: int = 5, favourites: int = 2) -> DataFra
 
     With no favourites, everyone is a peer and this recommends the most widely bought products.
     """
+    ranges = spread(ranges, "distributor_id")
     fans_of = F.transform(F.slice("range", 1, favourites), lambda product: F.concat(F.lit("fans of "), product))
     members = ranges.withColumn("peer_group", F.explode(F.array_append(fans_of, _EVERYONE)))
-    bought = ranges.select("distributor_id", F.explode("range").alias("product_id"))
     peers = Window.partitionBy("peer_group")
     # Every member has one product at index 0, so counting those gives the size of the group.
     share = F.col("buyers") / (F.sum("first_for").over(peers) + _SILENT_MEMBERS)
-    charts = (
+    # Stored, so that Spark knows the charts to be the small side. It does not see how much `readers` multiplies.
+    charts = materialize(
         members.select("peer_group", F.posexplode("range").alias("index", "product_id"))
         .groupBy("peer_group", "product_id")
         .agg(F.count("*").alias("buyers"), F.count_if(F.col("index") == 0).alias("first_for"))
@@ -68,7 +70,8 @@ def recommend(ranges: DataFrame, limit: int = 5, favourites: int = 2) -> DataFra
         join_null_safe(readers, charts, ["peer_group", "place"], "inner")
         .groupBy(*_PAIR)
         .agg(F.sum("share").alias("score"))
-        .join(bought, _PAIR, "left_anti")
+        .join(ranges, "distributor_id")
+        .where(~F.array_contains("range", F.col("product_id")))
     )
     best = top_per_group(scores, ["distributor_id"], [F.desc("score"), "product_id"], limit)
     return best.select("distributor_id", "position", "product_id", "score")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import spread, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.storage.scratch import materialize, materialize_measured
@@ -59,9 +59,8 @@ def _add_large_baskets(shared: DataFrame, large: DataFrame, limit: int) -> DataF
 
     classes_held = holdings.join(members.where("item = item_class"), "item").select("basket", "count", "item_class")
     classes = ["item_class", "companion_class"]
-    # Spark would size the tasks of this join by its small input, not by what it produces.
     between_classes = (
-        classes_held.repartition(large.sparkSession.sparkContext.defaultParallelism, "item_class")
+        spread(classes_held, "item_class")
         .join(classes_held.select("basket", F.col("item_class").alias("companion_class")), "basket")
         .groupBy(*classes)
         .agg(F.sum("count").alias("shared_large"))
