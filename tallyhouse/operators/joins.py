@@ -1,15 +1,16 @@
 """Joins between facts and hand-kept dimensions, whose keys may be null, unknown, repeated or hot.
 
 Spark broadcasts a side that it estimates to be under `spark.sql.autoBroadcastJoinThreshold`, and shuffles
-otherwise. The only broadcast that is ever asked for is that of `probe`, which measures its keys first.
+otherwise. `probe` and `measured_for_join` ask for larger broadcasts, but measure the rows first.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
+from tallyhouse.storage.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 # What a key column takes in a broadcast hash table on top of its text.
@@ -28,16 +29,30 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _broadcast_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate that bounds the size of these columns in a broadcast hash table."""
+    row_bytes = " + ".join(f"nvl(octet_length(string(`{name}`)), 0) + {_BYTES_PER_KEY}" for name in columns)
+    return F.expr(f"nvl(sum({row_bytes}), 0)")
+
+
+def _may_broadcast(rows: DataFrame, size: int) -> bool:
+    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and size <= MAX_BROADCAST_BYTES
+
+
+def measured_for_join(keys: DataFrame) -> DataFrame:
+    """Store narrow rows, and mark them for broadcast if they prove small. Otherwise a join with them shuffles."""
+    stored, measured = materialize_measured(keys, size=_broadcast_bytes(keys.columns))
+    return F.broadcast(stored) if _may_broadcast(keys, measured["size"]) else stored
+
+
 def probe(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The rows of `stored` that have a key of `delivery`, found without a shuffle; None if those keys are too many.
 
     The keys are measured, because Spark takes one day's rows to be as large as the table they are filtered
     from, and would shuffle the whole history to meet them. Null is a key like any other.
     """
-    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return None
-    key_bytes = " + ".join(f"nvl(octet_length(string(`{key}`)), 0) + {_BYTES_PER_KEY}" for key in keys)
-    if delivery.selectExpr(f"nvl(sum({key_bytes}), 0)").first()[0] > MAX_BROADCAST_BYTES:
+    if not _may_broadcast(stored, delivery.select(_broadcast_bytes(keys)).first()[0]):
         return None
     return join_null_safe(stored, F.broadcast(delivery.select(*keys)), keys, "left_semi")
 
