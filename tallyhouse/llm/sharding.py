@@ -118,9 +118,9 @@ def shuffle_into_shards(
 
     # Numbering a block's rows first gives repeated keys distinct identities to permute.
     numbered = blocked.withColumn("number", rank_within("block", "lot", "serial"))
-    permuted = numbered.withColumn("rank", rank_within("block", F.xxhash64("lot", "number"), "number"))
+    permuted = numbered.withColumn("rank", rank_within("block", F.xxhash64("lot", "block", "number"), "number"))
     dealt = permuted.withColumn("target", target_of("block", "rank"))
-    place = rank_within("target", F.xxhash64("lot", "number", "rank"), "block", "rank")
+    place = rank_within("target", F.xxhash64("lot", "block", "number", "rank"), "block", "rank")
     return with_results(dealt, shard=F.col("target.shard"), slot=F.col("target.first_slot") + place - 1)
 
 
