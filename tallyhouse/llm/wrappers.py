@@ -16,7 +16,7 @@ from tallyhouse.llm.html_tokens import TEXT, Element
 # A stored wrapper keeps this many of its best supported nodes. Other parts of a page are judged by themselves.
 MAX_NODES = 2000
 _MAX_GROUPS = 64
-_LIST_TAGS = frozenset(("p", "li", "tr", TEXT))
+_LIST_TAGS = frozenset(("p", "li", "tr"))
 
 
 @dataclass(slots=True)
@@ -91,8 +91,8 @@ def merge(wrapper: Node, other: Node, same_pages: bool = False) -> Node:
 def _unite(group: Group, other: Group, same_pages: bool) -> Group:
     for key, node in other.nodes.items():
         group.nodes[key] = merge(group.nodes[key], node, same_pages) if key in group.nodes else node
-    group.optional = (group.optional and other.optional) if same_pages else (group.optional or other.optional)
-    group.repeated = same_pages or group.repeated or other.repeated
+    group.optional |= other.optional
+    group.repeated |= other.repeated
     return group
 
 
@@ -137,10 +137,11 @@ def _fold_repeats(groups: list[Group]) -> list[Group]:
     for at, group in enumerate(groups):
         after = groups[at + 1 : at + _MAX_GROUPS]
         while (start := 0 if len(folded) >= _MAX_GROUPS else _repetition_start(folded, group, after)) is not None:
-            first, *others = *folded[start:], group
-            for other in others:
-                _unite(first, other, same_pages=True)
-            folded, group = folded[:start], first
+            stretch = [*folded[start:], group]
+            folded, group = folded[:start], Group({}, repeated=True)
+            for turn in stretch:
+                _unite(group, turn, same_pages=True)
+            group.optional = all(turn.optional for turn in stretch)
         folded.append(group)
     return folded
 
