@@ -15,14 +15,15 @@ from tallyhouse.operators.ordering import top_per_group
 
 def top_products_by_region_quarter(transactions: DataFrame, distributors: DataFrame, limit: int = 5) -> DataFrame:
     """The products with the highest sales revenue in every distributor region and quarter."""
+    bought = (
+        sales(transactions, "transaction_date", "product_id", "revenue_ngn")
+        .groupBy("distributor_id", quarter_start(), "product_id")
+        .agg(F.sum("revenue_ngn").alias("revenue"), F.sum("quantity").alias("units"))
+    )
     totals = (
-        with_region(sales(transactions, "transaction_date", "product_id"), distributors)
-        .groupBy("region", quarter_start(), "product_id")
-        .agg(
-            F.sum("revenue_ngn").alias("total_revenue_ngn"),
-            F.sum(F.when(present("revenue_ngn"), F.col("quantity"))).alias("total_units_sold"),
-        )
-        .where(present("total_revenue_ngn"))
+        with_region(bought, distributors)
+        .groupBy("region", "quarter_start", "product_id")
+        .agg(money_total("revenue").alias("total_revenue_ngn"), F.sum("units").alias("total_units_sold"))
     )
     ranked = top_per_group(totals, ["region", "quarter_start"], [F.desc("total_revenue_ngn"), "product_id"], limit)
     return ranked.select("region", "quarter_start", "position", "product_id", "total_revenue_ngn", "total_units_sold")

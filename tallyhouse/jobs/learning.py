@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.inputs import cleaned, staged
 from tallyhouse.learning import anomalies, demand, recommendations, segments
 from tallyhouse.learning.evaluation import report_quality
-from tallyhouse.learning.returns import ReturnRiskModel, risk_quality, with_circumstances
+from tallyhouse.learning.returns import ReturnRiskModel, risk_quality, tally_history, with_circumstances
 from tallyhouse.schemas import CALENDAR, DISTRIBUTORS, PRODUCTS, TRANSACTIONS
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import MARTS, Warehouse, WarehousePlace
@@ -19,10 +19,11 @@ def return_risk(
 ) -> DataFrame:
     """Fit and save a model of returns, and use it to give every later transaction its chance of coming back."""
     warehouse = Warehouse.at(spark, warehouse)
-    transactions = with_circumstances(*staged(spark, data_dir, TRANSACTIONS, PRODUCTS, DISTRIBUTORS))
+    transactions, *dimensions = staged(spark, data_dir, TRANSACTIONS, PRODUCTS, DISTRIBUTORS)
     is_history = F.col("transaction_date") < cutoff
-    model = ReturnRiskModel.fit(transactions.where(is_history), warehouse.folder("fitted", "return_risk"))
-    scored = model.score(transactions.where(~is_history))
+    history = tally_history(transactions.where(is_history), *dimensions)
+    model = ReturnRiskModel.fit(history, warehouse.folder("fitted", "return_risk"))
+    scored = model.score(with_circumstances(transactions.where(~is_history), *dimensions))
     risks = scored.select("transaction_id", "transaction_date", "is_returned", "return_probability")
     stored = warehouse.publish(risks, MARTS, "return_risk")
     report_quality(risk_quality(stored), warehouse, "return_risk")
@@ -67,7 +68,7 @@ def recommend_products(
     history = materialize(recommendations.purchases(*staged(spark, data_dir, TRANSACTIONS, PRODUCTS), cutoff))
     ranges = materialize(recommendations.product_ranges(history))
     from_peers = recommendations.with_outcome(recommendations.recommend(ranges, limit), history)
-    most_popular = recommendations.with_outcome(recommendations.recommend(ranges, limit, favourites=0), history)
+    most_popular = recommendations.with_outcome(recommendations.recommend(ranges, limit, by_peers=False), history)
     stored = warehouse.publish(from_peers, MARTS, "recommended_products")
     report_quality(recommendations.hit_rates(stored, most_popular), warehouse, "recommended_products")
     return stored

@@ -8,7 +8,7 @@ from tallyhouse.functions.money import money_total
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.text import title_case
 from tallyhouse.learning import seasonality
-from tallyhouse.operators.frames import sales
+from tallyhouse.operators.frames import sales, union_all
 from tallyhouse.operators.joins import with_category, with_region
 from tallyhouse.storage.scratch import materialize
 
@@ -21,23 +21,34 @@ _SERIES = ["dimension", "member"]
 def daily_series(
     transactions: DataFrame, distributors: DataFrame, products: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """The daily sales revenue of every region and of every category, from its first sale to its last.
+    """The daily sales revenue of every region and of every category, from its first sale to the end of the data.
 
-    Calendar days without sales are 0, so that an outage can stand out too. A region typed in another case
-    is the same region.
+    Calendar days without sales are 0, so that an outage stands out even if it is not over. A region typed in
+    another case is the same region. Sales are totalled per day and key before they meet a dimension.
     """
-    distributors = distributors.withColumn("region", title_case("region"))
-    sold = materialize(
-        with_category(with_region(sales(transactions, "transaction_date"), distributors), products)
-        .groupBy("region", "category", F.col("transaction_date").alias("date"))
-        .agg(F.sum("revenue_ngn").alias("revenue"))
-        .unpivot(["date", "revenue"], ["region", "category"], *_SERIES)
-        .where(present("member"))
+
+    def daily(key: str) -> DataFrame:
+        dated = sales(transactions, "transaction_date")
+        return dated.groupBy(key, F.col("transaction_date").alias("date")).agg(F.sum("revenue_ngn").alias("revenue"))
+
+    described = {
+        "region": with_region(daily("distributor_id"), distributors.withColumn("region", title_case("region"))),
+        "category": with_category(daily("product_id"), products),
+    }
+    totals = materialize(
+        union_all(
+            rows.groupBy(F.lit(dimension).alias("dimension"), F.col(dimension).alias("member"), "date").agg(
+                F.sum("revenue").alias("revenue")
+            )
+            for dimension, rows in described.items()
+        )
     )
-    day = F.unix_date("date")
+    day, sold = F.unix_date("date"), totals.where(present("member"))
     quiet = (
         sold.groupBy(*_SERIES)
-        .agg(F.explode(F.sequence(F.min(day), F.max(day))).alias("day"))
+        .agg(F.min(day).alias("first_day"))
+        .withColumn("last_day", totals.agg(F.max(day)).scalar())
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
         .select(*_SERIES, F.date_from_unix_date("day").alias("date"))
         .join(calendar, "date", "left_semi")
     )
@@ -49,8 +60,9 @@ def flag_anomalies(series: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score each day of `daily_series` against the series' trend, weekday and seasonal pattern.
 
     A day `is_anomaly` if it is more than `threshold` standard deviations off, in either direction. Each
-    series is fitted in one task, and has one row per day however many sales there are.
+    series is fitted in one task, and has one row per day however many sales there are. Where no fit is
+    possible, `is_anomaly` is null and `unscored_because` says why.
     """
-    schema = f"{series.schema.toDDL()}, expected_ngn double, score double"
+    schema = f"{series.schema.toDDL()}, expected_ngn double, score double, unscored_because string"
     scored = series.groupBy(*_SERIES).applyInPandas(seasonality.score_series, schema)
-    return scored.withColumn("is_anomaly", (F.abs("score") > threshold).eqNullSafe(True))
+    return scored.withColumn("is_anomaly", F.abs("score") > threshold)

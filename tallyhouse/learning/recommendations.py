@@ -1,8 +1,9 @@
 """Recommending products to distributors from what their peers buy.
 
-Distributors are peers if they share a favourite product. A product's score for a distributor adds up,
-over its peer groups, the share of members who buy that product. Neither distributors nor products are
-ever paired off, so every step is linear in the purchases, and nothing has to fit into one machine.
+The buyers of a product form a peer group, and a distributor belongs to the group of every product that it buys,
+the more so the more often it does. A product's score for a distributor is the share of members who buy it,
+averaged over all the distributor's groups. Distributors are never paired off: the work is the number of
+purchases times the size of the product range.
 """
 
 from datetime import date
@@ -16,11 +17,14 @@ from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.storage.scratch import materialize
 
 _PAIR = ["distributor_id", "product_id"]
-# The group that every distributor belongs to. It speaks for those whose peers buy nothing new to them.
-_EVERYONE = "everyone"
-_EVERYONE_WEIGHT = 0.1
+# Membership grows with this power of the number of orders, so that favourites count most.
+_LOYALTY_POWER = 3
+# Everyone also belongs a little to one common group. It speaks for those whose peers buy nothing new to them.
+_EVERYONE_WEIGHT = 0.01
 # Shares are damped as if each group had this many more members, so that small groups count for less.
-_SILENT_MEMBERS = 40
+_SILENT_MEMBERS = 10
+# Weights and shares are whole billionths, so that their sums and ties do not depend on the order of addition.
+_UNIT = 10**9
 
 
 def purchases(transactions: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
@@ -35,41 +39,42 @@ def purchases(transactions: DataFrame, products: DataFrame, cutoff: date) -> Dat
 
 
 def product_ranges(history: DataFrame) -> DataFrame:
-    """Each distributor's `range`: the listed products it bought before the cutoff, the most ordered first."""
-    by_lines = F.sort_array(F.collect_list(F.struct(-F.col("lines"), "product_id")))
-    return history.where("lines > 0").groupBy("distributor_id").agg(by_lines.product_id.alias("range"))
+    """Each distributor's `range`, the listed products it bought before the cutoff, and its `lines` of each."""
+    bought = F.sort_array(F.collect_list(F.struct("product_id", "lines")))
+    by_distributor = history.where("lines > 0").groupBy("distributor_id")
+    return by_distributor.agg(bought.product_id.alias("range"), bought.lines.alias("lines"))
 
 
-def recommend(ranges: DataFrame, limit: int = 5, favourites: int = 2) -> DataFrame:
-    """The best `limit` products outside each distributor's range, its first products being its `favourites`.
+def _memberships(ranges: DataFrame, by_peers: bool) -> DataFrame:
+    """Each distributor's `range` with the `weight` of each `peer_group`. The common group is null."""
+    groups = f"array(struct(string(NULL) AS peer_group, {round(_EVERYONE_WEIGHT * _UNIT)}L AS weight))"
+    if by_peers:
+        weight = f"bigint(rint({_UNIT} * (pow(n, {_LOYALTY_POWER}) / loyalty))) AS weight"
+        groups += f" || zip_with(range, lines, (product, n) -> struct(product AS peer_group, {weight}))"
+    loyalty = F.expr(f"reduce(lines, 0D, (total, n) -> total + pow(n, {_LOYALTY_POWER}))")
+    return ranges.withColumn("loyalty", loyalty).selectExpr("distributor_id", "range", f"inline({groups})")
 
-    With no favourites, everyone is a peer and this recommends the most widely bought products.
+
+def recommend(ranges: DataFrame, limit: int = 5, *, by_peers: bool = True) -> DataFrame:
+    """The best `limit` products outside each distributor's range, every group and product being counted.
+
+    Unless `by_peers`, there is only the common group and this recommends the most widely bought products.
     """
     ranges = spread(ranges, "distributor_id")
-    fans_of = F.transform(F.slice("range", 1, favourites), lambda product: F.concat(F.lit("fans of "), product))
-    members = ranges.withColumn("peer_group", F.explode(F.array_append(fans_of, _EVERYONE)))
-    peers = Window.partitionBy("peer_group")
-    # Every member has one product at index 0, so counting those gives the size of the group.
-    share = F.col("buyers") / (F.sum("first_for").over(peers) + _SILENT_MEMBERS)
-    # Stored, so that Spark knows the charts to be the small side. It does not see how much `readers` multiplies.
+    members = _memberships(ranges, by_peers)
+    # Every member has one product at index 0, so adding up those gives the size of the group.
+    size = F.sum("joined").over(Window.partitionBy("peer_group")) + _SILENT_MEMBERS * _UNIT
+    # Stored, so that Spark knows the charts to be the small side.
     charts = materialize(
-        members.select("peer_group", F.posexplode("range").alias("index", "product_id"))
+        members.select("peer_group", "weight", F.posexplode("range").alias("index", "product_id"))
         .groupBy("peer_group", "product_id")
-        .agg(F.count("*").alias("buyers"), F.count_if(F.col("index") == 0).alias("first_for"))
-        .select(
-            "peer_group",
-            "product_id",
-            F.row_number().over(peers.orderBy(F.desc("buyers"), "product_id")).alias("place"),
-            F.when(F.col("peer_group") == _EVERYONE, share * _EVERYONE_WEIGHT).otherwise(share).alias("share"),
-        )
+        .agg(F.sum("weight").alias("buyers"), F.expr("sum(if(index = 0, weight, 0))").alias("joined"))
+        .select("peer_group", "product_id", F.rint(F.col("buyers") / size * _UNIT).cast("long").alias("share"))
     )
-    # Reading a chart this far finds `limit` new products, if it has them, whatever was bought already.
-    places = F.sequence(F.lit(1), F.size("range") + limit)
-    readers = members.select("distributor_id", "peer_group", F.explode(places).alias("place"))
     scores = (
-        join_null_safe(readers, charts, ["peer_group", "place"], "inner")
+        join_null_safe(members.drop("range"), charts, ["peer_group"], "inner")
         .groupBy(*_PAIR)
-        .agg(F.sum("share").alias("score"))
+        .agg((F.sum(F.col("weight") * F.col("share")) / _UNIT**2).alias("score"))
         .join(ranges, "distributor_id")
         .where(~F.array_contains("range", F.col("product_id")))
     )

@@ -35,6 +35,12 @@ def with_circumstances(transactions: DataFrame, products: DataFrame, distributor
     )
 
 
+def tally_history(transactions: DataFrame, products: DataFrame, distributors: DataFrame) -> DataFrame:
+    """The number of `lines` of each kind, with their circumstances. They are counted before they meet a dimension."""
+    kinds = transactions.groupBy(*_PARTIES, "delivery_status", "payment_method", "discount_pct", "is_returned")
+    return materialize(with_circumstances(kinds.agg(F.count("*").alias("lines")), products, distributors))
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     return FeatureHasher(inputCols=list(_CIRCUMSTANCES), outputCol="features", numFeatures=4096).transform(rows)
 
@@ -53,10 +59,10 @@ class ReturnRiskModel:
 
     @classmethod
     def fit(cls, history: DataFrame, folder: str) -> ReturnRiskModel:
-        """Learn from rows prepared by `with_circumstances`, save the model in a folder and return the saved one."""
+        """Learn from the rows of `tally_history`, save the model in a folder and return the saved one."""
         spark = history.sparkSession
         label = F.col("is_returned").cast("double").alias("label")
-        counts = materialize(history.groupBy(*_CIRCUMSTANCES, label).count())
+        counts = materialize(history.groupBy(*_CIRCUMSTANCES, label).agg(F.sum("lines").alias("count")))
         # One sale of each outcome about which nothing is known keeps the fit defined without any returns.
         prior = literal_table(spark, [(0.0, 1), (1.0, 1)], "label double, count bigint")
         examples = _with_features(counts.unionByName(prior, allowMissingColumns=True))
@@ -67,9 +73,12 @@ class ReturnRiskModel:
         usual_odds = _with_odds(counts.select(*_CIRCUMSTANCES).distinct(), regression)
         corrections = (
             join_null_safe(history, usual_odds, _CIRCUMSTANCES, "inner")
-            .unpivot(["is_returned", "odds"], list(_PARTIES), "party", "party_id")
+            .unpivot(["is_returned", "odds", "lines"], list(_PARTIES), "party", "party_id")
             .groupBy("party", "party_id")
-            .agg(F.count_if("is_returned").alias("actual"), F.expr("sum(odds / (1 + odds))").alias("expected"))
+            .agg(
+                F.expr("sum(if(is_returned, lines, 0))").alias("actual"),
+                F.expr("sum(lines * odds / (1 + odds))").alias("expected"),
+            )
             .withColumn("factor", (F.col("actual") + _PRIOR_RETURNS) / (F.col("expected") + _PRIOR_RETURNS))
         )
         corrections.write.parquet(f"{folder}/corrections", "overwrite")

@@ -3,14 +3,17 @@
 import numpy as np
 import pandas as pd
 
-# A series has a daily pattern to learn only if it has revenue on this many days, and on this share of them.
-_MIN_TRADING_DAYS, _MIN_TRADING_SHARE = 28, 0.5
+# With fewer days of revenue, none of them can be called the odd one out.
+_MIN_TRADING_DAYS = 3
+_TOO_FEW_DAYS = f"fewer than {_MIN_TRADING_DAYS} days with revenue"
 _FITTING_STEPS = 12
 # Beyond this many standard deviations a day loses weight, so that anomalies do not shape the pattern.
 _FULL_WEIGHT_SCORE = 2.0
 # The standard deviation of a normal distribution in median and in mean absolute deviations.
 _PER_MEDIAN_DEVIATION, _PER_MEAN_DEVIATION = 1.4826, 1.2533
 _RIDGE = 0.5
+# Even a perfectly regular series is allowed this much noise, as a share of the root of a usual day's revenue.
+_MIN_SPREAD = 0.005
 
 
 def _terms(series: pd.DataFrame) -> np.ndarray:
@@ -30,31 +33,46 @@ def _terms(series: pd.DataFrame) -> np.ndarray:
     )
 
 
-def _scores(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """Residuals in standard deviations. The mean deviation takes over when most days are fitted exactly."""
+def _scores(observed: np.ndarray, expected: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+    """Residuals in standard deviations of the fitted days, or of those with revenue if they scatter more.
+
+    The latter keeps the ordinary sales of an occasional seller from standing out against its empty days. The
+    mean deviation takes over from the median when most days are fitted exactly; it omits the worst day, which
+    in a short series would hide behind its own deviation.
+    """
     distance = np.abs(observed - expected)
-    spread = max(_PER_MEDIAN_DEVIATION * np.median(distance), _PER_MEAN_DEVIATION * distance.mean(), 1e-6)
+    spread = max(
+        max(_PER_MEDIAN_DEVIATION * np.median(some), _PER_MEAN_DEVIATION * np.sort(some)[:-1].mean(), _MIN_SPREAD)
+        for some in (distance[fitted], distance[observed > 0])
+    )
     return (observed - expected) / spread
 
 
 def score_series(series: pd.DataFrame) -> pd.DataFrame:
-    """Add `expected_ngn` and a `score` in standard deviations to the days of one series; null if it is too sparse.
+    """Add `expected_ngn` and a `score` in standard deviations to the days of one series, or else `unscored_because`.
 
     A day's revenue is a sum of sales, so its variance grows with its level while that of its square root
     does not. The root is fitted as a product of trend and seasonal factors, by robust Gauss-Newton steps.
+    Nothing is expected on a weekday that never has revenue. The days after the last sale are scored but not
+    fitted, so that a series which has stopped is not explained by a falling trend.
     """
     roots = np.sqrt(series["revenue_ngn"].to_numpy(float).clip(min=0))
-    if np.count_nonzero(roots) < max(_MIN_TRADING_DAYS, _MIN_TRADING_SHARE * len(roots)):
-        return series.assign(expected_ngn=np.nan, score=np.nan)
+    if np.count_nonzero(roots) < _MIN_TRADING_DAYS:
+        return series.assign(expected_ngn=np.nan, score=np.nan, unscored_because=_TOO_FEW_DAYS)
 
-    unit = roots.mean()
+    days = series["date"].to_numpy("datetime64[D]").astype(int)
+    is_open = np.isin(days % 7, days[roots > 0] % 7)
+    fitted = is_open & (days <= days[roots > 0].max())
+    unit = np.median(roots[roots > 0])
     observed, terms = roots / unit, _terms(series)
     penalty = np.diag([0.0] + [_RIDGE] * (terms.shape[1] - 1))
-    coefficients, expected = np.zeros(terms.shape[1]), np.ones(len(series))
+    coefficients, expected = np.zeros(terms.shape[1]), is_open.astype(float)
     for _ in range(_FITTING_STEPS):
-        weights = _FULL_WEIGHT_SCORE / np.maximum(np.abs(_scores(observed, expected)), _FULL_WEIGHT_SCORE)
+        scores = np.abs(_scores(observed, expected, fitted))
+        weights = fitted * _FULL_WEIGHT_SCORE / np.maximum(scores, _FULL_WEIGHT_SCORE)
         slopes = terms * expected[:, None]
         pull = slopes.T @ (weights * (observed - expected)) - penalty @ coefficients
         coefficients += np.linalg.solve(slopes.T @ (slopes * weights[:, None]) + penalty, pull).clip(-1, 1)
-        expected = np.exp(terms @ coefficients)
-    return series.assign(expected_ngn=(expected * unit) ** 2, score=_scores(observed, expected))
+        expected = is_open * np.exp(terms @ coefficients)
+    scores = _scores(observed, expected, fitted)
+    return series.assign(expected_ngn=(expected * unit) ** 2, score=scores, unscored_because=None)

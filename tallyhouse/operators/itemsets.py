@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import spread, union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_null_safe, lookup
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.storage.scratch import materialize, materialize_measured
 
@@ -21,6 +21,17 @@ def _pick_next(rows: DataFrame) -> DataFrame:
     )
 
 
+def _shared_baskets(baskets: DataFrame) -> DataFrame:
+    """The total `count` of the baskets that each `item` and `companion` share. A pair is counted once, then mirrored."""
+    return (
+        _pick_next(baskets)
+        .select("item", "count", F.explode("items").alias("companion"))
+        .groupBy("item", "companion")
+        .agg(F.sum("count").alias("shared"))
+        .selectExpr("stack(2, item, companion, companion, item) AS (item, companion)", "shared")
+    )
+
+
 def top_companions(baskets: DataFrame, limit: int, max_paired: int = MAX_PAIRED_ITEMS) -> DataFrame:
     """For each `item`, the `limit` others it shares the most baskets with; ties go to the least.
 
@@ -28,13 +39,7 @@ def top_companions(baskets: DataFrame, limit: int, max_paired: int = MAX_PAIRED_
     ones would make that quadratic, and are counted in bulk by `_add_large_baskets`; the result is the same.
     """
     is_small = F.size("items") <= max_paired
-    shared = (
-        _pick_next(baskets.where(is_small))
-        .select("item", F.explode("items").alias("companion"))
-        .groupBy("item", "companion")
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("stack(2, item, companion, companion, item) AS (item, companion)", "shared")
-    )
+    shared = _shared_baskets(baskets.where(is_small).withColumn("count", F.lit(1)))
     large = baskets.where(~is_small)
     if not large.isEmpty():
         shared = _add_large_baskets(shared, large, limit)
@@ -57,13 +62,14 @@ def _add_large_baskets(shared: DataFrame, large: DataFrame, limit: int) -> DataF
     members = materialize(lookup(patterns, names, ["pattern"]).select("item", "item_class"))
     companions = members.toDF("companion", "companion_class")
 
-    classes_held = holdings.join(members.where("item = item_class"), "item").select("basket", "count", "item_class")
+    classes_held = holdings.join(members.where("item = item_class"), "item")
+    of_classes = spread(classes_held, "basket").groupBy("basket", "count")
+    within_class = classes_held.groupBy("item").agg(F.col("item").alias("companion"), F.sum("count"))
     classes = ["item_class", "companion_class"]
-    between_classes = (
-        spread(classes_held, "item_class")
-        .join(classes_held.select("basket", F.col("item_class").alias("companion_class")), "basket")
-        .groupBy(*classes)
-        .agg(F.sum("count").alias("shared_large"))
+    between_classes = materialize(
+        _shared_baskets(of_classes.agg(F.sort_array(F.collect_list("item")).alias("items")))
+        .union(within_class)
+        .toDF(*classes, "shared_large")
     )
     front_runners = top_per_group(companions, ["companion_class"], ["companion"], limit + 1)
     contenders = between_classes.join(front_runners, "companion_class").join(members, "item_class")
@@ -98,29 +104,26 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted `itemset` that at least `min_baskets` baskets contain, with their number in `baskets`.
 
     Sets grow by one item per pass. A pass keeps one row for each place where a frequent set occurs, holding
-    the basket's later items, and tries an item only if it also extends the set's parent frequently. All
-    of this is joins and counts, so no task needs more than one basket at a time, as it would for an FP-tree.
+    those of the basket's later items that also extend the set's parent frequently. All of this is joins and
+    counts, so no task needs more than one basket at a time, as it would for an FP-tree.
     """
-    baskets = baskets.select(F.lit(0).cast("bigint").alias("parent_id"), "items")
-    level, sets = _frequent_extensions(baskets.withColumn("item", F.explode("items")), None, min_baskets)
-    levels = [level]
-
-    # Large baskets shed their rare items first. With a threshold of one basket in n, there are at most n
-    # frequent items for each item of the average basket, however many baskets there are.
-    only_frequent = F.array_intersect("items", level.agg(F.collect_list("item")).scalar())
-    trimmed = F.when(F.size("items") > MAX_PAIRED_ITEMS, only_frequent).otherwise(F.col("items"))
-    tried = _pick_next(baskets.withColumn("items", trimmed))
-
-    # A set of the next size needs that many frequent subsets of the present one.
-    while sets > len(levels):
-        occurrences = tried.join(level, ["parent_id", "item"]).select("set_id", "parent_id", "items")
-        if len(levels) > 1:
-            occurrences = materialize(occurrences.where("size(items) > 0"))
-        tried = (
-            _pick_next(occurrences)
-            .join(level.select("parent_id", "item"), ["parent_id", "item"], "left_semi")
-            .select(F.col("set_id").alias("parent_id"), "item", "items")
-        )
-        level, sets = _frequent_extensions(tried, level, min_baskets)
+    occurrences = baskets.select(F.lit(0).cast("bigint").alias("parent_id"), "items")
+    levels: list[DataFrame] = []
+    while True:
+        tried = occurrences.select("parent_id", F.explode("items").alias("item"))
+        level, sets = _frequent_extensions(tried, levels[-1] if levels else None, min_baskets)
         levels.append(level)
-    return union_all(level.select("itemset", "baskets") for level in levels)
+        # A set of the next size needs that many frequent subsets of the present one.
+        if sets <= len(levels):
+            return union_all(level.select("itemset", "baskets") for level in levels)
+
+        # With a threshold of one basket in n, a set has at most n frequent extensions for each item of the
+        # average basket, however many baskets there are.
+        extensions = level.groupBy("parent_id").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
+        pruned = join_null_safe(occurrences, extensions, ["parent_id"], "inner").select(
+            "parent_id", F.array_intersect("frequent", "items").alias("items")
+        )
+        extended = _pick_next(pruned).where("size(items) > 0").join(level, ["parent_id", "item"])
+        occurrences = extended.select(F.col("set_id").alias("parent_id"), "items")
+        if len(levels) > 1:
+            occurrences = materialize(occurrences)

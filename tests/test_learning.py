@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyhouse.jobs import learning
@@ -15,7 +16,7 @@ from tallyhouse.learning.anomalies import flag_anomalies
 from tallyhouse.learning.demand import forecast_demand
 from tallyhouse.learning.returns import ReturnRiskModel, with_circumstances
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.schemas import DISTRIBUTORS, PRODUCTS, TRANSACTIONS
+from tallyhouse.schemas import CALENDAR, DISTRIBUTORS, PRODUCTS, TRANSACTIONS
 from tallyhouse.storage.warehouse import AUDIT, MARTS
 from tests.support.compare import assert_same_rows, rows_of, select
 from tests.support.tables import messy_tables, model, sale, write_folder
@@ -145,6 +146,20 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, request, wa
         assert sum(hits) > 1.25 * sum(popular_hits)
 
 
+def test_recommendations_equal_a_brute_force_scoring_of_the_whole_model(spark, sample_dir):
+    bought = select(
+        sample_dir,
+        """SELECT distributor_id, product_id, count(*) FROM sales SEMI JOIN stage_products USING (product_id)
+           WHERE distributor_id IS NOT NULL AND transaction_date < '2024-07-01' GROUP BY ALL""",
+    )
+    lines = pd.DataFrame(bought).pivot(index=0, columns=1, values=2).fillna(0)
+    buys, weights = (lines > 0).astype(float), (lines**3).div((lines**3).sum(axis=1), axis=0).assign(everyone=0.01)
+    scores = (weights @ (weights.T @ buys).div(weights.sum() + 10, axis=0)).where(buys == 0)
+    for row in learning.recommend_products(spark, sample_dir).collect():
+        assert row.score == pytest.approx(scores.at[row.distributor_id, row.product_id], abs=1e-7)
+        assert row.score == pytest.approx(scores.loc[row.distributor_id].nlargest(row.position).min(), abs=1e-7)
+
+
 def test_recommendations_ignore_later_sales(spark, messy_dir, tmp_path):
     craze = with_another_future(tmp_path, date(2024, 7, 1), product_id="e")
     results = (learning.recommend_products(spark, folder).drop("bought_later") for folder in (messy_dir, craze))
@@ -176,8 +191,26 @@ def test_anomaly_series_hold_all_attributable_revenue(spark, request, folder):
            FROM sales WHERE transaction_date IS NOT NULL""",
     )
     assert [tuple(days.groupby("dimension")["revenue_ngn"].sum())] == expected
-    if folder == "messy_dir":
-        assert days["score"].isna().all() and not days["is_anomaly"].any()
-    else:
-        assert np.isfinite(days[["expected_ngn", "score"]].to_numpy()).all()
+    assert np.isfinite(days[["expected_ngn", "score"]].to_numpy()).all()
+    if folder == "large_dir":
         assert 0 < days["is_anomaly"].mean() < 0.02
+
+
+def test_a_spike_in_an_intermittent_series_and_a_final_outage_are_flagged(spark, tmp_path):
+    chance = random.Random(0)
+    days = [date(2023, 1, 2) + timedelta(days=elapsed) for elapsed in range(400)]
+    trading = {"Alternate": [day for day in days if day.weekday() in (0, 2, 4)], "Stops": days[:380], "Once": days[:1]}
+    trading["Young"] = days[-12:]
+    spikes = {("Alternate", days[140]), ("Young", days[-5])}
+    rows = [
+        sale(distributor_id=region, transaction_date=day, quantity=chance.randint(90, 110) * 1000 ** ((region, day) in spikes))
+        for region, open_days in trading.items()
+        for day in open_days
+    ]
+    listed = [{"distributor_id": region, "region": region} for region in trading]
+    sheets = {TRANSACTIONS: rows, DISTRIBUTORS: listed, CALENDAR: [{"date": day} for day in days]}
+    scored = learning.revenue_anomalies(spark, write_folder(tmp_path, sheets))
+    outage = [("Stops", day) for day in days[380:]]
+    assert_same_rows(rows_of(scored.where("is_anomaly"), "member", "date"), [*spikes, *outage])
+    unscored = scored.where("is_anomaly IS NULL").groupBy("member", "unscored_because").count()
+    assert rows_of(unscored) == [("Once", "fewer than 3 days with revenue", 400)]
