@@ -11,14 +11,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.listing import all_jobs
-from tallyhouse.plans import models, refresh
+from tallyhouse.plans import models, refresh, withdrawal
 from tallyhouse.quality.checks import RulesFailed
 from tallyhouse.quality.rules import STAGING_RULES
 from tallyhouse.schemas import SHEETS
 from tallyhouse.session import start_session
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.workbooks import workbook_files
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import RAW, Warehouse
 
 log = logging.getLogger("tallyhouse")
 
@@ -28,14 +28,18 @@ def _warehouse(spark: SparkSession, given: argparse.Namespace) -> Warehouse:
 
 
 def _refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    extracts = Extracts(spark, given.input)
+    extracts, warehouse = Extracts(spark, given.input), _warehouse(spark, given)
     if given.workbooks:
-        run, arrived = refresh.refresh_from_workbooks, workbook_files(spark, given.input)
-    elif given.delivery:
-        run, arrived = refresh.refresh_from_delivery, extracts.delivery(given.delivery)
-    else:
-        run, arrived = refresh.refresh, extracts.sheets()
-    return run(arrived, _warehouse(spark, given), given.run_at, report_only=given.report_only)
+        files = workbook_files(spark, given.input)
+        return refresh.refresh_from_workbooks(files, warehouse, given.run_at, report_only=given.report_only)
+    options = {"date_format": given.date_format, "report_only": given.report_only}
+    if day := given.delivery:
+        return refresh.refresh_from_delivery(extracts.delivery(day), warehouse, given.run_at, delivered_on=day, **options)
+    return refresh.refresh(extracts.sheets(), warehouse, given.run_at, **options)
+
+
+def _withdraw(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return withdrawal.withdraw(given.day, Extracts(spark, given.input), _warehouse(spark, given), given.run_at)
 
 
 def _build(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -54,7 +58,7 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, given)
     models.published_models(warehouse)
     for sheet in SHEETS:
-        warehouse.raw_table(sheet).register()
+        warehouse.read_table(RAW, sheet.raw_table)
     return spark.sql(given.sql)
 
 
@@ -92,11 +96,16 @@ def _parser() -> argparse.ArgumentParser:
     source = whole_run.add_mutually_exclusive_group()
     source.add_argument("--workbooks", action="store_true", help="load its workbook files")
     source.add_argument("--delivery", type=date.fromisoformat, metavar="DAY", help="load its delivery of that day")
+    whole_run.add_argument("--date-format", help="format of dates that tables hold as text, such as dd/MM/yyyy")
+
+    withdraw = command("withdraw", _withdraw, "take one day's delivery back out and republish the models")
+    withdraw.add_argument("input", help="folder of the deliveries")
+    withdraw.add_argument("day", type=date.fromisoformat)
 
     build = command("build", _build, "rebuild the models from the stored raw tables")
     check = command("check", _check, "evaluate the rules on the stored models")
     check.add_argument("--staging-only", action="store_true", help="leave out the marts and gold views")
-    for options in (whole_run, build):
+    for options in (whole_run, withdraw, build):
         options.add_argument("--run-at", type=datetime.fromisoformat, help="instant to stamp on rows; default now")
     for options in (whole_run, check):
         options.add_argument("--report-only", action="store_true", help="succeed even if rules fail")

@@ -6,11 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_date(text: Column, date_format: str | None = None) -> Column:
+    """The date that a text gives in a format such as 'dd/MM/yyyy', or else in ISO form; null if it gives none."""
+    if date_format is None:
+        return text.try_cast("date")
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{date_format} X"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(in_utc) / 86_400).cast("int"))
+
+
 def month_start(day: Column | str = "transaction_date") -> Column:
     """The first day of the month, as a column named `month_start`."""
     return F.trunc(day, "month").alias("month_start")
 
 
+def transaction_month() -> Column:
+    """A number such as 202407, by which stored transactions are split into folders."""
+    return F.year("transaction_date") * 100 + F.month("transaction_date")
+
+
 def quarter_start(day: Column | str = "transaction_date") -> Column:
     """The first day of the calendar quarter, as a column named `quarter_start`."""
     return F.trunc(day, "quarter").alias("quarter_start")

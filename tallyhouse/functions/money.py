@@ -45,6 +45,11 @@ def control_total(columns: Iterable[str]) -> Column:
     return F.expr(" + ".join(sums) or "0")
 
 
+def raw_control_total(columns: Iterable[str]) -> Column:
+    """`control_total` as a double. Rounding hides the noise that the order of additions leaves in a sum of doubles."""
+    return F.round(control_total(columns).cast("double"), 3)
+
+
 def quotient_sql(dividend: str, divisor: str) -> str:
     """SQL that divides numbers of up to two places, correctly rounded to two; null if the divisor is 0.
 

@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import month_start
 from tallyhouse.jobs.inputs import staged
+from tallyhouse.operators.staging import staged_partitions
 from tallyhouse.reports import gold, marts
 from tallyhouse.reports.gold import REPORT_QUARTER, REPORT_YEAR
 from tallyhouse.schemas import CALENDAR, DISTRIBUTORS, MONTHLY_TARGETS, PRODUCTS, SALESPERSONS, TRANSACTIONS
@@ -83,7 +83,5 @@ def distributor_product_breakdown(spark: SparkSession, data_dir: str) -> DataFra
 def transactions_wide(spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None) -> DataFrame:
     """Store all transactions with their dimension attributes, split by month, so analysts need no joins."""
     models = staged(spark, data_dir, TRANSACTIONS, PRODUCTS, DISTRIBUTORS, SALESPERSONS, CALENDAR)
-    wide = marts.transactions_wide(*models)
-    table = Warehouse.at(spark, warehouse).table(MARTS, "transactions_wide")
-    table.replace(wide.select("*", month_start()), partition_by="month_start")
-    return table.read().select(*wide.columns)
+    wide, by_month = marts.transactions_wide(*models), staged_partitions(TRANSACTIONS)
+    return Warehouse.at(spark, warehouse).publish(wide, MARTS, "transactions_wide", partitions=by_month)

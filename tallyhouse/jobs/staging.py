@@ -4,16 +4,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import run_instant
 from tallyhouse.jobs.inputs import cleaned, staged
-from tallyhouse.quality.warnings import log_cleaning_warnings
+from tallyhouse.operators.staging import staged_partitions
+from tallyhouse.quality.warnings import record_cleaning_warnings
 from tallyhouse.schemas import CALENDAR, DISTRIBUTORS, MONTHLY_TARGETS, PRODUCTS, SALESPERSONS, TRANSACTIONS, Sheet
 from tallyhouse.storage.warehouse import STAGING, Warehouse, WarehousePlace
 
 
-def clean_transactions(spark: SparkSession, data_dir: str, run_at: datetime | None = None) -> DataFrame:
-    """Transactions ready for the raw layer; missing distributors and odd statuses are logged as warnings."""
+def clean_transactions(
+    spark: SparkSession, data_dir: str, run_at: datetime | None = None, warehouse: WarehousePlace = None
+) -> DataFrame:
+    """Transactions ready for the raw layer; missing distributors and odd statuses are stored as warnings."""
+    run_at = run_instant(run_at)
     transactions = cleaned(spark, data_dir, TRANSACTIONS, run_at)
-    log_cleaning_warnings(transactions)
+    record_cleaning_warnings(transactions, Warehouse.at(spark, warehouse), run_at)
     return transactions
 
 
@@ -36,7 +41,7 @@ def _store(
     sheet: Sheet, spark: SparkSession, data_dir: str, warehouse: WarehousePlace, run_at: datetime | None
 ) -> DataFrame:
     (model,) = staged(spark, data_dir, sheet, run_at=run_at)
-    return Warehouse.at(spark, warehouse).publish(model, STAGING, sheet.model)
+    return Warehouse.at(spark, warehouse).publish(model, STAGING, sheet.model, partitions=staged_partitions(sheet))
 
 
 def stage_transactions(

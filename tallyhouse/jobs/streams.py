@@ -55,8 +55,8 @@ def stream_workbook_intake(
     spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Land the transactions of arriving workbooks, and return the log of what became of every file."""
-    stream = intake.workbook_stream(spark, data_dir, files_per_batch)
-    return intake.start_workbook_intake(stream, Warehouse.at(spark, warehouse)).finish()
+    warehouse = Warehouse.at(spark, warehouse)
+    return intake.start_workbook_intake(data_dir, warehouse, files_per_batch=files_per_batch).finish()
 
 
 def stream_category_revenue(

@@ -6,22 +6,23 @@ from tallyhouse.schemas import DISTRIBUTORS, SHEETS, TRANSACTIONS, Sheet
 from tallyhouse.sources import workbooks
 from tallyhouse.sources.workbooks import unpack_workbooks, workbook_files
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.warehouse import Warehouse, WarehousePlace
 
 
-def _read(sheet: Sheet, spark: SparkSession, data_dir: str) -> DataFrame:
+def _read(sheet: Sheet, spark: SparkSession, data_dir: str, warehouse: WarehousePlace) -> DataFrame:
     blocks = materialize(unpack_workbooks(workbook_files(spark, data_dir), [sheet]))
-    workbooks.log_unreadable_files(blocks)
+    workbooks.record_unreadable_files(blocks, Warehouse.at(spark, warehouse))
     return workbooks.read_sheet(blocks, sheet).drop("received_at")
 
 
-def read_workbook_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, uncleaned transactions of all workbooks; files that cannot be read are logged."""
-    return _read(TRANSACTIONS, spark, data_dir)
+def read_workbook_transactions(spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None) -> DataFrame:
+    """The typed, uncleaned transactions of all workbooks; files that cannot be read are listed in an audit table."""
+    return _read(TRANSACTIONS, spark, data_dir, warehouse)
 
 
-def read_workbook_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, uncleaned distributors of all workbooks; files that cannot be read are logged."""
-    return _read(DISTRIBUTORS, spark, data_dir)
+def read_workbook_distributors(spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None) -> DataFrame:
+    """The typed, uncleaned distributors of all workbooks; files that cannot be read are listed in an audit table."""
+    return _read(DISTRIBUTORS, spark, data_dir, warehouse)
 
 
 def check_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

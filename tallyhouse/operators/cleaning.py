@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import run_instant
+from tallyhouse.functions.dates import parse_date, run_instant
 from tallyhouse.functions.money import round_cents
 from tallyhouse.functions.nulls import nan_to_null
 from tallyhouse.functions.text import normalize_name, spells, strip_whitespace, title_case
@@ -26,7 +26,13 @@ from tallyhouse.schemas import (
     Sheet,
 )
 
-DERIVED_AMOUNTS = ("discount_amount_ngn", "revenue_ngn", "gross_profit_ngn")
+
+class MissingColumns(ValueError):
+    """A sheet lacks columns that it needs."""
+
+    def __init__(self, sheet: Sheet, columns: list[str]):
+        super().__init__(f"{sheet.tab} lacks the columns {', '.join(columns)}")
+        self.columns = columns
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -54,9 +60,39 @@ def coerce_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(converted) if converted else rows
 
 
+def require_columns(rows: DataFrame, sheet: Sheet) -> DataFrame:
+    """Normalize headers and put the sheet's columns first, in order. Only derived ones may be absent.
+
+    Any other raises `MissingColumns`: it would load as nulls, and its keys would then block the corrected rows.
+    """
+    rows = normalize_columns(rows)
+    found = rows.columns
+    if found[: len(sheet.columns)] == list(sheet.columns):
+        return rows
+    if missing := [name for name in sheet.columns if name not in found and name not in sheet.derived]:
+        raise MissingColumns(sheet, missing)
+    declared = (name if name in found else F.lit(None).cast(kind).alias(name) for name, kind in sheet.columns.items())
+    return rows.select(*declared, *(name for name in found if name not in sheet.columns))
+
+
+def text_date_columns(rows: DataFrame, sheet: Sheet) -> list[str]:
+    """The date columns of a sheet that these rows, with normalized headers, hold as text."""
+    return [name for name, found in rows.dtypes if found == "string" and sheet.columns.get(name) == "date"]
+
+
+def read_dates(rows: DataFrame, sheet: Sheet, date_format: str | None, *, strict: bool = True) -> DataFrame:
+    """Turn text into dates by the declared format alone. Text that does not fit fails, or is null if not `strict`."""
+    for name in text_date_columns(rows, sheet):
+        text = F.col(name)
+        failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"{name} is no date: "), text)))
+        parsed = parse_date(strip_whitespace(text), date_format)
+        rows = rows.withColumn(name, F.coalesce(parsed, failure) if strict else parsed)
+    return rows
+
+
 def conform(rows: DataFrame, sheet: Sheet) -> DataFrame:
-    """Give rows the column names and types that their sheet declares."""
-    return coerce_types(normalize_columns(rows), sheet.columns)
+    """Give rows the columns and types that their sheet declares."""
+    return coerce_types(require_columns(rows, sheet), sheet.columns)
 
 
 def flag_missing(rows: DataFrame, column: str, flag: str) -> DataFrame:
@@ -157,6 +193,14 @@ _CLEANERS = {
 }
 
 
-def clean(rows: DataFrame, sheet: Sheet, run_at: datetime | None = None) -> DataFrame:
-    """Clean the rows of any of the six sheets."""
-    return _CLEANERS[sheet](rows, run_at)
+def clean(
+    rows: DataFrame,
+    sheet: Sheet,
+    run_at: datetime | None = None,
+    *,
+    date_format: str | None = None,
+    strict_dates: bool = True,
+) -> DataFrame:
+    """Clean the rows of any of the six sheets. Dates that come as text are read as in `read_dates`."""
+    dated = read_dates(normalize_columns(rows), sheet, date_format, strict=strict_dates)
+    return _CLEANERS[sheet](dated, run_at)

@@ -1,7 +1,7 @@
 """Joins between facts and hand-kept dimensions, whose keys may be null, unknown, repeated or hot.
 
 Spark broadcasts a side that it estimates to be under `spark.sql.autoBroadcastJoinThreshold`, and shuffles
-otherwise. `probe` and `measured_for_join` ask for larger broadcasts, but measure the rows first.
+otherwise. `KeyProbe` and `measured_for_join` ask for larger broadcasts, but measure the rows first.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,11 @@ from tallyhouse.functions.nulls import present
 from tallyhouse.storage.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
+BROADCAST_SETTING = "spark.tallyhouse.maxBroadcastBytes"
 # What a key column takes in a broadcast hash table on top of its text.
 _BYTES_PER_KEY = 48
+# A Bloom filter has a 64-bit word for every few keys, up to a fixed number that bounds its broadcast.
+_KEYS_PER_WORD, _MAX_FILTER_WORDS = 4, 1 << 22
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -35,26 +38,50 @@ def _broadcast_bytes(columns: Sequence[str]) -> Column:
     return F.expr(f"nvl(sum({row_bytes}), 0)")
 
 
-def _may_broadcast(rows: DataFrame, size: int) -> bool:
-    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and size <= MAX_BROADCAST_BYTES
+def _broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes of rows to broadcast; -1 if the session has switched broadcasts off."""
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(settings.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
 def measured_for_join(keys: DataFrame) -> DataFrame:
     """Store narrow rows, and mark them for broadcast if they prove small. Otherwise a join with them shuffles."""
     stored, measured = materialize_measured(keys, size=_broadcast_bytes(keys.columns))
-    return F.broadcast(stored) if _may_broadcast(keys, measured["size"]) else stored
+    return F.broadcast(stored) if measured["size"] <= _broadcast_limit(keys) else stored
 
 
-def probe(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The rows of `stored` that have a key of `delivery`, found without a shuffle; None if those keys are too many.
+class KeyProbe:
+    """Finds the stored rows that have a key of a delivery, without shuffling the others. Null is a key too.
 
     The keys are measured, because Spark takes one day's rows to be as large as the table they are filtered
-    from, and would shuffle the whole history to meet them. Null is a key like any other.
+    from, and would shuffle the whole history to meet them. Few keys are broadcast, and the probe is `exact`.
+    Many become a Bloom filter, which also passes under 1% of the other rows up to 16 million keys and a
+    growing share beyond. The delivery is read twice, so it should be cached if that is costly.
     """
-    if not _may_broadcast(stored, delivery.select(_broadcast_bytes(keys)).first()[0]):
-        return None
-    return join_null_safe(stored, F.broadcast(delivery.select(*keys)), keys, "left_semi")
+
+    def __init__(self, delivery: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._wanted = delivery.select(*keys).distinct()
+        self._count, size = self._wanted.select(F.count("*"), _broadcast_bytes(keys)).first()
+        self.exact: bool = size <= _broadcast_limit(delivery)
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """All rows of `stored` with a delivered key and, unless the probe is `exact`, some others."""
+        if self.exact:
+            return join_null_safe(stored, F.broadcast(self._wanted), self._keys, "left_semi")
+        if _broadcast_limit(stored) < 0:
+            return stored
+        hashed = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
+        word = F.shiftrightunsigned(hashed, 24) % min(self._count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+        bits = F.lit(0)
+        for shift in (0, 6, 12, 18):
+            place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place))
+        words = self._wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        is_set = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+        return stored.join(F.broadcast(words), is_set, "left_semi")
 
 
 def lookup(rows: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:

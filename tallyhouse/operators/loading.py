@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import cached
-from tallyhouse.operators.joins import join_null_safe, probe
+from tallyhouse.operators.joins import KeyProbe, join_null_safe
 
 log = logging.getLogger(__name__)
 
@@ -65,17 +65,19 @@ def load_replace(rows: DataFrame, table: Replaceable) -> LoadCounts:
 
 def existing_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The distinct keys of `rows` that `stored` holds too, null being one key. Only the key column is read."""
-    if (found := probe(stored.select(key), rows, [key])) is not None:
-        return found.distinct()
+    probe = KeyProbe(rows, [key])
+    candidates = probe.narrow(stored.select(key))
+    if probe.exact:
+        return F.broadcast(candidates.distinct())
     # One shuffle for both sides, before which each task reduces a hot key to a single row.
-    sides = stored.select(key, F.lit(1).alias("side")).union(rows.select(key, F.lit(2)))
+    sides = candidates.withColumn("side", F.lit(1)).union(rows.select(key, F.lit(2)))
     return sides.groupBy(key).agg(F.bit_or("side").alias("sides")).where("sides = 3").select(key)
 
 
-def load_audit(rows: DataFrame, known_keys: DataFrame, key: str) -> LoadCounts:
-    """Count a load's rows, and those of them whose key is among the distinct `known_keys`."""
-    marked = join_null_safe(rows.select(key), known_keys.withColumn("known", F.lit(True)), [key], "left")
-    return LoadCounts(*marked.agg(F.count("*"), F.count("known")).first())
+def load_audit(key_counts: DataFrame, known_keys: DataFrame, key: str) -> LoadCounts:
+    """From the `count` of each key in a load: its rows, and those whose key is among the distinct `known_keys`."""
+    marked = join_null_safe(key_counts, known_keys.withColumn("known", F.lit(True)), [key], "left")
+    return LoadCounts(*marked.selectExpr("nvl(sum(count), 0)", "nvl(sum(count) FILTER (WHERE known), 0)").first())
 
 
 def load_incremental(rows: DataFrame, table: Appendable, key: str) -> LoadCounts:
@@ -96,8 +98,12 @@ def load_incremental(rows: DataFrame, table: Appendable, key: str) -> LoadCounts
 
 
 def _append_unseen(rows: DataFrame, table: Appendable, key: str) -> LoadCounts:
-    with cached(existing_keys(rows, table.read(), key)) as known_keys:
-        counts = load_audit(rows, known_keys, key)
+    """Reads the load once for its keys, and once more for its new rows if it has any."""
+    with (
+        cached(rows.groupBy(key).count()) as key_counts,
+        cached(existing_keys(key_counts, table.read(), key)) as known_keys,
+    ):
+        counts = load_audit(key_counts, known_keys, key)
         if counts.new_rows:
             table.append(join_null_safe(rows, known_keys, [key], "left_anti"))
     return counts

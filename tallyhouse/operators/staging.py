@@ -5,24 +5,54 @@ Doubles become decimals here, so every later sum is exact. A value too large for
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import transaction_month
 from tallyhouse.functions.money import MONEY, MONEY_SUFFIX, to_decimal
 from tallyhouse.functions.nulls import present
 from tallyhouse.schemas import CALENDAR, DISTRIBUTORS, MONTHLY_TARGETS, PRODUCTS, SALESPERSONS, TRANSACTIONS, Sheet
 
 _PERCENT_TYPES = {"discount_pct": "decimal(5,2)", "achievement_pct": "decimal(8,2)"}
+# Amounts and percentages up to these surely fit their types, which spares trying the conversion.
+_SAFE_AMOUNT, _SAFE_PERCENT = 10**15, 999
+# About as far as Spark's dates reach.
+_MAX_YEAR = 5_800_000
+
+
+def _decimal_type(column: str) -> str | None:
+    return MONEY if column.endswith(MONEY_SUFFIX) else _PERCENT_TYPES.get(column)
 
 
 def _select_exact(raw: DataFrame, columns: Iterable[str], strict: bool = True) -> DataFrame:
     selected = []
     for name in columns:
-        decimal_type = MONEY if name.endswith(MONEY_SUFFIX) else _PERCENT_TYPES.get(name)
+        decimal_type = _decimal_type(name)
         selected.append(to_decimal(name, decimal_type, strict=strict).alias(name) if decimal_type else name)
     return raw.select(*selected)
 
 
+def unstageable_values(raw: DataFrame, sheet: Sheet, keep: Sequence[str]) -> DataFrame:
+    """The columns in `keep`, `column_name` and `value` for each cleaned value that would fail staging."""
+    faults = {
+        name: f"abs({name}) > {_SAFE_AMOUNT if kind == MONEY else _SAFE_PERCENT} AND try_cast({name} AS {kind}) IS NULL"
+        for name in sheet.columns
+        if (kind := _decimal_type(name))
+    }
+    if sheet is MONTHLY_TARGETS:
+        faults["month"] = "year IS NOT NULL AND month NOT BETWEEN 1 AND 12"
+        faults["year"] = f"month IS NOT NULL AND year NOT BETWEEN -{_MAX_YEAR} AND {_MAX_YEAR}"
+    found = (f"if({fault}, struct('{name}', double({name})), NULL)" for name, fault in faults.items())
+    listed = f"CAST(array({', '.join(found)}) AS array<struct<column_name: string, value: double>>)"
+    faulty = raw.where(" OR ".join(f"({fault})" for fault in faults.values()) or "false")
+    return faulty.selectExpr(*keep, f"inline(array_compact({listed}))")
+
+
+def staged_partitions(sheet: Sheet) -> dict[str, Column]:
+    """How a sheet's stored model is split into folders, so that dated reports open only their months."""
+    return {"transaction_month": transaction_month()} if sheet is TRANSACTIONS else {}
+
+
 def stage_transactions(raw: DataFrame, *, keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """The transaction model, followed by the columns in `keep`.
 

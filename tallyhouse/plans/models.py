@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY_TOTAL, control_total
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.staging import stage
+from tallyhouse.operators.staging import stage, staged_partitions
 from tallyhouse.reports import gold, marts
-from tallyhouse.schemas import SHEETS, Sheet
+from tallyhouse.schemas import SHEETS, TRANSACTIONS, Sheet
 from tallyhouse.session import run_together
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import GOLD, MARTS, STAGING, Warehouse
 
 Models = Mapping[str, DataFrame]
@@ -28,27 +29,39 @@ MART_TABLES: dict[str, Callable[[Models, datetime | None], DataFrame]] = {
 }
 
 GOLD_VIEWS = {
-    "top_products": gold.top_products_sql(),
-    "region_mom_growth": gold.region_mom_growth_sql(),
+    "top_products": gold.top_products_sql(by_month=True),
+    "region_mom_growth": gold.region_mom_growth_sql(by_month=True),
     "salesperson_achievement": gold.salesperson_achievement_sql(),
     "distributor_return_rate": gold.distributor_return_rate_sql(),
     "rolling_category_revenue": gold.rolling_category_revenue_sql(),
 }
 
+_REPORTED_COLUMNS = (
+    "transaction_id",
+    "transaction_date",
+    "product_id",
+    "distributor_id",
+    "salesperson_id",
+    "quantity",
+    "revenue_ngn",
+    "gross_profit_ngn",
+    "is_returned",
+)
+
 
 def build_models(
     warehouse: Warehouse, run_at: datetime | None = None, *, incremental: bool = False
 ) -> dict[str, DataFrame]:
     """Replace every model with one built from the stored raw tables, and return them all as published.
 
-    Stored facts never change, so an `incremental` build gets the same staging tables by adding only the
-    loads since the last build, instead of writing the whole history again.
+    Each model is written aside and keeps its earlier rows if that fails. An `incremental` build gets the same
+    staging tables by adding only the loads since the last build, instead of writing the whole history again.
     """
 
     def build_staging(sheet: Sheet) -> DataFrame:
-        raw, table = warehouse.raw_table(sheet), warehouse.table(STAGING, sheet.model)
+        raw, table = warehouse.raw_table(sheet), warehouse.snapshot_table(STAGING, sheet.model)
         if sheet.is_fact:
-            table.follow(raw, partial(stage, sheet=sheet), rebuild=not incremental)
+            table.follow(raw, partial(stage, sheet=sheet), rebuild=not incremental, partitions=staged_partitions(sheet))
         else:
             table.replace(stage(raw.read(), sheet))
         return table.read()
@@ -66,9 +79,8 @@ def build_models(
 
 
 def define_gold_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Enter the gold views over the stored staging tables in the catalog."""
-    tables = {sheet.model: warehouse.table(STAGING, sheet.model).name for sheet in SHEETS}
-    return {name: warehouse.define_view(query.format(**tables), GOLD, name) for name, query in GOLD_VIEWS.items()}
+    """Store the gold views over the staging tables, and enter them in the catalog."""
+    return {name: warehouse.define_view(query, GOLD, name) for name, query in GOLD_VIEWS.items()}
 
 
 def staging_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -79,12 +91,17 @@ def staging_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """All models of an earlier build. This also makes them known to a catalog that has not seen them."""
     tables = staging_models(warehouse) | {name: warehouse.read_table(MARTS, name) for name in MART_TABLES}
-    return tables | define_gold_views(warehouse)
+    return tables | {name: warehouse.read_table(GOLD, name) for name in GOLD_VIEWS}
 
 
 def derive_reports(staged: Models, run_at: datetime | None = None) -> dict[str, DataFrame]:
-    """The marts and gold reports of staged DataFrames, without storing anything."""
-    spark = staged["stage_transactions"].sparkSession
+    """The marts and gold reports of staged DataFrames, without publishing anything.
+
+    Seven of them read the transactions, so the columns that they need are computed once, into scratch space.
+    """
+    transactions = materialize(staged[TRANSACTIONS.model].select(*_REPORTED_COLUMNS))
+    spark = transactions.sparkSession
+    staged = {**staged, TRANSACTIONS.model: transactions.withColumns(staged_partitions(TRANSACTIONS))}
     tables = {name: build(staged, run_at) for name, build in MART_TABLES.items()}
     return tables | {name: spark.sql(query, **staged) for name, query in GOLD_VIEWS.items()}
 

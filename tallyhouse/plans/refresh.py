@@ -1,10 +1,11 @@
 """A whole run: load what arrived, rebuild the models, then check them.
 
 Every step can be repeated, so a run that stopped is restarted by running it again with the same input.
+Until then, every table and model keeps its last good rows.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -21,10 +22,21 @@ class MissingSheets(ValueError):
     """A run was started without some of the sheets it needs."""
 
 
-def load_run(sheets: Mapping[Sheet, DataFrame], warehouse: Warehouse, run_at: datetime | None = None) -> None:
-    """The loading half of a run: clean and load the sheets, and keep a record of what that added."""
+def load_run(
+    sheets: Mapping[Sheet, DataFrame],
+    warehouse: Warehouse,
+    run_at: datetime | None = None,
+    *,
+    delivered_on: date | None = None,
+    date_format: str | None = None,
+    report_only: bool = False,
+) -> None:
+    """The loading half of a run: `load_sheets`, and a record of what that added."""
     run_at = run_instant(run_at)
-    record_loads(load_sheets(sheets, warehouse, run_at), warehouse, run_at)
+    counts = load_sheets(
+        sheets, warehouse, run_at, delivered_on=delivered_on, date_format=date_format, report_only=report_only
+    )
+    record_loads(counts, warehouse, run_at, delivered_on)
 
 
 def check_models(
@@ -45,13 +57,14 @@ def refresh(
     warehouse: Warehouse,
     run_at: datetime | None = None,
     *,
+    date_format: str | None = None,
     report_only: bool = False,
 ) -> DataFrame:
     """Run on a full set of sheets and return the verdict. Nothing is written if a sheet is absent."""
     if absent := [sheet.tab for sheet in SHEETS if sheet not in sheets]:
         raise MissingSheets(f"These sheets are absent: {', '.join(absent)}")
     run_at = run_instant(run_at)
-    load_run(sheets, warehouse, run_at)
+    load_run(sheets, warehouse, run_at, date_format=date_format, report_only=report_only)
     return check_models(build_models(warehouse, run_at), warehouse, report_only=report_only)
 
 
@@ -60,6 +73,8 @@ def refresh_from_delivery(
     warehouse: Warehouse,
     run_at: datetime | None = None,
     *,
+    delivered_on: date | None = None,
+    date_format: str | None = None,
     report_only: bool = False,
 ) -> DataFrame:
     """Run on the sheets of one delivery and return the verdict.
@@ -67,7 +82,7 @@ def refresh_from_delivery(
     The other raw tables stay as they are, and only the new facts are staged.
     """
     run_at = run_instant(run_at)
-    load_run(sheets, warehouse, run_at)
+    load_run(sheets, warehouse, run_at, delivered_on=delivered_on, date_format=date_format, report_only=report_only)
     return check_models(build_models(warehouse, run_at, incremental=True), warehouse, report_only=report_only)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import round_cents
 from tallyhouse.functions.nulls import present
-from tallyhouse.operators.cleaning import DERIVED_AMOUNTS, conform, derive_financials
+from tallyhouse.operators.cleaning import conform, derive_financials
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import first_per_group
 from tallyhouse.quality.checks import repeated_values
@@ -29,10 +29,10 @@ def formula_errors(sheet: DataFrame, tolerance: float = 2.0) -> DataFrame:
 
     Sheets round to whole units, so a difference up to `tolerance` passes. A value on one side only fails.
     """
-    as_typed = {f"typed_{amount}": F.col(amount) for amount in DERIVED_AMOUNTS}
+    as_typed = {f"typed_{amount}": F.col(amount) for amount in TRANSACTIONS.derived}
     both = derive_financials(conform(sheet, TRANSACTIONS).withColumns(as_typed))
-    pairs = ", ".join(f"'{amount}', typed_{amount}, {amount}" for amount in DERIVED_AMOUNTS)
-    cells = f"stack({len(DERIVED_AMOUNTS)}, {pairs}) AS (column_name, sheet_value, derived_value)"
+    pairs = ", ".join(f"'{amount}', typed_{amount}, {amount}" for amount in TRANSACTIONS.derived)
+    cells = f"stack({len(TRANSACTIONS.derived)}, {pairs}) AS (column_name, sheet_value, derived_value)"
     return (
         both.selectExpr("transaction_id", cells)
         .withColumn("difference", round_cents(F.col("sheet_value") - F.col("derived_value")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import join_null_safe, lookup, probe
+from tallyhouse.operators.joins import KeyProbe, join_null_safe, lookup
 from tallyhouse.operators.loading import existing_keys, first_arrivals
 from tallyhouse.schemas import Sheet
 from tallyhouse.sources.extracts import as_opening_load
@@ -67,9 +67,10 @@ def ignored_corrections(opening: DataFrame, deliveries: DataFrame) -> DataFrame:
     key = "transaction_id"
     columns = [key, "delivered_on", *_CORRECTABLE]
     delivered = deliveries.where(present(key)).select(*columns)
-    history = as_opening_load(opening).select(*columns)
-    if (earlier := probe(history, delivered, [key])) is None:
-        earlier = join_null_safe(history.distinct(), delivered.select(key).distinct(), [key], "inner")
+    probe = KeyProbe(delivered, [key])
+    earlier = probe.narrow(as_opening_load(opening).select(*columns))
+    if not probe.exact:
+        earlier = join_null_safe(earlier.distinct(), delivered.select(key).distinct(), [key], "inner")
     versions = materialize(earlier.unionByName(delivered).distinct())
     stored = first_arrivals(versions, key, ["delivered_on"])
     summary = stored.groupBy(key).agg(

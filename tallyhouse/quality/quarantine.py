@@ -10,6 +10,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.quality.checks import repeated_values
 from tallyhouse.schemas import ACCEPTED_STATUSES
 from tallyhouse.session import run_together
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import AUDIT, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,15 +46,16 @@ def quarantine(
     transactions: DataFrame, products: DataFrame, salespersons: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Store every staged transaction as either valid or quarantined, and return the quarantined ones."""
-    judged = with_reasons(transactions, products, salespersons)
-    passes = F.col("reasons") == ""
-    valid = warehouse.table(STAGING, "valid_transactions")
-    held = warehouse.table(AUDIT, "quarantined_transactions")
+    reasoned = with_reasons(transactions, products, salespersons)
+    # Judged once, into one folder for each outcome.
+    judged = materialize(reasoned.withColumn("passes", F.col("reasons") == ""), partition_by=["passes"])
+    valid = warehouse.snapshot_table(STAGING, "valid_transactions")
+    held = warehouse.snapshot_table(AUDIT, "quarantined_transactions")
     valid_rows, held_rows, all_rows = run_together(
         warehouse.spark,
         [
-            lambda: valid.replace(judged.where(passes).drop("reasons")),
-            lambda: held.replace(judged.where(~passes)),
+            lambda: valid.replace(judged.where("passes").drop("reasons", "passes")),
+            lambda: held.replace(judged.where("NOT passes").drop("passes")),
             transactions.count,
         ],
     )

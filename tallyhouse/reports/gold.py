@@ -18,18 +18,23 @@ REPORT_YEAR = 2024
 REPORT_QUARTER = 3
 
 
-def _dated(first_day: date, months: int) -> str:
-    """A range rather than a function of the date, so that the scan can skip files."""
-    return f"transaction_date >= DATE '{first_day}' AND transaction_date < DATE '{shift_month(first_day, months)}'"
+def _dated(first_day: date, months: int, by_month: bool) -> str:
+    """A range rather than a function of the date, so that the scan can skip row groups.
+
+    For a table that is stored `by_month`, the same range on its partition column skips whole folders.
+    """
+    end = shift_month(first_day, months)
+    days = f"transaction_date >= DATE '{first_day}' AND transaction_date < DATE '{end}'"
+    return f"{days} AND transaction_month >= {first_day:%Y%m} AND transaction_month < {end:%Y%m}" if by_month else days
 
 
-def top_products_sql(year: int = REPORT_YEAR, limit: int = 5) -> str:
+def top_products_sql(year: int = REPORT_YEAR, limit: int = 5, *, by_month: bool = False) -> str:
     """The query behind `top_products`."""
     return f"""
         WITH sold AS (
             SELECT product_id, sum(revenue_ngn) AS revenue, sum(quantity) AS units, count(transaction_id) AS lines
             FROM {{stage_transactions}}
-            WHERE NOT is_returned AND {_dated(date(year, 1, 1), 12)}
+            WHERE NOT is_returned AND {_dated(date(year, 1, 1), 12, by_month)}
             GROUP BY product_id
         ), listed AS (
             SELECT product_id, product_name, category, count(*) AS copies FROM {{stage_products}} GROUP BY ALL
@@ -53,7 +58,9 @@ def top_products(transactions: DataFrame, products: DataFrame, year: int = REPOR
     return transactions.sparkSession.sql(query, stage_transactions=transactions, stage_products=products)
 
 
-def region_mom_growth_sql(year: int = REPORT_YEAR, quarter: int = REPORT_QUARTER, limit: int = 1) -> str:
+def region_mom_growth_sql(
+    year: int = REPORT_YEAR, quarter: int = REPORT_QUARTER, limit: int = 1, *, by_month: bool = False
+) -> str:
     """The query behind `region_mom_growth`."""
     if quarter not in (1, 2, 3, 4):
         raise ValueError(f"The quarter must be 1 to 4, not {quarter}")
@@ -62,7 +69,7 @@ def region_mom_growth_sql(year: int = REPORT_YEAR, quarter: int = REPORT_QUARTER
         WITH bought AS (
             SELECT distributor_id, trunc(transaction_date, 'month') AS month_start, sum(revenue_ngn) AS revenue
             FROM {{stage_transactions}}
-            WHERE NOT is_returned AND {_dated(shift_month(first_month, -1), 4)}
+            WHERE NOT is_returned AND {_dated(shift_month(first_month, -1), 4, by_month)}
             GROUP BY ALL
         ), listed AS (
             SELECT distributor_id, region, count(*) AS copies FROM {{stage_distributors}} GROUP BY ALL

@@ -10,13 +10,17 @@ ACCEPTED_STATUSES = ("Completed", "Returned", "Pending")
 
 @dataclass(frozen=True, eq=False)
 class Sheet:
-    """One sheet: its tab in a workbook, its typed columns (key first) and how its raw table is loaded."""
+    """One sheet: its tab in a workbook, its typed columns (key first) and how its raw table is loaded.
+
+    Cleaning works out the `derived` columns anew, so a sheet may come without them.
+    """
 
     name: str
     tab: str
     raw_table: str
     load_mode: Literal["replace", "append"]
     columns: Mapping[str, str]
+    derived: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -127,6 +131,7 @@ TRANSACTIONS = Sheet(
         "transaction_status": "string",
         "notes": "string",
     },
+    derived=("discount_amount_ngn", "revenue_ngn", "gross_profit_ngn"),
 )
 
 MONTHLY_TARGETS = Sheet(
@@ -144,6 +149,7 @@ MONTHLY_TARGETS = Sheet(
         "actual_revenue_ngn": "double",
         "achievement_pct": "double",
     },
+    derived=("achievement_pct",),
 )
 
 SHEETS = (PRODUCTS, DISTRIBUTORS, SALESPERSONS, CALENDAR, TRANSACTIONS, MONTHLY_TARGETS)

@@ -2,12 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.cleaning import require_columns
 from tallyhouse.operators.frames import union_all
 from tallyhouse.schemas import DISTRIBUTORS, MONTHLY_TARGETS, SHEETS, TRANSACTIONS, Sheet
+from tallyhouse.storage.files import Location
 
 DELIVERED_SHEETS = (DISTRIBUTORS, TRANSACTIONS, MONTHLY_TARGETS)
 
@@ -41,11 +44,15 @@ def each_load(opening: DataFrame, deliveries: DataFrame) -> Iterator[tuple[date
 
 
 class Extracts:
-    """Reads `<folder>/<table>.parquet`, a file or a folder of files, with the declared schemas."""
+    """Reads `<folder>/<table>.parquet`, a file or a folder of files.
+
+    A table that lacks a needed column raises `MissingColumns`, and columns that no sheet declares are left out.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -53,7 +60,7 @@ class Extracts:
 
     def sheet(self, sheet: Sheet) -> DataFrame:
         """The rows of one sheet, typed but not cleaned."""
-        return self.spark.read.schema(sheet.ddl).parquet(self.path(f"sheet_{sheet.name}"))
+        return require_columns(self._table(f"sheet_{sheet.name}"), sheet).select(*sheet.columns)
 
     def sheets(self) -> dict[Sheet, DataFrame]:
         """All six sheets."""
@@ -61,13 +68,26 @@ class Extracts:
 
     def deliveries(self, sheet: Sheet) -> DataFrame:
         """Everything that was delivered for a sheet after the opening load."""
-        return self.spark.read.schema(delivery_ddl(sheet)).parquet(self.path(f"daily_{sheet.name}"))
+        return require_columns(self._table(f"daily_{sheet.name}"), sheet).select(*sheet.columns, "delivered_on")
 
     def delivery(self, day: date, sheets: Sequence[Sheet] = DELIVERED_SHEETS) -> dict[Sheet, DataFrame]:
         """The sheets as they came on one day. Some may be empty."""
-        on_day = F.col("delivered_on") == day
-        return {sheet: self.deliveries(sheet).where(on_day).drop("delivered_on") for sheet in sheets}
+        return {sheet: self._delivered(day, sheet) for sheet in sheets}
 
     def days(self, sheets: Sequence[Sheet] = DELIVERED_SHEETS) -> list[date]:
         """The days on which any of the sheets was delivered, in order."""
-        return delivery_days(*map(self.deliveries, sheets))
+        return delivery_days(*(self._table(f"daily_{sheet.name}") for sheet in sheets))
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(self.path(name))
+        return self._tables[name]
+
+    def _delivered(self, day: date, sheet: Sheet) -> DataFrame:
+        """In a folder each day may have come with other columns, so they are taken from a file of that day."""
+        name, on_day = f"daily_{sheet.name}", F.col("delivered_on") == day
+        rows = self._table(name)
+        if not Location(self.spark, self.path(name)).is_file():
+            for (file,) in rows.where(on_day).select("_metadata.file_path").take(1):
+                rows = self.spark.read.schema(self.spark.read.parquet(unquote(file)).schema).parquet(self.path(name))
+        return require_columns(rows, sheet).where(on_day).select(*sheet.columns)

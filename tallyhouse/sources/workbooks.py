@@ -9,7 +9,6 @@ aggregate of blocks, and no cell is ever shuffled.
 import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,30 +23,48 @@ from tallyhouse.schemas import SHEETS, Sheet
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.files import Location
+from tallyhouse.storage.warehouse import AUDIT, Warehouse
 
 log = logging.getLogger(__name__)
 
 FILES_DDL = "file_name string, received_at timestamp, content binary"
 FILES_TABLE = "workbooks"
-FILE_PATTERN = "*.[xX][lL][sS][xX]"
 
 # The unpacker travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks in a folder: the rows of its `workbooks` table if it has one, else its xlsx files."""
+def workbook_table(spark: SparkSession, folder: str) -> str | None:
+    """The path of a folder's `workbooks` table, if it has one."""
     table = Extracts(spark, folder).path(FILES_TABLE)
-    if Location(spark, table).exists():
+    return table if Location(spark, table).exists() else None
+
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbooks in a folder: the rows of its `workbooks` table if it has one, else all its files.
+
+    Files are judged by their content, whatever their ending. As everywhere in Spark, a name that starts with
+    '.' or '_' is hidden, which is how an upload should be named until it is complete.
+    """
+    if table := workbook_table(spark, folder):
         return spark.read.schema(FILES_DDL).parquet(table)
+    scan = spark.read.format("binaryFile").load(folder)
+    return as_workbook_files(scan).unionByName(empty_files(scan))
+
 
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(folder)
-    files = as_workbook_files(scan)
-    # Spark lists files of zero bytes but does not scan them, and they have to be reported as unreadable.
-    names = (unquote(path.rpartition("/")[2]) for path in scan.inputFiles())
-    listed = literal_table(spark, ([name] for name in names), "file_name string")
-    empty = listed.join(files.select("file_name"), "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+def empty_files(scan: DataFrame) -> DataFrame:
+    """The files of zero bytes, which a `binaryFile` scan lists but gives no row for.
+
+    Spark's own listing is dealt out to tasks inside the JVM, and they compare it with the scanned paths.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    text, context = jvm.org.apache.spark.sql.Encoders.STRING(), spark._jsparkSession.sparkContext()
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dealt = context.parallelize(listing, context.defaultParallelism(), text.clsTag())
+    addresses = spark._jsparkSession.createDataset(dealt, text)
+    name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
+    listed = DataFrame(addresses.toDF(), spark).selectExpr(name, "timestamp(NULL) AS received_at", "X'' AS content")
+    return listed.join(as_workbook_files(scan).select("file_name"), "file_name", "left_anti")
 
 
 def as_workbook_files(scan: DataFrame) -> DataFrame:
@@ -98,14 +115,11 @@ def check_sources(blocks: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFr
     )
 
 
-def log_unreadable_files(blocks: DataFrame, max_named: int = 100) -> None:
-    """Warn of the files that could not be read. `check_sources` has the whole list if it is too long for a log."""
-    unreadable = blocks.where(present("error")).select("file_name", "error")
-    named = unreadable.orderBy("file_name").take(max_named)
-    for file_name, error in named:
-        log.warning("%s cannot be read: %s", file_name, error)
-    if len(named) == max_named:
-        log.warning("%d files in all cannot be read", unreadable.count())
+def record_unreadable_files(blocks: DataFrame, warehouse: Warehouse) -> None:
+    """Store every file that could not be read, with its error, as `audit.unreadable_files`, and log their number."""
+    table = warehouse.snapshot_table(AUDIT, "unreadable_files")
+    if unreadable := table.replace(blocks.where(present("error")).select("file_name", "error")):
+        log.warning("%d files cannot be read, which %s lists", unreadable, table.name)
 
 
 def _column_names() -> Column:

@@ -31,6 +31,7 @@ _CELL_KINDS = {
     "d": "date",
     "e": "error",
 }
+_BAD_CELL = ("error", "#VALUE!")
 # Characters that XML cannot hold are written like _x000D_. Halves of surrogate pairs are not characters.
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
@@ -51,11 +52,11 @@ BLOCK_SCHEMA = pa.schema(
 
 
 class _ColumnIndexes(dict):
-    """The position from 0 of the column with given letters, worked out once for each."""
+    """The position from 0 of the column with given letters, worked out once for each; -1 if they name none."""
 
     def __missing__(self, letters: str) -> int:
         if not re.fullmatch("[A-Z]{1,3}", letters):
-            raise ValueError(f"{letters!r} is not a column")
+            return -1
         self[letters] = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(letters[::-1])) - 1
         return self[letters]
 
@@ -84,9 +85,10 @@ class _Workbook:
         self.column_indexes = _ColumnIndexes()
 
     @cached_property
-    def shared_text(self) -> list[str]:
+    def shared_text(self) -> dict[int, str]:
         """The texts that cells refer to by position."""
-        return [self._text(item) for part in self.shared_parts for item in self._elements(part, "si")]
+        items = (item for part in self.shared_parts for item in self._elements(part, "si"))
+        return dict(enumerate(map(self._text, items)))
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and the path of every part that `part` refers to, by the id of the link."""
@@ -126,34 +128,44 @@ class _Workbook:
         return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
     def rows(self, part: str, lazily: bool = False) -> Iterator[tuple[int, list]]:
-        """The number and the cells of every row that holds something. Empty cells are None."""
+        """The number and the cells of every row that holds something. Empty cells are None.
+
+        No row or cell can make a file unreadable. One with a senseless address follows the one before it, and
+        a cell with a senseless type or reference is an error cell.
+        """
         cell_tag, value_tag, inline_tag = (self.namespace + name for name in ("c", "v", "is"))
         number = 0
         for row in self._elements(part, "row", lazily):
-            number = int(row.get("r", number + 1))
-            if not 0 < number < 2**31:
-                raise ValueError(f"{number} is not a row number")
+            stated = row.get("r", "")
+            number = int(stated) if re.fullmatch("0*[1-9][0-9]{0,8}", stated) else number + 1
             found, column = {}, -1
             for cell in row.findall(cell_tag):
-                address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
-                column = self.column_indexes[address.rstrip("0123456789")] if address else column + 1
-                if kind == "s" and text:
-                    text = self.shared_text[int(text)]
-                elif kind == "inlineStr":
-                    text = "".join(map(self._text, cell.findall(inline_tag)))
-                if text:
-                    found[column] = (_CELL_KINDS[kind], text)
+                address, kind, text = cell.get("r", ""), cell.get("t", "n"), cell.findtext(value_tag)
+                index = self.column_indexes[address.rstrip("0123456789")]
+                column = index if index >= 0 else column + 1
+                try:
+                    if kind == "s" and text:
+                        text = self.shared_text[int(text)]
+                    elif kind == "inlineStr":
+                        text = "".join(map(self._text, cell.findall(inline_tag)))
+                    if text:
+                        found[column] = (_CELL_KINDS[kind], text)
+                except (KeyError, ValueError):
+                    found[column] = _BAD_CELL
             if found:
                 yield number, list(map(found.get, range(max(found) + 1)))
 
     def require_intact(self, part: str) -> None:
         """Raise unless a part is complete, well-formed XML. This is far cheaper than reading its cells."""
         with self.archive.open(part) as stream:
-            expat.ParserCreate().ParseFile(stream)
+            expat.ParserCreate(namespace_separator="}").ParseFile(stream)
 
 
 def unpack(content: bytes, wanted: Collection[str] | None = None, headers_only: bool = False) -> Iterator[dict]:
-    """A record for the file itself, then the blocks of the `wanted` sheets (None means all)."""
+    """A record for the file itself, then the blocks of the `wanted` sheets (None means all).
+
+    Whichever are wanted, this raises exactly if the archive or the XML of a sheet or of its texts is damaged.
+    """
     workbook = _Workbook(content)
     about_file = {"sheet_names": list(workbook.sheet_parts), "counts_from_1904": workbook.counts_from_1904}
     yield about_file
@@ -199,6 +211,6 @@ def unpack_batches(
             except MemoryError:
                 raise
             except Exception as error:
-                # Foreign or damaged bytes can fail in any layer, from the decompressor to a dangling index.
+                # Foreign or damaged bytes can fail in any layer, from the decompressor to a dangling link.
                 unpacked = _compacted(iter([{"error": f"{type(error).__name__}: {error}"}]), origin)
             yield from unpacked

@@ -1,8 +1,10 @@
-"""The star schema in a relational database, reached through JDBC.
+"""Tables in a relational database, reached through JDBC.
 
 Spark commits every partition of a JDBC write on its own, so a failed write would leave half a load behind
 and a repeated task would insert its rows twice. Rows therefore go to a side table first. Only when their
 number is right do they reach the real table, in one transaction.
+
+A table's first column counts as its key. It is indexed, and tasks share out a read by ranges of it.
 """
 
 from __future__ import annotations
@@ -17,13 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import Sheet
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import materialize_measured, scratch_folder
 
 URL_SETTING = "spark.tallyhouse.database.url"
 BATCH_ROWS = 500
+CONNECTIONS, IN_PROCESS_CONNECTIONS = 8, 4
 
-# An extra column that spreads the rows evenly, so that several tasks can each read a range of it.
-_SLICE, _SLICES = "read_slice", 1024
+# Text is stored as a large object in some databases, which they can neither compare nor index.
+_TEXT_KEY = "VARCHAR(32672)"
+# The JDBC codes of LONGVARCHAR, BLOB and CLOB.
+_UNORDERED_TYPES = (-1, 2004, 2005)
 _WRITE_ATTEMPTS = 3
 
 
@@ -44,13 +49,14 @@ class Database:
         spark: SparkSession,
         url: str,
         schema: str = "raw",
-        connections: int = 8,
+        connections: int = CONNECTIONS,
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.url = url
         self.schema = schema
-        self.options = {"numPartitions": str(connections), "fetchsize": "10000", **(options or {})}
+        self.connections = connections
+        self.options = {"fetchsize": "10000", **(options or {})}
         self.dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
         # Tables are loaded one at a time, since concurrent changes to a database's catalog can deadlock.
         self.turn = RLock()
@@ -58,13 +64,27 @@ class Database:
             self.execute(f"CREATE SCHEMA {schema}")
 
     @classmethod
-    def at(cls, spark: SparkSession, url: str | None = None) -> Database:
+    def at(
+        cls,
+        spark: SparkSession,
+        url: str | None = None,
+        schema: str = "raw",
+        connections: int | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> Database:
         """The database at `url`, else the one named by `spark.tallyhouse.database.url`, else an in-process one."""
-        url = url or spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else cls.in_process(spark)
+        if url := url or spark.conf.get(URL_SETTING, None):
+            return cls(spark, url, schema, connections or CONNECTIONS, options)
+        return cls.in_process(spark, schema, connections or IN_PROCESS_CONNECTIONS, options)
 
     @classmethod
-    def in_process(cls, spark: SparkSession) -> Database:
+    def in_process(
+        cls,
+        spark: SparkSession,
+        schema: str = "raw",
+        connections: int = IN_PROCESS_CONNECTIONS,
+        options: Mapping[str, str] | None = None,
+    ) -> Database:
         """An empty Derby database inside this JVM. It opens no port, so only a local master can reach it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Executors cannot reach an in-process database; set {URL_SETTING}")
@@ -72,14 +92,22 @@ class Database:
         if scheme == "file":
             spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         name = f"{folder}/database" if scheme == "file" else f"memory:{uuid4().hex}"
-        database = cls(spark, f"jdbc:derby:{name};create=true", connections=4)
+        database = cls(spark, f"jdbc:derby:{name};create=true", schema, connections, options)
         # A large insert locks the whole table, and the other tasks have to wait for it however long it takes.
         database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
         return database
 
+    def with_schema(self, schema: str) -> Database:
+        """Another schema of the same database."""
+        return Database(self.spark, self.url, schema, self.connections, self.options)
+
+    def table(self, name: str) -> DatabaseTable:
+        """A table of the schema, which need not exist yet."""
+        return DatabaseTable(self, name)
+
     def raw_table(self, sheet: Sheet) -> DatabaseTable:
         """The table of the star schema that a sheet is loaded into."""
-        return DatabaseTable(self, sheet.raw_table)
+        return self.table(sheet.raw_table)
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -96,11 +124,29 @@ class Database:
 
     def count_rows(self, table: str) -> int:
         """Count the rows of a table inside the database."""
-        with self._transaction() as connection, closing(connection.createStatement()) as runner:
-            result = runner.executeQuery(f"SELECT count(*) FROM {table}")
+        with self._query(f"SELECT count(*) FROM {table}") as result:
             result.next()
             return result.getLong(1)
 
+    def key_ranges(self, table: str) -> list[str]:
+        """Conditions that each row meets exactly one of, at most one per connection, in the database's own order."""
+        with self._query(f"SELECT * FROM {table} WHERE 1 = 0") as result:
+            columns = result.getMetaData()
+            key, is_ordered = columns.getColumnName(1), columns.getColumnType(1) not in _UNORDERED_TYPES
+        key, step = self.dialect.quoteIdentifier(key), max(self.count_rows(table) // self.connections, BATCH_ROWS)
+        bounds: list[str] = []
+        while is_ordered and len(bounds) < self.connections - 1:
+            rest = f"{key} > {bounds[-1]}" if bounds else f"{key} IS NOT NULL"
+            pick = f"SELECT {key} FROM {table} WHERE {rest} ORDER BY {key} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY"
+            with self._query(pick) as result:
+                if not result.next():
+                    break
+                bounds.append(self.dialect.compileValue(result.getObject(1)))
+        if not bounds:
+            return ["1 = 1"]
+        between = (f"{key} > {low} AND {key} <= {high}" for low, high in zip(bounds, bounds[1:]))
+        return [f"{key} IS NULL OR {key} <= {bounds[0]}", *between, f"{key} > {bounds[-1]}"]
+
     def has_table(self, table: str) -> bool:
         """Ask the database's own catalog, so that a failed query is never mistaken for a missing table."""
         with self._transaction() as connection:
@@ -119,6 +165,11 @@ class Database:
     def _as_stored(catalog: JavaObject, name: str) -> str:
         return name.upper() if catalog.storesUpperCaseIdentifiers() else name
 
+    @contextmanager
+    def _query(self, statement: str) -> Iterator[JavaObject]:
+        with self._transaction() as connection, closing(connection.createStatement()) as runner:
+            yield runner.executeQuery(statement)
+
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm
@@ -148,9 +199,9 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The stored rows. Keys are compared in Spark, since some databases ignore trailing spaces."""
-        reader = self.database.spark.read.options(**self.database.options)
-        sliced = reader.options(partitionColumn=_SLICE, lowerBound=0, upperBound=_SLICES)
-        return sliced.jdbc(self.database.url, self.name).drop(_SLICE)
+        database = self.database
+        ranges = database.key_ranges(self.name)
+        return database.spark.read.jdbc(database.url, self.name, predicates=ranges, properties=database.options)
 
     def replace(self, rows: DataFrame) -> int:
         """Store `rows` in place of the present ones and return their number. Views on the table survive."""
@@ -164,24 +215,32 @@ class DatabaseTable:
 
     def _load(self, rows: DataFrame, *preparation: str) -> int:
         database = self.database
-        rows = rows.withColumn(_SLICE, F.pmod(F.hash(*rows.columns), F.lit(_SLICES)))
+        # Computed by the whole cluster and only once, since a write is merged into as few tasks as connections.
+        rows, measured = materialize_measured(rows, rows=F.count("*"), keyless=F.count_if(F.isnull(rows.columns[0])))
         side = DatabaseTable(database, f"{self.table}_{uuid4().hex[:12]}")
         try:
-            written = side._fill(rows)
+            side._fill(rows, measured["rows"], measured["keyless"])
             if self.exists():
                 columns = ", ".join(map(database.dialect.quoteIdentifier, rows.columns))
                 database.execute(*preparation, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {side.name}")
             else:
+                key = database.dialect.quoteIdentifier(rows.columns[0])
+                database.execute(f"CREATE INDEX {side.table}_key ON {side.name} ({key})")
                 database.rename_table(side.table, self.table)
-            return written
+            return measured["rows"]
         finally:
             if side.exists():
                 database.execute(f"DROP TABLE {side.name}")
 
-    def _fill(self, rows: DataFrame) -> int:
-        expected = rows.count()
+    def _fill(self, rows: DataFrame, expected: int, keyless: int) -> None:
+        database, (key, key_type) = self.database, rows.dtypes[0]
+        options = database.options | {"numPartitions": str(database.connections)}
+        types = {"createTableColumnTypes": f"`{key}` {_TEXT_KEY}"} if key_type == "string" else {}
         for _ in range(_WRITE_ATTEMPTS):
-            write_jdbc(rows, self.database.url, self.name, "overwrite", self.database.options)
-            if self.database.count_rows(self.name) == expected:
-                return expected
+            write_jdbc(rows.where(F.isnotnull(key)), database.url, self.name, "overwrite", options | types)
+            if keyless:
+                # Spark would send a null key as a large object, which Derby refuses for this column.
+                write_jdbc(rows.where(F.isnull(key)).drop(key), database.url, self.name, "append", options)
+            if database.count_rows(self.name) == expected:
+                return
         raise RuntimeError(f"{self.name} did not receive exactly {expected} rows in {_WRITE_ATTEMPTS} attempts")

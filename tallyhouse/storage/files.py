@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,16 @@ class Location:
         """Create an empty file below this folder."""
         self._files.create(self._path_class(self._path, name), True).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create or overwrite a small file below this folder."""
+        with closing(self._files.create(self._path_class(self._path, name), True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file below this folder."""
+        with closing(self._files.open(self._path_class(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def size(self, name: str) -> int:
         """The number of bytes in a folder below this one."""
         return self._files.getContentSummary(self._path_class(self._path, name)).getLength()

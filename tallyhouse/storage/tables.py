@@ -1,23 +1,26 @@
 """Parquet tables, one class for each way a table changes.
 
 The files say what a table holds, so a new application can carry on from a folder alone; every write also
-enters the table in Spark's catalog for SQL users. Plain Parquet has no transactions. Tables that cannot
-be rebuilt from others therefore write to a subfolder that readers ignore until a marker file appears in
-it. Each table expects one writer at a time.
+enters the table in Spark's catalog for SQL users. Plain Parquet has no transactions. Tables therefore write
+to a subfolder that readers ignore until a marker file appears in it. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import probe
+from tallyhouse.operators.joins import KeyProbe
 from tallyhouse.storage.files import Location
 
-_STARTED, _MARKER = "_started_", "_committed_"
+_MARKER, _SUPERSEDES, _KEY = "_committed_", "_supersedes_", "_key_"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Whole-number expressions by which a table's files are split. SQL sees them as columns, and `read` does not.
+Partitions = Mapping[str, Column] | None
 
 
 class MissingTable(LookupError):
@@ -35,7 +38,7 @@ def _clustered(rows: DataFrame, partition_by: str) -> DataFrame:
 
 
 class Table:
-    """A table that is overwritten in place, for rows that a rerun can produce again."""
+    """A partitioned table that is overwritten in place, a partition at a time, for rows that a rerun can restore."""
 
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark = spark
@@ -43,8 +46,8 @@ class Table:
         self.location = Location(spark, path)
 
     def exists(self) -> bool:
-        """Whether a write has completed. Names that start with '_' or '.' are those of unfinished ones."""
-        return bool(self.location.find("_SUCCESS") or self.location.find("[^_.]*"))
+        """Whether a write has completed."""
+        return bool(self.location.find("_SUCCESS"))
 
     def read(self) -> DataFrame:
         """The stored rows. A table that this session's catalog does not know yet is entered first."""
@@ -69,28 +72,6 @@ class Table:
         writer.parquet(self.location.uri, "overwrite", partition_by)
         self.spark.catalog.recoverPartitions(self.name)
 
-    def follow(self, source: AppendTable, derive: Callable[[DataFrame], DataFrame], *, rebuild: bool) -> None:
-        """Make this the row-by-row `derive` of a growing table, adding only the loads it lacks unless `rebuild`.
-
-        A marker is left before and after each write. If the last one has no successor, a write stopped
-        somewhere in between, and the table is rebuilt in full.
-        """
-        started, finished = (
-            max((int(name.removeprefix(marker)) for name in self.location.find(f"{marker}*")), default=-1)
-            for marker in (_STARTED, _MARKER)
-        )
-        loads = source.loads()
-        in_full = rebuild or finished not in loads or started > finished
-        if not in_full and finished == loads[-1]:
-            return
-        rows = derive(source.read([load for load in loads if in_full or load > finished]))
-        self.location.touch(f"{_STARTED}{finished + 1}")
-        if in_full:
-            self.replace(rows)
-        else:
-            rows.select(*self.read().columns).write.insertInto(self.name)
-        self.location.touch(f"{_MARKER}{loads[-1]}")
-
 
 class _MarkedTable:
     """A table made of subfolders, each of which counts once it holds a numbered marker file."""
@@ -106,21 +87,48 @@ class _MarkedTable:
         return bool(self._commits())
 
     def _commits(self) -> dict[int, str]:
-        markers = (path.split(f"/{_MARKER}") for path in self.location.find(f"*/{_MARKER}*"))
+        return self._marked("*")
+
+    def _marked(self, subfolders: str) -> dict[int, str]:
+        markers = (path.split(f"/{_MARKER}") for path in self.location.find(f"{subfolders}/{_MARKER}*"))
         return {int(number): subfolder for subfolder, number in markers}
 
-    def _commit(self, rows: DataFrame, subfolder: str, number: int) -> int:
+    def _write(self, rows: DataFrame, subfolder: str, partitions: Partitions = None) -> int:
+        folder, partitions = f"{self.location.uri}/{subfolder}", dict(partitions or {})
         counted, observation = _counted(rows)
-        counted.write.parquet(f"{self.location.uri}/{subfolder}", "overwrite")
+        counted.withColumns(partitions).write.parquet(folder, "overwrite", list(partitions))
+        written = observation.get["rows"]
+        if partitions and not written:
+            # Without a file, a later session could not tell the columns.
+            rows.limit(0).write.parquet("/".join([folder, *(f"{name}=0" for name in partitions)]))
+        return written
+
+    def _commit(self, rows: DataFrame, subfolder: str, number: int) -> None:
         self.location.touch(f"{subfolder}/{_MARKER}{number}")
         self._schema = rows.schema.toNullable()
-        return observation.get["rows"]
+
+    def _enter(self, folder: str, partitions: Sequence[str], *, anew: bool) -> None:
+        """Enter a folder and the given partitions below it in the catalog. Dropping such an entry touches no file."""
+        specs = [[level.split("=") for level in partition.split("/")] for partition in partitions]
+        names = [name for name, _ in specs[0]] if specs else []
+        columns = ", ".join([self._stored_schema().toDDL(), *(f"{name} int" for name in names)])
+        split = f"PARTITIONED BY ({', '.join(names)})" if names else ""
+        if anew:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {split} LOCATION :folder",
+            {"folder": folder},
+        )
+        if partitions:
+            listed = " ".join(f"PARTITION ({partition.replace('/', ', ')})" for partition in partitions)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed.replace(_NULL_PARTITION, 'NULL')}")
 
     def _scan(self, subfolders: Sequence[str]) -> DataFrame:
         if not subfolders:
             raise MissingTable(f"{self.name} has not been stored in {self.location.uri}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(f"{self.location.uri}/{subfolder}" for subfolder in subfolders))
+        folders = (f"{self.location.uri}/{subfolder}" for subfolder in subfolders)
+        rows = reader.parquet(*folders, recursiveFileLookup=True)
         self._schema = rows.schema
         return rows
 
@@ -136,18 +144,21 @@ class AppendTable(_MarkedTable):
     """A table that only grows. Every load is a partition, which appears whole or not at all."""
 
     def loads(self) -> list[int]:
-        """The numbers of the completed loads, in order."""
-        return sorted(self._commits())
+        """The numbers of the completed loads that no later one supersedes, in order."""
+        committed = set(self._commits())
+        claims = (path.removeprefix("load=").split(f"/{_SUPERSEDES}") for path in self.location.find(f"*/{_SUPERSEDES}*"))
+        gone = [range(int(first), int(load)) for load, first in claims if int(load) in committed]
+        return sorted(load for load in committed if not any(load in stretch for stretch in gone))
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of all completed loads, or of some."""
-        commits = self._commits()
-        return self._scan([commits[load] for load in (commits if loads is None else loads)])
+        return self._scan([f"load={load}" for load in (self.loads() if loads is None else loads)])
 
-    def append(self, rows: DataFrame, load: int | None = None) -> int:
+    def append(self, rows: DataFrame, load: int | None = None, *, superseding: int | None = None) -> int:
         """Add `rows` as the next load and return their number.
 
-        A stream passes its batch number as `load`: a number that is stored already adds nothing.
+        A stream passes its batch number as `load`: a number that is stored already adds nothing. A correction
+        passes `superseding`: that load and all after it vanish at the moment the new one appears.
         """
         commits = self._commits()
         if load is None:
@@ -159,19 +170,21 @@ class AppendTable(_MarkedTable):
             raise RuntimeError(f"{self.location.uri} holds data that is not marked as complete: {sorted(unmarked)}")
         if commits:
             self._require_stored_columns(rows)
-        added = self._commit(rows, f"load={load}", load)
+            rows = rows.select(*self._stored_schema().names)
+        added = self._write(rows, f"load={load}")
+        if superseding is not None:
+            self.location.touch(f"load={load}/{_SUPERSEDES}{superseding}")
+        self._commit(rows, f"load={load}", load)
         self.register()
         return added
 
     def register(self) -> None:
         """Enter the table and its completed loads in the catalog."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema().toDDL()}, load int) "
-            "USING parquet PARTITIONED BY (load) LOCATION :folder",
-            {"folder": self.location.uri},
-        )
-        partitions = " ".join(f"PARTITION (load = {load})" for load in self._commits())
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        loads = self.loads()
+        self._enter(self.location.uri, [f"load={load}" for load in loads], anew=len(loads) < len(self._commits()))
+
+    def _commits(self) -> dict[int, str]:
+        return self._marked("load=*")
 
     def _require_stored_columns(self, rows: DataFrame) -> None:
         stored = {(field.name, field.dataType.simpleString()) for field in self._stored_schema()}
@@ -197,29 +210,68 @@ class SnapshotTable(_MarkedTable):
         """The number of bytes in the present state."""
         return sum(map(self.location.size, self._latest()))
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> int:
+    def replace(self, rows: DataFrame, version: int | None = None, *, partitions: Partitions = None) -> int:
         """Make `rows`, which may be derived from `read()`, the present state and return their number.
 
         A caller that numbers its updates passes `version`: one that is not newer stores nothing.
         """
-        commits = self._commits()
-        present = max(commits, default=-1)
+        present, spare = self._next_turn()
         if version is not None and version <= present:
             return 0
-        spare = "green" if commits.get(present) == "blue" else "blue"
-        stored = self._commit(rows, spare, present + 1 if version is None else version)
+        stored = self._write(rows, spare, partitions)
+        self._commit(rows, spare, present + 1 if version is None else version)
         self.register()
         return stored
 
+    def follow(
+        self,
+        source: AppendTable,
+        derive: Callable[[DataFrame], DataFrame],
+        *,
+        rebuild: bool,
+        partitions: Partitions = None,
+    ) -> None:
+        """Make this the row-by-row `derive` of a growing table, adding only the loads it lacks unless `rebuild`.
+
+        Each addition is a subfolder of the present state, marked with the last load of the source that it covers.
+        """
+        loads, additions = source.loads(), self._additions()
+        covered = max(additions, default=-1)
+        if rebuild or covered not in loads:
+            rows, (present, spare) = derive(source.read()), self._next_turn()
+            self._write(rows, spare, {"addition": F.lit(0), **(partitions or {})})
+            self.location.touch(f"{spare}/addition=0/{_MARKER}{loads[-1]}")
+            self._commit(rows, spare, present + 1)
+        elif covered < loads[-1]:
+            rows = derive(source.read([load for load in loads if load > covered]))
+            subfolder = f"{self._present()}/addition={len(additions)}"
+            self._write(rows, subfolder, partitions)
+            self._commit(rows, subfolder, loads[-1])
+        self.register()
+
     def register(self) -> None:
-        """Point the catalog at the present state. Its entry is external, so dropping that touches no file."""
-        schema, catalog = self._stored_schema(), self.spark.catalog
-        folder = "/".join([self.location.uri, *self._latest()])
-        if catalog.tableExists(self.name) and self.spark.table(self.name).schema == schema:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", {"folder": folder})
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-            catalog.createTable(self.name, folder, "parquet", schema)
+        """Point the catalog at the present state."""
+        present = self._present()
+        leaves = [leaf for part in self._latest() for leaf in self.location.find(f"{part}/*=*") or [part]]
+        partitions = [leaf.removeprefix(f"{present}/") for leaf in leaves if leaf != present]
+        self._enter(f"{self.location.uri}/{present}", partitions, anew=True)
+
+    def _commits(self) -> dict[int, str]:
+        return self._marked("{blue,green}")
+
+    def _present(self) -> str | None:
+        commits = self._commits()
+        return commits[max(commits)] if commits else None
+
+    def _next_turn(self) -> tuple[int, str]:
+        """The present version, and the subfolder that is free to be written."""
+        return self.version(), "green" if self._present() == "blue" else "blue"
+
+    def _additions(self) -> dict[int, str]:
+        return self._marked(f"{self._present()}/addition=*")
+
+    def _latest(self) -> list[str]:
+        return list(self._additions().values()) or super()._latest()
 
 
 class KeyedTable:
@@ -235,9 +287,15 @@ class KeyedTable:
         self.spark = spark
         self.name = name
         self.keys = list(keys)
+        self.location = Location(spark, path)
         self.settled = SnapshotTable(spark, f"{name}_settled", f"{path}/settled")
         self.recent = SnapshotTable(spark, f"{name}_recent", f"{path}/recent")
 
+    @staticmethod
+    def stored_keys(location: Location) -> list[str]:
+        """The key columns of the keyed table in a folder; none if it holds no such table."""
+        return [name.removeprefix(_KEY) for name in location.find(f"{_KEY}*")]
+
     def exists(self) -> bool:
         """Whether a write has completed."""
         return self.settled.exists()
@@ -248,10 +306,13 @@ class KeyedTable:
         return self._override(settled, self.recent.read()) if self.recent.exists() else settled
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `wanted`. The table is not shuffled while those keys are few."""
-        if (found := probe(self.read(), wanted, self.keys)) is not None:
-            return found
-        found = self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The stored rows whose key occurs in `wanted`. Each part is probed first, so neither is shuffled whole."""
+        probe = KeyProbe(wanted, self.keys)
+        found = probe.narrow(self.settled.read())
+        if self.recent.exists():
+            found = self._override(found, probe.narrow(self.recent.read()))
+        if not probe.exact:
+            found = found.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
         # Spark 4.1 can plan on the union of the two parts being partitioned by key and then not deliver that.
         return found.hint("rebalance")
 
@@ -261,8 +322,12 @@ class KeyedTable:
             self.recent.replace(self._override(self.recent.read(), rows))
             if self.recent.size() > self.FOLD_AT * self.settled.size():
                 self.fold()
+        elif self.exists():
+            self.recent.replace(rows)
         else:
-            (self.recent if self.exists() else self.settled).replace(rows)
+            for key in self.keys:
+                self.location.write_text(f"{_KEY}{key}", "")
+            self.settled.replace(rows)
         self.register()
 
     def register(self) -> None:

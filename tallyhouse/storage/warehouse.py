@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import Formatter
 from typing import Literal, TypeVar
 from urllib.parse import unquote
 from uuid import uuid4
@@ -12,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.schemas import Sheet
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable, Table
+from tallyhouse.storage.tables import AppendTable, KeyedTable, MissingTable, Partitions, SnapshotTable, Table
 
 RAW, STAGING, MARTS, GOLD, AUDIT = "raw", "staging", "marts", "gold", "audit"
+_VIEW_FILE = "_view.sql"
 
 AnyTable = TypeVar("AnyTable", Table, AppendTable, SnapshotTable, KeyedTable)
 
 
+def _placeholders(query: str) -> set[str]:
+    return {name for _, name, _, _ in Formatter().parse(query) if name}
+
+
 class Warehouse:
     """The tables under `location`, known to SQL as `<prefix><layer>.<table>`.
 
@@ -61,7 +67,7 @@ class Warehouse:
         return name
 
     def table(self, layer: str, name: str) -> Table:
-        """A table that is overwritten in place."""
+        """A partitioned table that is overwritten in place."""
         return self._open(Table, layer, name)
 
     def append_table(self, layer: str, name: str) -> AppendTable:
@@ -81,26 +87,60 @@ class Warehouse:
         return self._open(AppendTable if sheet.is_fact else SnapshotTable, RAW, sheet.raw_table)
 
     def read_table(self, layer: str, name: str) -> DataFrame:
-        """The rows of a table that was stored with `publish`."""
+        """The committed rows of any table or stored view, which is also entered in this session's catalog.
+
+        The folder's own files tell its kind. Nothing is rebuilt, and an unknown name raises `MissingTable`.
+        """
+        location = Location(self.spark, self.folder(layer, name))
+        if not location.exists():
+            raise MissingTable(f"{layer}.{name} has not been stored in {self.location}")
+        if location.find(_VIEW_FILE):
+            query = location.read_text(_VIEW_FILE)
+            for model in _placeholders(query):
+                self.read_table(STAGING, model)
+            return self._enter_view(query, layer, name)
+        keys = KeyedTable.stored_keys(location)
+        kinds = [self.snapshot_table(layer, name), self.append_table(layer, name)]
+        for table in [self.keyed_table(layer, name, keys)] if keys else kinds:
+            if table.exists():
+                table.register()
+                return table.read()
         return self.table(layer, name).read()
 
-    def publish(self, rows: DataFrame, layer: str, name: str, kind: Literal["table", "view"] = "table") -> DataFrame:
+    def publish(
+        self,
+        rows: DataFrame,
+        layer: str,
+        name: str,
+        kind: Literal["table", "view"] = "table",
+        *,
+        partitions: Partitions = None,
+    ) -> DataFrame:
         """Store rows as a table, or expose them as a view for this session, and read them back.
 
-        Session views have no namespace, so they are named `<prefix><layer>_<name>`.
+        A table keeps its earlier rows until the new ones are complete. Session views have no namespace, so
+        they are named `<prefix><layer>_<name>`.
         """
         if kind == "view":
             view = f"{self.prefix}{layer}_{name}"
             rows.createOrReplaceTempView(view)
             return self.spark.table(view)
-        table = self.table(layer, name)
-        table.replace(rows)
+        table = self.snapshot_table(layer, name)
+        table.replace(rows, partitions=partitions)
         return table.read()
 
     def define_view(self, query: str, layer: str, name: str) -> DataFrame:
-        """Enter a query over stored tables in the catalog as a view, and read it."""
+        """Store a query as a view, enter it in the catalog and read it. It names staging tables as `{model}`."""
+        view = self._enter_view(query, layer, name)
+        location = Location(self.spark, self.folder(layer, name))
+        if not location.find(_VIEW_FILE) or location.read_text(_VIEW_FILE) != query:
+            location.write_text(_VIEW_FILE, query)
+        return view
+
+    def _enter_view(self, query: str, layer: str, name: str) -> DataFrame:
         view = f"{self.namespace(layer)}.{name}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        tables = {model: f"{self.namespace(STAGING)}.{model}" for model in _placeholders(query)}
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(**tables)}")
         return self.spark.table(view)
 
     def _open(self, kind: type[AnyTable], layer: str, name: str, *arguments) -> AnyTable:

@@ -1,63 +1,75 @@
 """Taking in workbook files as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.frames import cached
-from tallyhouse.operators.staging import stage_transactions
+from tallyhouse.operators.staging import stage_transactions, unstageable_values
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources import workbooks
-from tallyhouse.sources.extracts import Extracts
-from tallyhouse.storage.files import Location
 from tallyhouse.storage.warehouse import AUDIT, STAGING, Warehouse
 from tallyhouse.streaming.runner import FILES_PER_BATCH, Flow, parquet_stream, start_stream
 
+log = logging.getLogger(__name__)
+
 INTAKE_LOG_DDL = (
     "file_name string, outcome string, landed_rows bigint, missing_distributor_rows bigint, "
-    "sales_revenue_ngn decimal(28,2)"
+    "sales_revenue_ngn decimal(28,2), oversized_values bigint"
 )
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_ORIGIN = ("file_name", "sheet_row")
 
 
 def workbook_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The workbooks arriving in a folder: in its `workbooks` table if it has one, else as xlsx files.
-
-    Spark's file source passes over files of zero bytes, so those are seen only when they come in the table.
-    """
-    table = Extracts(spark, folder).path(workbooks.FILES_TABLE)
-    if Location(spark, table).exists():
+    """The workbooks arriving in a folder: in its `workbooks` table if it has one, else as files of any name."""
+    if table := workbooks.workbook_table(spark, folder):
         return parquet_stream(spark, table, workbooks.FILES_DDL, files_per_batch)
-    reader = spark.readStream.options(pathGlobFilter=workbooks.FILE_PATTERN, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return workbooks.as_workbook_files(reader.load(folder, "binaryFile", _BINARY_FILE_DDL))
 
 
-def _log_entries(blocks: DataFrame, landed: DataFrame) -> DataFrame:
+def _log_entries(blocks: DataFrame, landed: DataFrame, oversized: DataFrame) -> DataFrame:
     totals = landed.groupBy("file_name").agg(
         F.count("*").alias("landed_rows"),
         F.count_if("has_missing_distributor").alias("missing_distributor_rows"),
         money_total(F.when(~F.col("is_returned"), F.col("revenue_ngn"))).alias("sales_revenue_ngn"),
     )
     outcomes = workbooks.file_records(blocks).select("file_name", workbooks.file_outcome().alias("outcome"))
-    return outcomes.join(totals, "file_name", "left").fillna(0)
+    nulled = oversized.groupBy("file_name").agg(F.count("*").alias("oversized_values"))
+    return outcomes.join(totals, "file_name", "left").join(nulled, "file_name", "left").fillna(0)
 
 
-def start_workbook_intake(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> Flow:
+def start_workbook_intake(
+    folder: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> Flow:
     """Land accepted files' transactions in `staging.landed_transactions`; log every file in `audit.intake_log`.
 
-    No file may stop the stream, so an amount too large for its staged type lands as null here.
+    No file may stop the stream. A value too large for its staged type therefore lands as null, and is kept
+    with its file, row and column in `audit.oversized_values`.
     """
+    spark = warehouse.spark
     landing = warehouse.append_table(STAGING, "landed_transactions")
+    oversized = warehouse.append_table(AUDIT, "oversized_values")
     intake_log = warehouse.append_table(AUDIT, "intake_log")
+    holds_files = workbooks.workbook_table(spark, folder) is None
 
     def take_in(batch: DataFrame, number: int) -> None:
+        if holds_files:
+            # A file of zero bytes starts a batch like any other, but has no row in it.
+            batch = batch.unionByName(workbooks.empty_files(batch.sparkSession.read.format("binaryFile").load(folder)))
         if intake_log.exists():
             batch = batch.join(intake_log.read().select("file_name"), "file_name", "left_anti")
         with cached(workbooks.unpack_workbooks(batch, [TRANSACTIONS])) as blocks:
-            rows = workbooks.read_sheet(blocks.where(workbooks.file_outcome() == "accepted"), TRANSACTIONS)
-            staged = stage_transactions(clean_transactions(rows), keep=["file_name", "sheet_row"], strict=False)
-            landing.append(staged, number)
-            intake_log.append(_log_entries(blocks, landing.read([number])), number)
+            accepted = blocks.where(workbooks.file_outcome() == "accepted")
+            cleaned = clean_transactions(workbooks.read_sheet(accepted, TRANSACTIONS))
+            landing.append(stage_transactions(cleaned, keep=_ORIGIN, strict=False), number)
+            if nulled := oversized.append(unstageable_values(cleaned, TRANSACTIONS, _ORIGIN), number):
+                log.warning("%d values were too large and landed as null, which %s lists", nulled, oversized.name)
+            intake_log.append(_log_entries(blocks, landing.read([number]), oversized.read([number])), number)
 
+    files = workbook_stream(spark, folder, files_per_batch)
     return Flow(start_stream(files, take_in, warehouse, "workbook_intake", every), intake_log, INTAKE_LOG_DDL)

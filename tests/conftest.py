@@ -6,7 +6,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import start_session
 from tallyhouse.storage.warehouse import Warehouse
@@ -30,6 +30,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,9 +71,25 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
     earlier = {}
 
     def change(setting: str, value: object) -> None:
-        earlier.setdefault(setting, spark.conf.get(setting))
+        earlier.setdefault(setting, spark.conf.get(setting, None))
         spark.conf.set(setting, value)
 
     yield change
     for setting, value in earlier.items():
-        spark.conf.set(setting, value)
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
+
+
+@pytest.fixture
+def plan_of(capsys, configure) -> Callable[[DataFrame], str]:
+    """The physical plan of a DataFrame as text."""
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+
+    def explain(frame: DataFrame) -> str:
+        capsys.readouterr()
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain

@@ -10,8 +10,9 @@ from tallyhouse.operators.cleaning import clean, clean_products, clean_transacti
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.schemas import MONTHLY_TARGETS, SHEETS, TRANSACTIONS
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.warehouse import AUDIT
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import HAND_WORKED, NAN, RUN_AT, frame, model, sale
+from tests.support.tables import HAND_WORKED, NAN, RUN_AT, frame, model, sale, write_folder
 
 
 def test_amounts_are_derived_again_and_flags_are_set(spark):
@@ -39,7 +40,7 @@ def test_raw_headers_and_loose_types_are_accepted(spark):
         spark,
         [(7, "1.5", 2.5, "Yes", "a"), (8, "NaN", 3.5, " n", "b"), (9, None, NAN, None, "c")],
         "`Product ID` int, ` Unit Price (NGN) ` string, `Pack Size` double, `Is Active` string, Remark string",
-    )
+    ).selectExpr("*", "'Soap' AS `Product Name`", "'Home Care' AS CATEGORY", "1 AS `Unit Cost (NGN)`")
     cleaned = clean_products(sheet)
     assert rows_of(cleaned, "product_id", "unit_price_ngn", "pack_size", "is_active", "remark") == [
         ("7", 1.5, 2, True, "a"),
@@ -78,7 +79,27 @@ def test_every_row_of_a_run_has_the_same_instant(spark, sample_dir):
     assert given.toArrow()["loaded_at"].to_pylist() == [RUN_AT]
 
 
-def test_cleaning_warns_without_failing(spark, hand_worked_dir, caplog):
-    assert staging_jobs.clean_transactions(spark, hand_worked_dir).count() == 10
-    assert "1 transactions have no distributor" in caplog.text
-    assert "None (1), 'Cancelled' (1)" in caplog.text
+def test_cleaning_stores_every_warning_without_failing(spark, warehouse, tmp_path, caplog):
+    statuses = [None, *(f"Odd {number}" for number in range(49))]
+    rows = [sale(distributor_id=None), *(sale(transaction_status=status) for status in statuses)]
+    folder = write_folder(tmp_path / "inputs", {TRANSACTIONS: rows})
+    assert staging_jobs.clean_transactions(spark, folder, warehouse=warehouse).count() == 51
+    assert "1 transactions have no distributor" in caplog.text and "50 unexpected statuses" in caplog.text
+    expected = [("missing_distributor", None, 1), *(("unexpected_status", status, 1) for status in statuses)]
+    assert_same_rows(rows_of(warehouse.read_table(AUDIT, "cleaning_warnings").drop("run_at")), expected)
+
+
+def test_dates_are_read_by_the_declared_format_alone(spark, configure):
+    # This zone skipped 30 December 2011.
+    configure("spark.sql.session.timeZone", "Pacific/Apia")
+    texts = ["05/03/2024", " 30/12/2011 ", "30/02/2024", "2024-03-05", None]
+    sheet = frame(spark, TRANSACTIONS, [sale(notes=text) for text in texts])
+    sheet = sheet.withColumn("transaction_date", sheet.notes)
+
+    def read(date_format: str, **options) -> list:
+        return [day for (day,) in rows_of(clean(sheet, TRANSACTIONS, date_format=date_format, **options), "transaction_date")]
+
+    assert read("dd/MM/yyyy", strict_dates=False) == [date(2024, 3, 5), date(2011, 12, 30), None, None, None]
+    assert read("MM/dd/yyyy", strict_dates=False) == [date(2024, 5, 3), None, None, None, None]
+    with pytest.raises(PySparkException, match="transaction_date is no date"):
+        read("dd/MM/yyyy")

@@ -110,3 +110,24 @@ def test_a_database_is_found_again_by_its_address_or_the_session_setting(spark,
     configured.conf.set(database.URL_SETTING, first.url)
     for again in (Database.at(spark, first.url), Database.at(configured)):
         assert stored(again.raw_table(TRANSACTIONS)) == [("a", None)]
+
+
+def test_a_database_table_has_no_helper_column_and_is_read_by_ranges_of_its_indexed_key(spark, rows):
+    target = Database.at(spark, schema="sales", connections=3, options={"fetchsize": "7"})
+    written = [(None, "keyless"), *((f"o'{number % 900} ", None) for number in range(2_000))]
+    facts = target.raw_table(TRANSACTIONS)
+    load_incremental(rows(*written), facts, "key")
+    assert spark.read.jdbc(target.url, "sales.fct_transactions").columns == ["key", "note"]
+    assert facts.read().rdd.getNumPartitions() == 3
+    assert stored(facts) == in_order(written)
+    indexes = """SELECT conglomeratename FROM sys.sysconglomerates NATURAL JOIN sys.systables
+                 WHERE isindex AND tablename = 'FCT_TRANSACTIONS'"""
+    assert spark.read.jdbc(target.url, f"({indexes}) AS listed").count() == 1
+
+
+def test_a_table_that_the_database_already_has_is_loaded_as_it_is(spark, rows):
+    target = Database.in_process(spark)
+    database.write_jdbc(rows(("a", "theirs")), target.url, "raw.fct_transactions", "error")
+    facts = target.raw_table(TRANSACTIONS)
+    load_incremental(rows(("a", "ours"), ("b", "ours")), facts, "key")
+    assert stored(facts) == [("a", "theirs"), ("b", "ours")]

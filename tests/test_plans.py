@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.jobs import reports
+from tallyhouse.jobs import quality, refreshes, reports
 from tallyhouse.jobs.inputs import staged
 from tallyhouse.jobs.listing import all_jobs
-from tallyhouse.operators.joins import with_attributes
-from tallyhouse.operators.loading import existing_keys, first_arrivals
+from tallyhouse.operators.joins import BROADCAST_SETTING, KeyProbe, with_attributes
+from tallyhouse.operators.loading import existing_keys, first_arrivals, load_incremental
 from tallyhouse.operators.ordering import first_per_group
 from tallyhouse.quality.checks import check_relationship
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.warehouse import GOLD, MARTS
 from tests.support.compare import assert_same_rows, rows_of
 
 # Jobs that do all their work in the plan they return.
@@ -28,17 +30,6 @@ LAZY_JOBS = """
 """.split()
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", 10_000)
-
-    def explain(frame) -> str:
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("job", LAZY_JOBS)
 def test_no_step_runs_in_python_or_in_one_task_or_on_all_pairs(spark, sample_dir, plan_of, configure, job):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -61,14 +52,70 @@ def test_a_small_delivery_does_not_shuffle_the_stored_keys(spark, sample_dir, pl
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*sheet_transactions.*struct<transaction_id:string>", plan)
 
 
-def test_a_large_delivery_is_not_broadcast_and_finds_the_same_keys(spark, messy_dir, plan_of, monkeypatch):
+def test_a_large_delivery_is_not_broadcast_and_finds_the_same_keys(spark, messy_dir, plan_of, configure):
     extracts = Extracts(spark, messy_dir)
     loads = extracts.deliveries(TRANSACTIONS), extracts.sheet(TRANSACTIONS)
     probed = existing_keys(*loads, "transaction_id")
-    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", 1_000)
+    configure(BROADCAST_SETTING, 1_000)
+    filtered = existing_keys(*loads, "transaction_id")
+    (join,) = re.findall("BroadcastHashJoin.*", plan_of(filtered))
+    assert "_bits" in join
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     shuffled = existing_keys(*loads, "transaction_id")
     assert "Broadcast" not in plan_of(shuffled)
-    assert_same_rows(rows_of(shuffled), rows_of(probed))
+    for found in (filtered, shuffled):
+        assert_same_rows(rows_of(found), rows_of(probed))
+
+
+def test_a_large_delivery_lets_few_other_stored_keys_reach_the_shuffle(spark, configure):
+    configure(BROADCAST_SETTING, 1_000)
+    stored = spark.range(200_000).selectExpr("nullif(string(id), '0') AS key", "id % 20 = 0 AS delivered")
+    probe = KeyProbe(stored.where("delivered"), ["key"])
+    passed = dict(rows_of(probe.narrow(stored).groupBy("delivered").count()))
+    assert not probe.exact and passed[True] == 10_000 and passed[False] < 1_900
+
+
+def test_a_delivery_is_read_twice_at_most(spark, warehouse):
+    facts = warehouse.raw_table(TRANSACTIONS)
+    load_incremental(spark.range(100), facts, "id")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert load_incremental(spark.range(50, 150).mapInArrow(counting, "id long"), facts, "id").new_rows == 50
+    assert rows_read.value <= 200
+
+
+def test_looking_up_keys_shuffles_no_part_of_a_keyed_table_before_the_probe(spark, warehouse, plan_of, configure):
+    table = warehouse.keyed_table(MARTS, "things", ["id"])
+    table.upsert(spark.range(50_000).withColumn("version", F.lit(1)))
+    table.upsert(spark.range(2, 5_000).withColumn("version", F.lit(2)))
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    found = table.read_keys(spark.range(3))
+    steps = re.findall(r"Exchange hash|BroadcastHashJoin(?=.*LeftSemi)|FileScan", plan_of(found))
+    assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"BroadcastHashJoin"}
+    configure(BROADCAST_SETTING, 1)
+    for rows in (found, table.read_keys(spark.range(3))):
+        assert_same_rows(rows_of(rows), [(0, 1), (1, 1), (2, 2)])
+
+
+def test_dated_gold_views_open_only_their_months(spark, hand_worked_dir, warehouse, plan_of):
+    refreshes.build_models(spark, hand_worked_dir, warehouse)
+    for view, months in {"top_products": (202401, 202501), "region_mom_growth": (202406, 202410)}.items():
+        assert re.search(r"PartitionFilters: \[[^]]*>= %d[^]]*< %d" % months, plan_of(warehouse.read_table(GOLD, view)))
+
+
+def test_report_checks_clean_the_transactions_beforehand(spark, hand_worked_dir, plan_of):
+    assert "sheet_transactions" not in plan_of(quality.report_checks(spark, hand_worked_dir))
+
+
+def test_regional_rankings_total_the_sales_before_they_meet_the_distributors(spark, sample_dir, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(all_jobs()["top_products_by_region_quarter"](spark, sample_dir))
+    assert "partial_sum" in plan[plan.index("SortMergeJoin") : plan.index("sheet_transactions")]
 
 
 def test_the_first_row_of_a_group_is_picked_before_the_shuffle(spark, plan_of):

@@ -48,7 +48,7 @@ def test_a_failed_rule_fails_the_run_after_publishing_and_a_rerun_adds_no_facts(
     assert (verdict.count(), failed_rules(verdict)) == (41, FAILING_RULES)
     assert all(files_of(warehouse.raw_table(sheet)) == written[sheet] for sheet in SHEETS if sheet.is_fact)
     logged = warehouse.append_table(AUDIT, "load_log").read().where("table_name = 'fct_transactions'")
-    assert rows_of(logged.orderBy("run_at").drop("run_at", "table_name")) == [(10, 0, 10), (10, 10, 0)]
+    assert rows_of(logged.orderBy("run_at").drop("run_at", "delivered_on", "table_name")) == [(10, 0, 10), (10, 10, 0)]
 
 
 def test_an_absent_sheet_stops_the_run_before_any_write(spark, hand_worked_dir, warehouse):
@@ -97,6 +97,8 @@ def test_the_command_line_runs_a_warehouse_from_day_to_day(spark, warehouse, tmp
     best = f"SELECT product_id, total_revenue_ngn FROM {warehouse.prefix}fifthgold.top_products LIMIT 1"
     assert command("query", best, session="fifth") == 0
     assert "p3|99900.00" in capsys.readouterr().out.replace(" ", "")
+    assert command("withdraw", inputs, "2025-01-02", session="fifth") == 0
+    assert "removed|t11" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_every_job_is_documented():

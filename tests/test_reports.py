@@ -127,7 +127,7 @@ def test_a_single_report_is_published_under_its_name(spark, hand_worked_dir, war
 
 def test_the_wide_table_is_split_by_month_and_replaced_on_a_rerun(spark, messy_dir, hand_worked_dir, warehouse):
     def months(table):
-        return {path.split("month_start=")[1].split("/")[0] for path in table.inputFiles()}
+        return {path.split("transaction_month=")[1].split("/")[0] for path in table.inputFiles()}
 
     assert "__HIVE_DEFAULT_PARTITION__" in months(reports.transactions_wide(spark, messy_dir, warehouse))
     replaced = reports.transactions_wide(spark, hand_worked_dir, warehouse)

@@ -15,10 +15,10 @@ from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.staging import stage_transactions
 from tallyhouse.schemas import MONTHLY_TARGETS, PRODUCTS, TRANSACTIONS
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.warehouse import STAGING
+from tallyhouse.storage.warehouse import AUDIT, STAGING
 from tallyhouse.streaming.monitors import start_target_attainment
 from tallyhouse.streaming.runner import parquet_stream
-from tests.support.compare import assert_matches, defined, in_order, rows_of
+from tests.support.compare import assert_matches, assert_same_rows, defined, in_order, rows_of
 from tests.support.storage import STOPPED
 from tests.support.tables import arrow_table, files_table, messy_tables, model, sale
 from tests.support.workbooks import branch_workbook, received
@@ -153,15 +153,22 @@ def test_every_workbook_is_taken_exactly_once(spark, warehouse, tmp_path, monkey
     streams.stream_workbook_intake(spark, str(folder), warehouse)
 
     arrive("resent.xlsx", branch_workbook({TRANSACTIONS: [sale("a"), sale("d", unit_price_ngn=1e30)]}))
+    arrive("empty.xls", b"")
     arrive("partial.xlsx", branch_workbook({TRANSACTIONS: rows}, without=PRODUCTS))
     stop_after_write(monkeypatch, writes)
     with pytest.raises(StreamingQueryException, match=STOPPED):
         streams.stream_workbook_intake(spark, str(folder), warehouse.reopened())
 
     assert in_order(rows_of(streams.stream_workbook_intake(spark, str(folder), warehouse.reopened()))) == [
-        ("broken.xlsx", "unreadable", 0, 0, 0),
-        ("first.xlsx", "accepted", 3, 1, 200),
-        ("partial.xlsx", "missing_sheet", 0, 0, 0),
-        ("resent.xlsx", "accepted", 2, 0, 100),
+        ("broken.xlsx", "unreadable", 0, 0, 0, 0),
+        ("empty.xls", "unreadable", 0, 0, 0, 0),
+        ("first.xlsx", "accepted", 3, 1, 200, 0),
+        ("partial.xlsx", "missing_sheet", 0, 0, 0, 0),
+        ("resent.xlsx", "accepted", 2, 0, 100, 3),
     ]
     assert warehouse.append_table(STAGING, "landed_transactions").read().count() == 5
+    oversized = [("resent.xlsx", 3, column, 1e30) for column in ("gross_profit_ngn", "revenue_ngn", "unit_price_ngn")]
+    assert_same_rows(rows_of(warehouse.read_table(AUDIT, "oversized_values")), oversized)
+
+    arrive("alone.xlsx", b"")
+    assert ("alone.xlsx", "unreadable", 0, 0, 0, 0) in rows_of(streams.stream_workbook_intake(spark, str(folder), warehouse))

@@ -115,6 +115,7 @@ def test_damaged_files_are_reported_whether_or_not_their_cells_are_read(spark, w
         "lost sheet": xlsx(tabs, replaced={"xl/worksheets/sheet3.xml": None}),
         "broken sheet": xlsx(tabs, replaced={"xl/worksheets/sheet5.xml": "<worksheet><sheetData>"}),
         "broken texts": xlsx(tabs, replaced={"xl/sharedStrings.xml": "<sst><si>"}),
+        "unbound prefix": xlsx(tabs, replaced={"xl/worksheets/sheet2.xml": "<x:worksheet/>"}),
         "a letter": xlsx(tabs, replaced={"xl/workbook.xml": "<document/>"}),
     }
     misnamed = {name.replace("Products", "products "): rows for name, rows in tabs.items()}
@@ -130,8 +131,8 @@ def test_a_folder_of_files_is_loaded_in_order_of_arrival_and_only_once(spark, wa
     arrivals = {
         "no products.xlsx": branch_workbook({TRANSACTIONS: [sale("a", quantity=9)]}, without=PRODUCTS),
         "z 100% é.xlsx": branch_workbook({TRANSACTIONS: [sale("a"), sale("a"), sale(None)], **listed}),
-        "b.XLSX": branch_workbook({TRANSACTIONS: [sale(key, quantity=2) for key in ("a", "b", None)], **padded}),
-        "zero bytes.xlsx": b"",
+        "b.xlsm": branch_workbook({TRANSACTIONS: [sale(key, quantity=2) for key in ("a", "b", None)], **padded}),
+        "zero + 0% é.xlsx": b"",
         "notes.txt": b"not a workbook",
     }
     folder = tmp_path / "drop"
@@ -147,14 +148,46 @@ def test_a_folder_of_files_is_loaded_in_order_of_arrival_and_only_once(spark, wa
     assert in_order(rows_of(facts.read(), "transaction_id", "quantity")) == [(None, 1), ("a", 1), ("a", 1), ("b", 2)]
     assert in_order(rows_of(warehouse.read_table(AUDIT, "rejected_files"), "file_name", "problem")) == [
         ("no products.xlsx", "missing_sheet"),
-        ("zero bytes.xlsx", "unreadable"),
+        ("notes.txt", "unreadable"),
+        ("zero + 0% é.xlsx", "unreadable"),
     ]
 
     before = files_of(facts)
     loads.ingest_workbooks(spark, str(folder), warehouse)
     assert files_of(facts) == before
     assert jobs.read_workbook_transactions(spark, str(folder)).count() == 7
-    assert "zero bytes.xlsx cannot be read" in caplog.text
+    assert "2 files cannot be read" in caplog.text
+
+
+def test_every_unreadable_file_is_listed(spark, warehouse, tmp_path):
+    names = [f"{number}.xlsx" for number in range(130)]
+    folder = write_folder(tmp_path / "inputs", {}, files=[received(name, b"Upload failed") for name in names])
+    jobs.read_workbook_distributors(spark, folder, warehouse)
+    assert_same_rows(rows_of(warehouse.read_table(AUDIT, "unreadable_files"), "file_name"), list(zip(names)))
+
+
+def test_a_bad_cell_is_null_and_its_file_is_sound_for_every_job(spark, tmp_path):
+    bad_cells = [Xml('t="s"><v>99</v>'), Xml('t="s"><v>-1</v>'), Xml('t="what"><v>1</v>')]
+    tabs = {sheet.tab: [["Header"]] for sheet in SHEETS}
+    tabs[TRANSACTIONS.tab] = [["Quantity", "Notes", bad_cells[0]], *([1, cell] for cell in bad_cells)]
+    odd_addresses = '<row r="x"><c r="?"><v>1</v></c></row><row r="-4"><c><v>2</v></c></row>'
+    first_sheet = f'<worksheet xmlns="{SPREADSHEET}"><sheetData>{odd_addresses}</sheetData></worksheet>'
+    content = xlsx(tabs, shared=["<t>last</t>"], replaced={"xl/worksheets/sheet0.xml": first_sheet})
+    folder = write_folder(tmp_path, {}, files=[received("a.xlsx", content)])
+    assert rows_of(jobs.read_workbook_transactions(spark, folder), "quantity", "notes") == [(1, None)] * 3
+    assert jobs.check_workbook_sheets(spark, folder).isEmpty()
+    assert sum(count for (count,) in rows_of(jobs.profile_workbook_sheets(spark, folder), "row_count")) == 4
+    assert jobs.normalize_headers(spark, folder).count() == 6
+    assert rows_of(streams.stream_workbook_intake(spark, folder), "outcome", "landed_rows") == [("accepted", 3)]
+
+
+def test_a_second_drop_keeps_the_dimensions_of_the_first(spark, warehouse, tmp_path):
+    for drop, product in enumerate(["p1", "p2", "p1"]):
+        rows = {PRODUCTS: [{"product_id": product}], TRANSACTIONS: [sale(product, product_id=product)]}
+        folder = write_folder(tmp_path / str(drop), {}, files=[received("branch.xlsx", branch_workbook(rows))])
+        loads.ingest_workbooks(spark, folder, warehouse)
+    for sheet in (PRODUCTS, TRANSACTIONS):
+        assert in_order(rows_of(warehouse.raw_table(sheet).read(), "product_id")) == [("p1",), ("p2",)]
 
 
 def test_odd_headers_and_sheets_are_described(spark, tmp_path):
@@ -248,7 +281,7 @@ def test_the_intake_log_of_the_samples_equals_a_plain_reading(spark, large_dir,
         outcome = "unreadable" if tabs is None else "accepted" if TABS.keys() <= tabs.keys() else "missing_sheet"
         rows = plain_rows(tabs[TRANSACTIONS.tab], TRANSACTIONS).values() if outcome == "accepted" else []
         unassigned = sum(row["distributor_id"] is None for row in rows)
-        expected.append((name, outcome, len(rows), unassigned, sum(map(sales_revenue, rows))))
+        expected.append((name, outcome, len(rows), unassigned, sum(map(sales_revenue, rows)), 0))
     assert_same_rows(rows_of(streams.stream_workbook_intake(spark, large_dir)), expected)
 
 
