@@ -6,11 +6,13 @@
 4. A task compares the two sides of a tile as matrices. For each member it reports only the number of links
    and one item that the member is connected to.
 
-Two items meet in at most one tile, so link counts add up exactly. Exact copies cost linear time however many
-there are. A crowd of distinct near copies costs the square of its number of bundles, spread over the cluster.
+Two items meet in at most one tile, so link counts add up exactly. A crowd of near copies would need the square
+of its number of bundles in tiles. Items that are already known to belong together can therefore be declared a
+*clique*, whose members are compared only with outsiders.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.arrays import as_numpy, offsets_of
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_measured
+
+# A home of more bundles than this is worth a search for cliques.
+CROWD_BUNDLES = 8
 
 # Given the left and right bundles of some tiles, yields for each tile which members link with which.
 Comparison = Callable[[pa.StructArray, pa.StructArray], Iterator[np.ndarray]]
@@ -39,36 +44,76 @@ def distinct_items(rows: DataFrame, *content: str) -> DataFrame:
     return collapsed.select(F.struct("id", "fingerprint").alias("item"), "copies", *content)
 
 
-def with_bundle(items: DataFrame, home: Column, load: Column) -> DataFrame:
-    """Add `bundle`. An item's `load` is the share of a bundle that it fills."""
-    items = materialize(items.withColumns({"home": home, "load": load}))
-    # Stored so that Spark knows its size, and broadcasts it only if it is small.
-    crowded = materialize(items.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1"))
-    part = F.pmod(F.xxhash64("item"), F.coalesce("parts", F.lit(1)))
-    return lookup(items, crowded, ["home"]).withColumn("bundle", F.xxhash64("home", part))
-
-
-def tiles(bundles: DataFrame, index: DataFrame, compatible: Column | None = None) -> DataFrame:
-    """The bundles to compare, as structs `left` and `right`.
-
-    `bundles` has `bundle` and `members`. `index` has `key`, `bundle`, `n_members` and whatever the condition
-    `compatible` needs, which calls the two entries `a` and `b`.
-    """
-    # The smaller bundle goes on the left, because only that side is shuffled once for each of its tiles.
-    meet = F.expr("a.key = b.key AND (a.n_members, a.bundle) < (b.n_members, b.bundle)")
-    pairs = (
-        index.alias("a")
-        .join(index.hint("merge").alias("b"), meet if compatible is None else meet & compatible)
-        .selectExpr("a.bundle AS left_id", "b.bundle AS right_id")
-        .distinct()
-    )
+@dataclass(frozen=True)
+class Bundling:
+    """Items with their `home`, `load`, `clique` and `bundle`, and the number of `parts` of each home that is cut."""
+
+    items: DataFrame
+    cut_homes: DataFrame
+    has_crowd: bool
+    has_cliques: bool
+
+    @classmethod
+    def of(cls, items: DataFrame, home: Column, load: Column) -> "Bundling":
+        """Bundle items, which may have a `clique`. An item's `load` is the share of a bundle that it fills."""
+        has_cliques = "clique" in items.columns
+        clique = F.col("clique") if has_cliques else F.lit(None).cast("long")
+        items = materialize(items.withColumns({"home": F.coalesce(clique, home), "load": load, "clique": clique}))
+        # Stored so that Spark knows its size, and broadcasts it only if it is small.
+        parts = items.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1")
+        cut_homes, measured = materialize_measured(parts, crowds=F.count_if(F.col("parts") > CROWD_BUNDLES))
+        part = F.pmod(F.xxhash64("item"), F.coalesce("parts", F.lit(1)))
+        bundled = lookup(items, cut_homes, ["home"]).withColumn("bundle", F.xxhash64("home", part)).drop("parts")
+        return cls(bundled, cut_homes, measured["crowds"] > 0, has_cliques)
+
+    def candidate_pairs(self, index: DataFrame, compatible: str = "true") -> DataFrame:
+        """The pairs of bundles that share a key, unless they are of one clique.
+
+        `index` has `key`, `bundle`, `n_members`, `clique` and whatever the SQL condition `compatible` needs,
+        which calls the two entries `a` and `b`.
+        """
+        # The smaller bundle goes on the left, because only that side is shuffled once for each of its tiles.
+        meet = f"a.key = b.key AND (a.n_members, a.bundle) < (b.n_members, b.bundle) AND {compatible}"
+        seeking = index
+        if self.has_cliques:
+            # An entry first finds the other cliques under its key, so that pairs within its own never arise.
+            index = materialize(index.withColumn("clique", F.coalesce("clique", "bundle")))
+            others = index.selectExpr("key", "clique AS other").distinct()
+            seeking, meet = index.join(others, "key").where("clique != other"), f"{meet} AND a.other = b.clique"
+        pairs = seeking.alias("a").join(index.hint("merge").alias("b"), F.expr(meet))
+        return pairs.selectExpr("a.bundle AS left_id", "b.bundle AS right_id").distinct()
+
+    def summarize(self, found: DataFrame) -> DataFrame:
+        """From the result of `verify`: each item's `fingerprint`, and `n_links` and `component_id` of its rows."""
+        if self.has_cliques:
+            members = self.items.where("clique IS NOT NULL").select("item", "copies", "clique")
+            totals = members.groupBy("clique").agg(F.min("item").alias("root"), F.sum("copies").alias("rows"))
+            known = lookup(members, totals, ["clique"]).selectExpr("item", "root", "rows - copies AS links")
+            found = found.unionByName(materialize(known))
+        facts = (
+            self.items.select("item", (F.col("copies") - 1).alias("links"), F.col("item").alias("component"))
+            .unionByName(found.select("item", "links"), allowMissingColumns=True)
+            .unionByName(components_of(found), allowMissingColumns=True)
+        )
+        return facts.groupBy(F.col("item.fingerprint").alias("fingerprint")).agg(
+            F.sum("links").alias("n_links"), F.min("component.id").alias("component_id")
+        )
+
+
+def components_of(found: DataFrame) -> DataFrame:
+    """From the result of `verify`: each `item` that is connected to a lesser one, and the least as its `component`."""
+    return connected_components(found.select("item", "root")).withColumnRenamed("node", "item")
+
+
+def tiles(bundles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of `bundles` to compare, as structs `left` and `right`. They have `bundle`, `clique` and `members`."""
 
     def side(name: str) -> DataFrame:
         return bundles.select(F.col("bundle").alias(f"{name}_id"), F.struct("*").alias(name))
 
     across = pairs.join(side("left"), "left_id").join(side("right"), "right_id").select("left", "right")
-    within = bundles.where("size(members) > 1").select(F.struct("*").alias("left"), F.struct("*").alias("right"))
-    return across.unionByName(within)
+    within = bundles.where("size(members) > 1 AND clique IS NULL")
+    return across.unionByName(within.select(F.struct("*").alias("left"), F.struct("*").alias("right")))
 
 
 def _spanning_roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +129,7 @@ def _spanning_roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row_roots, column_roots
 
 
-def _verify(batch: pa.RecordBatch, compare: Comparison) -> pa.RecordBatch:
-    """One row for each member of a tile that has a link in it."""
+def _verify_batch(batch: pa.RecordBatch, compare: Comparison) -> pa.RecordBatch:
     left, right = batch["left"], batch["right"]
     lists = pa.concat_arrays([left.field("members"), right.field("members")])
     members, offsets = lists.flatten(), offsets_of(as_numpy(pc.list_value_length(lists)))
@@ -111,17 +155,8 @@ def _verify(batch: pa.RecordBatch, compare: Comparison) -> pa.RecordBatch:
     )
 
 
-def linked_items(items: DataFrame, candidates: DataFrame, compare: Comparison) -> DataFrame:
-    """Verify tiles, and return for every item its `fingerprint`, and `n_links` and `component_id` of its rows."""
-    item_type = items.schema["item"].dataType
+def verify(candidates: DataFrame, compare: Comparison) -> DataFrame:
+    """For each `item` that has `links` in a tile: their number, and a `root` that the tile connects it to."""
+    item_type = candidates.select("left.members.item").schema[0].dataType.elementType
     schema = StructType().add("item", item_type).add("root", item_type).add("links", "long")
-    found = materialize(candidates.mapInArrow(lambda batches: (_verify(batch, compare) for batch in batches), schema))
-    components = connected_components(found.select("item", "root")).withColumnRenamed("node", "item")
-    facts = (
-        items.select("item", (F.col("copies") - 1).alias("links"), F.col("item").alias("component"))
-        .unionByName(found.select("item", "links"), allowMissingColumns=True)
-        .unionByName(components, allowMissingColumns=True)
-    )
-    return facts.groupBy(F.col("item.fingerprint").alias("fingerprint")).agg(
-        F.sum("links").alias("n_links"), F.min("component.id").alias("component_id")
-    )
+    return materialize(candidates.mapInArrow(lambda batches: (_verify_batch(one, compare) for one in batches), schema))

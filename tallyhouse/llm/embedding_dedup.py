@@ -26,6 +26,8 @@ _CELL_RADII = 4.0
 # Tables are made selective enough that a vector shares its bucket with about this many unrelated ones.
 _STRANGERS_PER_BUCKET = 0.05
 _PROJECTIONS_PER_SLICE = 1 << 21
+# The centres of this many of the largest crowds go to every task. Further crowds are verified tile by tile.
+_MAX_CENTRES = 256
 
 
 def collision_probability(distance: float, cell_width: float) -> float:
@@ -97,21 +99,50 @@ def _index(packed: DataFrame, tables: HashTables) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(arrays.as_numpy(batch["n_members"]), rows_per_slice):
-                bundle, n_members, scope, vectors = batch[part].columns
+                _, _, n_members, scope, vectors = batch[part].columns
                 offsets = arrays.offsets_of(arrays.as_numpy(n_members))
                 scopes = arrays.as_numpy(scope)[arrays.owners_of(offsets)]
                 keys = tables.buckets(vectors.flatten(), scopes, tables.n_tables).ravel()
                 listed = pa.ListArray.from_arrays(offsets * tables.n_tables, keys)
-                yield pa.record_batch({"bundle": bundle, "n_members": n_members, "keys": listed})
+                yield batch[part].drop_columns(["scope", "vector"]).append_column("keys", listed)
 
     return (
         spread(packed, "bundle")
-        .selectExpr("bundle", "size(members) AS n_members", "xxhash64(scope) AS scope", "members.vector")
-        .mapInArrow(entries, "bundle long, n_members int, keys array<long>")
-        .selectExpr("bundle", "n_members", "explode(array_distinct(keys)) AS key")
+        .selectExpr("bundle", "clique", "size(members) AS n_members", "xxhash64(scope) AS scope", "members.vector")
+        .mapInArrow(entries, "bundle long, clique long, n_members int, keys array<long>")
+        .selectExpr("* EXCEPT (keys)", "explode(array_distinct(keys)) AS key")
     )
 
 
+def _with_crowds_as_cliques(bundling: bundles.Bundling, threshold: float) -> DataFrame:
+    """Vectors within half the threshold's angle of a crowd's centre all link with each other, and form a clique."""
+    crowds = bundling.cut_homes.orderBy(F.desc("parts"), "home").limit(_MAX_CENTRES)
+    items = bundling.items.withColumn("scope_hash", F.xxhash64("scope"))
+    centres = (
+        items.join(F.broadcast(crowds), "home")
+        .withColumn("peak", F.expr("greatest(array_max(vector), -array_min(vector))"))
+        .selectExpr("parts", "home", "scope_hash", "peak", "posexplode(vector)")
+        .groupBy("parts", "home", "scope_hash", "pos")
+        .agg(F.expr("avg(col / peak)").alias("mean"))
+        .groupBy("parts", "home", "scope_hash")
+        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean"))
+        .collect()
+    )
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("long")
+    def clique_of(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
+        cliques, is_free = np.zeros(len(vectors), np.int64), np.ones(len(vectors), bool)
+        for _, home, scope, centre in sorted(centres, reverse=True):
+            rows = np.flatnonzero(is_free & (arrays.as_numpy(scopes) == scope))
+            matrix = arrays.flat_lists(vectors.take(rows))[0].reshape(-1, len(centre))
+            close = rows[_cosines(matrix, np.array([centre]))[:, 0] >= half_angle_cosine]
+            cliques[close], is_free[close] = ~home, False
+        return pa.array(cliques, mask=is_free)
+
+    return items.withColumn("clique", clique_of("vector", "scope_hash"))
+
+
 def _is_comparable(vector: Column) -> Column:
     finite = F.forall(vector, lambda component: F.nvl(F.abs(component) < math.inf, F.lit(False)))
     return finite & F.exists(vector, lambda component: component != 0)
@@ -158,15 +189,16 @@ def near_duplicate_vectors(
     def compare(left: pa.StructArray, right: pa.StructArray) -> Iterator[np.ndarray]:
         return (_cosines(*tile) >= threshold for tile in zip(_member_matrices(left), _member_matrices(right)))
 
-    items = bundles.with_bundle(
-        bundles.distinct_items(rows.where("fingerprint IS NOT NULL"), "scope", "vector"),
-        home=first_bucket("vector", F.xxhash64("scope")),
-        load=F.lit(1 / bundle_vectors),
-    )
+    items = bundles.distinct_items(rows.where("fingerprint IS NOT NULL"), "scope", "vector")
+    bundling = bundles.Bundling.of(items, first_bucket("vector", F.xxhash64("scope")), F.lit(1 / bundle_vectors))
+    if bundling.has_crowd:
+        bundling = bundles.Bundling.of(_with_crowds_as_cliques(bundling, threshold), F.col("home"), F.col("load"))
+
     members = F.collect_list(F.struct("item", "copies", "vector")).alias("members")
-    packed = materialize(items.groupBy("bundle", "scope").agg(members))
-    candidates = bundles.tiles(packed, _index(packed, tables)).where("left.scope = right.scope")
-    linked = lookup(rows.select("id", "fingerprint"), bundles.linked_items(items, candidates, compare), ["fingerprint"])
+    packed = materialize(bundling.items.groupBy("bundle", "clique", "scope").agg(members))
+    candidates = bundles.tiles(packed, bundling.candidate_pairs(_index(packed, tables)))
+    found = bundles.verify(candidates.where("left.scope = right.scope"), compare)
+    linked = lookup(rows.select("id", "fingerprint"), bundling.summarize(found), ["fingerprint"])
     component = F.coalesce("component_id", "id")
     return linked.select(
         F.col("id").alias(id_column),

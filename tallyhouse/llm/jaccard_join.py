@@ -102,55 +102,82 @@ def _links(left: _Bundle, right: _Bundle, threshold: Fraction) -> np.ndarray:
 
 def _bundled_groups(items: DataFrame) -> DataFrame:
     """One row per bundle, with its `groups` of equal size and prefix and, in the same order, their `members`."""
+    most_typical = F.max("typicality").alias("typicality")
     groups = (
         items.repartition("bundle")
-        .groupBy("bundle", "size", "prefix")
-        .agg(F.collect_list(F.struct("item", "copies", "shared")).alias("members"))
+        .groupBy("bundle", "clique", "size", "prefix")
+        .agg(F.collect_list(F.struct("item", "copies", "shared")).alias("members"), most_typical)
     )
-    return (
-        groups.groupBy("bundle")
-        .agg(F.collect_list(F.struct("size", "prefix", "members")).alias("listed"))
+    return materialize(
+        groups.groupBy("bundle", "clique")
+        .agg(F.collect_list(F.struct("size", "prefix", "members")).alias("listed"), most_typical)
         .selectExpr(
-            "bundle",
+            "* EXCEPT (listed)",
             "transform(listed, g -> struct(g.size, g.prefix, size(g.members) AS n_members)) AS groups",
             "flatten(listed.members) AS members",
         )
     )
 
 
-def _candidate_tiles(packed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair the bundles whose groups share a prefix shingle and have sizes that allow a link."""
-    index = packed.selectExpr(
-        "bundle",
-        "size(members) AS n_members",
+def _prefix_index(packed: DataFrame) -> DataFrame:
+    """One entry for each distinct shingle in the prefixes of a bundle's groups."""
+    return packed.selectExpr(
+        "* EXCEPT (groups, members)",
+        "reduce(groups.n_members, 0, (total, n) -> total + n) AS n_members",
         "array_min(groups.size) AS least",
         "array_max(groups.size) AS most",
         "array_distinct(flatten(groups.prefix)) AS keys",
-    ).selectExpr("bundle", "n_members", "least", "most", "explode(keys) AS key")
-    over, under = threshold.numerator, threshold.denominator
-    sizes_fit = F.expr(f"a.most * {under} >= b.least * {over} AND b.most * {under} >= a.least * {over}")
-    return bundles.tiles(packed, index, sizes_fit)
+    ).selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
 
 
-def _joined(texts: DataFrame, shingle_words: int, threshold: float, bundle_shingles: int) -> DataFrame:
-    """`id`, `text_hash`, `size`, `n_links` and `component_id` for each row of `id` and `text`."""
+def _with_crowds_as_cliques(items: DataFrame, compare: bundles.Comparison) -> DataFrame:
+    """Connect crowds in linear time, by comparing each bundle only with the most typical one that shares a key.
+
+    The components that fill more than a bundle become cliques: further links inside them would change nothing.
+    """
+    packed = _bundled_groups(items)
+    index = _prefix_index(packed)
+    hubs = index.groupBy("key").agg(F.max(F.struct("typicality", "n_members", "bundle")).alias("hub"))
+    spokes = (
+        lookup(index, hubs, ["key"])
+        .groupBy(F.col("bundle").alias("left_id"))
+        .agg(F.max("hub").bundle.alias("right_id"))
+        .where("left_id != right_id")
+    )
+    components = bundles.components_of(bundles.verify(bundles.tiles(packed, spokes), compare))
+    labelled = lookup(items, components, ["item"]).withColumn("label", F.xxhash64(F.coalesce("component", "item")))
+    large = labelled.groupBy("label").agg(F.sum("load").alias("load")).where("load > 1")
+    return lookup(labelled.drop("clique"), materialize(large.selectExpr("label", "label AS clique")), ["label"])
+
+
+def _joined(
+    texts: DataFrame, shingle_words: int, threshold: float, bundle_shingles: int, count_links: bool
+) -> DataFrame:
+    """`id`, `text_hash`, `size`, `component_id` and `n_links` for each row of `id` and `text`.
+
+    Unless `count_links`, the last only tells whether there are any.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    sets = materialize(ordered_shingle_sets(texts, shingle_words, exact))
-    items = bundles.with_bundle(
-        bundles.distinct_items(sets.where("size(prefix) > 0"), "size", "prefix", "shared"),
-        # A min-hash of the prefix keeps each group in one home, mostly together with the groups like it.
-        home=F.array_min(F.transform("prefix", lambda shingle: F.xxhash64(shingle))),
-        load=(F.col("size") + _SHINGLES_PER_MEMBER) / bundle_shingles,
-    )
 
     def compare(left: pa.StructArray, right: pa.StructArray) -> Iterator[np.ndarray]:
         return (_links(_Bundle(one), _Bundle(other), exact) for one, other in zip(left, right))
 
-    linked = bundles.linked_items(items, _candidate_tiles(materialize(_bundled_groups(items)), exact), compare)
+    sets = materialize(ordered_shingle_sets(texts, shingle_words, exact))
+    items = bundles.distinct_items(sets.where("size(prefix) > 0"), "size", "prefix", "shared", "anchor", "typicality")
+    # The anchor follows from the prefix, so a group has one home, mostly together with the groups like it.
+    housing = {"home": F.col("anchor"), "load": (F.col("size") + _SHINGLES_PER_MEMBER) / bundle_shingles}
+    bundling = bundles.Bundling.of(items, **housing)
+    if bundling.has_crowd and not count_links:
+        bundling = bundles.Bundling.of(_with_crowds_as_cliques(bundling.items, compare), **housing)
+
+    packed, (over, under) = _bundled_groups(bundling.items), exact.as_integer_ratio()
+    sizes_fit = f"a.most * {under} >= b.least * {over} AND b.most * {under} >= a.least * {over}"
+    pairs = bundling.candidate_pairs(_prefix_index(packed), sizes_fit)
+    linked = bundling.summarize(bundles.verify(bundles.tiles(packed, pairs), compare))
     has_id = F.col("id").isNotNull()
-    return lookup(sets.drop("prefix", "shared"), linked, ["fingerprint"]).withColumns(
+    return lookup(sets.select("id", "text_hash", "size", "fingerprint"), linked, ["fingerprint"]).withColumns(
         {
             "n_links": F.coalesce(F.when(has_id, F.col("n_links")), F.lit(0)),
             "component_id": F.when(has_id, F.coalesce("component_id", "id")),
@@ -163,6 +190,7 @@ def jaccard_join(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     bundle_shingles: int = BUNDLE_SHINGLES,
@@ -172,14 +200,17 @@ def jaccard_join(
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than a
     shingle has its whole sequence as its only shingle. Texts of any length are used whole.
 
-    Returns one row per input row, and no other input column than the id: `n_shingles`, `component_id` (the least
-    id reachable by links, its own included) and `n_links` (other rows linked directly). A null or blank text
-    links with nothing. So does a row without an id, whose component is null. Repeated rows link with each other.
+    Returns one row per input row, and no other input column than the id: `n_shingles` and `component_id` (the
+    least id reachable by links, its own included). `count_links` adds `n_links`, the other rows linked directly;
+    all pairs of a crowd of near copies must then be verified, where otherwise it is enough to connect them.
+
+    A null or blank text links with nothing. So does a row without an id, whose component is null. Repeated rows
+    link with each other.
     """
     texts = documents.select(named(id_column).alias("id"), named(text_column).alias("text"))
-    return _joined(texts, shingle_words, threshold, bundle_shingles).select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links"
-    )
+    joined = _joined(texts, shingle_words, threshold, bundle_shingles, count_links)
+    counted = ["n_links"] if count_links else []
+    return joined.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", *counted)
 
 
 def drop_near_duplicates(
@@ -196,7 +227,7 @@ def drop_near_duplicates(
     """
     keys = ["id", "text_hash"]
     rows = documents.select(carried(documents), named(id_column).alias("id"), named(text_column).alias("text"))
-    joined = _joined(rows.drop("row"), shingle_words, threshold, BUNDLE_SHINGLES)
+    joined = _joined(rows.drop("row"), shingle_words, threshold, BUNDLE_SHINGLES, count_links=False)
     linked = materialize(joined.where("n_links > 0").select(*keys, "component_id"))
     rows = rows.select("row", "id", F.xxhash64("text").alias("text_hash"))
     leaders = linked.where("id = component_id")

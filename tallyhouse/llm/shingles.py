@@ -96,10 +96,14 @@ def _ordered_sets(block: pa.Table, replies: pa.Table, width: int, threshold: Fra
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
     can_link = (sizes > 0) & (n_shared >= least_overlap) & arrays.as_numpy(block["id"].is_valid())
     chosen = np.flatnonzero((classes > 0) & can_link[owners])
-    shared = hashes[chosen[np.lexsort((classes[chosen], owners[chosen]))]]
+    chosen = chosen[np.lexsort((classes[chosen], owners[chosen]))]
+    shared, order = hashes[chosen], owners[chosen] << 8 | classes[chosen]
     offsets = arrays.offsets_of(n_shared * can_link)
     prefix_lengths = (n_shared - least_overlap + 1) * can_link
     prefixes = shared[arrays.spans(offsets[:-1], prefix_lengths)]
+    firsts, anchors, typicality = offsets[:-1][can_link], np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int32)
+    anchors[can_link] = shared[np.searchsorted(order, order[firsts + prefix_lengths[can_link] - 1])]
+    typicality[can_link] = classes[chosen[firsts]] * (n_shared == sizes)[can_link]
     return pa.table(
         {
             "id": block["id"],
@@ -108,6 +112,8 @@ def _ordered_sets(block: pa.Table, replies: pa.Table, width: int, threshold: Fra
             "fingerprint": [xxhash.xxh3_128_digest(own) for own in np.split(hashes, sets.offsets[1:-1])],
             "prefix": pa.ListArray.from_arrays(arrays.offsets_of(prefix_lengths), prefixes),
             "shared": arrays.binary_rows(shared, offsets),
+            "anchor": anchors,
+            "typicality": typicality,
         }
     )
 
@@ -119,6 +125,9 @@ def ordered_shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> D
     set, its `prefix`, and in `shared` all its shingles that occur elsewhere, packed. Shingles that no other row
     has come first in the order and match nothing, so they are left out of the prefix. A row whose prefix is
     then empty cannot link, and its `shared` is left empty too.
+
+    `anchor` is the first of the prefix's commonest shingles, the likeliest to be in other prefixes too.
+    `typicality` is the frequency class of the rarest shingle, and highest for the original of many edited copies.
     """
     total_bytes = texts.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     n_blocks = max(shuffle_partitions(texts), math.ceil(total_bytes / BLOCK_BYTES))
@@ -132,7 +141,9 @@ def ordered_shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> D
         .groupBy("range")
         .applyInArrow(_range_frequencies, "sender long, range long, classes binary")
     )
-    described = StructType.fromDDL("text_hash long, size long, fingerprint binary, prefix array<long>, shared binary")
+    described = StructType.fromDDL(
+        "text_hash long, size long, fingerprint binary, prefix array<long>, shared binary, anchor long, typicality int"
+    )
     return blocks.cogroup(replies.groupBy("sender")).applyInArrow(
         lambda block, answers: _ordered_sets(block, answers, width, threshold),
         StructType([texts.schema["id"], *described]),
