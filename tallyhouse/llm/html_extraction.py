@@ -29,8 +29,8 @@ _MERGE_SALTS = 256
 
 # Elements that are pieces of an article, and never the container of one.
 _PROSE_TAGS = frozenset(f"{TEXT} p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre figure".split())
-# The share of its parent's prose that makes a container the home of the article, without and with the title.
-_DOMINANT_SHARE, _TITLED_SHARE = 0.6, 0.2
+# The share of its parent's prose that makes a container the article, without and with a title or tag that says so.
+_DOMINANT_SHARE, _MARKED_SHARE = 0.6, 0.15
 _MAX_LINK_SHARE = 0.6
 # Constants count a little, for the host whose few pages all carry the same article.
 _CONSTANT_WEIGHT = 0.1
@@ -105,14 +105,15 @@ def _article_parts(element: Element, node: Node) -> list[tuple[Element, Node]]:
     weights = {id(match): _prose(match) / match.pages for _, match in children}
     total = sum(weights.values())
 
-    def claim(child: Element, match: Node) -> tuple[bool, bool, float]:
+    def claim(child: Element, match: Node) -> tuple[bool, bool, bool, float]:
         weight = weights[id(match)]
-        titled = child.has_title and (child.tag == "article" or weight >= _TITLED_SHARE * total)
-        return titled, weight >= _DOMINANT_SHARE * total or child.tag in ("article", "main"), weight
+        titled = child.has_title and (child.tag == "article" or weight >= _MARKED_SHARE * total)
+        declared = child.tag in ("article", "main") and weight >= _MARKED_SHARE * total
+        return titled, declared, weight >= _DOMINANT_SHARE * total, weight
 
     containers = [pair for pair in children if pair[0].tag not in _PROSE_TAGS]
     best = max(containers, key=lambda pair: claim(*pair), default=None)
-    if best is None or not any(claim(*best)[:2]):
+    if best is None or not any(claim(*best)[:-1]):
         return [(element, node)]
     parts = []
     for child, match in children:
