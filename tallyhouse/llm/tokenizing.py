@@ -12,7 +12,8 @@ from tallyhouse.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
+_PLAIN_STEM = "^[A-Za-zÀ-ÖØ-öø-žЀ-џ]+$"
 _TRAILING_MARKS = ".,;:!?#$%&*"
 _PROBE = "Two  Words, one\tline.\nÉtÉ!! it's 12.5%, (ABC)*** a&& ΟΔΟΣ? 漢字; x:  y$#"
 
@@ -34,6 +35,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix and token and token.endswith(suffix)) for token in tokens])
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._word_by_word(probe)[0], self._text_by_text(probe)[0])
 
@@ -56,26 +60,36 @@ class TextEncoder:
     def _recall(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        content, offsets = arrays.flat_bytes(pa.array([self._remembered[word] for word in words], pa.binary()))
+        found = list(map(self._remembered.get, words))
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        for of_letters in (True, False):
+            places = [at for at in missing if words[at].isalpha() == of_letters]
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                for at, ids in zip(some, self._encode_words([words[at] for at in some], of_letters)):
+                    found[at] = self._remembered[words[at]] = ids
+        content, offsets = arrays.flat_bytes(pa.array(found, pa.binary()))
         return content.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        ends = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._remembered.update(zip(words, [packed[start:end] for start, end in zip(ends, ends[1:])]))
+    def _encode_words(self, words: list[str], of_letters: bool) -> list[bytes]:
+        """Words of letters are told apart by the tokens that end a word, at half the cost of tracking their places."""
+        ends = ()
+        if of_letters:
+            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids, ends = np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, range(len(words)), "right")
+        packed, bounds = ids.tobytes(), [0, *(ends * ID_TYPE.itemsize).tolist()]
+        return [packed[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:
     """Two strings per word: its letters with A-Z lower-cased and the marks after them, or else itself and ''."""
     content, offsets = arrays.flat_bytes(words)
     stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
-    plain = arrays.as_numpy(pc.match_substring_regex(stems, r"^[\p{Latin}\p{Cyrillic}]+$")) & arrays.as_numpy(
-        pc.utf8_is_alpha(stems)
-    )
+    plain = arrays.as_numpy(pc.match_substring_regex(stems, _PLAIN_STEM))
     cuts = np.repeat(offsets, 2)[1:]
     cuts[1::2] = np.where(plain, offsets[:-1] + arrays.as_numpy(pc.binary_length(stems)), offsets[1:])
     halves = arrays.binary_rows(content, cuts).view(pa.string())
