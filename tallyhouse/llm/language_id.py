@@ -155,25 +155,28 @@ def _duels(families: Sequence[Sequence[str]]) -> list[tuple[Sequence[str], Seque
     return [*combinations(families, 2), *within]
 
 
-def _training_sample(labelled: DataFrame, per_language: int) -> tuple[DataFrame, list[str]]:
-    """The features of the distinct texts with the least hashes in each language, and the languages.
-
-    `turn` numbers a language's texts, so that a side of several languages can take from each in turn.
-    """
-    labelled = labelled.withColumn("lot", F.xxhash64("text"))
-    lots = top_per_group(labelled.select("lang", "lot").distinct(), ["lang"], ["lot"], per_language)
-    # So many languages already need too many machines, which the caller refuses.
-    last_lots = lots.groupBy("lang").agg(F.max("lot")).limit(MAX_MACHINES).collect()
-    cutoffs = literal_table(labelled.sparkSession, last_lots, "lang string, last_lot long")
+def _examples(labelled: DataFrame, sample: DataFrame, duels: list, per_side: int) -> DataFrame:
+    """The `features` and `side` of each `machine`'s texts. A side of several languages takes from each in turn."""
+    roles = literal_table(
+        labelled.sparkSession,
+        [
+            (language, machine, side)
+            for machine, duel in enumerate(duels)
+            for side, members in zip((1, -1), duel)
+            for language in members
+        ],
+        "lang string, machine int, side int",
+    )
+    cast = top_per_group(sample.join(F.broadcast(roles), "lang"), ["machine", "side"], ["turn", "lang"], per_side)
+    cutoffs = sample.groupBy("lang").agg(F.max("lot").alias("last_lot"))
     featurize = text_function(_sparse_features, "binary", _ROWS_PER_SLICE)
-    sample = (
+    return (
         labelled.join(F.broadcast(cutoffs), "lang")
         .where("lot <= last_lot")
-        .select("lang", "lot", featurize("text").alias("features"))
         .dropDuplicates(["lang", "lot"])
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+        .select("lang", "lot", featurize("text").alias("features"))
+        .join(cast, ["lang", "lot"])
     )
-    return sample, [language for language, _ in last_lots]
 
 
 def train_language_identifier(
@@ -191,25 +194,16 @@ def train_language_identifier(
     """
     labelled = documents.select(named(language_column).alias("lang"), named(text_column).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample, languages = _training_sample(labelled, examples_per_side)
-    learned = _grouped(languages, families)
+    labelled = labelled.withColumn("lot", F.xxhash64("text"))
+    lots = top_per_group(labelled.select("lang", "lot").distinct(), ["lang"], ["lot"], examples_per_side)
+    sample = materialize(lots.withColumnRenamed("position", "turn"))
+    # Any more languages than this need too many machines, and are refused below.
+    learned = _grouped([row.lang for row in sample.where("turn = 1").take(MAX_MACHINES + 2)], families)
     duels = _duels(learned)
     if len(duels) > MAX_MACHINES:
         raise ValueError(f"These languages need {len(duels)} machines or more; group them into families")
 
-    roles = literal_table(
-        documents.sparkSession,
-        [
-            (language, machine, side)
-            for machine, duel in enumerate(duels)
-            for side, members in zip((1, -1), duel)
-            for language in members
-        ],
-        "lang string, machine int, side int",
-    )
-    examples = top_per_group(
-        sample.join(F.broadcast(roles), "lang"), ["machine", "side"], ["turn", "lang"], examples_per_side
-    )
+    examples = _examples(labelled, sample, duels, examples_per_side)
     fitted = spread(examples, "machine").groupBy("machine").applyInArrow(_fit_machine, "machine int, weights binary")
     packed = b"".join(weights for _, weights in sorted(fitted.collect()))
     return LanguageIdentifier(learned, np.frombuffer(packed, np.float32).reshape(len(duels), _N_FEATURES))
