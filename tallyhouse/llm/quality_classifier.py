@@ -122,10 +122,11 @@ def _prior_strength(sites: DataFrame, parent: Sequence[str]) -> float:
     return min(max(noise / scatter, _MIN_STRENGTH), _MAX_STRENGTH) if scatter > 0 else _MAX_STRENGTH
 
 
-def _with_site_priors(scored: DataFrame) -> DataFrame:
-    """Add `host_prior` and `path_prior` to rows with `host`, `path` and their own probability `alone`.
+def _site_priors(scored: DataFrame) -> tuple[DataFrame, float]:
+    """For each `host` and `path`: its `n` documents, the expected `good` ones, and the `host_prior` of its share.
 
-    A document is left out of its path's count, and a path out of its host's, so that no evidence counts twice.
+    A path is left out of its own host's count, so that no evidence counts twice. The second result is the
+    number of documents that the host's prior is worth to a path.
     """
     totals = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     documents = scored.select("host", "path", F.lit(1.0).alias("n"), F.col("alone").alias("good"))
@@ -136,9 +137,7 @@ def _with_site_priors(scored: DataFrame) -> DataFrame:
 
     host_prior = (F.expr("host_good - good") + host_strength * overall) / (F.expr("host_n - n") + host_strength)
     sites = join_null_safe(paths, hosts.toDF("host", "host_n", "host_good"), ["host"], "inner")
-    sites = measured_for_join(sites.select("host", "path", "n", "good", host_prior.alias("host_prior")))
-    path_prior = (F.expr("good - alone") + path_strength * F.col("host_prior")) / (F.col("n") - 1 + path_strength)
-    return join_null_safe(scored, sites, ["host", "path"], "left").withColumn("path_prior", path_prior)
+    return measured_for_join(sites.select("host", "path", "n", "good", host_prior.alias("host_prior"))), path_strength
 
 
 def _corpus_log_odds(evidence: DataFrame) -> float:
@@ -170,8 +169,17 @@ def _judged(
         text_statistics(named(text_column)).alias("statistics"),
     )
     evidence = classifier.evidence(F.col("statistics")).alias("evidence")
-    scored = materialize(measured.select("row", "host", "path", evidence, "statistics.n_words"))
-    scored = _with_site_priors(scored.withColumn("alone", logistic(F.col("evidence") + _corpus_log_odds(scored))))
+    scored = measured.select("row", "host", "path", evidence, "statistics.n_words")
+    # Measuring the texts a second time costs less than storing a copy of them.
+    if keep is None or text_column in keep:
+        stored = materialize(scored.drop("row"))
+    else:
+        scored = stored = materialize(scored)
+    alone = logistic(F.col("evidence") + _corpus_log_odds(stored))
+    sites, path_strength = _site_priors(stored.withColumn("alone", alone))
+    # A document is left out of its own path's count.
+    path_prior = (F.col("good") - alone + path_strength * F.col("host_prior")) / (F.col("n") - 1 + path_strength)
+    scored = join_null_safe(scored, sites, ["host", "path"], "left").withColumn("path_prior", path_prior)
     prior = F.least(F.greatest("path_prior", F.lit(1e-9)), F.lit(1 - 1e-9))
     quality = logistic(F.col("evidence") + F.log(prior / (1 - prior)))
     return scored.withColumn("quality", F.when(F.col("n_words") > 0, quality).otherwise(0.0))
@@ -191,7 +199,8 @@ def score_quality(
 
     `evidence` is the classifier's log-likelihood ratio, `host_prior` and `path_prior` the shrunken shares of
     good documents around it, `quality` the posterior probability and `kept` whether that reaches `threshold`.
-    Texts are read once and whole. Sites are counted by grouped aggregation, so a hot one costs nothing extra.
+    Texts are read whole, and twice only if they are kept. Sites are counted by grouped aggregation, so a hot one
+    costs nothing extra.
 
     A null or blank text has quality 0. A null host or path is a site like any other. Every repeat of a row counts.
     """
