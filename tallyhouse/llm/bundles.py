@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import as_numpy, offsets_of
+from tallyhouse.llm.columns import bound_batches
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize, materialize_measured
@@ -157,6 +158,7 @@ def _verify_batch(batch: pa.RecordBatch, compare: Comparison) -> pa.RecordBatch:
 
 def verify(candidates: DataFrame, compare: Comparison) -> DataFrame:
     """For each `item` that has `links` in a tile: their number, and a `root` that the tile connects it to."""
+    bound_batches(candidates.sparkSession)
     item_type = candidates.select("left.members.item").schema[0].dataType.elementType
     schema = StructType().add("item", item_type).add("root", item_type).add("links", "long")
     return materialize(candidates.mapInArrow(lambda batches: (_verify_batch(one, compare) for one in batches), schema))

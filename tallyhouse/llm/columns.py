@@ -7,11 +7,13 @@ clash with them. A result column replaces a carried one of the same name.
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import SLICE_ROWS, text_slices
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -31,6 +33,15 @@ def with_results(rows: DataFrame, /, **results: Column) -> DataFrame:
     )
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session has chosen a size itself. Results are the same.
+
+    Texts fill the default of 64 MB, and each task holds several copies of a batch on and off the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, max_rows: int = SLICE_ROWS
 ) -> Callable[[Column], Column]:
@@ -39,6 +50,7 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part].fill_null("")) for part in text_slices(texts, max_rows=max_rows)])
 
+    bound_batches(SparkSession.active())
     # Otherwise Spark copies the call into every filter on its result, and reads each text again.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm import wrappers
 from tallyhouse.llm.arrays import text_slices
-from tallyhouse.llm.columns import carried, named, with_results
+from tallyhouse.llm.columns import bound_batches, carried, named, with_results
 from tallyhouse.llm.html_tokens import TEXT, Element, read_page
 from tallyhouse.llm.urls import host_of
 from tallyhouse.llm.wrappers import Node
@@ -73,6 +73,7 @@ def infer_wrappers(pages: DataFrame, *, url_column: str = "url", html_column: st
 
     Alignment is greedy, so the form of a wrapper can depend on the order in which pages are stored.
     """
+    bound_batches(pages.sparkSession)
     known = pages.select(host_of(named(url_column)).alias("host"), named(html_column).alias("html"))
     partial = known.where("host IS NOT NULL AND html != ''").mapInArrow(_fold_pages, _WRAPPER_SCHEMA)
     for spread_by in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))], ["host"]):
@@ -175,6 +176,7 @@ def extract_main_text(
                 texts = [main_text(html, wrapper and load(wrapper)) for html, wrapper in pairs]
                 yield pa.record_batch({"row": batch["row"][part], "text": pa.array(texts, pa.string())})
 
+    bound_batches(pages.sparkSession)
     matched = rows.join(measured_for_join(site_wrappers), "host", "left").drop("host")
     extracted = matched.mapInArrow(extract, StructType([rows.schema["row"]]).add("text", "string"))
     return with_results(extracted, text=F.col("text"), n_chars=F.length("text").cast("long"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.columns import carried, named, with_results
+from tallyhouse.llm.columns import bound_batches, carried, named, with_results
 from tallyhouse.llm.packing_plan import Pattern, plan_sequences
 from tallyhouse.llm.tokenizing import TextEncoder
 from tallyhouse.operators.frames import literal_table
@@ -51,6 +51,7 @@ def cut_into_pieces(
                 columns = [batch["id"][part].take(owners), numbers.astype(np.int32), numbers * capacity, lengths, packed]
                 yield pa.record_batch(columns, schema.names)
 
+    bound_batches(documents.sparkSession)
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.columns import carried, named, with_results
+from tallyhouse.llm.columns import bound_batches, carried, named, with_results
 
 _SPACE_MARK = "▁"
 _REPLACEMENT = "�".encode()
@@ -235,6 +235,7 @@ def sample_segmentations(
                 lossless = pc.equal(decode_ids(ids, vocabulary), originals).fill_null(True)
                 yield pa.record_batch([keys, ids, lossless], schema.names)
 
+    bound_batches(documents.sparkSession)
     return texts.mapInArrow(encode, schema).withColumnRenamed("key", key_column)
 
 
@@ -250,4 +251,5 @@ def decode_segmentations(encoded: DataFrame, vocabulary: PieceVocabulary, *, ids
         sizes = arrays.as_numpy(pc.list_value_length(ids).fill_null(0))
         return pa.concat_arrays([decode_ids(ids[part], vocabulary) for part in arrays.slices(sizes)])
 
+    bound_batches(encoded.sparkSession)
     return with_results(encoded.select(carried(encoded), named(ids_column).alias("ids")), text=decode("ids"))
