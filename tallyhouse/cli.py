@@ -1,4 +1,4 @@
-"""Load, model and check consumer-goods sales on Spark. Exits with 1 if a data-quality rule fails."""
+"""Load, model and check consumer-goods sales on Spark. Exits with 1 if a load is refused or a rule fails."""
 
 import argparse
 import inspect
@@ -11,7 +11,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.listing import all_jobs
+from tallyhouse.operators.cleaning import MissingColumns
 from tallyhouse.plans import models, refresh, withdrawal
+from tallyhouse.quality.admission import RefusedLoad
 from tallyhouse.quality.checks import RulesFailed
 from tallyhouse.quality.rules import STAGING_RULES
 from tallyhouse.schemas import SHEETS
@@ -34,7 +36,8 @@ def _refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         return refresh.refresh_from_workbooks(files, warehouse, given.run_at, report_only=given.report_only)
     options = {"date_format": given.date_format, "report_only": given.report_only}
     if day := given.delivery:
-        return refresh.refresh_from_delivery(extracts.delivery(day), warehouse, given.run_at, delivered_on=day, **options)
+        sheets = extracts.delivery(day)
+        return refresh.refresh_from_delivery(sheets, warehouse, given.run_at, delivered_on=day, **options)
     return refresh.refresh(extracts.sheets(), warehouse, given.run_at, **options)
 
 
@@ -131,7 +134,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = given.action(SparkSession.getActiveSession() or start_session(), given)
-    except RulesFailed as failure:
+    except (MissingColumns, RefusedLoad, RulesFailed) as failure:
         log.error("%s", failure)
         return 1
     if given.output:

@@ -22,7 +22,7 @@ def _pick_next(rows: DataFrame) -> DataFrame:
 
 
 def _shared_baskets(baskets: DataFrame) -> DataFrame:
-    """The total `count` of the baskets that each `item` and `companion` share. A pair is counted once, then mirrored."""
+    """The total `count` of baskets shared by each `item` and `companion`, counted once and then mirrored."""
     return (
         _pick_next(baskets)
         .select("item", "count", F.explode("items").alias("companion"))

@@ -146,7 +146,8 @@ class AppendTable(_MarkedTable):
     def loads(self) -> list[int]:
         """The numbers of the completed loads that no later one supersedes, in order."""
         committed = set(self._commits())
-        claims = (path.removeprefix("load=").split(f"/{_SUPERSEDES}") for path in self.location.find(f"*/{_SUPERSEDES}*"))
+        markers = self.location.find(f"*/{_SUPERSEDES}*")
+        claims = (path.removeprefix("load=").split(f"/{_SUPERSEDES}") for path in markers)
         gone = [range(int(first), int(load)) for load, first in claims if int(load) in committed]
         return sorted(load for load in committed if not any(load in stretch for stretch in gone))
 

@@ -97,7 +97,8 @@ def test_dates_are_read_by_the_declared_format_alone(spark, configure):
     sheet = sheet.withColumn("transaction_date", sheet.notes)
 
     def read(date_format: str, **options) -> list:
-        return [day for (day,) in rows_of(clean(sheet, TRANSACTIONS, date_format=date_format, **options), "transaction_date")]
+        cleaned = clean(sheet, TRANSACTIONS, date_format=date_format, **options)
+        return [row.transaction_date for row in cleaned.collect()]
 
     assert read("dd/MM/yyyy", strict_dates=False) == [date(2024, 3, 5), date(2011, 12, 30), None, None, None]
     assert read("MM/dd/yyyy", strict_dates=False) == [date(2024, 5, 3), None, None, None, None]

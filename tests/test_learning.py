@@ -203,7 +203,8 @@ def test_a_spike_in_an_intermittent_series_and_a_final_outage_are_flagged(spark,
     trading["Young"] = days[-12:]
     spikes = {("Alternate", days[140]), ("Young", days[-5])}
     rows = [
-        sale(distributor_id=region, transaction_date=day, quantity=chance.randint(90, 110) * 1000 ** ((region, day) in spikes))
+        sale(distributor_id=region, transaction_date=day, quantity=chance.randint(90, 110))
+        | ({"quantity": 100_000} if (region, day) in spikes else {})
         for region, open_days in trading.items()
         for day in open_days
     ]

@@ -93,7 +93,7 @@ def test_the_opening_run_is_stamped_before_the_daily_ones(spark, messy_dir, ware
     assert len(instants) == 4 and instants == sorted(set(instants))
 
 
-def test_a_stopped_withdrawal_ends_as_if_the_delivery_had_never_come(spark, messy_dir, warehouse, tmp_path, monkeypatch):
+def test_a_stopped_withdrawal_ends_as_if_nothing_had_come(spark, messy_dir, warehouse, tmp_path, monkeypatch):
     sheets, deliveries = messy_tables(seed=1)
     others = {sheet: [row for row in rows if row["delivered_on"] > JAN_3] for sheet, rows in deliveries.items()}
     extracts, spared = Extracts(spark, messy_dir), Warehouse.at(spark)
@@ -120,7 +120,8 @@ def test_a_stopped_withdrawal_ends_as_if_the_delivery_had_never_come(spark, mess
 
 
 def test_withdrawing_again_or_a_day_without_a_delivery_changes_no_fact(spark, warehouse, tmp_path):
-    delivered = [sale("x", delivered_on=JAN_2), sale("x", quantity=2, delivered_on=JAN_3), sale("y", delivered_on=JAN_3)]
+    delivered = [sale("x", delivered_on=JAN_2), sale("x", quantity=2, delivered_on=JAN_3)]
+    delivered.append(sale("y", delivered_on=JAN_3))
     folder = write_folder(tmp_path / "inputs", HAND_WORKED, {TRANSACTIONS: delivered})
     for run in due_runs(Extracts(spark, folder), warehouse):
         run.load(warehouse)

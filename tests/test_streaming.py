@@ -171,4 +171,5 @@ def test_every_workbook_is_taken_exactly_once(spark, warehouse, tmp_path, monkey
     assert_same_rows(rows_of(warehouse.read_table(AUDIT, "oversized_values")), oversized)
 
     arrive("alone.xlsx", b"")
-    assert ("alone.xlsx", "unreadable", 0, 0, 0, 0) in rows_of(streams.stream_workbook_intake(spark, str(folder), warehouse))
+    logged = rows_of(streams.stream_workbook_intake(spark, str(folder), warehouse))
+    assert ("alone.xlsx", "unreadable", 0, 0, 0, 0) in logged
