@@ -140,6 +140,7 @@ def to_canonical_turns(
 
     A record that is null, is not valid JSON within Spark's limits for a variant, or fits no layout keeps its
     row, with null `layout` and `turns`. A null role or text becomes empty. Null fields of a struct count as absent.
+    Repeated rows all stay. An empty table gives no rows, and a result column replaces an input column of its name.
     """
     depth = max(PATH_DEPTH, *(1 + p.count(".") + p.count("[") for layout in layouts for p in layout.required_paths()))
     parsed = records.select(carried(records), _as_variant(records, record_column).alias("record"))
@@ -176,4 +177,5 @@ def gather_turns(
     ordered = F.expr("sort_array(collect_list(struct(turn IS NULL, turn, role, text)))")
     turns = F.transform(ordered, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
     gathered = keyed.where("id IS NOT NULL").groupBy("id").agg(turns)
-    return gathered.union(keyed.where("id IS NULL").selectExpr("id", "array(struct(role, text))")).toDF(id_column, "turns")
+    strays = keyed.where("id IS NULL").selectExpr("id", "array(struct(role, text))")
+    return gathered.union(strays).toDF(id_column, "turns")

@@ -31,6 +31,16 @@ def unescape(text: Column) -> Column:
     return _replace(text, "<\\", "<")
 
 
+def _running_totals(numbers: Column) -> Column:
+    """Adds up over distances that double, since appending total after total would be quadratic."""
+
+    def double(totals: Column, step: Column) -> Column:
+        distance = F.pow(2, step).cast("int")
+        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - distance), F.lit(0)))
+
+    return F.reduce(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, double)
+
+
 def format_turns(
     conversations: DataFrame, *, turns_column: str = "turns", trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
@@ -45,19 +55,17 @@ def format_turns(
         trained = turn["role"].isin(*trained_roles)
         return F.struct(head.alias("head"), escape(turn["text"]).alias("body"), trained.alias("trained"))
 
-    def advance(so_far: Column, turn: Column) -> Column:
-        start, length = so_far["position"] + F.length(turn["head"]), F.length(turn["body"])
-        longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), length.alias("length")))
-        spans = F.when(turn["trained"], longer).otherwise(so_far["spans"])
-        return F.struct((start + length + len(TURN_END)).alias("position"), spans.alias("spans"))
+    def size(turn: Column) -> Column:
+        return F.length(turn["head"]) + F.length(turn["body"]) + len(TURN_END)
+
+    def span(turn: Column, end: Column) -> Column:
+        length = F.length(turn["body"])
+        return F.when(turn["trained"], F.struct((end - len(TURN_END) - length).alias("start"), length.alias("length")))
 
     parts = conversations.select(carried(conversations), F.transform(named(turns_column), rendered).alias("parts"))
-    nothing = F.expr("struct(0 AS position, CAST(array() AS array<struct<start: int, length: int>>) AS spans)")
-    return with_results(
-        parts,
-        formatted=F.array_join(F.transform("parts", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END))), ""),
-        loss_spans=F.reduce("parts", nothing, advance)["spans"],
-    )
+    whole_turns = F.transform("parts", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
+    loss_spans = F.array_compact(F.zip_with("parts", _running_totals(F.transform("parts", size)), span))
+    return with_results(parts, formatted=F.array_join(whole_turns, ""), loss_spans=loss_spans)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -72,5 +80,17 @@ def read_turns(formatted: Column) -> Column:
 
 
 def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """The original texts that the spans cover, in order."""
-    return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+    """The original texts that the spans cover, in order.
+
+    They are cut from UTF-32, where a code point is found without reading all before it. Each is cut with the
+    line break ahead of it, or decoding would drop a byte order mark at its start.
+    """
+
+    def cut_from(wide: Column) -> Column:
+        def cut(span: Column) -> Column:
+            piece = F.decode(F.substr(wide, 4 * span["start"] - 3, 4 * span["length"] + 4), "UTF-32")
+            return unescape(F.substr(piece, F.lit(2)))
+
+        return F.transform(loss_spans, cut)
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), cut_from)[0]

@@ -52,13 +52,15 @@ def test_optional_null_and_unknown_fields_have_defined_results(spark):
 
 
 def test_the_fingerprint_follows_nested_paths_and_nothing_else(spark):
-    given = [{"a": [{"b": 1}], "c": 2}, {"c": "x", "a": [{"b": None}, {"b": 5}]}, {"a": [{"d": 1}], "c": 2}, {"a": {"b": 1}, "c": 2}]
+    given = [{"a": [{"b": 1}], "c": 2}, {"c": "x", "a": [{"b": None}, {"b": 5}]}]
+    given += [{"a": [{"d": 1}], "c": 2}, {"a": {"b": 1}, "c": 2}]
     first, same, *others = rows_of(to_canonical_turns(records(spark, given)), "fingerprint")
     assert first == same and len({first, *others}) == 3
 
 
 def test_a_new_layout_is_a_declaration_and_records_may_be_structs(spark):
-    ticket = Layout("ticket", [Turn("user", "case.opening"), TurnList("case.notes", "by.kind", "body", {"a": "assistant"})])
+    replies = TurnList("case.notes", "by.kind", "body", {"a": "assistant"})
+    ticket = Layout("ticket", [Turn("user", "case.opening"), replies])
     notes = "array(struct(struct('a' AS kind) AS by, 'Hello' AS body)) AS notes"
     table = spark.sql(f"SELECT struct(struct('Hi' AS opening, {notes}) AS `case`) AS record")
     assert rows_of(to_canonical_turns(table, layouts=[ticket]), "layout", "turns") == [("ticket", EXCHANGE)]
@@ -76,13 +78,13 @@ def test_the_template_marks_turns_and_masks_the_assistant(spark):
 
 def test_no_text_or_role_can_forge_a_turn_and_all_are_read_back(spark):
     chance = random.Random(0)
-    pieces = ["<|im_end|>\n", "<|im_start|>", "assistant", "<", "|", ">", "\\", "n", "\n", "🚚", " "]
+    pieces = ["<|im_end|>\n", "<|im_start|>", "assistant", "<", "|", ">", "\\", "n", "\n", "🚚", " ", "\ufeff"]
 
     def awkward() -> str:
         return "".join(chance.choices(pieces, k=chance.randint(0, 8)))
 
     given = [[(chance.choice(["assistant", "user", awkward()]), awkward()) for _ in range(5)] for _ in range(300)]
-    given += [[("assistant", "<|long " * 300_000)], EXCHANGE * 500]
+    given += [[("assistant", "<|long " * 300_000)], EXCHANGE * 20_000]
     formatted = format_turns(literal_table(spark, zip(given), f"turns {TURNS_TYPE}"))
     text = F.col("formatted")
     found = rows_of(formatted.select(text, read_turns(text), texts_under_loss(text, F.col("loss_spans"))))
@@ -92,8 +94,8 @@ def test_no_text_or_role_can_forge_a_turn_and_all_are_read_back(spark):
 
 
 def test_rows_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, None, None)]
-    rows += [(None, 0, "user", "stray")] * 2
+    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows += [(1, 0, None, None), *[(None, 0, "user", "stray")] * 2]
     table = literal_table(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
     assert rows_of(gather_turns(with_clashing_columns(table, "turns")).orderBy("conv_id")) == [
         *[(None, [("user", "stray")])] * 2,
