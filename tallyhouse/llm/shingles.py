@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import shuffle_partitions
+from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.storage.scratch import materialize
 
 BLOCK_BYTES = 3 << 20
 BLOCKS_PER_RANGE = 3
@@ -129,10 +131,27 @@ def ordered_shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> D
     `anchor` is the first of the prefix's commonest shingles, the likeliest to be in other prefixes too.
     `typicality` is the frequency class of the rarest shingle, and highest for the original of many edited copies.
     """
-    total_bytes = texts.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(shuffle_partitions(texts), math.ceil(total_bytes / BLOCK_BYTES))
+    hashed, keys = texts.withColumn("text_hash", F.xxhash64("text")), ["id", "text_hash"]
+    sizes = hashed.groupBy(*keys).agg(
+        F.count("*").alias("times"), F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES).alias("bytes")
+    )
+    overfills = F.expr(f"times > 2 AND bytes > {BLOCK_BYTES}")
+    total_bytes, n_overfilling = sizes.agg(F.nvl(F.sum("bytes"), F.lit(0)), F.count_if(overfills)).first()
+    if not n_overfilling:
+        return _described_in_blocks(hashed, total_bytes, width, threshold)
+
+    # Repeats of one row share a block. Where they would overfill it, two stand in for all.
+    repeated = materialize(sizes.where(overfills).select(*keys))
+    repeats, others = (join_null_safe(hashed, repeated, keys, how) for how in ("left_semi", "left_anti"))
+    once = materialize(repeats.dropDuplicates(keys))
+    described = materialize(_described_in_blocks(others.union(once).union(once), total_bytes, width, threshold))
+    stand_ins, rest = (join_null_safe(described, repeated, keys, how) for how in ("left_semi", "left_anti"))
+    return rest.unionByName(join_null_safe(repeats.select(*keys), stand_ins.dropDuplicates(keys), keys, "inner"))
+
+
+def _described_in_blocks(hashed: DataFrame, total_bytes: int, width: int, threshold: Fraction) -> DataFrame:
+    n_blocks = max(shuffle_partitions(hashed), math.ceil(total_bytes / BLOCK_BYTES))
     n_ranges = math.ceil(n_blocks / BLOCKS_PER_RANGE)
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     blocks = hashed.withColumn("block", F.pmod(F.xxhash64("id", "text_hash"), F.lit(n_blocks))).groupBy("block")
     replies = (
         blocks.applyInArrow(
@@ -146,5 +165,5 @@ def ordered_shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> D
     )
     return blocks.cogroup(replies.groupBy("sender")).applyInArrow(
         lambda block, answers: _ordered_sets(block, answers, width, threshold),
-        StructType([texts.schema["id"], *described]),
+        StructType([hashed.schema["id"], *described]),
     )

@@ -31,7 +31,8 @@ def brute_force(rows: list[tuple], width: int, threshold: float) -> list[tuple]:
         common = len(sets[a] & sets[b])
         return common > 0 and common >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - common)
 
-    return [(key, len(own), least, links) for key, own, (links, least) in zip(ids, sets, links_and_components(ids, linked))]
+    found = links_and_components(ids, linked)
+    return [(key, len(own), least, links) for key, own, (links, least) in zip(ids, sets, found)]
 
 
 def edited(text: str, chance: random.Random) -> str:
@@ -87,6 +88,14 @@ def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     assert [component for (component,) in rows_of(found.orderBy("doc_id"), "component_id")] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_a_row_that_is_repeated_beyond_a_block_keeps_all_its_repeats(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.shingles.BLOCK_BYTES", 5_000)
+    first, second = (prose(random.Random(seed), 50) for seed in range(2))
+    rows = [(5, first), (6, second), (None, second)] * 40 + [(1, f"{first} more"), (2, "alone")]
+    found = jaccard_join(documents(spark, rows), count_links=True)
+    assert_same_rows(rows_of(found), brute_force(rows, 5, 0.8))
+
+
 def test_a_passage_that_many_documents_share_makes_no_candidates(spark):
     chance = random.Random(0)
     passage = prose(chance, 100)
