@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import SLICE_ROWS, text_slices
+from tallyhouse.storage.scratch import materialize
 
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -33,6 +34,17 @@ def with_results(rows: DataFrame, /, **results: Column) -> DataFrame:
     )
 
 
+def store_measures(measured: DataFrame, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """For an operator that learns from all rows before it judges them: what to learn from, and what to judge.
+
+    If `row` carries the texts, they are measured a second time, which costs less than storing a copy of them.
+    """
+    if text_column in measured.schema["row"].dataType.names:
+        return materialize(measured.drop("row")), measured
+    stored = materialize(measured)
+    return stored, stored
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Have Spark send small batches to Python, unless the session has chosen a size itself. Results are the same.
 

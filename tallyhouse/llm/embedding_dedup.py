@@ -167,6 +167,7 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. So does a row
     with a null label or id; the latter has a null component and is kept. Repeated rows link with each other.
+    An empty table gives no rows, and other columns are not read.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1")

@@ -158,7 +158,9 @@ def extract_main_text(
     broadcast, and then Spark splits a hot host.
 
     A null or empty page, or one without an article, gives an empty text. A page without a host or wrapper is
-    judged by itself. Pages of any length are read whole, and repeated rows each get their text.
+    judged by itself. Pages of any length are read whole, and repeated rows each get their text. Of equal
+    candidates for the article the first wins. An empty table gives no rows, and a result column replaces an input
+    column of its name.
     """
     if site_wrappers is None:
         site_wrappers = infer_wrappers(pages, url_column=url_column, html_column=html_column)

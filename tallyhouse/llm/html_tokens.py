@@ -20,6 +20,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read some thousands of them.
+_NUMBERED_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # Kinds of HTML elements.
 _INLINE = frozenset(
@@ -81,7 +83,7 @@ class _PageReader:
 
     def text(self, text: str) -> None:
         if not self._muted:
-            self._pending.append(unescape(text))
+            self._pending.append(unescape(_NUMBERED_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += len(text.strip()) if self._in_link else 0
 
     def inline(self, tag: str, closing: bool, attributes: str) -> None:

@@ -205,7 +205,7 @@ def jaccard_join(
     all pairs of a crowd of near copies must then be verified, where otherwise it is enough to connect them.
 
     A null or blank text links with nothing. So does a row without an id, whose component is null. Repeated rows
-    link with each other.
+    link with each other. An empty table gives no rows.
     """
     texts = documents.select(named(id_column).alias("id"), named(text_column).alias("text"))
     joined = _joined(texts, shingle_words, threshold, bundle_shingles, count_links)

@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
@@ -39,7 +39,7 @@ MAX_MACHINES = 2048
 _FEATURE_BITS = 13
 _N_FEATURES = 1 << _FEATURE_BITS
 _GRAM_SIZES = (2, 3, 4)
-_ROWS_PER_SLICE = 256
+_ROWS_PER_SLICE, _BYTES_PER_STEP = 256, 2 * arrays.SLICE_BYTES
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _COST = 10.0
 _MAX_EPOCHS, _TOLERANCE = 30, 0.05
@@ -54,15 +54,17 @@ def _features(texts: pa.Array) -> np.ndarray:
     content = np.where(is_letter, content, np.uint8(0))
     # Blanks around each text keep n-grams from reaching into its neighbours.
     margin = max(_GRAM_SIZES) - 1
-    content = np.insert(content, np.repeat(offsets, margin), 0).astype(np.uint32)
-    rows = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, np.diff(offsets) + margin)
+    content = np.insert(content, np.repeat(offsets, margin), 0)
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets) + margin)
 
     counts = np.zeros(len(texts) * _N_FEATURES, np.float32)
-    grams = content[margin:]
-    for size in _GRAM_SIZES:
-        grams = (grams << np.uint32(8)) | content[margin - size + 1 : 1 - size]
-        buckets = grams * (_HASH_MULTIPLIER + np.uint32(2 * size)) >> np.uint32(32 - _FEATURE_BITS)
-        counts += np.bincount(rows + buckets, minlength=len(counts))
+    for start in range(0, len(rows), _BYTES_PER_STEP):
+        window = content[start : start + _BYTES_PER_STEP + margin].astype(np.uint32)
+        grams = window[margin:]
+        for size in _GRAM_SIZES:
+            grams = (grams << np.uint32(8)) | window[margin - size + 1 : 1 - size]
+            buckets = grams * (_HASH_MULTIPLIER + np.uint32(2 * size)) >> np.uint32(32 - _FEATURE_BITS)
+            counts += np.bincount(rows[start : start + _BYTES_PER_STEP] + buckets, minlength=len(counts))
     counts = counts.reshape(len(texts), _N_FEATURES)
     # N-grams of blanks only all hash to the first feature, and say nothing about the language.
     counts[:, 0] = 0
@@ -219,7 +221,8 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, *,
 
     The score, from 0 to 1, is the product of the confidences of the two steps. A text that is null or has no
     letter gets `und` and 0, and so does every text if no language was learned. Ties go to the first language
-    in alphabetical order. Texts of any length are read whole.
+    in alphabetical order. Texts of any length are read whole, and repeated rows each get their prediction. An
+    empty table gives no rows, and a result column replaces an input column of its name.
     """
     predicted = _predicted(documents, identifier, text_column)
     return with_results(predicted, lang_pred=F.col("prediction.language"), score=F.col("prediction.score"))

@@ -48,8 +48,8 @@ def cut_into_pieces(
                 numbers = np.arange(len(owners)) - firsts[owners]
                 lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
                 packed = arrays.binary_rows(np.insert(ids, offsets[1:], separator_id), arrays.offsets_of(lengths))
-                columns = [batch["id"][part].take(owners), numbers.astype(np.int32), numbers * capacity, lengths, packed]
-                yield pa.record_batch(columns, schema.names)
+                places = [numbers.astype(np.int32), numbers * capacity, lengths]
+                yield pa.record_batch([batch["id"][part].take(owners), *places, packed], schema.names)
 
     bound_batches(documents.sparkSession)
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
@@ -91,7 +91,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, length_column: str =
     Sequences are first filled exactly, with a piece and up to three others whose lengths make up the rest; what
     is left goes by best fit. Only the histogram of lengths is collected, and only the plan is broadcast; both
     are bounded by `capacity`. Pieces of equal length, repeated rows too, take their places in input order.
-    A row whose length is null, under 1 or over `capacity` gets a null sequence and offset.
+    A row whose length is null, under 1 or over `capacity` gets a null sequence and offset. An empty table gives no
+    rows, and a result column replaces an input column of its name.
     """
     length = named(length_column).cast("long")
     stored = materialize(

@@ -221,10 +221,10 @@ def sample_segmentations(
     Returns the key, `ids`, and `lossless`: whether decoding them gave the text back. No other column is read
     and nothing is shuffled. Change `seed` for another epoch. Texts are not normalized, since that loses
     information. A null text gives null ids and an empty one none. A null key is a key like any other, and
-    repeated rows get the same ids.
+    repeated rows get the same ids. An empty table gives no rows.
     """
-    key = named(key_column)
-    texts = documents.select(key.alias("key"), F.xxhash64(F.lit(seed), key).alias("seed"), named(text_column).alias("text"))
+    key, text = named(key_column), named(text_column)
+    texts = documents.select(key.alias("key"), F.xxhash64(F.lit(seed), key).alias("seed"), text.alias("text"))
     schema = StructType([texts.schema["key"], *StructType.fromDDL("ids array<int>, lossless boolean")])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import carried, logistic, named, with_results
+from tallyhouse.llm.columns import carried, logistic, named, store_measures, with_results
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
 from tallyhouse.operators.joins import join_null_safe, measured_for_join
-from tallyhouse.storage.scratch import materialize, materialize_measured
+from tallyhouse.storage.scratch import materialize_measured
 
 _RIDGE = 0.1
 _MAX_NEWTON_STEPS = 50
@@ -42,7 +42,8 @@ class QualityClassifier:
 
     def evidence(self, statistics: Column) -> Column:
         """The logarithm of how much likelier these `text_statistics` are for a good text than for a bad one."""
-        return sum((weight * value for weight, value in zip(self.weights, _features(statistics))), F.lit(self.intercept))
+        terms = (weight * value for weight, value in zip(self.weights, _features(statistics)))
+        return sum(terms, F.lit(self.intercept))
 
 
 def _fit_logistic(features: np.ndarray, good: np.ndarray) -> QualityClassifier:
@@ -84,7 +85,7 @@ def train_quality_classifier(
     texts = documents.select(named(id_column).alias("id"), named(text_column).alias("text"))
     known = labels.select(named(id_column).alias("id"), named(label_column).cast("boolean").alias("good")).dropna()
     order = [F.xxhash64("id"), "good"]
-    chosen = known.join(texts, "id", "left_semi").distinct().orderBy(*order).limit(max_examples)
+    chosen = texts.select("id").join(known.distinct(), "id").distinct().orderBy(*order).limit(max_examples)
     examples = (
         texts.join(F.broadcast(chosen), "id")
         .select("id", "good", text_statistics(F.col("text")).alias("statistics"))
@@ -113,7 +114,11 @@ def _prior_strength(sites: DataFrame, parent: Sequence[str]) -> float:
         F.expr("sum(n * n)").alias("n_squares"),
     )
     between, within, between_freedom, within_freedom, weight = parents.selectExpr(
-        "sum(squares - good * good / n)", "sum(good - squares)", "sum(sites - 1)", "sum(n - sites)", "sum(n - n_squares / n)"
+        "sum(squares - good * good / n)",
+        "sum(good - squares)",
+        "sum(sites - 1)",
+        "sum(n - sites)",
+        "sum(n - n_squares / n)",
     ).first()
     if not between_freedom or not within_freedom:
         return _MAX_STRENGTH
@@ -130,7 +135,8 @@ def _site_priors(scored: DataFrame) -> tuple[DataFrame, float]:
     """
     totals = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     documents = scored.select("host", "path", F.lit(1.0).alias("n"), F.col("alone").alias("good"))
-    paths, corpus = materialize_measured(documents.groupBy("host", "path").agg(*totals), n=F.sum("n"), good=F.sum("good"))
+    by_path = documents.groupBy("host", "path").agg(*totals)
+    paths, corpus = materialize_measured(by_path, n=F.sum("n"), good=F.sum("good"))
     hosts = paths.groupBy("host").agg(*totals)
     overall = ((corpus["good"] or 0) + 1) / ((corpus["n"] or 0) + 2)
     host_strength, path_strength = _prior_strength(hosts, []), _prior_strength(paths, ["host"])
@@ -169,12 +175,7 @@ def _judged(
         text_statistics(named(text_column)).alias("statistics"),
     )
     evidence = classifier.evidence(F.col("statistics")).alias("evidence")
-    scored = measured.select("row", "host", "path", evidence, "statistics.n_words")
-    # Measuring the texts a second time costs less than storing a copy of them.
-    if keep is None or text_column in keep:
-        stored = materialize(scored.drop("row"))
-    else:
-        scored = stored = materialize(scored)
+    stored, scored = store_measures(measured.select("row", "host", "path", evidence, "statistics.n_words"), text_column)
     alone = logistic(F.col("evidence") + _corpus_log_odds(stored))
     sites, path_strength = _site_priors(stored.withColumn("alone", alone))
     # A document is left out of its own path's count.
@@ -203,6 +204,7 @@ def score_quality(
     costs nothing extra.
 
     A null or blank text has quality 0. A null host or path is a site like any other. Every repeat of a row counts.
+    An empty table gives no rows, and a result column replaces an input column of its name.
     """
     judged = _judged(documents, classifier, host, path, keep, text_column)
     results = {name: F.col(name) for name in ("evidence", "host_prior", "path_prior", "quality")}

@@ -13,9 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import carried, logistic, named, with_results
+from tallyhouse.llm.columns import carried, logistic, named, store_measures, with_results
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
-from tallyhouse.storage.scratch import materialize
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 # The model is fitted on the count of each pattern of votes, and this many rules make at most 531,441 patterns.
@@ -120,16 +119,20 @@ def apply_quality_rules(
 
     The result has the columns in `keep` (by default all), the `text_statistics`, `votes` (one per rule),
     `quality` (the posterior), `base_failed`, and `kept`: not `base_failed` and a quality of at least `threshold`.
-    Texts are read once and whole, and only counts of vote patterns are shuffled. On a null or blank text all
-    rules abstain, and it fails the base. Every repeat of a row counts and gets the same verdict.
+    Texts are read whole, and twice only if they are kept. Only counts of vote patterns are shuffled.
+
+    On a null or blank text all rules abstain, and it fails the base. Every repeat of a row counts and gets the
+    same verdict. A quality equal to the threshold is kept. An empty table gives no rows and the prior as its model,
+    and a result column replaces an input column of its name.
     """
     measured = documents.select(carried(documents, keep), text_statistics(named(text_column)).alias("statistics"))
     votes = [
         F.expr(f"CASE WHEN n_words = 0 THEN {ABSTAIN} WHEN {bad} THEN {BAD} WHEN {good} THEN {GOOD} ELSE {ABSTAIN} END")
         for _, bad, good in rules
     ]
-    voted = materialize(measured.select("row", "statistics.*").withColumn("votes", F.array(*votes)))
-    model = fit_label_model(voted.where("n_words > 0"), len(rules))
+    voted = measured.select("row", "statistics.*").withColumn("votes", F.array(*votes))
+    stored, voted = store_measures(voted, text_column)
+    model = fit_label_model(stored.where("n_words > 0"), len(rules))
     judged = voted.withColumns({"quality": model.probability(F.col("votes")), "base_failed": F.expr(base_failure)})
     results = {name: F.col(name) for name in (*STATISTICS, "votes", "quality", "base_failed")}
     return with_results(judged, **results, kept=~F.col("base_failed") & (F.col("quality") >= threshold)), model

@@ -86,6 +86,9 @@ def shuffle_into_shards(
     With distinct values of the `key` columns, the result depends only on them and the arguments, not on how the
     input is partitioned. Rows with equal or null keys all get places of their own, in an order that follows
     the input's. The input is stored once, so a task that runs again deals out the same rows.
+
+    Other columns pass unchanged, whether null, empty or long, but `shard` and `slot` are replaced. An empty table
+    gives no rows.
     """
     if n_shards < 1 or seed < 0:
         raise ValueError("Give at least one shard, and a seed that is not negative")

@@ -110,6 +110,7 @@ def test_odd_long_and_repeated_pages_have_defined_texts(spark, configure):
         ("https://a.example/", "<nav>Menu</nav><footer>Foot</footer>", ""),
         (None, "no markup", "no markup"),
         ("not a URL", "<p>cut <a href='", "cut"),
+        ("https://b.example/", f"&#{'9' * 5_000};&#{'0' * 5_000}65;", "\ufffdA"),
         ("https://deep.example/", "<div>" * 5_000 + "bottom", "bottom"),
         ("https://long.example/", "".join(f"<h2>{a}<p>{b}" for a, b in zip(many[::2], many[1::2])), "\n\n".join(many)),
     ]
@@ -128,8 +129,11 @@ def test_all_pages_of_a_hot_host_count_and_its_wrapper_stays_bounded(spark):
     assert extract_main_text(table, inferred).where("text = string(id)").count() == 3_000
 
 
+scraps = st.sampled_from("<p> </p> <div> </div> <h1> <li> <ul> <td> <nav> <b> < x y".split())
+
+
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <ul> <td> <nav> <b> < x y".split())), min_size=1))
+@given(st.lists(st.lists(scraps), min_size=1))
 def test_any_tag_soup_can_be_aligned_and_read(soups):
     htmls = ["".join(soup) for soup in soups]
     wrapper = wrapper_of(*htmls)

@@ -41,7 +41,8 @@ def test_odd_long_and_repeated_rows_survive_the_round_trip(spark, vocabulary, pr
     encoded = sample_segmentations(with_clashing_columns(documents(spark, rows), "ids", "seed"), vocabulary)
     decoded = decode_segmentations(encoded, vocabulary).collect()
     assert_same_rows([(row.doc_id, row.text) for row in decoded], rows)
-    assert all(row.lossless and (row.ids is None or processor.decode(row.ids) == row.text) for row in decoded if row.text)
+    assert all(row.lossless for row in decoded)
+    assert all(processor.decode(row.ids) == row.text for row in decoded if row.text)
     ids = {text: [row.ids for row in decoded if row.text == text] for text in (None, "", "one")}
     assert ids[None] == [None] and ids[""] == [[]] and ids["one"][0] == ids["one"][1]
 

@@ -29,12 +29,18 @@ class ByWordCount(QualityClassifier):
 
 
 def scored_by_url(spark, sites: dict[str, list[str]]):
-    rows = literal_table(spark, [(url, text) for url, texts in sites.items() for text in texts], "url string, text string")
+    pages = [(url, text) for url, texts in sites.items() for text in texts]
+    rows = literal_table(spark, pages, "url string, text string")
     return score_quality(rows, ByWordCount(0, ()), host_of(F.col("url")), section_of(F.col("url")))
 
 
 def test_an_unclear_document_follows_its_path_and_host_as_far_as_they_are_known(spark):
-    sites = {f"https://{name}{n}.example/{path}/": [text] * 40 + [GOOD, BAD] for name, text in [("good", GOOD), ("bad", BAD)] for n in range(5) for path in "ab"}
+    sites = {
+        f"https://{name}{number}.example/{path}/": [text] * 40 + [GOOD, BAD]
+        for name, text in [("good", GOOD), ("bad", BAD)]
+        for number in range(5)
+        for path in "ab"
+    }
     sites["https://good0.example/spam/"] = [BAD] * 60
     sites["https://tiny.example/a/"] = [BAD]
     probes = ["good1.example/a", "good1.example/new", "unseen.example/a", "tiny.example/a", "bad1.example/a"]
@@ -72,7 +78,8 @@ def test_held_out_labels_are_predicted(spark, large_dir):
 def test_odd_long_and_repeated_rows_have_defined_results(spark):
     chance = random.Random(0)
     examples = [(key, (prose if key % 3 else junk)(chance, chance.randint(20, 200))) for key in range(150)]
-    odd = [*enumerate([*ODD_TEXTS, prose(chance, 500) + junk(chance, 200_000)], start=200), (None, "no id"), examples[1]]
+    spoiled_late = prose(chance, 500) + junk(chance, 200_000)
+    odd = [*enumerate([*ODD_TEXTS, spoiled_late], start=200), (None, "no id"), examples[1]]
     table = with_clashing_columns(documents(spark, examples + odd), "evidence", "good")
     labels = [(key, int(key % 3 > 0)) for key in [*range(100), 1, 1]] + [(None, 1), (200, None), (999, 0)]
     classifier = train_quality_classifier(table, literal_table(spark, labels, "doc_id long, quality int"))

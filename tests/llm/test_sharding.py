@@ -74,4 +74,5 @@ def test_written_parts_hold_a_shard_in_slot_order(spark, tmp_path):
 def test_the_job_lists_sizes_and_checksums(spark, tmp_path):
     documents(spark, [(1, None), (2, "é")]).write.parquet(str(tmp_path / "documents.parquet"))
     manifest = jobs.document_shards(spark, str(tmp_path)).drop("shard")
-    assert in_order(rows_of(manifest)) == [(1, 1, 0, "rows", 0, None), (2, 3, zlib.crc32("é".encode()), "rows", 0, None)]
+    checksum = zlib.crc32("é".encode())
+    assert in_order(rows_of(manifest)) == [(1, 1, 0, "rows", 0, None), (2, 3, checksum, "rows", 0, None)]
