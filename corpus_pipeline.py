@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in four stages.
 
-Each stage takes a session, the documents that the one before kept, and the folder of input tables.
+Each stage takes a session, the documents that the one before kept, and the folder of input tables. All read
+whole texts and give no rows for none. The three filters return the rows they keep unchanged, with any extra columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +15,36 @@ from tallyhouse.storage.scratch import materialize
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or no language that clearly wins."""
+    """Drop the documents that have no letters, or no language that clearly wins.
+
+    Null and empty texts go. A null `lang` only keeps a row out of training, and repeated rows share one fate.
+    """
     return keep_identified(docs, train_language_identifier(docs))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely bad than good, going by their text, source and language."""
+    """Drop the documents that are more likely bad than good, going by their text, source and language.
+
+    Blank texts go and a tie stays. A null source or language is a site like any other, null labels are ignored, and
+    repeated rows share one fate.
+    """
     classifier = train_quality_classifier(docs, read_table(spark, sf_dir, "labels"))
     return keep_good_documents(docs, classifier, host=F.col("source"), path=F.col("lang"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose 5-word shingles are linked by a Jaccard similarity of 0.8."""
+    """Keep one document of each group whose 5-word shingles are linked by a Jaccard similarity of 0.8.
+
+    The least id stays, and only once if its row is repeated. Rows without words or without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 2,048 tokens."""
+    """Give every piece of every document its place in a sequence of at most 2,048 tokens.
+
+    A null or empty text is one separator, a repeated row is packed again, and only `doc_id` and `text` are read.
+    """
     return packing_manifest(docs)
 
 
