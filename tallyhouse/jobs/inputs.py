@@ -18,8 +18,8 @@ def cleaned(spark: SparkSession, data_dir: str, sheet: Sheet, run_at: datetime |
 
 def staged(spark: SparkSession, data_dir: str, *sheets: Sheet, run_at: datetime | None = None) -> list[DataFrame]:
     """The staging models of some sheets, in the order asked for. Columns that a job ignores are never read."""
-    run_at = run_instant(run_at)
-    return [stage(cleaned(spark, data_dir, sheet, run_at), sheet) for sheet in sheets]
+    run_at, tables = run_instant(run_at), Extracts(spark, data_dir).sheets(sheets)
+    return [stage(clean(tables[sheet], sheet, run_at), sheet) for sheet in sheets]
 
 
 def staged_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

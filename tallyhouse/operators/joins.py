@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
+from tallyhouse.operators.frames import estimated_bytes
 from tallyhouse.storage.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 BROADCAST_SETTING = "spark.tallyhouse.maxBroadcastBytes"
 # What a key column takes in a broadcast hash table on top of its text.
 _BYTES_PER_KEY = 48
+# How many times larger than Spark's estimate, which goes by compressed files, broadcast keys are taken to be.
+_DECOMPRESSION = 64
 # A Bloom filter has a 64-bit word for every few keys, up to a fixed number that bounds its broadcast.
 _KEYS_PER_WORD, _MAX_FILTER_WORDS = 4, 1 << 22
 
@@ -55,17 +58,21 @@ def measured_for_join(keys: DataFrame) -> DataFrame:
 class KeyProbe:
     """Finds the stored rows that have a key of a delivery, without shuffling the others. Null is a key too.
 
-    The keys are measured, because Spark takes one day's rows to be as large as the table they are filtered
-    from, and would shuffle the whole history to meet them. Few keys are broadcast, and the probe is `exact`.
-    Many become a Bloom filter, which also passes under 1% of the other rows up to 16 million keys and a
-    growing share beyond. The delivery is read twice, so it should be cached if that is costly.
+    Few keys are broadcast, and the probe is `exact`. Many become a Bloom filter, which also passes under 1% of
+    the other rows up to 16 million keys and a growing share beyond. Unless Spark itself would broadcast the keys,
+    they are measured first: it takes one day's rows to be as large as the table they are filtered from, and would
+    shuffle the whole history to meet them. The delivery is then read twice, so cache it if that is costly.
     """
 
     def __init__(self, delivery: DataFrame, keys: Sequence[str]):
-        self._keys = keys
-        self._wanted = delivery.select(*keys).distinct()
-        self._count, size = self._wanted.select(F.count("*"), _broadcast_bytes(keys)).first()
-        self.exact: bool = size <= _broadcast_limit(delivery)
+        self._keys, self._wanted = keys, delivery.select(*keys)
+        limit = _broadcast_limit(delivery)
+        automatic = delivery.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        self.exact: bool = estimated_bytes(self._wanted) <= min(automatic, limit // _DECOMPRESSION)
+        if not self.exact and limit >= 0:
+            self._wanted = self._wanted.distinct()
+            self._count, size = self._wanted.select(F.count("*"), _broadcast_bytes(keys)).first()
+            self.exact = size <= limit
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """All rows of `stored` with a delivered key and, unless the probe is `exact`, some others."""

@@ -74,10 +74,9 @@ def existing_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return sides.groupBy(key).agg(F.bit_or("side").alias("sides")).where("sides = 3").select(key)
 
 
-def load_audit(key_counts: DataFrame, known_keys: DataFrame, key: str) -> LoadCounts:
-    """From the `count` of each key in a load: its rows, and those whose key is among the distinct `known_keys`."""
-    marked = join_null_safe(key_counts, known_keys.withColumn("known", F.lit(True)), [key], "left")
-    return LoadCounts(*marked.selectExpr("nvl(sum(count), 0)", "nvl(sum(count) FILTER (WHERE known), 0)").first())
+def load_audit(marked: DataFrame) -> LoadCounts:
+    """Count a load's rows, and those of them that are marked as `_stored` already."""
+    return LoadCounts(*marked.selectExpr("count(*)", "count(_stored)").first())
 
 
 def load_incremental(rows: DataFrame, table: Appendable, key: str) -> LoadCounts:
@@ -98,14 +97,13 @@ def load_incremental(rows: DataFrame, table: Appendable, key: str) -> LoadCounts
 
 
 def _append_unseen(rows: DataFrame, table: Appendable, key: str) -> LoadCounts:
-    """Reads the load once for its keys, and once more for its new rows if it has any."""
-    with (
-        cached(rows.groupBy(key).count()) as key_counts,
-        cached(existing_keys(key_counts, table.read(), key)) as known_keys,
-    ):
-        counts = load_audit(key_counts, known_keys, key)
-        if counts.new_rows:
-            table.append(join_null_safe(rows, known_keys, [key], "left_anti"))
+    """Reads the load twice: for its keys, and to mark its rows. Both the counts and the append use the marked rows."""
+    with cached(rows.select(key)) as keys:
+        known = existing_keys(keys, table.read(), key).selectExpr("*", "true AS _stored")
+        with cached(join_null_safe(rows, known, [key], "left")) as marked:
+            counts = load_audit(marked)
+            if counts.new_rows:
+                table.append(marked.where("_stored IS NULL").drop("_stored"))
     return counts
 
 

@@ -32,8 +32,8 @@ def _select_exact(raw: DataFrame, columns: Iterable[str], strict: bool = True) -
     return raw.select(*selected)
 
 
-def unstageable_values(raw: DataFrame, sheet: Sheet, keep: Sequence[str]) -> DataFrame:
-    """The columns in `keep`, `column_name` and `value` for each cleaned value that would fail staging."""
+def _faults(sheet: Sheet) -> dict[str, str]:
+    """For each column that can fail staging, the SQL condition under which it does."""
     faults = {
         name: f"abs({name}) > {_SAFE_AMOUNT if kind == MONEY else _SAFE_PERCENT} AND try_cast({name} AS {kind}) IS NULL"
         for name in sheet.columns
@@ -42,10 +42,20 @@ def unstageable_values(raw: DataFrame, sheet: Sheet, keep: Sequence[str]) -> Dat
     if sheet is MONTHLY_TARGETS:
         faults["month"] = "year IS NOT NULL AND month NOT BETWEEN 1 AND 12"
         faults["year"] = f"month IS NOT NULL AND year NOT BETWEEN -{_MAX_YEAR} AND {_MAX_YEAR}"
-    found = (f"if({fault}, struct('{name}', double({name})), NULL)" for name, fault in faults.items())
+    return faults
+
+
+def count_unstageable(raw: DataFrame, sheet: Sheet) -> int:
+    """The number of cleaned rows that would fail staging."""
+    faults = _faults(sheet).values()
+    return raw.selectExpr(f"count_if({' OR '.join(faults)})").first()[0] if faults else 0
+
+
+def unstageable_values(raw: DataFrame, sheet: Sheet, keep: Sequence[str]) -> DataFrame:
+    """The columns in `keep`, `column_name` and `value` for each cleaned value that would fail staging."""
+    found = (f"if({fault}, struct('{name}', double({name})), NULL)" for name, fault in _faults(sheet).items())
     listed = f"CAST(array({', '.join(found)}) AS array<struct<column_name: string, value: double>>)"
-    faulty = raw.where(" OR ".join(f"({fault})" for fault in faults.values()) or "false")
-    return faulty.selectExpr(*keep, f"inline(array_compact({listed}))")
+    return raw.selectExpr(*keep, f"inline(array_compact({listed}))")
 
 
 def staged_partitions(sheet: Sheet) -> dict[str, Column]:

@@ -1,15 +1,19 @@
 """Building the 14 models from the raw layer: staging tables, mart tables and gold views."""
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY_TOTAL, control_total
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.operators.staging import stage, staged_partitions
+from tallyhouse.quality.checks import VERDICT_DDL, run_checks
+from tallyhouse.quality.rules import Rule
 from tallyhouse.reports import gold, marts
 from tallyhouse.schemas import SHEETS, TRANSACTIONS, Sheet
 from tallyhouse.session import run_together
@@ -106,6 +110,22 @@ def derive_reports(staged: Models, run_at: datetime | None = None) -> dict[str,
     return tables | {name: spark.sql(query, **staged) for name, query in GOLD_VIEWS.items()}
 
 
+def judge_models(models: Models, rules: Sequence[Rule]) -> DataFrame:
+    """`run_checks`, with each gold view judged in a query of its own, side by side with the tables.
+
+    A view is a plan of many stages, and Spark plans a whole query anew whenever one of its stages ends.
+    """
+    spark, batches = next(iter(models.values())).sparkSession, defaultdict(list)
+    for rule in rules:
+        batches[rule.model if rule.model in GOLD_VIEWS else None].append(rule)
+
+    def judge(batch: list[Rule]) -> list:
+        return run_checks(models, batch).collect()
+
+    verdicts = run_together(spark, (partial(judge, batch) for batch in batches.values()))
+    return literal_table(spark, chain.from_iterable(verdicts), VERDICT_DDL).coalesce(1)
+
+
 def describe_models(models: Models) -> DataFrame:
     """One row per model: where and how it is published, its size and a control total of its money."""
     return union_all(_describe(name, rows) for name, rows in models.items())

@@ -10,9 +10,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import run_instant
-from tallyhouse.plans.models import Models, build_models
+from tallyhouse.plans.models import Models, build_models, judge_models
 from tallyhouse.plans.star_schema import load_sheets, load_workbooks, record_loads
-from tallyhouse.quality.checks import require_passed, run_checks
+from tallyhouse.quality.checks import require_passed
 from tallyhouse.quality.rules import ALL_RULES, Rule
 from tallyhouse.schemas import SHEETS, Sheet
 from tallyhouse.storage.warehouse import AUDIT, Warehouse
@@ -46,7 +46,7 @@ def check_models(
 
     Unless `report_only`, a failed rule then raises `RulesFailed`. The models stay published either way.
     """
-    verdict = warehouse.publish(run_checks(models, rules), AUDIT, "rule_results")
+    verdict = warehouse.publish(judge_models(models, rules), AUDIT, "rule_results")
     if not report_only:
         require_passed(verdict)
     return verdict

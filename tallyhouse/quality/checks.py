@@ -22,6 +22,7 @@ _FAILURES = """
          WHEN rule = 'accepted_values' AND NOT array_contains(accepted, value) THEN 1
          ELSE 0 END
 """
+VERDICT_DDL = "model string, column_name string, rule string, failures bigint, passed boolean"
 
 
 class RulesFailed(Exception):

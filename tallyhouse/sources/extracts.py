@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import require_columns
 from tallyhouse.operators.frames import union_all
 from tallyhouse.schemas import DISTRIBUTORS, MONTHLY_TARGETS, SHEETS, TRANSACTIONS, Sheet
+from tallyhouse.session import run_together
 from tallyhouse.storage.files import Location
 
 DELIVERED_SHEETS = (DISTRIBUTORS, TRANSACTIONS, MONTHLY_TARGETS)
@@ -62,9 +64,9 @@ class Extracts:
         """The rows of one sheet, typed but not cleaned."""
         return require_columns(self._table(f"sheet_{sheet.name}"), sheet).select(*sheet.columns)
 
-    def sheets(self) -> dict[Sheet, DataFrame]:
-        """All six sheets."""
-        return {sheet: self.sheet(sheet) for sheet in SHEETS}
+    def sheets(self, wanted: Sequence[Sheet] = SHEETS) -> dict[Sheet, DataFrame]:
+        """Several sheets, by default all six. Their columns are looked up side by side."""
+        return dict(zip(wanted, run_together(self.spark, (partial(self.sheet, sheet) for sheet in wanted))))
 
     def deliveries(self, sheet: Sheet) -> DataFrame:
         """Everything that was delivered for a sheet after the opening load."""

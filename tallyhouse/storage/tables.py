@@ -255,7 +255,11 @@ class SnapshotTable(_MarkedTable):
         present = self._present()
         leaves = [leaf for part in self._latest() for leaf in self.location.find(f"{part}/*=*") or [part]]
         partitions = [leaf.removeprefix(f"{present}/") for leaf in leaves if leaf != present]
-        self._enter(f"{self.location.uri}/{present}", partitions, anew=True)
+        folder, catalog = f"{self.location.uri}/{present}", self.spark.catalog
+        if not partitions and catalog.tableExists(self.name) and self.spark.table(self.name).schema == self._schema:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", {"folder": folder})
+        else:
+            self._enter(folder, partitions, anew=True)
 
     def _commits(self) -> dict[int, str]:
         return self._marked("{blue,green}")
