@@ -23,12 +23,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Partition rows by a key over the full number of shuffle partitions, ahead of a step that multiplies them.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows, by their keys if any are given, over all shuffle partitions, ahead of a step that multiplies them.
 
     Left to itself, Spark sizes tasks by their input, and would give few but fruitful rows to very few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -104,10 +104,10 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted `itemset` that at least `min_baskets` baskets contain, with their number in `baskets`.
 
     Sets grow by one item per pass. A pass keeps one row for each place where a frequent set occurs, holding
-    those of the basket's later items that also extend the set's parent frequently. All of this is joins and
+    those of the basket's later items that extend the set frequently. All of this is joins and
     counts, so no task needs more than one basket at a time, as it would for an FP-tree.
     """
-    occurrences = baskets.select(F.lit(0).cast("bigint").alias("parent_id"), "items")
+    occurrences = spread(baskets).select(F.lit(0).cast("bigint").alias("parent_id"), "items")
     levels: list[DataFrame] = []
     while True:
         tried = occurrences.select("parent_id", F.explode("items").alias("item"))
@@ -120,10 +120,11 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
         # With a threshold of one basket in n, a set has at most n frequent extensions for each item of the
         # average basket, however many baskets there are.
         extensions = level.groupBy("parent_id").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
-        pruned = join_null_safe(occurrences, extensions, ["parent_id"], "inner").select(
-            "parent_id", F.array_intersect("frequent", "items").alias("items")
+        pruned = materialize(
+            join_null_safe(occurrences.where("size(items) > 1"), extensions, ["parent_id"], "inner")
+            # A filter on the size would compute the intersection a second time.
+            .selectExpr("parent_id", "explode(filter(array(array_intersect(frequent, items)), x -> size(x) > 1))")
+            .toDF("parent_id", "items")
         )
-        extended = _pick_next(pruned).where("size(items) > 0").join(level, ["parent_id", "item"])
+        extended = _pick_next(pruned).join(level, ["parent_id", "item"])
         occurrences = extended.select(F.col("set_id").alias("parent_id"), "items")
-        if len(levels) > 1:
-            occurrences = materialize(occurrences)
