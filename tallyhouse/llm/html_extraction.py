@@ -6,6 +6,7 @@ the template's constants and which are slots, and how much prose each slot holds
 article is then the part that matches the slots with the prose.
 """
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
@@ -29,6 +30,7 @@ _MERGE_SALTS = 256
 
 # Elements that are pieces of an article, and never the container of one.
 _PROSE_TAGS = frozenset(f"{TEXT} p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre figure".split())
+_BOX_HEADING_KEY, _RECORD_KEY = re.compile(r"h[2-6]\b"), re.compile(r"(div|article)\b")
 # The share of its parent's prose that makes a container the article, without and with a title or tag that says so.
 _DOMINANT_SHARE, _MARKED_SHARE = 0.6, 0.15
 _MAX_LINK_SHARE = 0.6
@@ -86,15 +88,28 @@ def _is_constant(node: Node) -> bool:
     return node.constant is not None and node.pages > 1
 
 
+def _is_record_box(node: Node) -> bool:
+    """Whether a node is a fixed heading over repeated containers, like reader comments or teasers."""
+    if len(node.groups) < 2:
+        return False
+    heading, *rest = node.groups
+    captions = [text for first in heading.nodes.values() for group in first.groups for text in group.nodes.values()]
+    has_records = any(group.repeated and all(map(_RECORD_KEY.match, group.nodes)) for group in rest)
+    return has_records and all(map(_BOX_HEADING_KEY.match, heading.nodes)) and any(map(_is_constant, captions))
+
+
 def _prose(node: Node) -> float:
-    """The characters outside links and marginal elements that a node holds on all pages together."""
+    """The characters outside links, boxes and marginal elements that a node holds on all pages together."""
     if node.key == TEXT:
         return (node.chars - node.link_chars) * (_CONSTANT_WEIGHT if _is_constant(node) else 1)
+    if _is_record_box(node):
+        return 0
     return sum(_prose(child) for group in node.groups for key, child in group.nodes.items() if key[0] != "!")
 
 
 def _content_children(element: Element, node: Node) -> list[tuple[Element, Node]]:
-    return [pair for pair in wrappers.match_children(element, node) if pair[0].chars and not pair[0].marginal]
+    pairs = wrappers.match_children(element, node)
+    return [(part, match) for part, match in pairs if part.chars and not part.marginal and not _is_record_box(match)]
 
 
 def _article_parts(element: Element, node: Node) -> list[tuple[Element, Node]]:

@@ -24,7 +24,8 @@ LAYOUTS = {
         <div class="post post-{number}"><h1>{title}</h1><div class="entry">{body}</div></div>
         <div class="sidebar"><p>{advert}</div><div class="comment-list">{comments}</div>""",
     "nameless": """<div>{menu}</div><div><p>{notice}</p></div><div><h1>{title}</h1>{body}
-        <div>Thanks for reading!</div><ul>{menu}</ul></div><div>{advert}</div>""",
+        <div>Thanks for reading!</div><ul>{menu}</ul><div><h3>Your say</h3>{comments}</div></div>
+        <div>{advert}</div>""",
     "table": """<form id="page"><table><tr><td class="l">{menu}<td class="c"><h1>{title}</h1>{body}
         <td class="r">{advert}<tr><td class="b">{notice}</table></form>""",
     "title_apart": """<div class="a"><h1>Site</h1></div><h1>{title}</h1><div class="b">{body}</div>
