@@ -36,6 +36,7 @@ FAMILIES = {
 # The model is sent to every task. This many machines take 64 MB.
 MAX_MACHINES = 2048
 
+_LETTER = r"\p{L}"
 _FEATURE_BITS = 13
 _N_FEATURES = 1 << _FEATURE_BITS
 _GRAM_SIZES = (2, 3, 4)
@@ -134,7 +135,7 @@ class LanguageIdentifier:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
             features = _features(texts)
-            has_letter = arrays.as_numpy(pc.match_substring_regex(texts, r"\pL"))
+            has_letter = arrays.as_numpy(pc.match_substring_regex(texts, _LETTER))
             chosen, confidence = _Round(len(self.families), 0).decide(features, self.weights)
             machine = len(self.families) * (len(self.families) - 1) // 2
             for number, members in enumerate(self.families):
@@ -195,7 +196,7 @@ def train_language_identifier(
     Rows without a language or a letter are ignored. If none is left, the identifier knows no language.
     """
     labelled = documents.select(named(language_column).alias("lang"), named(text_column).alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     labelled = labelled.withColumn("lot", F.xxhash64("text"))
     lots = top_per_group(labelled.select("lang", "lot").distinct(), ["lang"], ["lot"], examples_per_side)
     sample = materialize(lots.withColumnRenamed("position", "turn"))
@@ -236,7 +237,12 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows whose language is identified with at least `min_score`, and is among `languages` if those are given."""
+    """The rows whose language is identified with at least `min_score`, and is among `languages` if those are given.
+
+    An identifier that knows no language has no grounds to doubt a text, and rejects only those without a letter.
+    """
+    if not identifier.families and languages is None:
+        return documents.where(named(text_column).rlike(_LETTER))
     language = F.col("prediction.language")
     wanted = language != UNDETERMINED if languages is None else language.isin(*languages)
     predicted = _predicted(documents, identifier, text_column)

@@ -4,7 +4,7 @@ The method is that of Gustedt, "Efficient sampling of random permutations" (2008
 is drawn: how many rows each source block sends to each target, with the hypergeometric law that a uniform
 permutation would give it. Each block then permutes its rows and deals them out by its row of the matrix, and
 each target permutes what it receives. A target is a bounded stretch of one shard's slots, so no task holds a
-whole shard.
+whole shard. Apart from the rows themselves, only one count per block is moved.
 """
 
 import math
@@ -22,6 +22,8 @@ from tallyhouse.storage.scratch import materialize_measured
 ROWS_PER_BLOCK = 50_000
 # Small tables get this many blocks all the same, which spreads their rows evenly over a cluster's tasks.
 _MIN_BLOCKS = 512
+_MIN_BLOCK_ROWS = 16
+# A block with this many times its share of rows holds a hot key.
 _OVERFULL = 4
 
 
@@ -99,10 +101,10 @@ def shuffle_into_shards(
     )
     stored, measured = materialize_measured(lots, n_rows=F.count("*"))
     n_rows = measured["n_rows"]
-    n_blocks = max(math.ceil(n_rows / rows_per_block), min(_MIN_BLOCKS, n_rows // 16), 1)
+    n_blocks = max(math.ceil(n_rows / rows_per_block), min(_MIN_BLOCKS, n_rows // _MIN_BLOCK_ROWS), 1)
     blocked, block_sizes = _with_blocks(stored, n_blocks, rows_per_block)
     block_offsets = offsets_of(block_sizes)
-    shards, first_slots, target_sizes = _targets(n_rows, n_shards, n_blocks)
+    shards, first_slots, target_sizes = _targets(block_offsets[-1], n_shards, n_blocks)
 
     @F.arrow_udf("shard int, first_slot long")
     def target_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -65,6 +65,7 @@ def test_the_bounded_sample_depends_neither_on_partitioning_nor_on_copies(spark)
 def test_fewer_than_two_languages_need_no_machine(spark, examples, expected):
     few = train_language_identifier(labelled(spark, 0, 0, examples))
     assert rows_of(identify_languages(documents(spark, [(1, "text")]), few), "lang_pred", "score") == [expected]
+    assert rows_of(keep_identified(documents(spark, [(1, "text"), (2, "42")]), few), "doc_id") == [(1,)]
     assert identify_languages(documents(spark, []), few).collect() == []
 
 
