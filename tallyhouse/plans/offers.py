@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import run_instant
 from tallyhouse.functions.money import raw_control_total
 from tallyhouse.operators.cleaning import MissingColumns
-from tallyhouse.plans.refresh import load_run
+from tallyhouse.plans.star_schema import load_sheets, record_loads
 from tallyhouse.schemas import Sheet
 from tallyhouse.storage.warehouse import AUDIT, Warehouse
 
@@ -26,8 +27,10 @@ def offer_sheet(rows: DataFrame, sheet: Sheet, warehouse: Warehouse, delivered_o
 
     Either way `audit.offer_log` gains a row with the outcome and the size of the raw table afterwards.
     """
+    run_at = run_instant()
     try:
-        load_run({sheet: rows}, warehouse, delivered_on=delivered_on)
+        counts = load_sheets({sheet: rows}, warehouse, run_at, delivered_on=delivered_on)
+        record_loads(counts, warehouse, run_at, delivered_on)
         missing = []
     except MissingColumns as refusal:
         log.error("The delivery of %s was refused: %s", delivered_on, refusal)

@@ -31,11 +31,13 @@ def load_run(
     date_format: str | None = None,
     report_only: bool = False,
 ) -> None:
-    """The loading half of a run: `load_sheets`, and a record of what that added."""
+    """The loading half of a run: `load_sheets`, and a record of what that added.
+
+    A row that cannot be staged refuses the whole load, because once stored it would fail every later build.
+    """
     run_at = run_instant(run_at)
-    counts = load_sheets(
-        sheets, warehouse, run_at, delivered_on=delivered_on, date_format=date_format, report_only=report_only
-    )
+    options = {"delivered_on": delivered_on, "date_format": date_format, "report_only": report_only}
+    counts = load_sheets(sheets, warehouse, run_at, must_stage=True, **options)
     record_loads(counts, warehouse, run_at, delivered_on)
 
 
@@ -91,5 +93,5 @@ def refresh_from_workbooks(
 ) -> DataFrame:
     """Run on workbook files and return the verdict."""
     run_at = run_instant(run_at)
-    load_workbooks(files, warehouse, run_at)
+    load_workbooks(files, warehouse, run_at, must_stage=True)
     return check_models(build_models(warehouse, run_at), warehouse, report_only=report_only)

@@ -76,6 +76,8 @@ class Table:
 class _MarkedTable:
     """A table made of subfolders, each of which counts once it holds a numbered marker file."""
 
+    _SUBFOLDERS: str
+
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark = spark
         self.name = name
@@ -87,7 +89,7 @@ class _MarkedTable:
         return bool(self._commits())
 
     def _commits(self) -> dict[int, str]:
-        return self._marked("*")
+        return self._marked(self._SUBFOLDERS)
 
     def _marked(self, subfolders: str) -> dict[int, str]:
         markers = (path.split(f"/{_MARKER}") for path in self.location.find(f"{subfolders}/{_MARKER}*"))
@@ -143,6 +145,8 @@ class _MarkedTable:
 class AppendTable(_MarkedTable):
     """A table that only grows. Every load is a partition, which appears whole or not at all."""
 
+    _SUBFOLDERS = "load=*"
+
     def loads(self) -> list[int]:
         """The numbers of the completed loads that no later one supersedes, in order."""
         committed = set(self._commits())
@@ -184,9 +188,6 @@ class AppendTable(_MarkedTable):
         loads = self.loads()
         self._enter(self.location.uri, [f"load={load}" for load in loads], anew=len(loads) < len(self._commits()))
 
-    def _commits(self) -> dict[int, str]:
-        return self._marked("load=*")
-
     def _require_stored_columns(self, rows: DataFrame) -> None:
         stored = {(field.name, field.dataType.simpleString()) for field in self._stored_schema()}
         if differing := stored.symmetric_difference(rows.dtypes):
@@ -199,6 +200,8 @@ class SnapshotTable(_MarkedTable):
     Two subfolders take turns, so the present state stays readable until the next is complete.
     """
 
+    _SUBFOLDERS = "{blue,green}"
+
     def version(self) -> int:
         """The number of the present state, -1 before the first."""
         return max(self._commits(), default=-1)
@@ -261,9 +264,6 @@ class SnapshotTable(_MarkedTable):
         else:
             self._enter(folder, partitions, anew=True)
 
-    def _commits(self) -> dict[int, str]:
-        return self._marked("{blue,green}")
-
     def _present(self) -> str | None:
         commits = self._commits()
         return commits[max(commits)] if commits else None

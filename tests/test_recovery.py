@@ -49,10 +49,12 @@ def test_a_bad_delivery_and_a_failed_rebuild_leave_all_models_as_they_were(spark
     assert warehouse.read_table(STAGING, "stage_transactions").count() == 12
 
 
-def test_an_impossible_month_is_refused(spark, warehouse):
+def test_an_impossible_month_is_refused_only_by_a_load_that_is_to_be_staged(spark, warehouse):
+    sheets = {MONTHLY_TARGETS: frame(spark, MONTHLY_TARGETS, [{"year": 2024, "month": 13}])}
     with pytest.raises(RefusedLoad, match="month 13"):
-        load_sheets({MONTHLY_TARGETS: frame(spark, MONTHLY_TARGETS, [{"year": 2024, "month": 13}])}, warehouse)
+        load_sheets(sheets, warehouse, must_stage=True)
     assert not warehouse.raw_table(MONTHLY_TARGETS).exists()
+    assert load_sheets(sheets, warehouse)[MONTHLY_TARGETS].new_rows == 1
 
 
 def test_an_unreadable_date_is_refused_or_else_reported(spark, warehouse):
