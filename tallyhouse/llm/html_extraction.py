@@ -9,7 +9,8 @@ article is then the part that matches the slots with the prose.
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm import wrappers
 from tallyhouse.llm.arrays import text_slices
 from tallyhouse.llm.columns import bound_batches, carried, named, with_results
-from tallyhouse.llm.html_tokens import TEXT, Element, read_page
+from tallyhouse.llm.html_tokens import HEADINGS, TEXT, Element, read_page
 from tallyhouse.llm.urls import host_of
 from tallyhouse.llm.wrappers import Node
 from tallyhouse.operators.joins import measured_for_join
@@ -140,26 +141,37 @@ def _article_parts(element: Element, node: Node) -> list[tuple[Element, Node]]:
     return parts
 
 
-def _texts(element: Element, node: Node, in_title: bool = False) -> Iterator[tuple[str, Node, bool]]:
-    """The blocks of text below an element that are not lists of links, their nodes, and which are the title."""
-    if element.tag != TEXT:
-        for child, match in _content_children(element, node):
-            yield from _texts(child, match, in_title or element.tag == "h1")
-    elif in_title or node.link_chars <= _MAX_LINK_SHARE * node.chars:
-        yield element.text, node, in_title
+class _Block(NamedTuple):
+    """A block of text. It `heads` if it is the title, or a heading over text that varies from page to page."""
+
+    text: str
+    constant: bool
+    heads: bool
+
+
+def _blocks(element: Element, node: Node, n_articles: int, in_title: bool = False) -> list[_Block]:
+    """The blocks below an element that are not lists of links. A constant is in most of the host's articles."""
+    if element.tag == TEXT:
+        is_prose = in_title or node.link_chars <= _MAX_LINK_SHARE * node.chars
+        return [_Block(element.text, _is_constant(node) and 2 * node.pages > n_articles, in_title)] if is_prose else []
+    inside = {
+        id(child): _blocks(child, match, n_articles, in_title or element.tag == "h1")
+        for child, match in _content_children(element, node)
+    }
+    for child, following in pairwise(element.children):
+        if child.tag in HEADINGS and not all(block.constant for block in inside.get(id(following), [])):
+            inside[id(child)] = [block._replace(heads=True) for block in inside.get(id(child), [])]
+    return [block for blocks in inside.values() for block in blocks]
 
 
 def main_text(html: str | None, wrapper: Node | None) -> str:
     """The article of one page. Without a wrapper, the page serves as its own."""
     page = read_page(html)
-    blocks = [
-        (text, in_title, _is_constant(slot) and 2 * slot.pages > node.pages)
-        for element, node in _article_parts(page, wrapper or wrappers.describe(page))
-        for text, slot, in_title in _texts(element, node)
-    ]
+    parts = _article_parts(page, wrapper or wrappers.describe(page))
+    blocks = [block for element, node in parts for block in _blocks(element, node, node.pages)]
     # If nothing varies, the host's pages are copies of one article, and the constants are that article.
-    varies = any(not in_title and not constant for _, in_title, constant in blocks)
-    return "\n\n".join(text for text, in_title, constant in blocks if in_title or not (constant and varies))
+    varies = any(not block.heads and not block.constant for block in blocks)
+    return "\n\n".join(block.text for block in blocks if block.heads or not (block.constant and varies))
 
 
 def extract_main_text(

@@ -30,8 +30,16 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset("html head body".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_MARGINAL_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = HEADINGS | frozenset(
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
+# Inside these, an element of no known kind is part of the running text.
+_TEXT_HOLDERS = HEADINGS | frozenset("caption dd dt figcaption li p pre td th".split())
+# Inline elements whose content is never text, even if it has blocks.
+_WIDGETS = frozenset("audio button canvas object select svg template video".split())
+_MARGINAL_TAGS = _WIDGETS | frozenset("aside dialog footer form header menu nav".split())
 # The open elements that a start tag ends, apart from a paragraph or heading, which every block ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -42,6 +50,11 @@ _MARGINAL_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sharing side sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Words that only say that something is a container.
+_CONTAINER_WORDS = frozenset("area bar block box container list section slot wrapper".split())
+# Classes that give an element's topics or what lies next to it, and not what it is.
+_INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_LINK_WITHIN_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -62,14 +75,28 @@ class Element:
     children: list["Element"] = field(default_factory=list)
 
 
-def _start_token(tag: str, attributes: str) -> Element:
+def _layout_names(tag: str, values: dict[str, str]) -> str:
+    """The classes, id and role that tell an element's place in the layout.
+
+    The id of a heading or section is often its wording, as in `side-effects`. A section's counts by its last word.
+    """
+    identifier = "" if tag in HEADINGS else values.get("id", "")
+    if tag == "section":
+        identifier = "".join([word for word in re.findall("[a-z]+", identifier) if word not in _CONTAINER_WORDS][-1:])
+    return " ".join([_INCIDENTAL_CLASS.sub("", values.get("class", "")), identifier, values.get("role", "")])
+
+
+def _start_token(tag: str, attributes: str, by_name: bool = True) -> Element:
     """Names with digits are left out of the key, since they mostly number a page and not a part of its layout."""
     if not attributes:
         return Element(tag, tag, tag in _MARGINAL_TAGS)
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
+    names = _layout_names(tag, values) if by_name else ""
+    marks = _MARGINAL_WORDS.intersection(re.findall("[a-z]+", names))
+    if tag in ("tr", "th", "thead"):
+        marks -= {"header"}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    marginal = hidden or tag in _MARGINAL_TAGS or not _MARGINAL_WORDS.isdisjoint(re.findall("[a-z]+", names))
+    marginal = hidden or tag in _MARGINAL_TAGS or bool(marks)
     return Element(tag, ".".join([tag, *re.findall(r"(?<!\S)[^\s\d]+(?!\S)", names)]), marginal)
 
 
@@ -86,17 +113,44 @@ class _PageReader:
             self._pending.append(unescape(_NUMBERED_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += len(text.strip()) if self._in_link else 0
 
-    def inline(self, tag: str, closing: bool, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = not closing and "href" in attributes.lower()
-        if closing:
-            if tag in self._muted:
-                self._muted.pop()
-        elif tag not in _VOID and not attributes.endswith("/"):
-            if tag in self._muted or (not self._muted and _start_token(tag, attributes).marginal):
-                self._muted.append(tag)
-
-    def block(self, tag: str, closing: bool, attributes: str) -> None:
+    def tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "br":
+            self.text(" ")
+        elif self._muted and self._stays_muted(tag, closing):
+            self._skip(tag, closing, attributes)
+        elif self._is_inline(tag):
+            self._inline(tag, closing, attributes)
+        else:
+            self._block(tag, closing, attributes)
+
+    def _is_open(self, tag: str) -> bool:
+        return any(element.tag == tag for element in self.open)
+
+    def _is_inline(self, tag: str) -> bool:
+        return tag in _INLINE or (tag not in _BLOCKS and self.open[-1].tag in _TEXT_HOLDERS and not self._is_open(tag))
+
+    def _stays_muted(self, tag: str, closing: bool) -> bool:
+        """A muted element that is never closed ends at the next block, and a widget with the block around it."""
+        if self._muted[0] in _WIDGETS:
+            return not closing or tag in self._muted or not self._is_open(tag)
+        return self._is_inline(tag)
+
+    def _skip(self, tag: str, closing: bool, attributes: str) -> None:
+        if closing and tag in self._muted:
+            del self._muted[-1 - self._muted[::-1].index(tag) :]
+        elif not closing and tag not in _VOID and not attributes.endswith("/") and len(self._muted) < _MAX_DEPTH:
+            self._muted.append(tag)
+
+    def _inline(self, tag: str, closing: bool, attributes: str) -> None:
+        """A heading's link to itself is no link, and classes in a code listing name its syntax."""
+        is_anchor = tag == "a" and self.open[-1].tag in HEADINGS and bool(_LINK_WITHIN_PAGE.search(attributes))
+        has_content = not closing and tag not in _VOID and not attributes.endswith("/")
+        if has_content and _start_token(tag, attributes, not is_anchor and not self._is_open("pre")).marginal:
+            self._muted.append(tag)
+        elif tag == "a":
+            self._in_link = not closing and not is_anchor and "href" in attributes.lower()
+
+    def _block(self, tag: str, closing: bool, attributes: str) -> None:
         self.end_text()
         if closing:
             for depth in range(len(self.open) - 1, 0, -1):
@@ -104,7 +158,7 @@ class _PageReader:
                     self.close_down_to(depth)
                     break
             return
-        while (last := self.open[-1].tag) == "p" or last in _HEADINGS or last in _ENDS.get(tag, ()):
+        while (last := self.open[-1].tag) == "p" or last in HEADINGS or last in _ENDS.get(tag, ()):
             self.close_down_to(len(self.open) - 1)
         if tag not in _VOID and tag not in _IMPLIED and len(self.open) < _MAX_DEPTH:
             self.open.append(_start_token(tag, attributes))
@@ -144,6 +198,9 @@ def _holds(element: Element, tag: str) -> bool:
 
 def _wraps_article(element: Element, ancestors: list[Element]) -> bool:
     """Whether a marginal mark misleads, as on an article's own header or on a form around the whole page."""
+    heads_part = element.tag == "header" and ancestors[-1].tag in ("article", "section")
+    if heads_part and any(child.tag in HEADINGS for child in element.children):
+        return True
     if not element.has_title:
         return element.tag == "main" or any(child.tag == "main" for child in element.children)
     if any(ancestor.tag in ("article", "main") for ancestor in ancestors):
@@ -159,13 +216,8 @@ def read_page(html: str | None) -> Element:
     tokens = _TOKEN.split(html or "")
     reader.text(tokens[0])
     for slash, tag, attributes, text in zip(tokens[2::5], tokens[3::5], tokens[4::5], tokens[5::5]):
-        tag = tag and tag.lower()
-        if tag in _INLINE:
-            reader.inline(tag, bool(slash), attributes)
-        elif tag == "br":
-            reader.text(" ")
-        elif tag:
-            reader.block(tag, bool(slash), attributes)
+        if tag:
+            reader.tag(tag.lower(), bool(slash), attributes)
         if text:
             reader.text(text)
     reader.end_text()

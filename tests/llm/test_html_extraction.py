@@ -102,6 +102,42 @@ def test_references_and_white_space_are_resolved_and_inline_markup_dissolves():
     assert main_text(html, None) == "unbroken &amp; 1 < 2 < 3🚚 next\n\nseen link too"
 
 
+@pytest.mark.parametrize(
+    "body, blocks",
+    [
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+        ('<section id="side-effects"><h2>Side effects</h2><p>None</section>', ["Side effects", "None"]),
+        ('<section id="reader-comments-area"><h2>Comments</h2><p>First!</section>', []),
+        ('<h2><a class="header" href="#use">Use</a></h2>', ["Use"]),
+        ('<ul><li><a href="#use">Use</a></ul>', []),
+        ("<section><header><h2>Part</h2></header><p>Text</section>", ["Part", "Text"]),
+        ('<pre><code>x = 1 <span class="token comment"># why</span></code></pre>', ["x = 1 # why"]),
+        ('<table><tr class="header"><th>Name<tr><td>Value</table>', ["Name", "Value"]),
+        ("<p>one <my-term>two</my-term> <math><mi>x</mi></math> three", ["one two x three"]),
+        ("<my-card><p>one</my-card>two", ["one", "two"]),
+        ('<p>one <svg><path d="x"/><text>icon</text></svg> two <select><option>A<option>B</select>', ["one two"]),
+        ("<div>one <button><div>Share this</div></button> two</div>", ["one two"]),
+        ("<div>one <button>never closed</div><p>two <span hidden>never closed", ["one", "two"]),
+        ('<p>one <a class="share" href="/x">Share</a> and all the rest', ["one and all the rest"]),
+        ("<video><source src=x>Your browser is too old</video>", []),
+    ],
+)
+def test_markup_inside_an_article_is_told_from_what_surrounds_one(body, blocks):
+    assert main_text(f"<article><h1>Title</h1>{body}<p>End</article>", None).split("\n\n") == ["Title", *blocks, "End"]
+
+
+@pytest.mark.parametrize("start", ['<article class="post tag-social">', '<div class="content has-sidebar">'])
+def test_classes_for_topics_and_neighbours_do_not_hide_an_article(start):
+    assert main_text(f"<nav>Menu</nav>{start}<h2>Title</h2><p>Text", None) == "Title\n\nText"
+
+
+def test_a_fixed_heading_stays_only_over_text_that_varies():
+    page = """<article><h1>{0}</h1><h2>Method</h2><p>Boil the {0}.</p><h4>Advertisement</h4><div class="ad">{0}</div>
+        <blockquote>Fine {0}!</blockquote><h3>More</h3><ul><li><a href="/">{0}</a></ul></article>"""
+    found = main_text(page.format("rice"), wrapper_of(*map(page.format, ["rice", "yam", "beans"])))
+    assert found.split("\n\n") == ["rice", "Method", "Boil the rice.", "Fine rice!"]
+
+
 def test_odd_long_and_repeated_pages_have_defined_texts(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     many = [f"Block {number}" for number in range(20_000)]
