@@ -1,6 +1,7 @@
 """Jobs that read an input table as a stream, take in every file that has arrived, and end.
 
-Started again on the same warehouse, each carries on with the files that have come since.
+Started again on the same warehouse, each carries on with the files that have come since. A file that lacks
+a column which the job needs stops it before anything of that batch is stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,19 @@ from tallyhouse.schemas import DISTRIBUTORS, MONTHLY_TARGETS, PRODUCTS, TRANSACT
 from tallyhouse.sources.extracts import Extracts, delivery_ddl
 from tallyhouse.storage.warehouse import Warehouse, WarehousePlace
 from tallyhouse.streaming import deliveries, intake, monitors
-from tallyhouse.streaming.runner import FILES_PER_BATCH, parquet_stream
+from tallyhouse.streaming.runner import FILES_PER_BATCH, guarded_stream
 
 
 def _transaction_stream(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     path = Extracts(spark, data_dir).path("sheet_transactions")
-    return stage_transactions(clean_transactions(parquet_stream(spark, path, TRANSACTIONS.ddl, files_per_batch)))
+    arriving = guarded_stream(spark, path, TRANSACTIONS.ddl, TRANSACTIONS.derived, files_per_batch)
+    return stage_transactions(clean_transactions(arriving))
 
 
 def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches are not limited in size, because a limit could cut a delivery in two."""
     path = Extracts(spark, data_dir).path("daily_transactions")
-    return staged_deliveries(parquet_stream(spark, path, delivery_ddl(TRANSACTIONS)))
+    return staged_deliveries(guarded_stream(spark, path, delivery_ddl(TRANSACTIONS), TRANSACTIONS.derived))
 
 
 def stream_load_transactions(spark: SparkSession, data_dir: str, warehouse: WarehousePlace = None) -> DataFrame:

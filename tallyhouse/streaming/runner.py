@@ -1,9 +1,10 @@
 """Reading files as a stream, and running a stream against a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -14,9 +15,13 @@ from tallyhouse.storage.warehouse import Warehouse
 
 # A backlog is worked off in batches of this many files, so that a stop loses the work of one batch at most.
 FILES_PER_BATCH = 5_000
+# For each type, a value that no sheet holds. It is the default that Spark reads for a column that a file lacks.
+_ABSENT = {"string": r"'\uFFFFabsent'", "int": "-2147480011", "double": "-1.2345E308D", "date": "DATE '0002-03-04'"}
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files in a folder, present and future, or one single file, as a stream of a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -28,6 +33,24 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch:
     return reader.parquet(path)
 
 
+def guarded_stream(
+    spark: SparkSession, path: str, schema: str, optional: Collection[str] = (), files_per_batch: int | None = None
+) -> DataFrame:
+    """A `parquet_stream` whose batch fails if it uses a column that one of its files lacks, unless that is `optional`.
+
+    Read as nulls, such rows would be stored or counted for good. The error names the file: correct it under the
+    same name and start the stream again. The check is part of the scan, and opens no file a second time.
+    """
+    declared, checked = StructType.fromDDL(schema), {}
+    for field in declared:
+        if field.name not in optional:
+            absent, value = _ABSENT[field.dataType.simpleString()], F.col(field.name)
+            field.metadata = {"EXISTS_DEFAULT": absent}
+            failure = F.raise_error(F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}")))
+            checked[field.name] = F.when(value == F.expr(absent), failure).otherwise(value)
+    return parquet_stream(spark, path, declared, files_per_batch).withColumns(checked)
+
+
 @dataclass(frozen=True)
 class Flow:
     """A running stream, the table it keeps current, and the columns of that table that are its result."""

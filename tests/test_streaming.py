@@ -134,6 +134,28 @@ def test_deliveries_are_taken_exactly_once(spark, messy_dir, warehouse, tmp_path
     assert_matches(job(spark, str(inbox.parent), warehouse.reopened()), defined(job.__name__, messy_dir))
 
 
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (streams.stream_load_transactions, "daily_transactions", "quantity"),
+        (streams.stream_status_changes, "daily_transactions", "transaction_status"),
+        (streams.stream_weekly_returns, "sheet_transactions", "transaction_date"),
+        (streams.stream_category_revenue, "sheet_transactions", "unit_price_ngn"),
+    ],
+)
+def test_a_file_without_a_needed_column_is_refused_until_corrected(
+    spark, messy_dir, warehouse, tmp_path, job, table, column
+):
+    inbox = inbox_for(table, messy_dir, tmp_path / "inputs")
+    rows = pq.read_table(f"{messy_dir}/{table}.parquet").drop_columns(list(TRANSACTIONS.derived))
+    pq.write_table(rows[:20], inbox / "sound.parquet")
+    pq.write_table(rows[20:].rename_columns({column: "renamed"}), inbox / "faulty.parquet")
+    with pytest.raises(StreamingQueryException, match=f"faulty.parquet lacks the column {column}"):
+        job(spark, str(inbox.parent), warehouse)
+    pq.write_table(rows[20:], inbox / "faulty.parquet")
+    assert_matches(job(spark, str(inbox.parent), warehouse.reopened()), defined(job.__name__, messy_dir))
+
+
 @pytest.mark.parametrize("as_table, writes", [(True, 1), (False, 2)])
 def test_every_workbook_is_taken_exactly_once(spark, warehouse, tmp_path, monkeypatch, as_table, writes):
     folder = tmp_path / "inputs"
