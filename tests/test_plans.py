@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import quality, refreshes, reports
 from tallyhouse.jobs.inputs import staged
 from tallyhouse.jobs.listing import all_jobs
+from tallyhouse.learning import anomalies, returns
 from tallyhouse.operators.joins import BROADCAST_SETTING, KeyProbe, with_attributes
 from tallyhouse.operators.loading import existing_keys, first_arrivals, load_incremental
 from tallyhouse.operators.ordering import first_per_group
 from tallyhouse.quality.checks import check_relationship
-from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.schemas import CALENDAR, DISTRIBUTORS, PRODUCTS, TRANSACTIONS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.warehouse import GOLD, MARTS
 from tests.support.compare import assert_same_rows, rows_of
@@ -118,6 +120,35 @@ def test_regional_rankings_total_the_sales_before_they_meet_the_distributors(spa
     assert "partial_sum" in plan[plan.index("SortMergeJoin") : plan.index("sheet_transactions")]
 
 
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> list[str]:
+    """The plans of all that a test writes, when nothing can be broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    plans, create = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+def test_models_learn_from_sales_that_were_totalled_before_they_met_a_dimension(spark, hand_worked_dir, written_plans):
+    sheets = TRANSACTIONS, DISTRIBUTORS, PRODUCTS, CALENDAR
+    transactions, distributors, products, calendar = staged(spark, hand_worked_dir, *sheets)
+    anomalies.daily_series(transactions, distributors, products, calendar)
+    returns.tally_history(transactions, products, distributors)
+    steps = re.findall(r"SortMergeJoin|partial_(?=sum|count)|FileScan(?=.*sheet_transactions)", "".join(written_plans))
+    assert [above for above, step in zip(steps, steps[1:]) if step == "FileScan"] == ["partial_"] * 3
+
+
+def test_the_quarantine_runs_each_of_its_joins_once(spark, hand_worked_dir, warehouse, written_plans):
+    quality.quarantine_transactions(spark, hand_worked_dir, warehouse)
+    assert "".join(written_plans).count("SortMergeJoin") == 3
+
+
 def test_the_first_row_of_a_group_is_picked_before_the_shuffle(spark, plan_of):
     plan = plan_of(first_per_group(spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], ["id"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
