@@ -1,14 +1,8 @@
-"""Sets of word shingles, ordered by how rare each shingle is in the whole corpus.
-
-Counting with one Spark row per shingle would move many times the corpus. Instead, documents are dealt into
-blocks and shingles into hash ranges, both of bounded size. Each block sends each range one packed row of its
-distinct shingles and their counts, and gets one byte back for each. A shingle that is in every document
-therefore costs its range one entry per block.
-"""
+"""Sets of word shingles, ordered by how rare each shingle is in the whole corpus."""
 
 import math
 from fractions import Fraction
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.columns import shuffle_partitions
+from tallyhouse.llm.frequencies import HashSets, hash_sets, map_with_frequencies
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.storage.scratch import materialize
 
 BLOCK_BYTES = 3 << 20
-BLOCKS_PER_RANGE = 3
 # What a row adds to a block apart from its text.
 _ROW_BYTES = 64
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _ShingleSets(NamedTuple):
-    """The sets of a block's documents, as ascending places in the sorted hashes of all its shingles."""
-
-    hashes: np.ndarray
-    places: np.ndarray
-    offsets: np.ndarray
-
-
-def _shingle_sets(block: pa.Table, width: int) -> _ShingleSets:
+def _shingle_sets(block: pa.Table, width: int) -> HashSets:
     words = arrays.split_words(pc.ascii_lower(block["text"].combine_chunks()))
     spellings = arrays.as_numpy(words.vocabulary.cast(pa.large_binary()))
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
@@ -53,45 +38,10 @@ def _shingle_sets(block: pa.Table, width: int) -> _ShingleSets:
         rolled *= _WORD_MULTIPLIER
         rolled += padded[shift : shift + len(rolled)]
     n_windows = np.maximum(counts - width + 1, np.minimum(counts, 1))
-    hashes, places = np.unique(arrays.scramble(rolled[arrays.spans(starts[:-1], n_windows)]), return_inverse=True)
-
-    documents = np.arange(len(counts) + 1) << 32
-    entries = arrays.sorted_distinct(np.repeat(documents[:-1], n_windows) | places)
-    return _ShingleSets(hashes, entries & 0xFFFFFFFF, np.searchsorted(entries, documents))
-
-
-def _block_counts(block: pa.Table, width: int, n_ranges: int) -> pa.Table:
-    """A block's message to each range. Within a range, a shingle goes by 32 bits of its hash."""
-    sets = _shingle_sets(block, width)
-    counts = np.minimum(np.bincount(sets.places, minlength=len(sets.hashes)), 255).astype(np.uint8)
-    ranges = ((sets.hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
-    offsets = np.append(firsts, len(ranges))
-    return pa.table(
-        {
-            "range": ranges[firsts],
-            "sender": np.full(len(firsts), block["block"][0].as_py()),
-            "tags": arrays.binary_rows(sets.hashes.astype(np.uint32), offsets),
-            "counts": arrays.binary_rows(counts, offsets),
-        }
-    )
-
+    return hash_sets(arrays.scramble(rolled[arrays.spans(starts[:-1], n_windows)]), n_windows)
 
-def _range_frequencies(messages: pa.Table) -> pa.Table:
-    """A range's reply to each block: the binary logarithm of each shingle's document count, rounded up.
 
-    Shingles whose tags collide are counted together. That may make one look more common, but never unique.
-    """
-    tags = arrays.flat_bytes(messages["tags"].combine_chunks())[0].view(np.uint32)
-    counts, offsets = arrays.flat_bytes(messages["counts"].combine_chunks())
-    _, places = np.unique(tags, return_inverse=True)
-    classes = np.ceil(np.log2(np.bincount(places, counts))).astype(np.uint8)
-    return messages.select(["sender", "range"]).append_column("classes", arrays.binary_rows(classes[places], offsets))
-
-
-def _ordered_sets(block: pa.Table, replies: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    sets = _shingle_sets(block, width)
-    classes = arrays.flat_bytes(replies.sort_by("range")["classes"].combine_chunks())[0][sets.places]
+def _ordered_sets(block: pa.Table, sets: HashSets, classes: np.ndarray, threshold: Fraction) -> pa.Table:
     hashes, owners = sets.hashes.view(np.int64)[sets.places], arrays.owners_of(sets.offsets)
     sizes, n_shared = np.diff(sets.offsets), arrays.row_sums(classes > 0, sets.offsets)
 
@@ -150,20 +100,14 @@ def ordered_shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> D
 
 
 def _described_in_blocks(hashed: DataFrame, total_bytes: int, width: int, threshold: Fraction) -> DataFrame:
-    n_blocks = max(shuffle_partitions(hashed), math.ceil(total_bytes / BLOCK_BYTES))
-    n_ranges = math.ceil(n_blocks / BLOCKS_PER_RANGE)
-    blocks = hashed.withColumn("block", F.pmod(F.xxhash64("id", "text_hash"), F.lit(n_blocks))).groupBy("block")
-    replies = (
-        blocks.applyInArrow(
-            lambda block: _block_counts(block, width, n_ranges), "range long, sender long, tags binary, counts binary"
-        )
-        .groupBy("range")
-        .applyInArrow(_range_frequencies, "sender long, range long, classes binary")
-    )
     described = StructType.fromDDL(
         "text_hash long, size long, fingerprint binary, prefix array<long>, shared binary, anchor long, typicality int"
     )
-    return blocks.cogroup(replies.groupBy("sender")).applyInArrow(
-        lambda block, answers: _ordered_sets(block, answers, width, threshold),
+    return map_with_frequencies(
+        hashed,
+        F.xxhash64("id", "text_hash"),
+        math.ceil(total_bytes / BLOCK_BYTES),
+        partial(_shingle_sets, width=width),
+        partial(_ordered_sets, threshold=threshold),
         StructType([hashed.schema["id"], *described]),
     )
