@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, bundles
 from tallyhouse.llm.columns import named
-from tallyhouse.operators.frames import spread
+from tallyhouse.llm.frequencies import HashSets, hash_sets, map_with_frequencies
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize_measured
 
 BUNDLE_VECTORS = 512
 # Cells are this many times as wide as the largest distance between linked vectors.
@@ -26,6 +26,8 @@ _CELL_RADII = 4.0
 # Tables are made selective enough that a vector shares its bucket with about this many unrelated ones.
 _STRANGERS_PER_BUCKET = 0.05
 _PROJECTIONS_PER_SLICE = 1 << 21
+# A block of the index holds about this many bucket keys and vector components together.
+_BLOCK_NUMBERS = 750_000
 # The centres of this many of the largest crowds go to every task. Further crowds are verified tile by tile.
 _MAX_CENTRES = 256
 
@@ -55,7 +57,10 @@ class HashTables:
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-(near**projections))), projections, width, seed)
 
     def buckets(self, vectors: pa.ListArray, scopes: np.ndarray, n_tables: int) -> np.ndarray:
-        """A hash of each vector's scope and bucket, in each of the first `n_tables` tables."""
+        """A hash of each vector's scope and bucket, in each of the first `n_tables` tables.
+
+        Both factors of a projection are rounded so that their product is exact, and so the same on every machine.
+        """
         components, offsets = arrays.flat_lists(vectors)
         keys = np.empty((len(vectors), n_tables), np.uint64)
         n_projections = n_tables * self.projections_per_table
@@ -65,12 +70,17 @@ class HashTables:
             rows = np.flatnonzero(np.diff(offsets) == dimension)
             directions = np.random.default_rng([self.seed, dimension]).standard_normal((n_projections, dimension))
             matrix, squares = _scaled(components[offsets[rows, None] + np.arange(dimension)])
-            cells = np.floor(matrix / (np.sqrt(squares)[:, None] * self.cell_width) @ directions.T + shifts)
+            projections = _rounded(matrix / np.sqrt(squares)[:, None], 24) @ _rounded(directions, 16).T
+            cells = np.floor(projections / self.cell_width + shifts)
             terms = (2 * cells.astype(np.int64) + 1).view(np.uint64) * factors
             keys[rows] = terms.reshape(len(rows), n_tables, -1).sum(axis=2)
         return arrays.scramble(keys + scopes.view(np.uint64)[:, None]).view(np.int64)
 
 
+def _rounded(matrix: np.ndarray, binary_places: int) -> np.ndarray:
+    return np.rint(matrix * 2.0**binary_places) / 2.0**binary_places
+
+
 def _scaled(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows in double precision, scaled without rounding so that squares cannot overflow, and their squared norms."""
     matrix = matrix.astype(np.float64)
@@ -92,26 +102,30 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return both[:cut] @ both[cut:].T / np.sqrt(squares[:cut, None] * squares[cut:])
 
 
-def _index(packed: DataFrame, tables: HashTables) -> DataFrame:
-    """One entry for each distinct bucket that a bundle's members fall into."""
+def _index(packed: DataFrame, tables: HashTables, n_blocks: int) -> DataFrame:
+    """One entry for each bucket that a bundle's members share with another bundle.
+
+    Nearly all buckets hold a single bundle. They are told by counting packed keys, and never become rows.
+    """
     rows_per_slice = max(1, _PROJECTIONS_PER_SLICE // (tables.n_tables * tables.projections_per_table))
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrays.slices(arrays.as_numpy(batch["n_members"]), rows_per_slice):
-                _, _, n_members, scope, vectors = batch[part].columns
-                offsets = arrays.offsets_of(arrays.as_numpy(n_members))
-                scopes = arrays.as_numpy(scope)[arrays.owners_of(offsets)]
-                keys = tables.buckets(vectors.flatten(), scopes, tables.n_tables).ravel()
-                listed = pa.ListArray.from_arrays(offsets * tables.n_tables, keys)
-                yield batch[part].drop_columns(["scope", "vector"]).append_column("keys", listed)
-
-    return (
-        spread(packed, "bundle")
-        .selectExpr("bundle", "clique", "size(members) AS n_members", "xxhash64(scope) AS scope", "members.vector")
-        .mapInArrow(entries, "bundle long, clique long, n_members int, keys array<long>")
-        .selectExpr("* EXCEPT (keys)", "explode(array_distinct(keys)) AS key")
+    def buckets_of(block: pa.Table) -> HashSets:
+        n_members, vectors = arrays.as_numpy(block["n_members"]), block["vector"].combine_chunks().flatten()
+        scopes = np.repeat(arrays.as_numpy(block["scope"]), n_members)
+        parts = (slice(first, first + rows_per_slice) for first in range(0, len(vectors), rows_per_slice))
+        keys = np.concatenate([tables.buckets(vectors[part], scopes[part], tables.n_tables) for part in parts])
+        return hash_sets(keys.ravel().view(np.uint64), n_members * tables.n_tables)
+
+    def entries(block: pa.Table, buckets: HashSets, classes: np.ndarray) -> pa.Table:
+        shared = np.flatnonzero(classes)
+        owners = block.select(["bundle", "clique", "n_members"]).take(arrays.owners_of(buckets.offsets)[shared])
+        return owners.append_column("key", pa.array(buckets.hashes[buckets.places[shared]].view(np.int64)))
+
+    members = packed.selectExpr(
+        "bundle", "clique", "size(members) AS n_members", "xxhash64(scope) AS scope", "members.vector"
     )
+    schema = "bundle long, clique long, n_members int, key long"
+    return map_with_frequencies(members, F.col("bundle"), n_blocks, buckets_of, entries, schema)
 
 
 def _with_crowds_as_cliques(bundling: bundles.Bundling, threshold: float) -> DataFrame:
@@ -196,8 +210,12 @@ def near_duplicate_vectors(
         bundling = bundles.Bundling.of(_with_crowds_as_cliques(bundling, threshold), F.col("home"), F.col("load"))
 
     members = F.collect_list(F.struct("item", "copies", "vector")).alias("members")
-    packed = materialize(bundling.items.groupBy("bundle", "clique", "scope").agg(members))
-    candidates = bundles.tiles(packed, bundling.candidate_pairs(_index(packed, tables)))
+    packed, measured = materialize_measured(
+        bundling.items.groupBy("bundle", "clique", "scope").agg(members),
+        numbers=F.zeroifnull(F.sum(F.size("members").cast("long") * (F.col("scope.dimension") + tables.n_tables))),
+    )
+    index = _index(packed, tables, math.ceil(measured["numbers"] / _BLOCK_NUMBERS))
+    candidates = bundles.tiles(packed, bundling.candidate_pairs(index))
     found = bundles.verify(candidates.where("left.scope = right.scope"), compare)
     linked = lookup(rows.select("id", "fingerprint"), bundling.summarize(found), ["fingerprint"])
     component = F.coalesce("component_id", "id")

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyhouse.llm.bundles import Bundling
 from tallyhouse.llm.embedding_dedup import collision_probability, near_duplicate_vectors
 from tallyhouse.operators.frames import literal_table
 from tests.llm.corpus import links_and_components, with_clashing_columns
@@ -57,6 +58,19 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert len(dropped) >= 495 and all(key % 2 and key - component == 1000 for key, component in dropped)
 
 
+def test_buckets_of_a_single_vector_never_become_rows(spark, monkeypatch):
+    entries, candidate_pairs = [], Bundling.candidate_pairs
+
+    def counting(bundling, index):
+        entries.extend(count for _, count in index.groupBy("key").count().collect())
+        return candidate_pairs(bundling, index)
+
+    monkeypatch.setattr(Bundling, "candidate_pairs", counting)
+    vectors = np.random.default_rng(2).standard_normal((500, 64))
+    found = near_duplicate_vectors(embeddings(spark, [(key, list(vector), 1) for key, vector in enumerate(vectors)]))
+    assert found.where("kept").count() == 500 and min(entries) == 2
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(key, vector, 1) for key, vector in enumerate(odd * 2)]
