@@ -19,15 +19,19 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm import wrappers
 from tallyhouse.llm.arrays import text_slices
-from tallyhouse.llm.columns import bound_batches, carried, named, with_results
+from tallyhouse.llm.columns import bound_batches, carried, named, shuffle_partitions, with_results
 from tallyhouse.llm.html_tokens import HEADINGS, TEXT, Element, read_page
 from tallyhouse.llm.urls import host_of
 from tallyhouse.llm.wrappers import Node
 from tallyhouse.operators.joins import measured_for_join
+from tallyhouse.storage.scratch import materialize, materialize_measured
 
 _WRAPPER_SCHEMA = "host string, wrapper string"
 _HOSTS_IN_MEMORY = 256
 _MERGE_SALTS = 256
+# A wrapper of up to this size is joined to every page. A larger one is sent once to each share of its host's pages.
+_JOINED_BYTES = 64 << 10
+_PAGES_PER_SHARE = 1000
 
 # Elements that are pieces of an article, and never the container of one.
 _PROSE_TAGS = frozenset(f"{TEXT} p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre figure".split())
@@ -63,12 +67,8 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fold_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def absorb(wrapper: Node, other: Node) -> Node:
-        """Going through text keeps the wrapper within its bound."""
-        return wrappers.from_json(wrappers.to_json(wrappers.merge(wrapper, other)))
-
     for host, partial in groupby(_rows(batches), key=lambda row: row[0]):
-        yield _wrapper_batch({host: reduce(absorb, (wrappers.from_json(text) for _, text in partial))})
+        yield _wrapper_batch({host: reduce(wrappers.merge, (wrappers.from_json(text) for _, text in partial))})
 
 
 def infer_wrappers(pages: DataFrame, *, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -93,10 +93,13 @@ def _is_record_box(node: Node) -> bool:
     """Whether a node is a fixed heading over repeated containers, like reader comments or teasers."""
     if len(node.groups) < 2:
         return False
-    heading, *rest = node.groups
-    captions = [text for first in heading.nodes.values() for group in first.groups for text in group.nodes.values()]
-    has_records = any(group.repeated and all(map(_RECORD_KEY.match, group.nodes)) for group in rest)
-    return has_records and all(map(_BOX_HEADING_KEY.match, heading.nodes)) and any(map(_is_constant, captions))
+    if node.record_box is None:
+        heading, *rest = node.groups
+        captions = (text for first in heading.nodes.values() for group in first.groups for text in group.nodes.values())
+        has_heading = all(map(_BOX_HEADING_KEY.match, heading.nodes)) and any(map(_is_constant, captions))
+        has_records = any(group.repeated and all(map(_RECORD_KEY.match, group.nodes)) for group in rest)
+        node.record_box = has_heading and has_records
+    return node.record_box
 
 
 def _prose(node: Node) -> float:
@@ -105,7 +108,9 @@ def _prose(node: Node) -> float:
         return (node.chars - node.link_chars) * (_CONSTANT_WEIGHT if _is_constant(node) else 1)
     if _is_record_box(node):
         return 0
-    return sum(_prose(child) for group in node.groups for key, child in group.nodes.items() if key[0] != "!")
+    if node.prose is None:
+        node.prose = sum(_prose(child) for group in node.groups for key, child in group.nodes.items() if key[0] != "!")
+    return node.prose
 
 
 def _content_children(element: Element, node: Node) -> list[tuple[Element, Node]]:
@@ -174,6 +179,41 @@ def main_text(html: str | None, wrapper: Node | None) -> str:
     return "\n\n".join(block.text for block in blocks if block.heads or not (block.constant and varies))
 
 
+def _extract_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The articles of pages that each have their wrapper beside them."""
+    load = lru_cache(_HOSTS_IN_MEMORY)(wrappers.from_json)
+    for batch in batches:
+        for part in text_slices(batch["html"]):
+            pairs = zip(batch["html"][part].to_pylist(), batch["wrapper"][part].to_pylist())
+            texts = [main_text(html, wrapper and load(wrapper)) for html, wrapper in pairs]
+            yield pa.record_batch({"row": batch["row"][part], "text": pa.array(texts, pa.string())})
+
+
+def _in_shares(rows: DataFrame, site_wrappers: DataFrame) -> DataFrame:
+    """The pages of the wrappers' hosts, dealt into shares. Each share begins with a row that holds only the wrapper."""
+    n_shares = F.least(F.ceil(F.count("*") / _PAGES_PER_SHARE), F.lit(shuffle_partitions(rows))).alias("n_shares")
+    hosts = materialize(rows.groupBy("host").agg(n_shares).join(site_wrappers, "host", "left_semi"))
+    pages = rows.join(hosts, "host").withColumn("share", F.pmod(F.xxhash64("url", "html"), "n_shares"))
+    heads = site_wrappers.join(hosts, "host").withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+    dealt = pages.unionByName(heads, allowMissingColumns=True).repartition("host", "share")
+    return dealt.sortWithinPartitions("host", "share", F.isnull("wrapper")).select("row", "html", "wrapper")
+
+
+def _extract_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The articles of pages that follow their wrapper."""
+    current = None
+    for batch in batches:
+        for part in text_slices(batch["html"]):
+            texts = []
+            for html, wrapper in zip(batch["html"][part].to_pylist(), batch["wrapper"][part].to_pylist()):
+                if wrapper is None:
+                    texts.append(main_text(html, current))
+                else:
+                    current = wrappers.from_json(wrapper)
+            pages = batch["row"][part].filter(batch["wrapper"][part].is_null())
+            yield pa.record_batch({"row": pages, "text": pa.array(texts, pa.string())})
+
+
 def extract_main_text(
     pages: DataFrame, site_wrappers: DataFrame | None = None, *, url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
@@ -181,8 +221,8 @@ def extract_main_text(
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. Blocks
     are trimmed, have single spaces and decoded references, and are joined in page order by an empty line.
-    Wrappers are inferred from `pages` unless given. Pages are shuffled only if the wrappers prove too large to
-    broadcast, and then Spark splits a hot host.
+    Wrappers are inferred from `pages` unless given. Pages are shuffled only if their host's wrapper is large or the
+    wrappers together prove too large to broadcast, and then a hot host is split. Wrappers are always used whole.
 
     A null or empty page, or one without an article, gives an empty text. A page without a host or wrapper is
     judged by itself. Pages of any length are read whole, and repeated rows each get their text. Of equal
@@ -194,18 +234,18 @@ def extract_main_text(
     rows = pages.select(
         carried(pages, [name for name in pages.columns if name != html_column]),
         host_of(named(url_column)).alias("host"),
+        named(url_column).alias("url"),
         named(html_column).alias("html"),
     )
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = lru_cache(_HOSTS_IN_MEMORY)(wrappers.from_json)
-        for batch in batches:
-            for part in text_slices(batch["html"]):
-                pairs = zip(batch["html"][part].to_pylist(), batch["wrapper"][part].to_pylist())
-                texts = [main_text(html, wrapper and load(wrapper)) for html, wrapper in pairs]
-                yield pa.record_batch({"row": batch["row"][part], "text": pa.array(texts, pa.string())})
+    schema = StructType().add("row", rows.schema["row"].dataType).add("text", "string")
+    is_large = F.coalesce(F.octet_length("wrapper"), F.lit(0)) > _JOINED_BYTES
 
     bound_batches(pages.sparkSession)
-    matched = rows.join(measured_for_join(site_wrappers), "host", "left").drop("host")
-    extracted = matched.mapInArrow(extract, StructType([rows.schema["row"]]).add("text", "string"))
+    stored, measured = materialize_measured(site_wrappers.select("host", "wrapper"), n_large=F.count_if(is_large))
+    small, large = stored.where(~is_large), stored.where(is_large)
+    others = rows.join(measured_for_join(large.select("host")), "host", "left_anti") if measured["n_large"] else rows
+    matched = others.join(measured_for_join(small), "host", "left").select("row", "html", "wrapper")
+    extracted = matched.mapInArrow(_extract_joined, schema)
+    if measured["n_large"]:
+        extracted = extracted.unionByName(_in_shares(rows, large).mapInArrow(_extract_shares, schema))
     return with_results(extracted, text=F.col("text"), n_chars=F.length("text").cast("long"))

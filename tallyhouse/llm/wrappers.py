@@ -13,8 +13,6 @@ from itertools import chain, takewhile
 
 from tallyhouse.llm.html_tokens import TEXT, Element
 
-# A stored wrapper keeps this many of its best supported nodes. Other parts of a page are judged by themselves.
-MAX_NODES = 2000
 _MAX_GROUPS = 64
 _LIST_TAGS = frozenset(("p", "li", "tr"))
 
@@ -23,7 +21,8 @@ _LIST_TAGS = frozenset(("p", "li", "tr"))
 class Node:
     """A tag with the sequence of groups inside it, or a text. The counts add up over the pages that have it.
 
-    `constant` is a checksum of a text that was the same on all these pages, and None for a slot.
+    `constant` is a checksum of a text that was the same on all these pages, and None for a slot. `prose` and
+    `record_box` are where extraction remembers its findings on a finished wrapper; they are not stored.
     """
 
     key: str
@@ -32,6 +31,8 @@ class Node:
     link_chars: int = 0
     constant: int | None = None
     groups: list["Group"] = field(default_factory=list)
+    prose: float | None = field(default=None, compare=False)
+    record_box: bool | None = field(default=None, compare=False)
 
     def __str__(self) -> str:
         if self.key == TEXT:
@@ -62,7 +63,9 @@ class Group:
 
 
 def describe(element: Element) -> Node:
-    """The wrapper of a single page, or of a part of one."""
+    """The wrapper of a single page, or of a part of one. A marginal element is a leaf, as nothing in it is read."""
+    if element.marginal:
+        return Node(element.key, 1)
     if element.tag == TEXT:
         return Node(TEXT, 1, element.chars, element.link_chars, zlib.crc32(element.text.encode()))
     groups = [Group({child.key: describe(child)}, False, child.tag in _LIST_TAGS) for child in element.children]
@@ -159,24 +162,11 @@ def match_children(element: Element, wrapper: Node) -> Iterator[tuple[Element, N
             yield child, describe(child)
 
 
-def _all_nodes(wrapper: Node) -> list[Node]:
-    """Level by level."""
-    nodes = [wrapper]
-    for node in nodes:
-        nodes.extend(child for group in node.groups for child in group.nodes.values())
-    return nodes
-
-
 def to_json(wrapper: Node) -> str:
-    """A wrapper as text, with at most `MAX_NODES` nodes."""
-    kept = {id(node) for node in sorted(_all_nodes(wrapper), key=lambda node: -node.pages)[:MAX_NODES]}
+    """A whole wrapper as text."""
 
     def listed(node: Node) -> list:
-        groups = [
-            [members, group.optional, group.repeated]
-            for group in node.groups
-            if (members := [listed(child) for child in group.nodes.values() if id(child) in kept])
-        ]
+        groups = [[list(map(listed, group.nodes.values())), group.optional, group.repeated] for group in node.groups]
         return [node.key, node.pages, node.chars, node.link_chars, node.constant, groups]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))

@@ -2,6 +2,7 @@
 
 import random
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -157,15 +158,35 @@ def test_odd_long_and_repeated_pages_have_defined_texts(spark, configure):
     assert_clashing_columns_survive(found)
 
 
-def test_all_pages_of_a_hot_host_count_and_its_wrapper_stays_bounded(spark):
+def test_all_pages_of_a_hot_host_count_and_its_wrapper_keeps_every_layout(spark):
     unlike = "concat('<div class=', translate(string(id), '0123456789', 'ghijklmnop'), '>', id, '</div>') AS html"
     table = spark.range(3_000, numPartitions=4).selectExpr("id", "'//HOT.example:80/' AS url", unlike)
     inferred = infer_wrappers(table)
     ((host, text),) = inferred.collect()
-    assert (host, wrappers.from_json(text).pages) == ("hot.example", 3_000) and text.count("div") <= wrappers.MAX_NODES
+    assert (host, wrappers.from_json(text).pages) == ("hot.example", 3_000) and text.count("div") == 3_000
     assert extract_main_text(table, inferred).where("text = string(id)").count() == 3_000
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
+def test_a_rare_layout_on_a_host_with_a_large_wrapper_gets_its_article(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    names = ["".join(letters) for letters in product("ghijklmnopqr", repeat=3)]
+    common = ["".join(f"<div class={name}>Offer {number}</div>" for name in names) for number in range(12)]
+    rare, articles = zip(*(page_and_article("nameless", number) for number in range(10)))
+    whole = wrapper_of(*common, *rare)
+    expected = [main_text(html, whole) for html in [*common, *rare]]
+    assert expected[len(common) :] == list(articles)
+
+    sites = [("//large.example/", html) for html in [*common, *rare]] + [("//small.example/", html) for html in rare]
+    rows = [(key, *site) for key, site in enumerate([*sites, ("//large.example/", None), (None, "no host")])]
+    found = extract_main_text(pages(spark, rows))
+    assert_same_rows(rows_of(found, "page_id", "text"), list(enumerate([*expected, *articles, "", "no host"])))
+
+
+def test_what_lies_in_marginal_elements_does_not_enlarge_a_wrapper():
+    assert wrapper_of("<nav><ul><li>Home<li>News</ul></nav><p>Text") == wrapper_of("<nav></nav><p>Text")
+
+
 scraps = st.sampled_from("<p> </p> <div> </div> <h1> <li> <ul> <td> <nav> <b> < x y".split())
 
 
