@@ -5,12 +5,15 @@ dissolves into its text. The reader is as forgiving as a browser about tags that
 """
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
 TEXT = "#text"
-# Deeper tags still separate blocks, but add no level.
-_MAX_DEPTH = 80
+# Alignment recurses, so a container that lies deeper than this and holds more levels than that gives way to its
+# children. This happens once it has been read, when its tags have been matched and its marks applied.
+_MAX_DEPTH, _MAX_HEIGHT = 80, 20
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -62,7 +65,8 @@ class Element:
     """A block-level element or a block of text.
 
     `key` is the token that alignment compares. `marginal` says that the markup itself declares the element to be
-    no part of an article. `chars` and `has_title` cover what lies inside it and is not marginal.
+    no part of an article. `chars` and `has_title` cover what lies inside it and is not marginal. `height` is the
+    number of levels that the markup has inside it.
     """
 
     tag: str
@@ -72,6 +76,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     has_title: bool = False
+    height: int = 0
     children: list["Element"] = field(default_factory=list)
 
 
@@ -107,6 +112,8 @@ class _PageReader:
         self._link_chars = 0
         self._in_link = False
         self._muted: list[str] = []
+        self._n_open: Counter[str] = Counter()
+        self._n_muted: Counter[str] = Counter()
 
     def text(self, text: str) -> None:
         if not self._muted:
@@ -124,7 +131,7 @@ class _PageReader:
             self._block(tag, closing, attributes)
 
     def _is_open(self, tag: str) -> bool:
-        return any(element.tag == tag for element in self.open)
+        return self._n_open[tag] > 0
 
     def _is_inline(self, tag: str) -> bool:
         return tag in _INLINE or (tag not in _BLOCKS and self.open[-1].tag in _TEXT_HOLDERS and not self._is_open(tag))
@@ -132,39 +139,44 @@ class _PageReader:
     def _stays_muted(self, tag: str, closing: bool) -> bool:
         """A muted element that is never closed ends at the next block, and a widget with the block around it."""
         if self._muted[0] in _WIDGETS:
-            return not closing or tag in self._muted or not self._is_open(tag)
+            return not closing or self._n_muted[tag] > 0 or not self._is_open(tag)
         return self._is_inline(tag)
 
+    def _mute(self, tag: str) -> None:
+        self._muted.append(tag)
+        self._n_muted[tag] += 1
+
     def _skip(self, tag: str, closing: bool, attributes: str) -> None:
-        if closing and tag in self._muted:
-            del self._muted[-1 - self._muted[::-1].index(tag) :]
-        elif not closing and tag not in _VOID and not attributes.endswith("/") and len(self._muted) < _MAX_DEPTH:
-            self._muted.append(tag)
+        if closing and (n_muted := self._n_muted[tag]):
+            while self._n_muted[tag] == n_muted:
+                self._n_muted[self._muted.pop()] -= 1
+        elif not closing and tag not in _VOID and not attributes.endswith("/"):
+            self._mute(tag)
 
     def _inline(self, tag: str, closing: bool, attributes: str) -> None:
         """A heading's link to itself is no link, and classes in a code listing name its syntax."""
         is_anchor = tag == "a" and self.open[-1].tag in HEADINGS and bool(_LINK_WITHIN_PAGE.search(attributes))
         has_content = not closing and tag not in _VOID and not attributes.endswith("/")
         if has_content and _start_token(tag, attributes, not is_anchor and not self._is_open("pre")).marginal:
-            self._muted.append(tag)
+            self._mute(tag)
         elif tag == "a":
             self._in_link = not closing and not is_anchor and "href" in attributes.lower()
 
     def _block(self, tag: str, closing: bool, attributes: str) -> None:
         self.end_text()
         if closing:
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth].tag == tag:
-                    self.close_down_to(depth)
-                    break
+            if self._is_open(tag):
+                self.close_down_to(next(at for at in reversed(range(len(self.open))) if self.open[at].tag == tag))
             return
         while (last := self.open[-1].tag) == "p" or last in HEADINGS or last in _ENDS.get(tag, ()):
             self.close_down_to(len(self.open) - 1)
-        if tag not in _VOID and tag not in _IMPLIED and len(self.open) < _MAX_DEPTH:
+        if tag not in _VOID and tag not in _IMPLIED:
             self.open.append(_start_token(tag, attributes))
+            self._n_open[tag] += 1
 
     def end_text(self) -> None:
         self._muted.clear()
+        self._n_muted.clear()
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
                 self._attach(Element(TEXT, TEXT, False, text, len(text), min(self._link_chars, len(text))))
@@ -173,37 +185,55 @@ class _PageReader:
     def close_down_to(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open.pop()
+            self._n_open[element.tag] -= 1
             element.has_title |= element.tag == "h1" and element.chars > 0
             if element.key in ("div", "td", "section") and element.children:
                 # Containers without a name are told apart by what they begin with.
                 element.key += ">" + element.children[0].tag
-            if element.marginal and _wraps_article(element, self.open):
+            if element.marginal and _wraps_article(element, self.open[-1], self._n_open):
                 element.marginal = False
             if element.marginal:
                 element.key = "!" + element.key
+            if len(self.open) == _MAX_DEPTH - 1:
+                element.children = list(_unnested(element))
             self._in_link = False
             self._attach(element)
 
     def _attach(self, element: Element) -> None:
         parent = self.open[-1]
         parent.children.append(element)
+        parent.height = max(parent.height, element.height + 1)
         if not element.marginal:
             parent.chars += element.chars
             parent.has_title |= element.has_title
 
 
+def _unnested(element: Element) -> Iterator[Element]:
+    """What an element holds, in page order, with the tall containers opened. Marginal ones stay closed."""
+    waiting = element.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        if child.marginal or child.height <= _MAX_HEIGHT:
+            yield child
+        else:
+            waiting.extend(reversed(child.children))
+
+
 def _holds(element: Element, tag: str) -> bool:
-    return element.tag == tag or any(not child.marginal and _holds(child, tag) for child in element.children)
+    waiting = [element]
+    while waiting and waiting[-1].tag != tag:
+        waiting.extend([child for child in waiting.pop().children if not child.marginal])
+    return bool(waiting)
 
 
-def _wraps_article(element: Element, ancestors: list[Element]) -> bool:
+def _wraps_article(element: Element, parent: Element, ancestors: Counter[str]) -> bool:
     """Whether a marginal mark misleads, as on an article's own header or on a form around the whole page."""
-    heads_part = element.tag == "header" and ancestors[-1].tag in ("article", "section")
+    heads_part = element.tag == "header" and parent.tag in ("article", "section")
     if heads_part and any(child.tag in HEADINGS for child in element.children):
         return True
     if not element.has_title:
         return element.tag == "main" or any(child.tag == "main" for child in element.children)
-    if any(ancestor.tag in ("article", "main") for ancestor in ancestors):
+    if ancestors["article"] or ancestors["main"]:
         return True
     return element.tag in ("article", "main") or (
         element.tag in ("div", "form") and (_holds(element, "article") or element.chars > 1000)

@@ -132,6 +132,36 @@ def test_classes_for_topics_and_neighbours_do_not_hide_an_article(start):
     assert main_text(f"<nav>Menu</nav>{start}<h2>Title</h2><p>Text", None) == "Title\n\nText"
 
 
+@pytest.mark.parametrize(
+    "margin",
+    [
+        "<nav>Menu</nav><aside><p>Advert</aside><footer>Foot</footer>",
+        '<div class="comments"><div>First!</div>Second!</div><div hidden>Unseen</div>',
+        f"<aside>{'<div>' * 2_000}Advert</aside>",
+        f"<span hidden>{'<span>' * 100}{'</span>' * 100}Unseen</span>",
+    ],
+    ids=["tags", "attributes", "deep aside", "deep span"],
+)
+def test_marginal_text_stays_out_at_any_depth(margin):
+    blocks = [f"Block {number}" for number in range(2_000)]
+    html = f"<article><h1>Title</h1>{''.join(f'<div>{block}' for block in blocks)}{margin}<p>End</article>"
+    stored = wrappers.from_json(wrappers.to_json(wrapper_of(html, html)))
+    assert main_text(html, None).split("\n\n") == main_text(html, stored).split("\n\n") == ["Title", *blocks, "End"]
+
+
+def test_deep_end_tags_close_their_own_elements():
+    html = f'<h1>Title</h1><div class="sidebar">{"<div>" * 200}{"</div>" * 200}Advert</div><p>End'
+    assert main_text(html, None) == "Title\n\nEnd"
+
+
+@pytest.mark.parametrize("layout", ["semantic", "classes", "nameless", "table"])
+def test_articles_are_found_below_hundreds_of_open_elements(layout):
+    htmls, articles = zip(*(page_and_article(layout, number) for number in range(10)))
+    htmls = ["<div>" * 300 + html for html in htmls]
+    wrapper = wrapper_of(*htmls)
+    assert tuple(main_text(html, wrapper) for html in htmls) == articles
+
+
 def test_a_fixed_heading_stays_only_over_text_that_varies():
     page = """<article><h1>{0}</h1><h2>Method</h2><p>Boil the {0}.</p><h4>Advertisement</h4><div class="ad">{0}</div>
         <blockquote>Fine {0}!</blockquote><h3>More</h3><ul><li><a href="/">{0}</a></ul></article>"""
