@@ -64,17 +64,18 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8, seed: int = 0) -> DataFrame:
-    """A manifest that shuffles the documents into shards of equal row counts, with each text's size and checksum."""
-    text = F.coalesce("text", F.lit(""))
-    entries = read_table(spark, data_dir, "documents").select(
+    """Shuffle the texts into shards of equal row counts, and list the place, size and checksum of each on arrival."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return shuffle_into_shards(documents, n_shards, ["doc_id", "text"], seed=seed).select(
         "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
+        (F.octet_length("text").cast("long") + 1).alias("size"),
+        F.crc32("text").alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        # Under a law of exact counts, one more shard moves rows everywhere.
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    sharded = shuffle_into_shards(entries, n_shards, ["doc_id", "text_crc32"], seed=seed)
-    # Under a law of exact counts, one more shard moves rows everywhere.
-    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -76,3 +76,14 @@ def test_the_job_lists_sizes_and_checksums(spark, tmp_path):
     manifest = jobs.document_shards(spark, str(tmp_path)).drop("shard")
     checksum = zlib.crc32("é".encode())
     assert in_order(rows_of(manifest)) == [(1, 1, 0, "rows", 0, None), (2, 3, checksum, "rows", 0, None)]
+
+
+def test_sizes_and_checksums_describe_the_texts_that_arrive_in_the_shards(spark, tmp_path, monkeypatch):
+    def damaging(*arguments, **settings):
+        # The damage in transit is made up for the test.
+        return shuffle_into_shards(*arguments, **settings).replace("whole text", "cut", "text")
+
+    monkeypatch.setattr(jobs, "shuffle_into_shards", damaging)
+    documents(spark, [(1, "whole text"), (2, "other")]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = rows_of(jobs.document_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32")
+    assert_same_rows(listed, [(1, 4, zlib.crc32(b"cut")), (2, 6, zlib.crc32(b"other"))])
