@@ -43,6 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence of at most 2,048 tokens.
 
+    Each piece comes with its token `ids`, from which `packing.assemble_sequences` makes one row per sequence.
     A null or empty text is one separator, a repeated row is packed again, and only `doc_id` and `text` are read.
     """
     return packing_manifest(docs)

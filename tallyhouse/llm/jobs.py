@@ -79,14 +79,15 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8, seed:
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of the documents in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    """Every piece of the documents with its place in sequences of 2,048 tokens, its `ids` and their checksum."""
     pieces = packing.cut_into_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The `packing_manifest` of all documents."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """The `packing_manifest` of all documents, with the checksum of the packed ids in place of them."""
+    packed = packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

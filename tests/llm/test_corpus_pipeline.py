@@ -2,11 +2,16 @@
 
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from tallyhouse.llm.jobs import read_table
+from tallyhouse.llm.jobs import PACKING_TOKENIZER, read_table
+from tallyhouse.llm.packing import assemble_sequences
+from tallyhouse.llm.tokenizing import tokenizer_file
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.storage.scratch import materialize
-from tests.llm.corpus import junk, prose
+from tests.llm.corpus import documents, junk, prose
 from tests.support.compare import rows_of
 
 SYLLABLES = {"en": "th e an ing sh wi ow ly of ck", "fr": "eau é qu oi le ç ai eur de ou"}
@@ -42,5 +47,16 @@ def test_each_stage_removes_its_own_faults_and_keeps_the_clean_documents(spark,
     assert sorted(rows_of(pack(spark, docs, folder).where("piece = 0"), "doc_id")) == [(key,) for key in range(81)]
 
 
+def test_the_last_stage_returns_the_tokens_to_train_on(spark, tmp_path):
+    chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    texts = [prose(chance, n_words) for n_words in (5, 80, 3_000)]
+    packed = materialize(corpus_pipeline.pack_sequences(spark, documents(spark, list(enumerate(texts))), str(tmp_path)))
+    sequences, found = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids")), [[] for _ in texts]
+    for piece in packed.sort("doc_id", "piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        found[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []

@@ -108,5 +108,16 @@ def test_the_job_comes_within_half_a_percent_of_the_lower_bound(spark, sample_di
     assert count_valid_sequences(packed, 2048) <= 1.005 * math.ceil(tokens / 2048)
 
 
+def test_checksums_describe_the_ids_that_come_out_of_packing(spark, tmp_path, monkeypatch):
+    def damaging(pieces):
+        # The loss of the ids in transit is made up for the test.
+        packed = pack_pieces(pieces)
+        return packed.withColumn("ids", packed["ids"].substr(1, 0))
+
+    monkeypatch.setattr(jobs.packing, "pack_pieces", damaging)
+    documents(spark, [(1, "some text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(jobs.packed_documents(spark, str(tmp_path)), "doc_id", "ids_crc32") == [(1, 0)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jobs.packing_manifest(documents(spark, [])).collect() == []
