@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import as_numpy, offsets_of
 from tallyhouse.llm.columns import bound_batches
+from tallyhouse.llm.memory import releasing
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize, materialize_measured
@@ -161,4 +162,5 @@ def verify(candidates: DataFrame, compare: Comparison) -> DataFrame:
     bound_batches(candidates.sparkSession)
     item_type = candidates.select("left.members.item").schema[0].dataType.elementType
     schema = StructType().add("item", item_type).add("root", item_type).add("links", "long")
-    return materialize(candidates.mapInArrow(lambda batches: (_verify_batch(one, compare) for one in batches), schema))
+    task = releasing(lambda batches: (_verify_batch(one, compare) for one in batches))
+    return materialize(candidates.mapInArrow(task, schema))

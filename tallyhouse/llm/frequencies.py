@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import shuffle_partitions
+from tallyhouse.llm.memory import released
 
 BLOCKS_PER_RANGE = 3
 
@@ -82,7 +83,10 @@ def map_with_frequencies(
     n_ranges = math.ceil(n_blocks / BLOCKS_PER_RANGE)
 
     def send(block: pa.Table) -> pa.Table:
-        return _block_counts(block["block"][0].as_py(), sets_of(block), n_ranges)
+        return released(_block_counts(block["block"][0].as_py(), sets_of(block), n_ranges))
+
+    def reply(messages: pa.Table) -> pa.Table:
+        return released(_range_frequencies(messages))
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets, classes = sets_of(block), arrays.flat_bytes(answers.sort_by("range")["classes"].combine_chunks())[0]
@@ -92,6 +96,7 @@ def map_with_frequencies(
     replies = (
         blocks.applyInArrow(send, "range long, sender long, tags binary, counts binary")
         .groupBy("range")
-        .applyInArrow(_range_frequencies, "sender long, range long, classes binary")
+        .applyInArrow(reply, "sender long, range long, classes binary")
     )
-    return blocks.cogroup(replies.groupBy("sender")).applyInArrow(receive, schema)
+    answered = blocks.cogroup(replies.groupBy("sender"))
+    return answered.applyInArrow(lambda block, answers: released(receive(block, answers)), schema)

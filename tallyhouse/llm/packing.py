@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import bound_batches, carried, named, with_results
+from tallyhouse.llm.memory import releasing
 from tallyhouse.llm.packing_plan import Pattern, plan_sequences
 from tallyhouse.llm.tokenizing import TextEncoder
 from tallyhouse.operators.frames import literal_table
@@ -37,6 +38,7 @@ def cut_into_pieces(
     texts = documents.select(named(id_column).alias("id"), named(text_column).alias("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL("piece int, start long, length long, ids binary")])
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
         for batch in batches:
