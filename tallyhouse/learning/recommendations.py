@@ -3,18 +3,23 @@
 The buyers of a product form a peer group, and a distributor belongs to the group of every product that it buys,
 the more so the more often it does. A product's score for a distributor is the share of members who buy it,
 averaged over all the distributor's groups. Distributors are never paired off: the work is the number of
-purchases times the size of the product range.
+purchases times the size of the product range. It is dealt out in tiles of bounded size, each a block of distributors
+against a section of the products, and only each distributor's best products leave a tile.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import sales, spread
-from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.ordering import top_per_group
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize_measured
 
 _PAIR = ["distributor_id", "product_id"]
 # Membership grows with this power of the number of orders, so that favourites count most.
@@ -25,6 +30,8 @@ _EVERYONE_WEIGHT = 0.01
 _SILENT_MEMBERS = 10
 # Weights and shares are whole billionths, so that their sums and ties do not depend on the order of addition.
 _UNIT = 10**9
+# A tile holds about this many purchases, and this many shares of a product in a group.
+TILE_PURCHASES, TILE_SHARES = 250_000, 2_000_000
 
 
 def purchases(transactions: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
@@ -46,13 +53,56 @@ def product_ranges(history: DataFrame) -> DataFrame:
 
 
 def _memberships(ranges: DataFrame, by_peers: bool) -> DataFrame:
-    """Each distributor's `range` with the `weight` of each `peer_group`. The common group is null."""
+    """Each distributor's `range` and `groups`: the `weight` of each `peer_group`. The common group is null."""
     groups = f"array(struct(string(NULL) AS peer_group, {round(_EVERYONE_WEIGHT * _UNIT)}L AS weight))"
     if by_peers:
         weight = f"bigint(rint({_UNIT} * (pow(n, {_LOYALTY_POWER}) / loyalty))) AS weight"
         groups += f" || zip_with(range, lines, (product, n) -> struct(product AS peer_group, {weight}))"
     loyalty = F.expr(f"reduce(lines, 0D, (total, n) -> total + pow(n, {_LOYALTY_POWER}))")
-    return ranges.withColumn("loyalty", loyalty).selectExpr("distributor_id", "range", f"inline({groups})")
+    return ranges.withColumn("loyalty", loyalty).selectExpr("distributor_id", "range", f"{groups} AS groups")
+
+
+def _best_in_tiles(members: DataFrame, charts: DataFrame, n_blocks: int, n_sections: int, limit: int) -> DataFrame:
+    """Score every product for every distributor, and keep the best `limit` new ones of each section."""
+
+    def best(buyers: pa.Table, section: pa.Table) -> pa.Table:
+        def per_buyer(values: pa.Array, lists: pa.Array) -> list[np.ndarray]:
+            return np.split(values.to_numpy(), np.cumsum(lists.value_lengths().to_numpy()))[:-1]
+
+        chart, groups, owned = (part.combine_chunks() for part in (section["chart"], buyers["groups"], buyers["range"]))
+        (charted, share), (joined, weight) = chart.flatten().flatten(), groups.flatten().flatten()
+        products = charted.unique().sort()
+        # The last row and column stand for the groups and products that this section lacks.
+        shares = np.zeros((len(section) + 1, len(products) + 1), np.int64)
+        shares[chart.value_parent_indices().to_numpy(), pc.index_in(charted, products).to_numpy()] = share.to_numpy()
+        rows = per_buyer(pc.index_in(joined, section["peer_group"].combine_chunks()).fill_null(len(section)), groups)
+        bought = per_buyer(pc.index_in(owned.flatten(), products).fill_null(len(products)), owned)
+
+        picks = np.zeros((len(buyers), np.clip(limit, 0, len(products))), np.int64)
+        scores = np.zeros(picks.shape)
+        for buyer, weights in enumerate(per_buyer(weight, groups)):
+            score = weights @ shares[rows[buyer]] / _UNIT**2
+            score[bought[buyer]] = -1
+            picks[buyer] = np.argsort(-score[:-1], kind="stable")[: picks.shape[1]]
+            scores[buyer] = score[picks[buyer]]
+        is_new = scores >= 0
+        pairs = [buyers["distributor_id"].take(is_new.nonzero()[0]), products.take(picks[is_new])]
+        return pa.table([*pairs, scores[is_new]], [*_PAIR, "score"])
+
+    def one_of(count: int, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    blocks = members.withColumn("block", one_of(n_blocks, "distributor_id")).withColumn("section", each_of(n_sections))
+    sections = (
+        charts.groupBy(one_of(n_sections, "product_id").alias("section"), "peer_group")
+        .agg(F.collect_list(F.struct("product_id", "share")).alias("chart"))
+        .withColumn("block", each_of(n_blocks))
+    )
+    schema = StructType([members.schema["distributor_id"], charts.schema["product_id"]]).add("score", "double")
+    return blocks.groupBy("block", "section").cogroup(sections.groupBy("block", "section")).applyInArrow(best, schema)
 
 
 def recommend(ranges: DataFrame, limit: int = 5, *, by_peers: bool = True) -> DataFrame:
@@ -60,24 +110,21 @@ def recommend(ranges: DataFrame, limit: int = 5, *, by_peers: bool = True) -> Da
 
     Unless `by_peers`, there is only the common group and this recommends the most widely bought products.
     """
-    ranges = spread(ranges, "distributor_id")
-    members = _memberships(ranges, by_peers)
+    members = _memberships(spread(ranges, "distributor_id"), by_peers)
     # Every member has one product at index 0, so adding up those gives the size of the group.
     size = F.sum("joined").over(Window.partitionBy("peer_group")) + _SILENT_MEMBERS * _UNIT
-    # Stored, so that Spark knows the charts to be the small side.
-    charts = materialize(
-        members.select("peer_group", "weight", F.posexplode("range").alias("index", "product_id"))
+    charts, measured = materialize_measured(
+        members.select("range", F.inline("groups"))
+        .select("peer_group", "weight", F.posexplode("range").alias("index", "product_id"))
         .groupBy("peer_group", "product_id")
         .agg(F.sum("weight").alias("buyers"), F.expr("sum(if(index = 0, weight, 0))").alias("joined"))
-        .select("peer_group", "product_id", F.rint(F.col("buyers") / size * _UNIT).cast("long").alias("share"))
-    )
-    scores = (
-        join_null_safe(members.drop("range"), charts, ["peer_group"], "inner")
-        .groupBy(*_PAIR)
-        .agg((F.sum(F.col("weight") * F.col("share")) / _UNIT**2).alias("score"))
-        .join(ranges, "distributor_id")
-        .where(~F.array_contains("range", F.col("product_id")))
+        .select("peer_group", "product_id", F.rint(F.col("buyers") / size * _UNIT).cast("long").alias("share")),
+        products=F.count_if(F.isnull("peer_group")),
     )
+    (n_purchases,) = ranges.agg(F.zeroifnull(F.sum(F.size("range")))).first()
+    n_blocks = max(math.ceil(n_purchases / TILE_PURCHASES), 1)
+    n_sections = max(math.ceil(measured["products"] ** (2 if by_peers else 1) / TILE_SHARES), 1)
+    scores = _best_in_tiles(members, charts, n_blocks, n_sections, limit)
     best = top_per_group(scores, ["distributor_id"], [F.desc("score"), "product_id"], limit)
     return best.select("distributor_id", "position", "product_id", "score")
 

@@ -12,6 +12,7 @@ import pytest
 
 from tallyhouse.jobs import learning
 from tallyhouse.jobs.inputs import staged
+from tallyhouse.learning import recommendations
 from tallyhouse.learning.anomalies import flag_anomalies
 from tallyhouse.learning.demand import forecast_demand
 from tallyhouse.learning.returns import ReturnRiskModel, with_circumstances
@@ -160,6 +161,19 @@ def test_recommendations_equal_a_brute_force_scoring_of_the_whole_model(spark, s
         assert row.score == pytest.approx(scores.loc[row.distributor_id].nlargest(row.position).min(), abs=1e-7)
 
 
+def test_scoring_joins_no_purchase_with_the_product_range_and_tiles_change_nothing(spark, plan_of, monkeypatch):
+    chance = random.Random(0)
+    bought = [(f"d{number}", sorted(chance.sample("abcdefghijKLé", 1 + number % 13))) for number in range(40)]
+    rows = [(buyer, products, [chance.randint(1, 3) for _ in products]) for buyer, products in bought]
+    rows += [("loner", ["y"], [1]), ("other loner", ["z"], [1])]
+    ranges = literal_table(spark, rows, "distributor_id string, range array<string>, lines array<bigint>")
+    in_one_tile = recommendations.recommend(ranges)
+    assert "Join" not in plan_of(in_one_tile)
+    monkeypatch.setattr(recommendations, "TILE_PURCHASES", 10)
+    monkeypatch.setattr(recommendations, "TILE_SHARES", 20)
+    assert_same_rows(rows_of(recommendations.recommend(ranges)), rows_of(in_one_tile))
+
+
 def test_recommendations_ignore_later_sales(spark, messy_dir, tmp_path):
     craze = with_another_future(tmp_path, date(2024, 7, 1), product_id="e")
     results = (learning.recommend_products(spark, folder).drop("bought_later") for folder in (messy_dir, craze))
