@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import KeyProbe
 from tallyhouse.storage.files import Location
+from tallyhouse.storage.writing import write_split
 
 _MARKER, _SUPERSEDES, _KEY = "_committed_", "_supersedes_", "_key_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -98,7 +99,7 @@ class _MarkedTable:
     def _write(self, rows: DataFrame, subfolder: str, partitions: Partitions = None) -> int:
         folder, partitions = f"{self.location.uri}/{subfolder}", dict(partitions or {})
         counted, observation = _counted(rows)
-        counted.withColumns(partitions).write.parquet(folder, "overwrite", list(partitions))
+        write_split(counted.withColumns(partitions), folder, list(partitions))
         written = observation.get["rows"]
         if partitions and not written:
             # Without a file, a later session could not tell the columns.

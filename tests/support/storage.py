@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 STOPPED = "stopped on purpose"
@@ -22,3 +22,16 @@ def files_of(table) -> dict[str, int]:
 def failing(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, except that any task fails that computes a non-null value of the text column."""
     return rows.withColumn(column, F.when(F.isnotnull(column), F.raise_error(STOPPED).cast("string")))
+
+
+def watch_split_writes(spark, monkeypatch) -> list[bool]:
+    """A list that tells of each write by month from now on whether Spark would sort the rows for it first."""
+    sorts, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, mode=None, partition_by=None, **options):
+        if "transaction_month" in (partition_by or ()):
+            sorts.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0")
+        write(writer, path, mode, partition_by, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return sorts
