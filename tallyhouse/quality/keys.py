@@ -32,9 +32,10 @@ def key_repairs(
         transactions.unpivot([sales_revenue], list(dimensions), "column_name", "typed_id")
         .groupBy("column_name", "typed_id")
         .agg(F.count("*").alias("transactions"), money_total("revenue").alias("sales_revenue_ngn"))
-        .join(listed.distinct(), ["column_name", "typed_id"], "left_anti")
         .select("*", folded)
         .join(unambiguous, ["column_name", "folded"])
+        # A listed id is its own suggestion. An anti join would be moved ahead of the totals, and sort every fact.
+        .where("typed_id != suggested_id")
         .select("column_name", "typed_id", "suggested_id", "transactions", "sales_revenue_ngn")
     )
 

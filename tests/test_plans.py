@@ -175,3 +175,11 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, plan_of, config
     joined = join(facts, dimension)
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_key_repairs_total_the_transactions_before_any_shuffle_or_join(spark, sample_dir, plan_of):
+    steps = re.findall(
+        r"Join|Exchange|partial_count|FileScan(?=.*sheet_transactions)",
+        plan_of(quality.suggest_key_repairs(spark, sample_dir)),
+    )
+    assert [above for above, step in zip(steps, steps[1:]) if step == "FileScan"] == ["partial_count"]
