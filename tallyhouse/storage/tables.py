@@ -96,6 +96,14 @@ class _MarkedTable:
         markers = (path.split(f"/{_MARKER}") for path in self.location.find(f"{subfolders}/{_MARKER}*"))
         return {int(number): subfolder for subfolder, number in markers}
 
+    def _in_force(self, subfolders: str) -> dict[int, str]:
+        """The marked subfolders that no later one supersedes, in order."""
+        marked = self._marked(subfolders)
+        numbers = {subfolder: number for number, subfolder in marked.items()}
+        claims = (path.split(f"/{_SUPERSEDES}") for path in self.location.find(f"{subfolders}/{_SUPERSEDES}*"))
+        gone = [range(int(first), numbers[subfolder]) for subfolder, first in claims if subfolder in numbers]
+        return {number: marked[number] for number in sorted(marked) if not any(number in stretch for stretch in gone)}
+
     def _write(self, rows: DataFrame, subfolder: str, partitions: Partitions = None) -> int:
         folder, partitions = f"{self.location.uri}/{subfolder}", dict(partitions or {})
         counted, observation = _counted(rows)
@@ -150,11 +158,7 @@ class AppendTable(_MarkedTable):
 
     def loads(self) -> list[int]:
         """The numbers of the completed loads that no later one supersedes, in order."""
-        committed = set(self._commits())
-        markers = self.location.find(f"*/{_SUPERSEDES}*")
-        claims = (path.removeprefix("load=").split(f"/{_SUPERSEDES}") for path in markers)
-        gone = [range(int(first), int(load)) for load, first in claims if int(load) in committed]
-        return sorted(load for load in committed if not any(load in stretch for stretch in gone))
+        return list(self._in_force(self._SUBFOLDERS))
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of all completed loads, or of some."""
@@ -239,19 +243,28 @@ class SnapshotTable(_MarkedTable):
         """Make this the row-by-row `derive` of a growing table, adding only the loads it lacks unless `rebuild`.
 
         Each addition is a subfolder of the present state, marked with the last load of the source that it covers.
+        The opening load is an addition of its own, so correcting later loads does not derive it again.
         """
         loads, additions = source.loads(), self._additions()
-        covered = max(additions, default=-1)
-        if rebuild or covered not in loads:
-            rows, (present, spare) = derive(source.read()), self._next_turn()
-            self._write(rows, spare, {"addition": F.lit(0), **(partitions or {})})
-            self.location.touch(f"{spare}/addition=0/{_MARKER}{loads[-1]}")
-            self._commit(rows, spare, present + 1)
-        elif covered < loads[-1]:
-            rows = derive(source.read([load for load in loads if load > covered]))
-            subfolder = f"{self._present()}/addition={len(additions)}"
-            self._write(rows, subfolder, partitions)
-            self._commit(rows, subfolder, loads[-1])
+        covered = max(additions.keys() & loads, default=-1)
+
+        def add_loads_after(last: int, state: str, *, superseding: bool = False) -> None:
+            if later := [load for load in loads if load > last]:
+                rows, earlier = derive(source.read(later)), self._marked(f"{state}/addition=*")
+                subfolder = f"{state}/addition={len(earlier)}"
+                self._write(rows, subfolder, partitions)
+                if superseding:
+                    self.location.touch(f"{subfolder}/{_SUPERSEDES}{last + 1}")
+                self._commit(rows, subfolder, later[-1])
+
+        if rebuild or covered < 0:
+            opening, (present, spare) = derive(source.read(loads[:1])), self._next_turn()
+            self._write(opening, spare, {"addition": F.lit(0), **(partitions or {})})
+            self.location.touch(f"{spare}/addition=0/{_MARKER}{loads[0]}")
+            add_loads_after(loads[0], spare)
+            self._commit(opening, spare, present + 1)
+        else:
+            add_loads_after(covered, self._present(), superseding=covered < max(additions))
         self.register()
 
     def register(self) -> None:
@@ -274,7 +287,7 @@ class SnapshotTable(_MarkedTable):
         return self.version(), "green" if self._present() == "blue" else "blue"
 
     def _additions(self) -> dict[int, str]:
-        return self._marked(f"{self._present()}/addition=*")
+        return self._in_force(f"{self._present()}/addition=*")
 
     def _latest(self) -> list[str]:
         return list(self._additions().values()) or super()._latest()

@@ -138,3 +138,21 @@ def test_withdrawing_again_or_a_day_without_a_delivery_changes_no_fact(spark, wa
     corrected = files_of(facts)
     assert withdrawn(JAN_2) == [("admitted", 200), ("removed", 100)] and withdrawn(date(2025, 2, 1)) == []
     assert files_of(facts) == corrected
+
+
+def test_a_withdrawal_does_not_stage_the_opening_load_again(spark, warehouse, tmp_path):
+    delivered = [sale("x", delivered_on=JAN_2), sale("x", quantity=2, delivered_on=JAN_3)]
+    extracts = Extracts(spark, write_folder(tmp_path / "inputs", HAND_WORKED, {TRANSACTIONS: delivered}))
+    for run in due_runs(extracts, warehouse):
+        run.load(warehouse)
+
+    def opening_rows(staged) -> list[tuple]:
+        return rows_of(staged.where("transaction_id != 'x'").withColumn("file", F.input_file_name()))
+
+    before = opening_rows(models.build_models(warehouse)[TRANSACTIONS.model])
+    for day, quantities in {JAN_2: [(2,)], JAN_3: []}.items():
+        withdrawal.withdraw(day, extracts, warehouse)
+        in_catalog = spark.table(f"{warehouse.prefix}{STAGING}.{TRANSACTIONS.model}")
+        for staged in (in_catalog, warehouse.reopened().snapshot_table(STAGING, TRANSACTIONS.model).read()):
+            assert_same_rows(opening_rows(staged), before)
+            assert rows_of(staged.where("transaction_id = 'x'"), "quantity") == quantities
