@@ -1,9 +1,6 @@
 """Writing Parquet files into a folder per value, without holding a task's rows in memory."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,27 +8,14 @@ OPEN_FILES_SETTING, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
 # Each open file buffers one compressed row group.
 _ROW_GROUP_BYTES = 16 << 20
 
-_running_writes: Counter[SparkSession] = Counter()
-_turn = Lock()
-
-
-@contextmanager
-def _open_files(spark: SparkSession) -> Iterator[None]:
-    """Let tasks keep several files open until the last overlapping write ends, unless the session has chosen itself."""
-    with _turn:
-        is_ours = _running_writes[spark] > 0 or spark.conf.get(OPEN_FILES_SETTING, None) is None
-        if is_ours:
-            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
-            _running_writes[spark] += 1
-    try:
-        yield
-    finally:
-        if is_ours:
-            with _turn:
-                _running_writes[spark] -= 1
-                if not _running_writes[spark]:
-                    del _running_writes[spark]
-                    spark.conf.unset(OPEN_FILES_SETTING)
+
+def _allow_open_files(spark: SparkSession) -> None:
+    """Let tasks keep several files open, unless the session has chosen itself.
+
+    The setting stays: a write in another thread that was planned without a sort would fail if it were taken back.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
 
 
 def write_split(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -43,5 +27,5 @@ def write_split(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> No
     if not partition_by:
         rows.write.parquet(folder, "overwrite")
         return
-    with _open_files(rows.sparkSession):
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, "overwrite", list(partition_by))
+    _allow_open_files(rows.sparkSession)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, "overwrite", list(partition_by))

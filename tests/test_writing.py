@@ -12,7 +12,7 @@ def test_a_build_does_not_sort_the_transactions(spark, hand_worked_dir, warehous
     sorts = watch_split_writes(spark, monkeypatch)
     refreshes.build_models(spark, hand_worked_dir, warehouse)
     assert sorts == [False]
-    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    assert spark.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES)
 
 
 def test_a_task_may_meet_more_folders_than_it_keeps_open(spark, tmp_path):
@@ -25,7 +25,7 @@ def test_the_session_keeps_its_setting_also_after_a_failure(spark, tmp_path, con
     rows = spark.range(9).selectExpr("string(id) AS key", "id % 2 AS part")
     with pytest.raises(Exception, match=STOPPED):
         write_split(failing(rows, "key"), str(tmp_path / "rows"), ["part"])
-    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    assert spark.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES)
     configure(OPEN_FILES_SETTING, 3)
     write_split(rows, str(tmp_path / "rows"), ["part"])
     assert spark.conf.get(OPEN_FILES_SETTING) == "3"
