@@ -152,7 +152,7 @@ def test_a_withdrawal_does_not_stage_the_opening_load_again(spark, warehouse, tm
     before = opening_rows(models.build_models(warehouse)[TRANSACTIONS.model])
     for day, quantities in {JAN_2: [(2,)], JAN_3: []}.items():
         withdrawal.withdraw(day, extracts, warehouse)
-        in_catalog = spark.table(f"{warehouse.prefix}{STAGING}.{TRANSACTIONS.model}")
+        in_catalog = spark.table(f"{warehouse.prefix}{STAGING}.{TRANSACTIONS.model}").drop("addition", "transaction_month")
         for staged in (in_catalog, warehouse.reopened().snapshot_table(STAGING, TRANSACTIONS.model).read()):
             assert_same_rows(opening_rows(staged), before)
             assert rows_of(staged.where("transaction_id = 'x'"), "quantity") == quantities
