@@ -4,7 +4,8 @@ The method is that of Gustedt, "Efficient sampling of random permutations" (2008
 is drawn: how many rows each source block sends to each target, with the hypergeometric law that a uniform
 permutation would give it. Each block then permutes its rows and deals them out by its row of the matrix, and
 each target permutes what it receives. A target is a bounded stretch of one shard's slots, so no task holds a
-whole shard. Apart from the rows themselves, only one count per block is moved.
+whole shard. A small ticket stands in for each row in both permutations, so the rows themselves are shuffled only
+once, to meet their tickets. Beyond that, only one count per block is moved.
 """
 
 import math
@@ -102,7 +103,7 @@ def shuffle_into_shards(
     stored, measured = materialize_measured(lots, n_rows=F.count("*"))
     n_rows = measured["n_rows"]
     n_blocks = max(math.ceil(n_rows / rows_per_block), min(_MIN_BLOCKS, n_rows // _MIN_BLOCK_ROWS), 1)
-    blocked, block_sizes = _with_blocks(stored, n_blocks, rows_per_block)
+    blocked, block_sizes = _with_blocks(stored.drop("row"), n_blocks, rows_per_block)
     block_offsets = offsets_of(block_sizes)
     shards, first_slots, target_sizes = _targets(block_offsets[-1], n_shards, n_blocks)
 
@@ -126,7 +127,8 @@ def shuffle_into_shards(
     permuted = numbered.withColumn("rank", rank_within("block", F.xxhash64("lot", "block", "number"), "number"))
     dealt = permuted.withColumn("target", target_of("block", "rank"))
     place = rank_within("target", F.xxhash64("lot", "block", "number", "rank"), "block", "rank")
-    return with_results(dealt, shard=F.col("target.shard"), slot=F.col("target.first_slot") + place - 1)
+    tickets = dealt.select("serial", "target.shard", (F.col("target.first_slot") + place - 1).alias("slot"))
+    return with_results(stored.join(tickets, "serial"), shard=F.col("shard"), slot=F.col("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str, *, rows_per_part: int = ROWS_PER_BLOCK) -> None:

@@ -87,3 +87,16 @@ def test_sizes_and_checksums_describe_the_texts_that_arrive_in_the_shards(spark,
     documents(spark, [(1, "whole text"), (2, "other")]).write.parquet(str(tmp_path / "documents.parquet"))
     listed = rows_of(jobs.document_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32")
     assert_same_rows(listed, [(1, 4, zlib.crc32(b"cut")), (2, 6, zlib.crc32(b"other"))])
+
+
+def test_the_texts_are_shuffled_only_once(spark, configure):
+    def shuffles_of_texts(step) -> int:
+        below = (step.children().apply(child) for child in range(step.children().size()))
+        return (step.nodeName() == "Exchange" and "text" in step.schema().toDDL()) + sum(map(shuffles_of_texts, below))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = [(number, f"text {number}") for number in range(100)]
+    sharded = shuffle_into_shards(documents(spark, rows), 4, ["doc_id"])
+    assert shuffles_of_texts(sharded._jdf.queryExecution().executedPlan()) == 1
+    assert_same_rows(rows_of(sharded, "doc_id", "text"), rows)
