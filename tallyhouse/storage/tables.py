@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import KeyProbe
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.writing import write_split
+from tallyhouse.storage.writing import with_row_count, write_split
 
 _MARKER, _SUPERSEDES, _KEY = "_committed_", "_supersedes_", "_key_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,11 +28,6 @@ class MissingTable(LookupError):
     """A table was read before anything was stored in it."""
 
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
-
-
 def _clustered(rows: DataFrame, partition_by: str) -> DataFrame:
     """Bring each partition's rows together to avoid small files; Spark splits a large one over many tasks."""
     return rows.hint("rebalance", partition_by)
@@ -63,7 +58,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
         """Store `rows` in place of the present ones and return their number."""
-        counted, observation = _counted(_clustered(rows, partition_by) if partition_by else rows)
+        counted, observation = with_row_count(_clustered(rows, partition_by) if partition_by else rows)
         counted.write.saveAsTable(self.name, "parquet", "overwrite", partition_by, path=self.location.uri)
         return observation.get["rows"]
 
@@ -106,9 +101,7 @@ class _MarkedTable:
 
     def _write(self, rows: DataFrame, subfolder: str, partitions: Partitions = None) -> int:
         folder, partitions = f"{self.location.uri}/{subfolder}", dict(partitions or {})
-        counted, observation = _counted(rows)
-        write_split(counted.withColumns(partitions), folder, list(partitions))
-        written = observation.get["rows"]
+        written = write_split(rows.withColumns(partitions), folder, list(partitions))
         if partitions and not written:
             # Without a file, a later session could not tell the columns.
             rows.limit(0).write.parquet("/".join([folder, *(f"{name}=0" for name in partitions)]))

@@ -2,30 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 OPEN_FILES_SETTING, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
 # Each open file buffers one compressed row group.
 _ROW_GROUP_BYTES = 16 << 20
 
 
-def _allow_open_files(spark: SparkSession) -> None:
-    """Let tasks keep several files open, unless the session has chosen itself.
+def with_row_count(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that has their number as `rows` once they are written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), observation
+
+
+def _allow_open_files(spark: SparkSession) -> int:
+    """Let tasks keep several files open, unless the session has chosen itself, and return how many.
 
     The setting stays: a write in another thread that was planned without a sort would fail if it were taken back.
     """
     if spark.conf.get(OPEN_FILES_SETTING, None) is None:
         spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    return max(int(spark.conf.get(OPEN_FILES_SETTING)), 0)
+
+
+def _within_open_files(rows: DataFrame, partition_by: Sequence[str], open_files: int) -> DataFrame:
+    """Leave the rows of the fullest folders in their tasks, and deal any others into tasks of bounded size.
+
+    A task that meets `open_files` folders sorts all of its remaining rows, even if a few stray ones are the cause.
+    """
+    folder = F.xxhash64(*partition_by)
+    sizes = rows.groupBy(folder.alias("folder")).count()
+    fullest = [row.folder for row in sizes.orderBy(F.desc("count"), "folder").take(open_files)]
+    if len(fullest) < open_files:
+        return rows
+    stays = folder.isin(fullest[:-1])
+    return rows.where(stays).union(rows.where(~stays).hint("rebalance", *partition_by))
 
 
-def write_split(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """Overwrite a folder with rows, split into subfolders by the given columns if there are any.
+def write_split(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
+    """Overwrite a folder with rows, split into subfolders by the given columns if any, and return their number.
 
     Left to itself, Spark first sorts all rows of a task by those columns, which takes many times the size of the
-    task's input. Here each row goes straight to its file. A task that meets `OPEN_FILES` values sorts the rest.
+    task's input. Here each row goes straight to its file, and only those of more folders than a task can keep open
+    are shuffled. Rows that are split are read more than once, so they have to be the same each time.
     """
     if not partition_by:
-        rows.write.parquet(folder, "overwrite")
-        return
-    _allow_open_files(rows.sparkSession)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, "overwrite", list(partition_by))
+        counted, observation = with_row_count(rows)
+        counted.write.parquet(folder, "overwrite")
+    else:
+        open_files = _allow_open_files(rows.sparkSession)
+        counted, observation = with_row_count(_within_open_files(rows, partition_by, open_files))
+        counted.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, "overwrite", list(partition_by))
+    return observation.get["rows"]

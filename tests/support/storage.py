@@ -1,7 +1,9 @@
 """Looking at stored files, and making writes fail."""
 
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ def files_of(table) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def most_rows_to_sort(folder: Path, open_files: int) -> int:
+    """The most rows below a folder that one task wrote to so many files that it had to fall back on sorting."""
+    tasks = defaultdict(list)
+    for file in folder.rglob("part-*.parquet"):
+        tasks[file.name.partition(".")[0]].append(pq.read_metadata(file).num_rows)
+    return max(sum(files) if len(files) >= open_files else 0 for files in tasks.values())
+
+
 def failing(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, except that any task fails that computes a non-null value of the text column."""
     return rows.withColumn(column, F.when(F.isnotnull(column), F.raise_error(STOPPED).cast("string")))

@@ -1,11 +1,17 @@
 """Writing a folder per month without sorting the rows first."""
 
+from datetime import date
+
 import pytest
 
 from tallyhouse.jobs import refreshes
+from tallyhouse.jobs.staging import stage_transactions
+from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.storage.warehouse import STAGING
 from tallyhouse.storage.writing import OPEN_FILES, OPEN_FILES_SETTING, write_split
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.storage import STOPPED, failing, watch_split_writes
+from tests.support.storage import STOPPED, failing, folder_of, most_rows_to_sort, watch_split_writes
+from tests.support.tables import sale, write_folder
 
 
 def test_a_build_does_not_sort_the_transactions(spark, hand_worked_dir, warehouse, monkeypatch):
@@ -29,3 +35,28 @@ def test_the_session_keeps_its_setting_also_after_a_failure(spark, tmp_path, con
     configure(OPEN_FILES_SETTING, 3)
     write_split(rows, str(tmp_path / "rows"), ["part"])
     assert spark.conf.get(OPEN_FILES_SETTING) == "3"
+
+
+def test_stray_dates_do_not_make_staging_sort_the_other_transactions(spark, tmp_path, warehouse):
+    # The mistyped years are made up for the test.
+    strays = [None, *(date(2030 + year, 1, 1) for year in range(OPEN_FILES))]
+    days = [*strays, *(date(2024, line % 12 + 1, 1) for line in range(600))]
+    sales = [sale(f"t{line}", transaction_date=day) for line, day in enumerate(days)]
+    staged = stage_transactions(spark, write_folder(tmp_path / "input", {TRANSACTIONS: sales}), warehouse)
+    table = warehouse.snapshot_table(STAGING, TRANSACTIONS.model)
+    assert most_rows_to_sort(folder_of(table), OPEN_FILES) == 0
+    expected = [(f"t{line}", day) for line, day in enumerate(days)]
+    for stored in (staged, spark.table(table.name)):
+        assert_same_rows(rows_of(stored.select("transaction_id", "transaction_date")), expected)
+
+
+@pytest.mark.parametrize("open_files", [0, 1, 3, 20])
+def test_tasks_that_have_to_sort_get_a_bounded_share(spark, tmp_path, configure, open_files):
+    configure(OPEN_FILES_SETTING, open_files)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    rows = spark.range(4_000, numPartitions=1).selectExpr("id", "int(nullif(id % 20, 0)) AS part")
+    written = write_split(rows, str(tmp_path / "rows"), ["part"])
+    assert most_rows_to_sort(tmp_path / "rows", open_files) <= 1_200
+    assert written == 4_000
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "rows"))), rows_of(rows))
