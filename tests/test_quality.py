@@ -1,5 +1,6 @@
 """Rules, audits and the quarantine."""
 
+import re
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tallyhouse.jobs import quality
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.quality import audits
+from tallyhouse.quality import audits, checks
 from tallyhouse.quality.checks import RulesFailed, require_passed, run_checks
 from tallyhouse.quality.rules import ALL_RULES, REPORT_RULES, STAGING_RULES, Rule
 from tallyhouse.schemas import TRANSACTIONS
@@ -43,6 +44,47 @@ def test_any_rules_can_be_run_on_any_models(spark):
     require_passed(run_checks(models, rules[3:]))
 
 
+def counting_tasks(plan: str) -> list[int]:
+    return [int(tasks) for tasks in re.findall(r"value#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+@pytest.mark.parametrize("size, tasks", [(1_200_000, 3), (4_800_000, 10)])
+def test_more_unique_values_get_more_tasks_and_are_not_held_where_they_are_read(spark, plan_of, size, tasks):
+    plan = plan_of(run_checks({"facts": spark.range(size, numPartitions=1)}, [Rule("facts", "id", "unique")]))
+    assert counting_tasks(plan) == [tasks]
+    steps = re.findall("Exchange|Aggregate|Range", plan)
+    assert [above for above, step in zip(steps, steps[1:]) if step == "Range"] == ["Exchange"]
+
+
+def test_hot_values_of_a_unique_column_are_counted_exactly_without_being_dealt_out(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(checks, "KEYS_PER_TASK", 1_000)
+    code = "CASE WHEN id < 3500 THEN id % 3000 WHEN id < 13500 THEN 2999 END AS code"
+    models = {"child": spark.range(20_000).selectExpr(code, "id"), "parent": spark.range(2_990).toDF("code")}
+    rules = [
+        Rule("child", "code", "not_null"),
+        Rule("child", "code", "unique"),
+        Rule("child", "code", "relationships", parent="parent"),
+        Rule("child", "id", "not_null"),
+    ]
+    verdict = run_checks(models, rules)
+    assert counting_tasks(plan_of(verdict)) == [7]
+    assert in_order(rows_of(verdict, "column_name", "rule", "failures")) == [
+        ("code", "not_null", 6_500),
+        ("code", "relationships", 10_010),
+        ("code", "unique", 501),
+        ("id", "not_null", 0),
+    ]
+
+
+@pytest.mark.parametrize("broadcast", ["10m", -1])
+def test_keys_that_are_dealt_out_get_the_defined_verdict(spark, messy_dir, plan_of, configure, monkeypatch, broadcast):
+    monkeypatch.setattr(checks, "KEYS_PER_TASK", 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    verdict = quality.staging_checks(spark, messy_dir)
+    assert counting_tasks(plan_of(verdict))
+    assert_matches(verdict, defined("staging_checks", messy_dir))
+
+
 @pytest.mark.parametrize("kind, parent", [("positive", None), ("relationships", None), ("unique", "other")])
 def test_a_malformed_rule_is_refused(kind, parent):
     with pytest.raises(ValueError):
